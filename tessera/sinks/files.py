@@ -65,14 +65,21 @@ class _Publisher:
         return True
 
 
-def write_files(df: DataFrame, root: str, path_col: str, content_col: str, skip_existing: bool = False) -> DataFrame:
-    """Write each row's bytes to ``root/<path_col>``; returns one row per file."""
+def write_files(
+    df: DataFrame, root: str, path_col: str, content_col: str, skip_existing: bool = False, framed: bool = False
+) -> DataFrame:
+    """Write each row's bytes to ``root/<path_col>``; returns one row per file.
+
+    With ``framed``, each row's bytes are written as a one-record TFRecord file.
+    """
 
     def run(batches):
         pub = _Publisher(root, skip_existing)
         for batch in batches:
             paths = batch.column(path_col).to_pylist()
             datas = batch.column(content_col).to_pylist()
+            if framed:
+                datas = [None if d is None else frame_records([d]) for d in datas]
             files, sizes, written = [], [], []
             for rel, data in zip(paths, datas):
                 if rel is None or data is None:
