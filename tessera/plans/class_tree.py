@@ -17,7 +17,7 @@ from tessera.operators.filters import class_filter
 from tessera.operators.ranking import global_positions
 from tessera.operators.sampling import balance_classes, interleave_classes, times_drawn
 from tessera.session import new_run_dir, prepare
-from tessera.sinks.files import run_sink, write_shards, write_table
+from tessera.sinks.files import publish_files, publish_shards, write_table
 from tessera.sources import records as R
 from tessera.sources import tables
 
@@ -99,6 +99,8 @@ def merge_balanced_job(
     prefix: str = "",
     seed: int = DEFAULT_SEED,
     skip_existing: bool = False,
+    token: str | None = None,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Balanced merge of a class-tree listing into ``output``.
 
@@ -115,12 +117,13 @@ def merge_balanced_job(
     write_table(
         draws.filter(~F.col("readable")).select("rel_path", "label", "draw", F.lit("unreadable_record").alias("reason")),
         output.rstrip("/") + "/_rejects",
+        mode="overwrite",
     )
     kept = draws.filter(F.col("readable")).drop("readable")
     laid = layout_shards(kept, shard_size, prefix, seed)
     recs = pool.filter(F.col("readable")).select("rel_path", "record")
     rows = laid.join(recs, "rel_path", "inner")
-    run_sink(write_shards(rows, output, "shard", "slot", "record", source_col="path", skip_existing=skip_existing))
+    publish_shards(rows, output, "shard", "slot", "record", source_col="path", skip_existing=skip_existing, token=token, stop_after=stop_after)
     result = rows.select("shard", "slot", "label", "rel_path", F.md5("record").alias("record_md5"))
     return write_table(result, work + "/result")
 
@@ -266,7 +269,7 @@ def compact_class_tree(spark: SparkSession, root: str, output: str | None = None
         "shard",
         F.concat(P.class_dir_name("label"), F.lit("/part-"), P.pad5(F.floor(F.col("_k") / shard_size)), F.lit(".tfrecord")),
     ).withColumn("slot", (F.col("_k") % shard_size).cast("bigint"))
-    run_sink(write_shards(placed, out, "shard", "slot", "record", source_col="path"))
+    publish_shards(placed, out, "shard", "slot", "record", source_col="path")
     return placed.select("label", "rel_path", "shard", "slot", F.md5("record").alias("record_md5"))
 
 

@@ -19,7 +19,7 @@ from tessera.operators import images as I
 from tessera.operators.filters import path_filter
 from tessera.operators.ranking import global_positions
 from tessera.session import new_run_dir, prepare
-from tessera.sinks.files import run_sink, write_files, write_shards, write_table
+from tessera.sinks.files import publish_files, publish_shards, write_table
 from tessera.sources import tables
 
 DEFAULT_LABEL = 1002
@@ -401,6 +401,8 @@ def pack_job(
     shard_size: int = 1,
     features: list[str] | None = None,
     skip_existing: bool = False,
+    token: str | None = None,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Pack readable foreground JPEGs into labelled Example shards with sidecars.
 
@@ -417,6 +419,7 @@ def pack_job(
     write_table(
         cands.filter(~F.coalesce(F.col("jpeg").getField("packable"), F.lit(False))).select("rel_path", F.lit("not_jpeg").alias("reason")),
         output.rstrip("/") + "/_rejects",
+        mode="overwrite",
     )
     accepted = cands.filter(F.col("jpeg").getField("packable")).select(
         "path", "rel_path", "modification_time", F.col("jpeg").getField("width").alias("width"), F.col("jpeg").getField("height").alias("height")
@@ -443,7 +446,7 @@ def pack_job(
     rows = I.with_constant_features(rows, features)
     rows = I.with_background_features(rows, "bg_path", "bg_content", background_label)
     rows = rows.withColumn("record", I.encode_examples(F.col("features")))
-    run_sink(write_shards(rows, output, "shard", "slot", "record", source_col="path", skip_existing=skip_existing))
+    publish_shards(rows, output, "shard", "slot", "record", source_col="path", skip_existing=skip_existing, token=token, stop_after=stop_after)
     return placed.select(
         "rel_path",
         "width",
@@ -528,12 +531,12 @@ def convert_job(
     convert = I.hdr_converter(exposure=exposure, gamma=gamma, resize=resize, quality=quality)
     done = cur.filter(F.col("status") == "converted").withColumn("jpeg", convert(F.col("content")))
     done = write_table(done.select("rel_path", "dest_rel_path", "jpeg"), work + "/converted")
-    run_sink(write_files(done.select("dest_rel_path", F.col("jpeg.jpeg").alias("bytes")), output, "dest_rel_path", "bytes", skip_existing=skip_existing))
+    publish_files(done.select("dest_rel_path", F.col("jpeg.jpeg").alias("bytes")), output, "dest_rel_path", "bytes", skip_existing=skip_existing)
     report = cur.join(done.select("rel_path", F.col("jpeg.width").alias("w"), F.col("jpeg.height").alias("h")), "rel_path", "left").select(
         "rel_path", "dest_rel_path", "status", F.col("w").alias("width"), F.col("h").alias("height")
     )
     report = write_table(report, work + "/report")
-    write_table(report.filter(F.col("status") != "converted"), output.rstrip("/") + "/_rejects")
+    write_table(report.filter(F.col("status") != "converted"), output.rstrip("/") + "/_rejects", mode="overwrite")
     return report
 
 

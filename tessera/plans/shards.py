@@ -17,7 +17,7 @@ from tessera.operators.filters import class_filter
 from tessera.operators.ranking import global_positions, hash52, rank_within
 from tessera.operators.sampling import balance_classes, interleave_classes
 from tessera.session import new_run_dir, prepare
-from tessera.sinks.files import run_sink, write_files, write_shards, write_table
+from tessera.sinks.files import publish_files, publish_shards, write_table
 from tessera.sources import records as R
 from tessera.sources import tables
 
@@ -88,7 +88,15 @@ def kept_records(files: DataFrame, classes: str = "") -> DataFrame:
     return recs.filter((F.col("status") == "ok") & class_filter("label", classes))
 
 
-def split_job(spark: SparkSession, files: DataFrame, output: str, classes: str = "", skip_existing: bool = False) -> DataFrame:
+def split_job(
+    spark: SparkSession,
+    files: DataFrame,
+    output: str,
+    classes: str = "",
+    skip_existing: bool = False,
+    token: str | None = None,
+    stop_after: int | None = None,
+) -> DataFrame:
     """Split shards into a class tree ``class_%05d/%05d.tfrecord``, one record per file.
 
     Records are numbered within their label by a salted two-level rank, so a
@@ -98,7 +106,7 @@ def split_job(spark: SparkSession, files: DataFrame, output: str, classes: str =
     labelled = labelled_records(shard_records(files, ("path", "rel_path")))
     work = new_run_dir(spark, "split")
     labelled = write_table(labelled.drop("features"), work + "/records")
-    write_table(_split_rejects(files, labelled, classes), output.rstrip("/") + "/_rejects")
+    write_table(_split_rejects(files, labelled, classes), output.rstrip("/") + "/_rejects", mode="overwrite")
     kept = labelled.filter((F.col("status") == "ok") & class_filter("label", classes))
     kept = kept.withColumn("_h", hash52(F.lit("split"), F.col("rel_path"), F.col("record_idx")))
     numbered = rank_within(kept, ["label"], "_h", ["rel_path", "record_idx"], rank_col="file_index")
@@ -106,7 +114,7 @@ def split_job(spark: SparkSession, files: DataFrame, output: str, classes: str =
         "file", F.concat(F.col("class_dir"), F.lit("/"), P.pad5("file_index"), F.lit(".tfrecord"))
     )
     numbered = write_table(numbered.select("rel_path", "record_idx", "label", "class_dir", "file_index", "file", "record"), work + "/numbered")
-    run_sink(write_files(numbered, output, "file", "record", skip_existing=skip_existing, framed=True))
+    publish_files(numbered, output, "file", "record", skip_existing=skip_existing, framed=True, token=token, stop_after=stop_after)
     return numbered.select("rel_path", "record_idx", "label", "class_dir", "file_index", F.md5("record").alias("record_md5"))
 
 
@@ -254,7 +262,7 @@ def reshard_records(spark: SparkSession, root: str, shard_size: int = 256, outpu
     placed = placed.withColumn("shard", F.concat(F.lit("part-"), P.pad5(F.floor(F.col("pos") / shard_size)), F.lit(".tfrecord"))).withColumn(
         "slot", (F.col("pos") % shard_size).cast("bigint")
     )
-    run_sink(write_shards(placed, out, "shard", "slot", "record", source_col="path"))
+    publish_shards(placed, out, "shard", "slot", "record", source_col="path")
     return placed.select("rel_path", "record_idx", "shard", "slot", F.md5("record").alias("record_md5"))
 
 
@@ -287,7 +295,7 @@ def rebuild_manifests(spark: SparkSession, root: str, output: str | None = None)
         text.alias("text"),
     )
     rows = write_table(rows, out + "/_manifests")
-    run_sink(write_files(rows.withColumn("bytes", F.encode("text", "UTF-8")), out, "sidecar_rel_path", "bytes"))
+    publish_files(rows.withColumn("bytes", F.encode("text", "UTF-8")), out, "sidecar_rel_path", "bytes")
     return rows
 
 
@@ -414,5 +422,5 @@ def rebalance_shards(
     )
     rows = placed.join(kept.select("rel_path", "record_idx", "path", "record"), ["rel_path", "record_idx"], "inner")
     rows = write_table(rows.select("shard", "slot", "label", "rel_path", "record_idx", "path", "record"), work + "/rows")
-    run_sink(write_shards(rows, out, "shard", "slot", "record", source_col="path"))
+    publish_shards(rows, out, "shard", "slot", "record", source_col="path")
     return rows.select("shard", "slot", "label", "rel_path", "record_idx", F.md5("record").alias("record_md5"))

@@ -36,12 +36,24 @@ def _filesystem(root: str):
     return pafs.LocalFileSystem(), root
 
 
+class StopRequested(RuntimeError):
+    """Raised by a writer asked to stop part-way (used to exercise restarts)."""
+
+
 class _Publisher:
-    """Writes whole files atomically (hidden temporary name, then a move)."""
+    """Writes whole files atomically: staged under ``_staging/<token>``, then moved.
 
-    def __init__(self, root: str, skip_existing: bool = False):
+    A stopped attempt can leave staged files only inside its own staging
+    folder, never under a published name.  ``stop_after`` makes the writer
+    stop after that many files, leaving one partially staged file behind.
+    """
+
+    def __init__(self, root: str, skip_existing: bool = False, token: str | None = None, stop_after: int | None = None):
         self.fs, self.base = _filesystem(root)
         self.skip_existing = skip_existing
+        self.token = token or uuid.uuid4().hex
+        self.stop_after = stop_after
+        self.count = 0
         self._dirs: set[str] = set()
 
     def path(self, rel: str) -> str:
@@ -50,31 +62,60 @@ class _Publisher:
     def exists(self, rel: str) -> bool:
         return self.fs.get_file_info(self.path(rel)).type == pafs.FileType.File
 
+    def _mkdir(self, d: str) -> None:
+        if d not in self._dirs:
+            self.fs.create_dir(d, recursive=True)
+            self._dirs.add(d)
+
     def publish(self, rel: str, data: bytes) -> bool:
         final = self.path(rel)
         if self.skip_existing and self.exists(rel):
             return False
-        parent, _, name = final.rpartition("/")
-        if parent not in self._dirs:
-            self.fs.create_dir(parent, recursive=True)
-            self._dirs.add(parent)
-        tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
+        staging = f"{self.base.rstrip('/')}/{STAGING}/{self.token}"
+        self._mkdir(staging)
+        tmp = f"{staging}/{uuid.uuid4().hex}.tmp"
+        if self.stop_after is not None and self.count >= self.stop_after:
+            with self.fs.open_output_stream(tmp) as out:
+                out.write(data[: len(data) // 2])
+            raise StopRequested(f"stopped after {self.count} files")
         with self.fs.open_output_stream(tmp) as out:
             out.write(data)
+        self._mkdir(final.rpartition("/")[0])
         self.fs.move(tmp, final)
+        self.count += 1
         return True
 
 
+STAGING = "_staging"
+
+
+def remove_staging(root: str, token: str) -> None:
+    """Remove the staging folder a run of this library created under ``root``."""
+    fs, base = _filesystem(root)
+    path = f"{base.rstrip('/')}/{STAGING}/{token}"
+    if fs.get_file_info(path).type == pafs.FileType.Directory:
+        fs.delete_dir(path)
+
+
 def write_files(
-    df: DataFrame, root: str, path_col: str, content_col: str, skip_existing: bool = False, framed: bool = False
+    df: DataFrame,
+    root: str,
+    path_col: str,
+    content_col: str,
+    skip_existing: bool = False,
+    framed: bool = False,
+    token: str | None = None,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Write each row's bytes to ``root/<path_col>``; returns one row per file.
 
     With ``framed``, each row's bytes are written as a one-record TFRecord file.
     """
 
+    token = token or uuid.uuid4().hex
+
     def run(batches):
-        pub = _Publisher(root, skip_existing)
+        pub = _Publisher(root, skip_existing, token, stop_after)
         for batch in batches:
             paths = batch.column(path_col).to_pylist()
             datas = batch.column(content_col).to_pylist()
@@ -124,6 +165,8 @@ def write_shards(
     record_col: str = "record",
     source_col: str | None = None,
     skip_existing: bool = False,
+    token: str | None = None,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Write one TFRecord file per shard, records in slot order.
 
@@ -135,8 +178,10 @@ def write_shards(
     cols = [shard_col, slot_col, record_col] + ([source_col] if source_col else [])
     ordered = df.select(*cols).repartition(shard_col).sortWithinPartitions(shard_col, slot_col)
 
+    token = token or uuid.uuid4().hex
+
     def run(batches):
-        pub = _Publisher(root, skip_existing)
+        pub = _Publisher(root, skip_existing, token, stop_after)
         current = None
         recs: list[bytes] = []
         srcs: list[str] = []
@@ -183,15 +228,67 @@ def write_shards(
     return ordered.mapInArrow(run, WRITTEN)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> DataFrame:
     """Write a Parquet table and read it back, cutting the lineage at the table."""
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def run_sink(written: DataFrame) -> int:
-    """Run a sink's plan and return the number of files it handled."""
-    return written.agg(F.count(F.lit(1))).collect()[0][0]
+def run_sink(written: DataFrame, root: str | None = None, token: str | None = None) -> int:
+    """Run a sink's plan and return the number of files it handled.
+
+    With ``root`` and ``token``, the run's own staging folder is removed once
+    every file is published.
+    """
+    n = written.agg(F.count(F.lit(1))).collect()[0][0]
+    if root is not None and token is not None:
+        remove_staging(root, token)
+    return n
+
+
+def publish_shards(df: DataFrame, root: str, shard_col: str = "shard", slot_col: str = "slot", record_col: str = "record",
+                   source_col: str | None = None, skip_existing: bool = False, token: str | None = None,
+                   stop_after: int | None = None) -> int:
+    """Write shards (see ``write_shards``) and remove this run's staging folder afterwards."""
+    token = token or uuid.uuid4().hex
+    written = write_shards(df, root, shard_col, slot_col, record_col, source_col, skip_existing, token, stop_after)
+    return run_sink(written, root, token)
+
+
+def publish_files(df: DataFrame, root: str, path_col: str, content_col: str, skip_existing: bool = False,
+                  framed: bool = False, token: str | None = None, stop_after: int | None = None) -> int:
+    """Write one file per row (see ``write_files``) and remove this run's staging folder afterwards."""
+    token = token or uuid.uuid4().hex
+    written = write_files(df, root, path_col, content_col, skip_existing, framed, token, stop_after)
+    return run_sink(written, root, token)
+
+
+def remove_files(df: DataFrame, root: str, path_col: str) -> DataFrame:
+    """Remove files this library published under ``root`` at the given relative paths.
+
+    Used by continuous jobs to withdraw an output whose source no longer
+    justifies it; paths come from the job's own publication log.
+    """
+
+    def run(batches):
+        fs, base = _filesystem(root)
+        for batch in batches:
+            files, written = [], []
+            for rel in batch.column(path_col).to_pylist():
+                if rel is None:
+                    continue
+                path = f"{base.rstrip('/')}/{rel}"
+                present = fs.get_file_info(path).type == pafs.FileType.File
+                if present:
+                    fs.delete_file(path)
+                files.append(rel)
+                written.append(present)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(files, pa.string()), pa.array([0] * len(files), pa.int64()), pa.array(written, pa.bool_())],
+                names=["file", "bytes", "written"],
+            )
+
+    return df.select(path_col).mapInArrow(run, WRITTEN)
