@@ -1,0 +1,126 @@
+"""Restartable jobs and the cross-job rejects report.
+
+The split, merge and pack jobs are deterministic (numbering by hash or by
+path order, sampling by seed), and every published file is staged and then
+moved into place, so its presence means it is complete.  A restart with the
+same input and output therefore recomputes the same plan and skips every
+file already published; partial files of a stopped attempt exist only in
+that attempt's staging folder.
+
+Each ``resume_*`` query runs a job that stops part-way, restarts it, and
+removes the staging folder the stopped attempt left (made by this same
+run), returning the rows of the finished job.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.functions import paths as P
+from tessera.operators.filters import path_filter
+from tessera.plans import class_tree as tree_jobs
+from tessera.plans import images as image_jobs
+from tessera.plans import shards as shard_jobs
+from tessera.session import new_run_dir, prepare
+from tessera.sinks.files import StopRequested, remove_staging, write_table
+from tessera.sources import records as R
+from tessera.sources import tables
+
+DEFAULT_STOP_AFTER = 3
+
+
+def _stopped(fn, *args, **kwargs) -> bool:
+    """Run a job that is asked to stop; True when it stopped before finishing."""
+    try:
+        fn(*args, **kwargs)
+    except Exception as exc:
+        if StopRequested.__name__ in str(exc) or isinstance(exc, StopRequested):
+            return True
+        raise
+    return False
+
+
+def resume_split_after_stop(spark: SparkSession, root: str, stop_after: int = DEFAULT_STOP_AFTER) -> DataFrame:
+    """Split by class, stopped part-way, then restarted to completion."""
+    prepare(spark)
+    files = tables.read_table(spark, root, tables.SHARD_FILES)
+    out = new_run_dir(spark, "resume-split")
+    token = uuid.uuid4().hex
+    _stopped(shard_jobs.split_job, spark, files, out, token=token, stop_after=stop_after)
+    rows = shard_jobs.split_job(spark, files, out, skip_existing=True)
+    remove_staging(out, token)
+    return rows
+
+
+def resume_merge_after_stop(spark: SparkSession, root: str, seed: int = 7, stop_after: int = DEFAULT_STOP_AFTER) -> DataFrame:
+    """Balanced merge with a fixed seed, stopped part-way, then restarted to completion."""
+    prepare(spark)
+    files = tables.read_table(spark, root, tables.CLASS_TREE)
+    out = new_run_dir(spark, "resume-merge")
+    token = uuid.uuid4().hex
+    _stopped(tree_jobs.merge_balanced_job, spark, files, out, seed=seed, token=token, stop_after=stop_after)
+    rows = tree_jobs.merge_balanced_job(spark, files, out, seed=seed, skip_existing=True)
+    remove_staging(out, token)
+    return rows
+
+
+def resume_pack_after_stop(spark: SparkSession, root: str, stop_after: int = DEFAULT_STOP_AFTER) -> DataFrame:
+    """Image packing with defaults, stopped part-way, then restarted to completion."""
+    prepare(spark)
+    files = tables.read_table(spark, root, tables.IMAGE_FILES)
+    out = new_run_dir(spark, "resume-pack")
+    token = uuid.uuid4().hex
+    _stopped(image_jobs.pack_job, spark, files, out, token=token, stop_after=stop_after)
+    rows = image_jobs.pack_job(spark, files, out, skip_existing=True)
+    remove_staging(out, token)
+    return rows.select("rel_path", "width", "height", "label", "shard", "slot")
+
+
+def quarantine_rejects(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Every file or record the jobs skip with default settings, with the reason, as one table."""
+    prepare(spark)
+    images = tables.read_table(spark, root, tables.IMAGE_FILES)
+    shard_files = tables.read_table(spark, root, tables.SHARD_FILES)
+    tree = tables.read_table(spark, root, tables.CLASS_TREE)
+
+    # Image tree: HDR conversion rejects and packing candidates that are not JPEGs.
+    probed = image_jobs.probed_files(images)
+    hdr = probed.filter(F.col("kind") == "hdr").withColumn("dest", P.replace_extension("rel_path", ".jpeg"))
+    readable = F.col("hdr").getField("readable")
+    users = hdr.filter(readable).groupBy("dest").agg(F.count(F.lit(1)).alias("_users"))
+    hdr = hdr.join(users, "dest", "left")
+    hdr_rejects = hdr.filter(~readable | (F.col("_users") > 1)).select(
+        F.lit(tables.IMAGE_FILES).alias("source_table"),
+        "rel_path",
+        F.lit(None).cast("bigint").alias("record_idx"),
+        F.when(~readable, F.lit("unreadable_hdr")).otherwise(F.lit("duplicate_destination")).alias("reason"),
+    )
+    not_jpeg = probed.filter((F.col("kind") == "jpeg") & path_filter("path", "", "_empty_") & ~F.coalesce(F.col("jpeg").getField("packable"), F.lit(False)))
+    not_jpeg = not_jpeg.select(
+        F.lit(tables.IMAGE_FILES).alias("source_table"), "rel_path", F.lit(None).cast("bigint").alias("record_idx"), F.lit("not_jpeg").alias("reason")
+    )
+
+    # Shard folders: files that stop early, unparsable and unlabelled records.
+    framing = tables.once_per_path(R.frame_summary(shard_jobs.shard_listing(shard_files), ["path", "rel_path"]))
+    framing = framing.filter(F.col("status").isin("bad_checksum", "truncated")).select(
+        F.lit(tables.SHARD_FILES).alias("source_table"), "rel_path", F.col("stop_index").alias("record_idx"), F.col("status").alias("reason")
+    )
+    labelled = shard_jobs.labelled_records(shard_jobs.shard_records(shard_files)).filter(F.col("status") != "ok")
+    records = labelled.select(
+        F.lit(tables.SHARD_FILES).alias("source_table"),
+        "rel_path",
+        "record_idx",
+        F.when(F.col("status") == "unparsable", F.lit("unparsable")).otherwise(F.lit("unlabelled")).alias("reason"),
+    )
+
+    # Class tree: pool entries whose first record cannot be read.
+    pool = tree_jobs.pool_with_records(tree).filter(F.col("record").isNull())
+    unreadable = pool.select(
+        F.lit(tables.CLASS_TREE).alias("source_table"), "rel_path", F.lit(None).cast("bigint").alias("record_idx"), F.lit("unreadable_record").alias("reason")
+    )
+
+    rejects = hdr_rejects.unionByName(not_jpeg).unionByName(framing).unionByName(records).unionByName(unreadable)
+    return write_table(rejects, output or new_run_dir(spark, "rejects"))
