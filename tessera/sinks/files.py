@@ -41,7 +41,7 @@ class StopRequested(RuntimeError):
 
 
 class _Publisher:
-    """Writes whole files atomically: staged under ``_staging/<token>``, then moved.
+    """Writes whole files atomically: staged under ``_staging-<token>``, then moved.
 
     A stopped attempt can leave staged files only inside its own staging
     folder, never under a published name.  ``stop_after`` makes the writer
@@ -71,7 +71,7 @@ class _Publisher:
         final = self.path(rel)
         if self.skip_existing and self.exists(rel):
             return False
-        staging = f"{self.base.rstrip('/')}/{STAGING}/{self.token}"
+        staging = f"{self.base.rstrip('/')}/{STAGING}-{self.token}"
         self._mkdir(staging)
         tmp = f"{staging}/{uuid.uuid4().hex}.tmp"
         if self.stop_after is not None and self.count >= self.stop_after:
@@ -92,7 +92,7 @@ STAGING = "_staging"
 def remove_staging(root: str, token: str) -> None:
     """Remove the staging folder a run of this library created under ``root``."""
     fs, base = _filesystem(root)
-    path = f"{base.rstrip('/')}/{STAGING}/{token}"
+    path = f"{base.rstrip('/')}/{STAGING}-{token}"
     if fs.get_file_info(path).type == pafs.FileType.Directory:
         fs.delete_dir(path)
 
