@@ -286,3 +286,49 @@ def approx_frequent_classes(spark: SparkSession, root: str, support: float = 0.0
     total = counts.agg(F.sum("est_files")).collect()[0][0] or 0
     threshold = total * (support + floor) / 2
     return counts.filter(F.col("est_files") >= F.lit(threshold)).select("label", "est_files")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the entry listing and the sampling plan, over the
+# tables registered as views under their names.
+
+CLASS_DIR_LABEL = "TRY_CAST(nullif(regexp_extract(split_part(rel_path, '/', 1), '^(?:class_)?([+-]?[0-9]+)$', 1), '') AS INTEGER)"
+RECORD_NAME = (
+    "translate(regexp_extract(rel_path, '(\\.[^/.]*)$', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    " IN ('.tfrecord', '')"
+)
+
+CLASS_TREE_ENTRIES_SQL = f"""
+SELECT DISTINCT rel_path, split_part(rel_path, '/', 1) AS class_dir, {CLASS_DIR_LABEL} AS label
+FROM class_tree WHERE len(string_split(rel_path, '/')) = 2 AND {CLASS_DIR_LABEL} IS NOT NULL
+"""
+
+POOL_ENTRIES = f"""
+    SELECT DISTINCT rel_path, {CLASS_DIR_LABEL} AS label FROM class_tree
+    WHERE len(string_split(rel_path, '/')) = 2 AND {CLASS_DIR_LABEL} IS NOT NULL AND {RECORD_NAME}
+"""
+
+HASH52 = "('0x' || substr(md5(concat_ws(':', {})), 1, 13))::BIGINT"
+
+DRAW_COUNTS_SQL = f"""
+WITH p AS ({POOL_ENTRIES}),
+s AS (SELECT *, count(*) OVER (PARTITION BY label) AS n FROM p),
+q AS (SELECT *, 1000 // n AS q, 1000 % n AS m FROM s),
+r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY {HASH52.format("0, 'pick', q, rel_path")}, rel_path) - 1 AS rk FROM q)
+SELECT rel_path, label, CAST(q + CASE WHEN rk < m THEN 1 ELSE 0 END AS INTEGER) AS times_drawn FROM r
+"""
+
+INTERLEAVED_DRAWS_SQL = f"""
+WITH p AS ({POOL_ENTRIES}),
+s AS (SELECT *, count(*) OVER (PARTITION BY label) AS n FROM p),
+passes AS (SELECT *, unnest(range((1000 + n - 1) // n)) AS pass FROM s),
+draws AS (
+  SELECT rel_path, label, pass * n - 1 + row_number() OVER (
+    PARTITION BY label, pass ORDER BY {HASH52.format("0, 'pick', pass, rel_path")}, rel_path) AS draw
+  FROM passes QUALIFY draw < 1000),
+clock AS (
+  SELECT *, sum(floor(-ln(({HASH52.format("0, 'mix', label, draw")} + 0.5::DOUBLE) / 4503599627370496) * 1048576)::BIGINT)
+         OVER (PARTITION BY label ORDER BY draw ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS clock
+  FROM draws)
+SELECT row_number() OVER (ORDER BY clock, label, draw) - 1 AS pos, label, draw, rel_path, clock FROM clock
+"""

@@ -560,3 +560,134 @@ def convert_and_pack(spark: SparkSession, root: str) -> DataFrame:
     return done.join(packed.withColumnRenamed("rel_path", "dest_rel_path"), "dest_rel_path", "inner").select(
         "rel_path", "dest_rel_path", "width", "height", "label", "shard", "slot"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the results of the listing queries above, over
+# the tables registered as views under their names.
+
+CURRENT_IMAGE_FILES = """
+    SELECT path,
+           arg_max(rel_path, modification_time) AS rel_path,
+           arg_max(length, modification_time) AS length,
+           arg_max(md5(content), modification_time) AS content_md5,
+           max(modification_time) AS modification_time,
+           count(DISTINCT modification_time) AS versions
+    FROM image_files GROUP BY path
+"""
+
+EXTENSION_OF_REL_PATH = "translate(regexp_extract(rel_path, '(\\.[^/.]*)$', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+CURRENT_FILES_WITH_KIND_SQL = f"""
+WITH cur AS ({CURRENT_IMAGE_FILES})
+SELECT path, rel_path, {EXTENSION_OF_REL_PATH} AS extension,
+       CASE WHEN {EXTENSION_OF_REL_PATH} = '.hdr' THEN 'hdr'
+            WHEN {EXTENSION_OF_REL_PATH} IN ('.jpg', '.jpeg') THEN 'jpeg' ELSE 'other' END AS kind,
+       length, modification_time, CAST(len(string_split(rel_path, '/')) AS INTEGER) AS depth
+FROM cur
+"""
+
+CATALOG_AS_OF_SQL = """
+SELECT path,
+       arg_max(rel_path, modification_time) AS rel_path,
+       arg_max(length, modification_time) AS length,
+       max(modification_time) AS modification_time,
+       arg_max(md5(content), modification_time) AS content_md5
+FROM image_files WHERE modification_time <= TIMESTAMPTZ '2026-05-01 00:00:00+00'
+GROUP BY path
+"""
+
+UPLOADS_SINCE_WATERMARK_SQL = """
+WITH v AS (SELECT DISTINCT path, modification_time, rel_path, length FROM image_files),
+     before AS (SELECT DISTINCT path FROM image_files WHERE modification_time <= TIMESTAMPTZ '2026-06-01 00:00:00+00')
+SELECT v.path, v.modification_time, v.rel_path, v.length, b.path IS NULL AS is_new
+FROM v LEFT JOIN before b ON v.path = b.path
+WHERE v.modification_time > TIMESTAMPTZ '2026-06-01 00:00:00+00'
+"""
+
+VERSION_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT path, modification_time, length, md5(content) AS content_md5 FROM image_files)
+SELECT path, modification_time,
+       CAST(row_number() OVER (PARTITION BY path ORDER BY modification_time) AS INTEGER) AS version,
+       length, content_md5,
+       coalesce(lag(content_md5) OVER (PARTITION BY path ORDER BY modification_time) <> content_md5, false) AS changed,
+       modification_time = max(modification_time) OVER (PARTITION BY path) AS is_latest
+FROM v
+"""
+
+CURRENT_CATALOG_SQL = f"""
+SELECT path, rel_path, length, modification_time, content_md5, versions FROM ({CURRENT_IMAGE_FILES})
+"""
+
+DUPLICATE_CONTENTS_SQL = f"""
+SELECT content_md5, list_sort(list(rel_path)) AS rel_paths, CAST(count(*) AS INTEGER) AS n_paths, max(length) AS length
+FROM ({CURRENT_IMAGE_FILES}) WHERE length > 0
+GROUP BY content_md5 HAVING count(*) >= 2
+"""
+
+DISTINCT_CONTENTS_SQL = f"""
+SELECT CAST(count(DISTINCT content_md5) AS DOUBLE) AS distinct_contents FROM ({CURRENT_IMAGE_FILES}) WHERE length > 0
+"""
+
+SIZE_QUANTILES_SQL = f"""
+WITH k AS (SELECT kind, length FROM ({CURRENT_FILES_WITH_KIND_SQL})),
+     r AS (SELECT kind, length, row_number() OVER (PARTITION BY kind ORDER BY length) AS rk, count(*) OVER (PARTITION BY kind) AS n FROM k)
+SELECT kind, max(n) AS files,
+       max(CASE WHEN rk = greatest(1, ceil(0.5 * n)) THEN length END) AS p50,
+       max(CASE WHEN rk = greatest(1, ceil(0.9 * n)) THEN length END) AS p90,
+       max(CASE WHEN rk = greatest(1, ceil(0.99 * n)) THEN length END) AS p99
+FROM r GROUP BY kind
+"""
+
+CLASS_DIR_LABEL = "TRY_CAST(nullif(regexp_extract(split_part(rel_path, '/', 1), '^(?:class_)?([+-]?[0-9]+)$', 1), '') AS INTEGER)"
+
+FILES_BY_JOB_INPUT_SQL = f"""
+WITH files AS (
+    SELECT DISTINCT 'image_files' AS source_table, path, rel_path FROM image_files
+    UNION ALL SELECT DISTINCT 'shard_files', path, rel_path FROM shard_files
+    UNION ALL SELECT DISTINCT 'class_tree', path, rel_path FROM class_tree),
+e AS (SELECT *, {EXTENSION_OF_REL_PATH} AS ext FROM files)
+SELECT source_table, path,
+       ext = '.hdr' AS hdr_input,
+       ext IN ('.jpg', '.jpeg') AND NOT contains(path, '_empty_') AS jpeg_input,
+       ext IN ('.tfrecord', '') AS record_input,
+       source_table = 'class_tree' AND ext IN ('.tfrecord', '') AND len(string_split(rel_path, '/')) = 2
+           AND {CLASS_DIR_LABEL} IS NOT NULL AS pool_entry
+FROM e
+"""
+
+HDR_DESTINATIONS_SQL = f"""
+SELECT path, '/mnt/out/jpeg/' || regexp_replace(rel_path, '\\.[^/.]*$', '.jpeg') AS dest_path, length
+FROM ({CURRENT_IMAGE_FILES}) WHERE {EXTENSION_OF_REL_PATH} = '.hdr'
+"""
+
+COLLIDING_DESTINATIONS_SQL = f"""
+WITH h AS (SELECT DISTINCT rel_path FROM image_files WHERE {EXTENSION_OF_REL_PATH} = '.hdr')
+SELECT regexp_replace(rel_path, '\\.[^/.]*$', '.jpeg') AS dest_rel_path,
+       list_sort(list(rel_path)) AS sources, CAST(count(*) AS INTEGER) AS n_sources
+FROM h GROUP BY 1 HAVING count(*) >= 2
+"""
+
+BACKGROUND_CANDIDATES = f"""
+    SELECT c.rel_path, replace(c.path, '_rgb', '_empty_rgb') AS bg_path,
+           b.path IS NOT NULL AS found, NOT contains(c.path, '_rgb') AS self_background
+    FROM ({CURRENT_IMAGE_FILES}) c
+    LEFT JOIN ({CURRENT_IMAGE_FILES}) b ON b.path = replace(c.path, '_rgb', '_empty_rgb')
+    WHERE {EXTENSION_OF_REL_PATH.replace('rel_path', 'c.rel_path')} IN ('.jpg', '.jpeg') AND NOT contains(c.path, '_empty_')
+"""
+
+BACKGROUND_MATCHES_SQL = f"SELECT rel_path, bg_path, found, self_background FROM ({BACKGROUND_CANDIDATES})"
+
+ORPHAN_BACKGROUNDS_SQL = f"""
+SELECT rel_path, length, modification_time FROM ({CURRENT_IMAGE_FILES}) b
+WHERE contains(path, '_empty_rgb') AND {EXTENSION_OF_REL_PATH} IN ('.jpg', '.jpeg')
+  AND path NOT IN (SELECT bg_path FROM ({BACKGROUND_CANDIDATES}))
+"""
+
+BACKGROUND_COVERAGE_SQL = f"""
+SELECT split_part(rel_path, '/', 1) AS site, count(*) AS candidates,
+       count(*) FILTER (WHERE NOT self_background AND found) AS with_background,
+       count(*) FILTER (WHERE self_background) AS self_background,
+       count(*) FILTER (WHERE NOT self_background AND NOT found) AS missing
+FROM ({BACKGROUND_CANDIDATES}) GROUP BY 1
+"""

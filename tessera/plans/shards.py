@@ -424,3 +424,24 @@ def rebalance_shards(
     rows = write_table(rows.select("shard", "slot", "label", "rel_path", "record_idx", "path", "record"), work + "/rows")
     publish_shards(rows, out, "shard", "slot", "record", source_col="path")
     return rows.select("shard", "slot", "label", "rel_path", "record_idx", F.md5("record").alias("record_md5"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the sidecar parser, over the tables registered as
+# views under their names.
+
+LISTED_SOURCES_SQL = """
+WITH s AS (SELECT DISTINCT path, rel_path, string_split(decode(content), chr(10)) AS lines
+           FROM shard_files WHERE suffix(rel_path, '.metadata')),
+h AS (SELECT rel_path, lines,
+             regexp_extract(lines[2], '^Worker ID:[ \\t]+([+-]?[0-9]+)$', 1) AS w,
+             regexp_extract(lines[3], '^Record File:[ \\t]+(.+)$', 1) AS record_file,
+             regexp_extract(lines[4], '^Num Files:[ \\t]+([+-]?[0-9]+)$', 1) AS n
+      FROM s
+      WHERE lines[1] = '# Generated meta-data file' AND lines[5] = 'File List:'),
+ok AS (SELECT rel_path, TRY_CAST(w AS INTEGER) AS worker_id, record_file, TRY_CAST(n AS BIGINT) AS num_files,
+              list_filter(lines[6:], lambda x: x <> '') AS listed
+       FROM h WHERE w <> '' AND record_file <> '' AND n <> '' AND TRY_CAST(w AS INTEGER) IS NOT NULL AND TRY_CAST(n AS BIGINT) IS NOT NULL)
+SELECT rel_path, worker_id, record_file, num_files, CAST(i - 1 AS BIGINT) AS position, listed[i] AS file
+FROM (SELECT *, unnest(range(1, len(listed) + 1)) AS i FROM ok)
+"""
