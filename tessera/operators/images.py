@@ -70,6 +70,9 @@ _CONVERTED_ARROW = pa.struct([("jpeg", pa.binary()), ("width", pa.int32()), ("he
 def _jpeg_probe_values(contents: Iterable[bytes | None]) -> list[dict]:
     out = []
     for c in contents:
+        if c is None:
+            out.append(None)
+            continue
         h = jpeg.probe(c)
         if h is None:
             out.append({"readable": False})
@@ -98,6 +101,9 @@ def probe_jpeg(content: pa.Array) -> pa.Array:
 def _hdr_probe_values(contents: Iterable[bytes | None]) -> list[dict]:
     out = []
     for c in contents:
+        if c is None:
+            out.append(None)
+            continue
         h = hdr.parse_header(c)
         if h is None or hdr.decode_pixels(c, h) is None:
             out.append({"readable": False})

@@ -107,3 +107,12 @@ def rank_within(
     else:
         out = out.drop("_size")
     return out.drop("_bucket", "_local", "_offset")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast when its row count is at most ``max_rows``.
+
+    ``df`` should be materialised (a written table or checkpoint), so the
+    count is cheap; beyond the bound the join falls back to a shuffle join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

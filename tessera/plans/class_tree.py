@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import paths as P
 from tessera.operators.filters import class_filter
-from tessera.operators.ranking import global_positions
+from tessera.operators.ranking import broadcast_if_small, global_positions
 from tessera.operators.sampling import balance_classes, interleave_classes, times_drawn
 from tessera.session import new_run_dir, prepare
 from tessera.sinks.files import publish_files, publish_shards, write_table
@@ -122,7 +122,9 @@ def merge_balanced_job(
     kept = draws.filter(F.col("readable")).drop("readable")
     laid = layout_shards(kept, shard_size, prefix, seed)
     recs = pool.filter(F.col("readable")).select("rel_path", "record")
-    rows = laid.join(recs, "rel_path", "inner")
+    # The drawn rows number at most per_class x classes, so they are broadcast
+    # when small and the pool's record bytes are not shuffled for the join.
+    rows = recs.join(broadcast_if_small(laid), "rel_path", "inner")
     publish_shards(rows, output, "shard", "slot", "record", source_col="path", skip_existing=skip_existing, token=token, stop_after=stop_after)
     result = rows.select("shard", "slot", "label", "rel_path", F.md5("record").alias("record_md5"))
     return write_table(result, work + "/result")

@@ -230,8 +230,8 @@ def probed_files(files: DataFrame) -> DataFrame:
         "length",
         "modification_time",
         "kind",
-        F.when(F.col("kind") == "jpeg", I.probe_jpeg(F.col("content"))).alias("jpeg"),
-        F.when(F.col("kind") == "hdr", I.probe_hdr(F.col("content"))).alias("hdr"),
+        F.when(F.col("kind") == "jpeg", I.probe_jpeg(F.when(F.col("kind") == "jpeg", F.col("content")))).alias("jpeg"),
+        F.when(F.col("kind") == "hdr", I.probe_hdr(F.when(F.col("kind") == "hdr", F.col("content")))).alias("hdr"),
     )
     return tables.latest_versions(probed)
 
@@ -438,8 +438,10 @@ def pack_job(
     placed = placed.withColumn("shard", F.concat(F.lit(prefix), P.pad5(F.floor(F.col("pos") / shard_size)), F.lit(".tfrecord"))).withColumn(
         "slot", (F.col("pos") % shard_size).cast("bigint")
     )
-    contents = distinct_versions(files.select("path", "modification_time", "content"))
-    rows = placed.join(contents, ["path", "modification_time"], "inner")
+    # Backgrounds keep the candidate's extension (the rewrite never touches it),
+    # so only JPEG-named contents can be joined back.
+    contents = distinct_versions(files.filter(P.is_jpeg_name("rel_path")).select("path", "modification_time", "content"))
+    rows = placed.join(contents.filter(path_filter("path", include, exclude)), ["path", "modification_time"], "inner")
     bg_contents = contents.select(F.col("path").alias("bg_path"), F.col("modification_time").alias("bg_time"), F.col("content").alias("bg_content"))
     rows = rows.join(bg_contents, ["bg_path", "bg_time"], "left")
     rows = I.image_examples(rows, label)

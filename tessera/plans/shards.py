@@ -9,6 +9,7 @@ class tree; resharding and rebalancing write new shards with sidecars.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,19 +104,25 @@ def split_job(
     label holding a third of all records is numbered by many tasks.  Unreadable
     files and dropped records are reported under ``output/_rejects``.
     """
-    labelled = labelled_records(shard_records(files, ("path", "rel_path")))
+    labelled = labelled_records(shard_records(files, ("path", "rel_path"))).drop("features")
     work = new_run_dir(spark, "split")
-    labelled = write_table(labelled.drop("features"), work + "/records")
-    write_table(_split_rejects(files, labelled, classes), output.rstrip("/") + "/_rejects", mode="overwrite")
+    # Numbering is a deterministic function of the input, so a lost partition
+    # is recomputed identically; keeping the records only saves re-reading.
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    write_table(_split_rejects(files, labelled.drop("record"), classes), output.rstrip("/") + "/_rejects", mode="overwrite")
     kept = labelled.filter((F.col("status") == "ok") & class_filter("label", classes))
     kept = kept.withColumn("_h", hash52(F.lit("split"), F.col("rel_path"), F.col("record_idx")))
     numbered = rank_within(kept, ["label"], "_h", ["rel_path", "record_idx"], rank_col="file_index")
     numbered = numbered.withColumn("class_dir", P.class_dir_name("label")).withColumn(
         "file", F.concat(F.col("class_dir"), F.lit("/"), P.pad5("file_index"), F.lit(".tfrecord"))
     )
-    numbered = write_table(numbered.select("rel_path", "record_idx", "label", "class_dir", "file_index", "file", "record"), work + "/numbered")
+    numbered = numbered.select("rel_path", "record_idx", "label", "class_dir", "file_index", "file", "record")
     publish_files(numbered, output, "file", "record", skip_existing=skip_existing, framed=True, token=token, stop_after=stop_after)
-    return numbered.select("rel_path", "record_idx", "label", "class_dir", "file_index", F.md5("record").alias("record_md5"))
+    result = write_table(
+        numbered.select("rel_path", "record_idx", "label", "class_dir", "file_index", F.md5("record").alias("record_md5")), work + "/result"
+    )
+    labelled.unpersist()
+    return result
 
 
 def _split_rejects(files: DataFrame, labelled: DataFrame, classes: str) -> DataFrame:
@@ -186,7 +193,7 @@ def feature_rows(feats: DataFrame) -> DataFrame:
     return feats.select(
         "*",
         kind.alias("kind"),
-        F.when(kind.isNotNull(), count).cast("bigint").alias("value_count"),
+        F.coalesce(count, F.lit(0)).cast("bigint").alias("value_count"),
         F.get(f.getField("int64_list"), 0).alias("first_int"),
         F.get(f.getField("float_list"), 0).cast("double").alias("first_float"),
         F.when(F.is_valid_utf8(text) & (F.octet_length(first_bytes) <= 200), text).alias("first_text"),
@@ -384,11 +391,15 @@ def audit_shard_sizes(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("records") == 0, 1)).alias("empty_shards"),
         F.sum("records").cast("bigint").alias("records"),
         F.max("records").cast("bigint").alias("max_records"),
-        F.collect_list("records").alias("_counts"),
     )
-    per_batch = per_batch.withColumn(
-        "short_shards", F.size(F.filter("_counts", lambda c: (c > 0) & (c < F.col("max_records")))).cast("bigint")
-    ).drop("_counts")
+    # Short shards need each batch's maximum first: a second aggregation over
+    # the per-shard counts joined with the per-batch maxima.
+    short = (
+        summary.join(per_batch.select("batch", "max_records"), "batch")
+        .groupBy("batch")
+        .agg(F.count(F.when((F.col("records") > 0) & (F.col("records") < F.col("max_records")), 1)).alias("short_shards"))
+    )
+    per_batch = per_batch.join(short, "batch", "left")
     sidecars = (
         files.filter(F.col("rel_path").endswith(SIDECAR_SUFFIX))
         .groupBy(P.first_segment("rel_path").alias("batch"))
