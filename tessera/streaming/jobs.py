@@ -35,7 +35,7 @@ BATCH = "batch_id"
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
     """A listing table read as a file stream (new Parquet files become new batches)."""
     prepare(spark)
-    schema = tables.read_table(spark, root, name).schema
+    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(root).schema
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{name}*.parquet")
