@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions import paths as P
 from tessera.operators import images as I
@@ -64,6 +66,22 @@ class BatchLog:
         df = self.spark.read.parquet(self.path(name))
         return df if before is None else df.filter(F.col(BATCH) < before)
 
+    def latest_before(self, name: str, batch_id: int) -> DataFrame | None:
+        """The partition of the latest batch before ``batch_id`` (a small cumulative table)."""
+        fs, base = _filesystem(self.path(name))
+        if fs.get_file_info(base).type != pafs.FileType.Directory:
+            return None
+        ids = []
+        for info in fs.get_file_info(pafs.FileSelector(base)):
+            part = info.base_name
+            if info.type == pafs.FileType.Directory and part.startswith(BATCH + "="):
+                bid = int(part.split("=", 1)[1])
+                if bid < batch_id:
+                    ids.append(bid)
+        if not ids:
+            return None
+        return self.spark.read.parquet(f"{self.path(name)}/{BATCH}={max(ids)}")
+
 
 def run_stream(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None] | None = None,
                output_mode: str = "append", sink: str | None = None) -> None:
@@ -157,30 +175,25 @@ def validate_job_runs_stream(spark: SparkSession, root: str) -> DataFrame:
 def split_by_class_stream(spark: SparkSession, root: str) -> DataFrame:
     """Split shard files into the class tree as they land, numbering each class across batches.
 
-    A batch skips paths split by earlier batches, numbers its records after
-    the counts already given to each label, and never rewrites a published
-    file; its rows are logged under its batch id.
+    "A path is processed once" is kept by streaming deduplication (the state
+    store holds paths only).  Each batch numbers its records after the
+    per-label counts of the previous batch, a small cumulative table, so a
+    batch costs what its own files cost.  Published files are never rewritten.
     """
     base = new_run_dir(spark, "split-stream")
     out = base + "/tree"
     log = BatchLog(spark, base)
+    files = shard_jobs.shard_listing(table_stream(spark, root, tables.SHARD_FILES)).dropDuplicates(["path"])
 
     def handle(batch: DataFrame, bid: int) -> None:
-        files = shard_jobs.shard_listing(batch).dropDuplicates(["path"])
-        done = log.read("files", before=bid)
-        if done is not None:
-            files = files.join(done.select("path"), "path", "left_anti")
-        files = files.persist()
-        log.write("files", files.select("path"), bid)
-        recs = shard_jobs.labelled_records(shard_jobs.shard_records(files)).drop("features")
+        recs = shard_jobs.labelled_records(shard_jobs.shard_records(batch)).drop("features")
         kept = recs.filter(F.col("status") == "ok").withColumn("_h", hash52(F.lit("split"), F.col("rel_path"), F.col("record_idx")))
         numbered = rank_within(kept, ["label"], "_h", ["rel_path", "record_idx"], rank_col="_batch_rank")
-        prior = log.read("rows", before=bid)
-        if prior is not None:
-            offsets = prior.groupBy("label").agg(F.count(F.lit(1)).alias("_offset"))
-            numbered = numbered.join(offsets, "label", "left")
+        counters = log.latest_before("counters", bid)
+        if counters is not None:
+            numbered = numbered.join(F.broadcast(counters.select("label", F.col("files").alias("_offset"))), "label", "left")
         else:
-            numbered = numbered.withColumn("_offset", F.lit(0))
+            numbered = numbered.withColumn("_offset", F.lit(0).cast("bigint"))
         numbered = numbered.withColumn("file_index", F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_batch_rank"))
         numbered = numbered.withColumn("class_dir", P.class_dir_name("label")).withColumn(
             "file", F.concat(F.col("class_dir"), F.lit("/"), P.pad5("file_index"), F.lit(".tfrecord"))
@@ -188,109 +201,163 @@ def split_by_class_stream(spark: SparkSession, root: str) -> DataFrame:
         numbered = numbered.select("rel_path", "record_idx", "label", "class_dir", "file_index", "file", "record").persist()
         publish_files(numbered, out, "file", "record", skip_existing=True, framed=True)
         log.write("rows", numbered.select("rel_path", "record_idx", "label", "class_dir", "file_index", F.md5("record").alias("record_md5")), bid)
+        added = numbered.groupBy("label").agg(F.count(F.lit(1)).alias("files"))
+        totals = added if counters is None else counters.select("label", "files").unionByName(added).groupBy("label").agg(F.sum("files").alias("files"))
+        log.write("counters", totals, bid)
         numbered.unpersist()
-        files.unpersist()
 
-    run_stream(table_stream(spark, root, tables.SHARD_FILES), base + "/_checkpoint", handle)
+    run_stream(files, base + "/_checkpoint", handle)
     return log.read("rows").drop(BATCH)
 
 
 def pack_images_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Pack each accepted upload once as it lands, shards numbered without gaps over the stream."""
+    """Pack each accepted upload once as it lands, shards numbered without gaps over the stream.
+
+    Each (path, modification_time) upload is kept once by streaming
+    deduplication; each batch numbers its accepted uploads after the running
+    total of the previous batch.
+    """
     base = new_run_dir(spark, "pack-stream")
     out = base + "/shards"
     log = BatchLog(spark, base)
+    stream = table_stream(spark, root, tables.IMAGE_FILES)
+    uploads = stream.filter(P.is_jpeg_name("rel_path") & path_filter("path", "", "_empty_")).dropDuplicates(["path", "modification_time"])
 
     def handle(batch: DataFrame, bid: int) -> None:
-        named = batch.filter(P.is_jpeg_name("rel_path") & path_filter("path", "", "_empty_"))
-        uploads = image_jobs.distinct_versions(named.select("path", "rel_path", "modification_time", "content"))
-        seen = log.read("uploads", before=bid)
-        if seen is not None:
-            uploads = uploads.join(seen.select("path", "modification_time"), ["path", "modification_time"], "left_anti")
-        probed = uploads.withColumn("jpeg", I.probe_jpeg(F.col("content"))).persist()
-        log.write("uploads", probed.select("path", "modification_time"), bid)
+        probed = batch.select("path", "rel_path", "modification_time", "content").withColumn("jpeg", I.probe_jpeg(F.col("content")))
         accepted = probed.filter(F.col("jpeg").getField("packable")).select(
             "path", "rel_path", "modification_time", F.col("jpeg.width").alias("width"), F.col("jpeg.height").alias("height"), "content"
         )
-        prior = log.read("rows", before=bid)
-        offset = prior.count() if prior is not None else 0
+        counters = log.latest_before("counters", bid)
+        offset = counters.collect()[0]["packed"] if counters is not None else 0
         placed = global_positions(accepted, ["rel_path", "modification_time"]).withColumn("pos", F.col("pos") + F.lit(offset))
         placed = placed.withColumn("shard", F.concat(P.pad5("pos"), F.lit(".tfrecord"))).withColumn("slot", F.lit(0).cast("bigint"))
         recs = I.image_examples(placed, image_jobs.DEFAULT_LABEL).withColumn("record", I.encode_examples(F.col("features")))
         publish_shards(recs, out, "shard", "slot", "record", source_col="path", skip_existing=True)
-        log.write(
-            "rows",
-            placed.select("rel_path", "modification_time", "width", "height", F.lit(image_jobs.DEFAULT_LABEL).cast("bigint").alias("label"), "shard", "slot"),
-            bid,
-        )
-        probed.unpersist()
+        rows = placed.select("rel_path", "modification_time", "width", "height", F.lit(image_jobs.DEFAULT_LABEL).cast("bigint").alias("label"), "shard", "slot")
+        log.write("rows", rows, bid)
+        log.write("counters", spark.createDataFrame([(offset + placed.count(),)], "packed long"), bid)
 
-    run_stream(table_stream(spark, root, tables.IMAGE_FILES), base + "/_checkpoint", handle)
+    run_stream(uploads, base + "/_checkpoint", handle)
     return log.read("rows").drop(BATCH)
 
 
+_VERSIONS_STATE = T.StructType(
+    [
+        T.StructField("paths", T.ArrayType(T.StringType())),
+        T.StructField("rel_paths", T.ArrayType(T.StringType())),
+        T.StructField("times", T.ArrayType(T.TimestampType())),
+        T.StructField("readable", T.ArrayType(T.BooleanType())),
+        T.StructField("widths", T.ArrayType(T.IntegerType())),
+        T.StructField("heights", T.ArrayType(T.IntegerType())),
+        T.StructField("jpegs", T.ArrayType(T.BinaryType())),
+        T.StructField("published", T.StringType()),
+        T.StructField("published_time", T.TimestampType()),
+    ]
+)
+
+_DESTINATION_OUTCOME = T.StructType(
+    [
+        T.StructField("rel_path", T.StringType()),
+        T.StructField("dest_rel_path", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("width", T.IntegerType()),
+        T.StructField("height", T.IntegerType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("jpeg", T.BinaryType()),
+    ]
+)
+
+
+def _destination_update(key, batches, state):
+    """Per destination: merge newer source versions, decide the outcome, and what to publish.
+
+    State holds the current version of every source path mapping to this
+    destination (with its converted JPEG when readable) and which version is
+    published.  A destination is converted only when exactly one current
+    source is readable; otherwise nothing may be published there.
+    """
+    import pandas as pd
+
+    (dest,) = key
+    if state.exists:
+        st = state.get
+        current = {
+            p: (rp, t, r, w, h, j)
+            for p, rp, t, r, w, h, j in zip(st[0], st[1], st[2], st[3], st[4], st[5], st[6])
+        }
+        published, published_time = st[7], st[8]
+    else:
+        current, published, published_time = {}, None, None
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            old = current.get(row.path)
+            if old is None or row.modification_time > old[1]:
+                current[row.path] = (row.rel_path, row.modification_time, bool(row.readable), row.width, row.height, row.jpeg)
+    readable = [p for p, v in current.items() if v[2]]
+    winner = readable[0] if len(readable) == 1 else None
+    out = []
+    for p, (rp, t, r, w, h, j) in current.items():
+        status = "unreadable" if not r else ("converted" if p == winner else "duplicate_destination")
+        out.append([rp, dest, status, int(w) if status == "converted" else None, int(h) if status == "converted" else None, None, None])
+    want = (winner, current[winner][1]) if winner else (None, None)
+    if want != (published, published_time):
+        if winner:
+            row = next(o for o in out if o[2] == "converted")
+            row[5], row[6] = "publish", current[winner][5]
+        else:
+            out[0][5] = "remove"
+    paths = list(current)
+    state.update(
+        (
+            paths,
+            [current[p][0] for p in paths],
+            [current[p][1] for p in paths],
+            [current[p][2] for p in paths],
+            [None if current[p][3] is None else int(current[p][3]) for p in paths],
+            [None if current[p][4] is None else int(current[p][4]) for p in paths],
+            [current[p][5] for p in paths],
+            want[0],
+            want[1],
+        )
+    )
+    yield pd.DataFrame(out, columns=[f.name for f in _DESTINATION_OUTCOME.fields])
+
+
 def convert_hdr_stream(spark: SparkSession, root: str) -> DataFrame:
     """Keep a converted JPEG tree in step with the HDR captures as versions land.
 
-    Every readable new version is converted once on arrival and its JPEG kept
-    in the version log; after each batch, destinations whose outcome changed
-    are republished (newer source or destination no longer shared) or their
-    JPEG is removed (destination now shared, or source now unreadable).
+    Every version is converted once on arrival.  Versions are grouped by
+    destination in Spark's state store (``applyInPandasWithState``), so a
+    batch touches only the destinations it changes: a newer readable version
+    republishes its JPEG, and a destination that becomes shared (or whose
+    source becomes unreadable) has its JPEG removed.
     """
     base = new_run_dir(spark, "convert-stream")
     out = base + "/jpeg"
     log = BatchLog(spark, base)
     convert = I.hdr_converter()
-
-    def outcome(state: DataFrame) -> DataFrame:
-        readable = F.col("readable")
-        users = state.filter(readable).groupBy("dest_rel_path").agg(F.count(F.lit(1)).alias("_users"))
-        return state.join(users, "dest_rel_path", "left").withColumn(
-            "status",
-            F.when(~readable, F.lit("unreadable")).when(F.col("_users") > 1, F.lit("duplicate_destination")).otherwise(F.lit("converted")),
-        ).drop("_users")
+    hdrs = table_stream(spark, root, tables.IMAGE_FILES).filter(P.is_hdr_name("rel_path"))
+    versions = hdrs.withColumn("_c", convert(F.col("content"))).select(
+        "path",
+        "rel_path",
+        "modification_time",
+        P.replace_extension("rel_path", ".jpeg").alias("dest_rel_path"),
+        F.col("_c").isNotNull().alias("readable"),
+        F.col("_c.width").alias("width"),
+        F.col("_c.height").alias("height"),
+        F.col("_c.jpeg").alias("jpeg"),
+    )
+    outcomes = versions.groupBy("dest_rel_path").applyInPandasWithState(
+        _destination_update, _DESTINATION_OUTCOME, _VERSIONS_STATE, "update", GroupStateTimeout.NoTimeout
+    )
 
     def handle(batch: DataFrame, bid: int) -> None:
-        hdrs = batch.filter(P.is_hdr_name("rel_path")).select("path", "rel_path", "modification_time", "content")
-        newest = tables.latest_versions(hdrs)
-        prev_versions = log.read("versions", before=bid)
-        prev = latest_per_key(prev_versions, ["path"]) if prev_versions is not None else None
-        if prev is not None:
-            newest = newest.join(prev.select("path", F.col("modification_time").alias("_prev")), "path", "left").filter(
-                F.col("_prev").isNull() | (F.col("modification_time") > F.col("_prev"))
-            ).drop("_prev")
-        converted = newest.withColumn("_c", convert(F.col("content"))).select(
-            "path",
-            "rel_path",
-            "modification_time",
-            P.replace_extension("rel_path", ".jpeg").alias("dest_rel_path"),
-            F.col("_c").isNotNull().alias("readable"),
-            F.col("_c.width").alias("width"),
-            F.col("_c.height").alias("height"),
-            F.col("_c.jpeg").alias("jpeg"),
-        )
-        log.write("versions", converted, bid)
-        state = latest_per_key(log.read("versions", before=bid + 1), ["path"])
-        before = outcome(prev) if prev is not None else None
-        after = outcome(state).persist()
-        published = after.filter(F.col("status") == "converted")
-        if before is not None:
-            was = before.filter(F.col("status") == "converted").select("path", F.col("modification_time").alias("_was"))
-            changed = published.join(was, "path", "left").filter(F.col("_was").isNull() | (F.col("_was") != F.col("modification_time")))
-            gone = before.filter(F.col("status") == "converted").select("dest_rel_path").join(
-                published.select("dest_rel_path"), "dest_rel_path", "left_anti"
-            )
-        else:
-            changed = published
-            gone = None
-        publish_files(changed.select("dest_rel_path", "jpeg"), out, "dest_rel_path", "jpeg")
-        if gone is not None:
-            run_sink(remove_files(gone, out, "dest_rel_path"))
-        log.write("outcome", after.select("rel_path", "dest_rel_path", "status", F.when(F.col("status") == "converted", F.col("width")).alias("width"),
-                                          F.when(F.col("status") == "converted", F.col("height")).alias("height")), bid)
-        after.unpersist()
-
-    run_stream(table_stream(spark, root, tables.IMAGE_FILES), base + "/_checkpoint", handle)
-    final = log.read("outcome")
-    last = final.agg(F.max(BATCH)).collect()[0][0]
-    return final.filter(F.col(BATCH) == last).drop(BATCH)
+        batch = batch.persist()
+        publish_files(batch.filter(F.col("action") == "publish").select("dest_rel_path", "jpeg"), out, "dest_rel_path", "jpeg")
+        run_sink(remove_files(batch.filter(F.col("action") == "remove").select("dest_rel_path"), out, "dest_rel_path"))
+        log.write("outcome", batch.select("rel_path", "dest_rel_path", "status", "width", "height"), bid)
+        batch.unpersist()
+
+    run_stream(outcomes, base + "/_checkpoint", handle, output_mode="update")
+    return latest_per_key(log.read("outcome"), ["rel_path"])
