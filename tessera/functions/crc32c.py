@@ -87,21 +87,23 @@ def crc32c_many(buffers: Sequence[bytes]) -> np.ndarray:
     if n == 0:
         return np.zeros(0, dtype=np.uint32)
     lengths = np.fromiter((len(b) for b in buffers), dtype=np.int64, count=n)
-    nchunks = (lengths + _CHUNK - 1) // _CHUNK
-    pads = nchunks * _CHUNK - lengths
+    # Short buffers (such as 8-byte length fields) fit in a single chunk.
+    chunk = int(max(1, min(_CHUNK, lengths.max())))
+    nchunks = (lengths + chunk - 1) // chunk
+    pads = nchunks * chunk - lengths
     flat = np.frombuffer(
         b"".join(b"\x00" * int(p) + bytes(b) for p, b in zip(pads, buffers)), dtype=np.uint8
-    ).reshape(-1, _CHUNK)
+    ).reshape(-1, chunk)
     raw = np.zeros(n, dtype=np.uint32)
     if flat.shape[0]:
         state = np.zeros(flat.shape[0], dtype=np.uint32)
-        for j in range(_CHUNK):
+        for j in range(chunk):
             state = _TABLE[(state ^ flat[:, j]) & 0xFF] ^ (state >> 8)
         owner = np.repeat(np.arange(n), nchunks)
         starts = np.concatenate(([0], np.cumsum(nchunks)[:-1]))
         # Chunks further from the end of their buffer are shifted further.
         rank_from_end = np.repeat(nchunks, nchunks) - 1 - (np.arange(flat.shape[0]) - starts[owner])
-        contrib = _shift(state, rank_from_end, _CHUNK)
+        contrib = _shift(state, rank_from_end, chunk)
         nonempty = nchunks > 0
         raw[nonempty] = np.bitwise_xor.reduceat(contrib, starts[nonempty])
     init = _shift(np.full(n, 0xFFFFFFFF, dtype=np.uint32), lengths, 1)

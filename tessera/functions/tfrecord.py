@@ -100,17 +100,19 @@ def scan_frames(contents: Sequence[bytes | None], max_frames: int | None = None)
     return results
 
 
-def frame_records(records: Sequence[bytes]) -> bytes:
-    """Serialise records as consecutive TFRecord frames."""
+def frame_each(records: Sequence[bytes]) -> list[bytes]:
+    """Each record as one TFRecord frame; checksums for all records in two passes."""
     if not records:
-        return b""
+        return []
     lengths = [struct.pack("<Q", len(r)) for r in records]
     len_crc = masked_crc32c_many(lengths)
     data_crc = masked_crc32c_many(records)
-    parts = []
-    for rec, lb, lc, dc in zip(records, lengths, len_crc, data_crc):
-        parts.append(lb)
-        parts.append(_U32.pack(int(lc)))
-        parts.append(bytes(rec))
-        parts.append(_U32.pack(int(dc)))
-    return b"".join(parts)
+    return [
+        b"".join((lb, _U32.pack(int(lc)), bytes(rec), _U32.pack(int(dc))))
+        for rec, lb, lc, dc in zip(records, lengths, len_crc, data_crc)
+    ]
+
+
+def frame_records(records: Sequence[bytes]) -> bytes:
+    """Serialise records as consecutive TFRecord frames."""
+    return b"".join(frame_each(records))

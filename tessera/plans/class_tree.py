@@ -110,7 +110,9 @@ def merge_balanced_job(
     sidecars, and returns one row per written record.
     """
     pool = pool_with_records(files).withColumn("readable", F.col("record").isNotNull())
-    narrow_pool = pool.select("path", "rel_path", "label", "readable")
+    # The narrow pool feeds several branches of the sampling plan; it is
+    # materialised once instead of re-reading and re-framing the tree each time.
+    narrow_pool = pool.select("path", "rel_path", "label", "readable").checkpoint()
     draws = merge_draws(narrow_pool, classes, per_class, seed)
     work = new_run_dir(spark, "merge-draws")
     draws = write_table(draws, work + "/draws")
@@ -125,7 +127,10 @@ def merge_balanced_job(
     # The drawn rows number at most per_class x classes, so they are broadcast
     # when small and the pool's record bytes are not shuffled for the join.
     rows = recs.join(broadcast_if_small(laid), "rel_path", "inner")
-    publish_shards(rows, output, "shard", "slot", "record", source_col="path", skip_existing=skip_existing, token=token, stop_after=stop_after)
+    publish_shards(
+        rows, output, "shard", "slot", "record", source_col="path", skip_existing=skip_existing, token=token, stop_after=stop_after,
+        single_record=shard_size == 1,
+    )
     result = rows.select("shard", "slot", "label", "rel_path", F.md5("record").alias("record_md5"))
     return write_table(result, work + "/result")
 

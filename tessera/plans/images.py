@@ -448,7 +448,10 @@ def pack_job(
     rows = I.with_constant_features(rows, features)
     rows = I.with_background_features(rows, "bg_path", "bg_content", background_label)
     rows = rows.withColumn("record", I.encode_examples(F.col("features")))
-    publish_shards(rows, output, "shard", "slot", "record", source_col="path", skip_existing=skip_existing, token=token, stop_after=stop_after)
+    publish_shards(
+        rows, output, "shard", "slot", "record", source_col="path", skip_existing=skip_existing, token=token, stop_after=stop_after,
+        single_record=shard_size == 1,
+    )
     return placed.select(
         "rel_path",
         "width",

@@ -9,6 +9,7 @@ same bytes.  ``pyarrow.fs`` resolves local paths and object-store URIs.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.tfrecord import frame_records
+from tessera.functions.tfrecord import frame_each
 
 WRITTEN = T.StructType(
     [
@@ -50,6 +51,7 @@ class _Publisher:
 
     def __init__(self, root: str, skip_existing: bool = False, token: str | None = None, stop_after: int | None = None):
         self.fs, self.base = _filesystem(root)
+        self.local = isinstance(self.fs, pafs.LocalFileSystem)
         self.skip_existing = skip_existing
         self.token = token or uuid.uuid4().hex
         self.stop_after = stop_after
@@ -60,13 +62,26 @@ class _Publisher:
         return f"{self.base.rstrip('/')}/{rel}"
 
     def exists(self, rel: str) -> bool:
+        if self.local:
+            return os.path.isfile(self.path(rel))
         return self.fs.get_file_info(self.path(rel)).type == pafs.FileType.File
 
     def _mkdir(self, d: str) -> None:
         if d not in self._dirs:
-            self.fs.create_dir(d, recursive=True)
+            if self.local:
+                os.makedirs(d, exist_ok=True)
+            else:
+                self.fs.create_dir(d, recursive=True)
             self._dirs.add(d)
 
+    def _write(self, path: str, data: bytes) -> None:
+        if self.local:
+            with open(path, "wb") as out:
+                out.write(data)
+        else:
+            with self.fs.open_output_stream(path) as out:
+                out.write(data)
+
     def publish(self, rel: str, data: bytes) -> bool:
         final = self.path(rel)
         if self.skip_existing and self.exists(rel):
@@ -75,13 +90,14 @@ class _Publisher:
         self._mkdir(staging)
         tmp = f"{staging}/{uuid.uuid4().hex}.tmp"
         if self.stop_after is not None and self.count >= self.stop_after:
-            with self.fs.open_output_stream(tmp) as out:
-                out.write(data[: len(data) // 2])
+            self._write(tmp, data[: len(data) // 2])
             raise StopRequested(f"stopped after {self.count} files")
-        with self.fs.open_output_stream(tmp) as out:
-            out.write(data)
+        self._write(tmp, data)
         self._mkdir(final.rpartition("/")[0])
-        self.fs.move(tmp, final)
+        if self.local:
+            os.replace(tmp, final)
+        else:
+            self.fs.move(tmp, final)
         self.count += 1
         return True
 
@@ -120,7 +136,9 @@ def write_files(
             paths = batch.column(path_col).to_pylist()
             datas = batch.column(content_col).to_pylist()
             if framed:
-                datas = [None if d is None else frame_records([d]) for d in datas]
+                present = [d for d in datas if d is not None]
+                framed_iter = iter(frame_each(present))
+                datas = [None if d is None else next(framed_iter) for d in datas]
             files, sizes, written = [], [], []
             for rel, data in zip(paths, datas):
                 if rel is None or data is None:
@@ -167,16 +185,25 @@ def write_shards(
     skip_existing: bool = False,
     token: str | None = None,
     stop_after: int | None = None,
+    single_record: bool = False,
 ) -> DataFrame:
     """Write one TFRecord file per shard, records in slot order.
 
     With ``source_col``, a text sidecar listing the sources in record order is
     written beside each shard, before the shard itself, so an existing shard
     file always has its sidecar.  Rows of a shard are brought together by one
-    shuffle on the shard column and streamed in slot order.
+    shuffle on the shard column and streamed in slot order.  With
+    ``single_record`` (every shard holds one record) nothing needs grouping:
+    rows are written where they are when the input is already spread over
+    enough partitions, and only redistributed otherwise.
     """
     cols = [shard_col, slot_col, record_col] + ([source_col] if source_col else [])
-    ordered = df.select(*cols).repartition(shard_col).sortWithinPartitions(shard_col, slot_col)
+    selected = df.select(*cols)
+    if single_record:
+        enough = selected.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism
+        ordered = selected if enough else selected.repartition(shard_col)
+    else:
+        ordered = selected.repartition(shard_col).sortWithinPartitions(shard_col, slot_col)
 
     token = token or uuid.uuid4().hex
 
@@ -190,7 +217,7 @@ def write_shards(
         def flush():
             if current is None:
                 return
-            data = frame_records(recs)
+            data = b"".join(recs)
             wrote = True
             if skip_existing and pub.exists(current):
                 wrote = False
@@ -204,7 +231,7 @@ def write_shards(
 
         for batch in batches:
             shards = batch.column(shard_col).to_pylist()
-            records = batch.column(record_col).to_pylist()
+            records = frame_each(batch.column(record_col).to_pylist())
             sources = batch.column(source_col).to_pylist() if source_col else [None] * len(shards)
             for shard, rec, src in zip(shards, records, sources):
                 if shard != current:
@@ -251,10 +278,10 @@ def run_sink(written: DataFrame, root: str | None = None, token: str | None = No
 
 def publish_shards(df: DataFrame, root: str, shard_col: str = "shard", slot_col: str = "slot", record_col: str = "record",
                    source_col: str | None = None, skip_existing: bool = False, token: str | None = None,
-                   stop_after: int | None = None) -> int:
+                   stop_after: int | None = None, single_record: bool = False) -> int:
     """Write shards (see ``write_shards``) and remove this run's staging folder afterwards."""
     token = token or uuid.uuid4().hex
-    written = write_shards(df, root, shard_col, slot_col, record_col, source_col, skip_existing, token, stop_after)
+    written = write_shards(df, root, shard_col, slot_col, record_col, source_col, skip_existing, token, stop_after, single_record)
     return run_sink(written, root, token)
 
 
