@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INT32_MIN, _INT32_MAX = -(2**31), 2**31 - 1
@@ -98,3 +98,20 @@ def class_spec_selection(spec: Column) -> Column:
     )
     selection = F.array_sort(F.array_distinct(F.flatten(expanded)))
     return F.when(spec.isNull(), F.lit(None)).when(valid, selection)
+
+
+def filter_extension(df: DataFrame, extensions: list[str], col: str = "rel_path") -> DataFrame:
+    """Rows whose last extension (ASCII case-insensitive, dot included, '' for none) is listed."""
+    from tessera.functions.paths import extension
+
+    return df.filter(extension(col).isin([e.lower() for e in extensions]))
+
+
+def filter_path(df: DataFrame, include: str = "", exclude: str = "_empty_", col: str = "path") -> DataFrame:
+    """Rows whose full path contains ``include`` and not ``exclude`` (literal, case-sensitive)."""
+    return df.filter(path_filter(col, include, exclude))
+
+
+def filter_classes(df: DataFrame, spec: str | None = "", label: str = "label") -> DataFrame:
+    """Rows whose label a class filter such as '32,50-52' selects; a spec selecting nothing keeps all."""
+    return df.filter(class_filter(label, spec))

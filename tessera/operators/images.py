@@ -248,3 +248,20 @@ def _encode_map(entries) -> bytes | None:
 def encode_examples(features: pa.Array) -> pa.Array:
     """Serialise feature maps as tf.Example bytes, keys in sorted order."""
     return pa.array([_encode_map(m) for m in features.to_pylist()], pa.binary())
+
+
+def mirror_paths(df: DataFrame, out_root: str, ext: str = ".jpeg", rel_path: str = "rel_path") -> DataFrame:
+    """Add ``dest_rel_path`` and ``dest_path``: same directories, only the last extension swapped."""
+    from tessera.functions.paths import replace_extension
+
+    dest = replace_extension(rel_path, ext)
+    return df.withColumn("dest_rel_path", dest).withColumn("dest_path", F.concat(F.lit(out_root.rstrip("/") + "/"), dest))
+
+
+def convert_hdr(df: DataFrame, content: str = "content", exposure: float = 0.0, gamma: float | None = None,
+                resize: float | None = None, quality: int = 92) -> DataFrame:
+    """Add ``jpeg``, ``width`` and ``height`` converted from HDR bytes (null when unreadable)."""
+    converted = hdr_converter(exposure=exposure, gamma=gamma, resize=resize, quality=quality)(F.col(content))
+    return df.withColumn("_converted", converted).select(
+        "*", F.col("_converted.jpeg").alias("jpeg"), F.col("_converted.width").alias("width"), F.col("_converted.height").alias("height")
+    ).drop("_converted")

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions import paths as P
 from tessera.operators.filters import class_filter
-from tessera.operators.ranking import broadcast_if_small, global_positions
+from tessera.operators.joins import fetch_records
+from tessera.operators.ranking import global_positions
+from tessera.operators.sharding import with_shard_names
 from tessera.operators.sampling import balance_classes, interleave_classes, times_drawn
 from tessera.session import new_run_dir, prepare
 from tessera.sinks.files import publish_files, publish_shards, write_table
@@ -83,10 +85,7 @@ def layout_shards(draws: DataFrame, shard_size: int, prefix: str, seed: int, suf
     """Order kept draws by class interleaving and cut them into numbered shards."""
     if shard_size < 1:
         raise ValueError("shard_size must be at least 1")
-    placed = interleave_classes(draws, "label", "draw", seed)
-    return placed.withColumn("shard", F.concat(F.lit(prefix), P.pad5(F.floor(F.col("pos") / shard_size)), F.lit(suffix))).withColumn(
-        "slot", (F.col("pos") % shard_size).cast("bigint")
-    )
+    return with_shard_names(interleave_classes(draws, "label", "draw", seed), shard_size, prefix, suffix)
 
 
 def merge_balanced_job(
@@ -124,9 +123,7 @@ def merge_balanced_job(
     kept = draws.filter(F.col("readable")).drop("readable")
     laid = layout_shards(kept, shard_size, prefix, seed)
     recs = pool.filter(F.col("readable")).select("rel_path", "record")
-    # The drawn rows number at most per_class x classes, so they are broadcast
-    # when small and the pool's record bytes are not shuffled for the join.
-    rows = recs.join(broadcast_if_small(laid), "rel_path", "inner")
+    rows = fetch_records(laid, recs, "rel_path")
     publish_shards(
         rows, output, "shard", "slot", "record", source_col="path", skip_existing=skip_existing, token=token, stop_after=stop_after,
         single_record=shard_size == 1,

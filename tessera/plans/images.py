@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tessera.functions import paths as P
 from tessera.operators import images as I
 from tessera.operators.filters import path_filter
-from tessera.operators.ranking import global_positions
+from tessera.operators.joins import attach_background
+from tessera.operators.sharding import assign_shards
 from tessera.session import new_run_dir, prepare
 from tessera.sinks.files import publish_files, publish_shards, write_table
 from tessera.sources import tables
@@ -343,12 +344,8 @@ def background_candidates(files: DataFrame, remap: tuple[str, str] = DEFAULT_REM
     if not pre:
         raise ValueError("background remap pattern must not be empty")
     cur = current_files(files, ["rel_path", "length"])
-    cands = cur.filter(P.is_jpeg_name("rel_path") & path_filter("path", "", exclude))
-    cands = cands.withColumn("bg_path", F.replace(F.col("path"), F.lit(pre), F.lit(post))).withColumn(
-        "self_background", ~F.col("path").contains(pre)
-    )
-    lookup = cur.select(F.col("path").alias("bg_path"), F.col("rel_path").alias("bg_rel_path"))
-    return cands.join(lookup, "bg_path", "left").withColumn("found", F.col("bg_rel_path").isNotNull())
+    cands = cur.filter(P.is_jpeg_name("rel_path") & path_filter("path", "", exclude)).withColumn("self_background", ~F.col("path").contains(pre))
+    return attach_background(cands, cur, remap).withColumn("found", F.col("bg_rel_path").isNotNull())
 
 
 def match_backgrounds(spark: SparkSession, root: str) -> DataFrame:
@@ -425,19 +422,10 @@ def pack_job(
         "path", "rel_path", "modification_time", F.col("jpeg").getField("width").alias("width"), F.col("jpeg").getField("height").alias("height")
     )
     if include_background:
-        pre, post = remap
-        if not pre:
-            raise ValueError("background remap pattern must not be empty")
-        lookup = current_files(files, ["rel_path"]).select(
-            F.col("path").alias("bg_path"), F.col("rel_path").alias("bg_rel_path"), F.col("modification_time").alias("bg_time")
-        )
-        accepted = accepted.withColumn("bg_path", F.replace(F.col("path"), F.lit(pre), F.lit(post))).join(lookup, "bg_path", "left")
+        accepted = attach_background(accepted, current_files(files, ["rel_path"]), remap)
     else:
         accepted = accepted.select("*", F.lit(None).cast("string").alias("bg_path"), F.lit(None).cast("string").alias("bg_rel_path"), F.lit(None).cast("timestamp").alias("bg_time"))
-    placed = global_positions(accepted, ["rel_path"])
-    placed = placed.withColumn("shard", F.concat(F.lit(prefix), P.pad5(F.floor(F.col("pos") / shard_size)), F.lit(".tfrecord"))).withColumn(
-        "slot", (F.col("pos") % shard_size).cast("bigint")
-    )
+    placed = assign_shards(accepted, ["rel_path"], shard_size, prefix, ".tfrecord")
     # Backgrounds keep the candidate's extension (the rewrite never touches it),
     # so only JPEG-named contents can be joined back.
     contents = distinct_versions(files.filter(P.is_jpeg_name("rel_path")).select("path", "modification_time", "content"))
@@ -524,7 +512,7 @@ def convert_job(
     """
     hdrs = files.filter(P.is_hdr_name("rel_path")).select("path", "rel_path", "modification_time", "content")
     cur = tables.latest_versions(hdrs)
-    cur = cur.withColumn("probe", I.probe_hdr(F.col("content"))).withColumn("dest_rel_path", P.replace_extension("rel_path", ".jpeg"))
+    cur = I.mirror_paths(cur.withColumn("probe", I.probe_hdr(F.col("content"))), output).drop("dest_path")
     work = new_run_dir(spark, "convert")
     cur = write_table(cur, work + "/current")
     readable = F.col("probe").getField("readable")
@@ -533,11 +521,10 @@ def convert_job(
         "status",
         F.when(~readable, F.lit("unreadable")).when(F.col("_users") > 1, F.lit("duplicate_destination")).otherwise(F.lit("converted")),
     )
-    convert = I.hdr_converter(exposure=exposure, gamma=gamma, resize=resize, quality=quality)
-    done = cur.filter(F.col("status") == "converted").withColumn("jpeg", convert(F.col("content")))
-    done = write_table(done.select("rel_path", "dest_rel_path", "jpeg"), work + "/converted")
-    publish_files(done.select("dest_rel_path", F.col("jpeg.jpeg").alias("bytes")), output, "dest_rel_path", "bytes", skip_existing=skip_existing)
-    report = cur.join(done.select("rel_path", F.col("jpeg.width").alias("w"), F.col("jpeg.height").alias("h")), "rel_path", "left").select(
+    done = I.convert_hdr(cur.filter(F.col("status") == "converted"), "content", exposure=exposure, gamma=gamma, resize=resize, quality=quality)
+    done = write_table(done.select("rel_path", "dest_rel_path", "jpeg", "width", "height"), work + "/converted")
+    publish_files(done.select("dest_rel_path", "jpeg"), output, "dest_rel_path", "jpeg", skip_existing=skip_existing)
+    report = cur.join(done.select("rel_path", F.col("width").alias("w"), F.col("height").alias("h")), "rel_path", "left").select(
         "rel_path", "dest_rel_path", "status", F.col("w").alias("width"), F.col("h").alias("height")
     )
     report = write_table(report, work + "/report")

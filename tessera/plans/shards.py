@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import paths as P
-from tessera.operators.filters import class_filter
-from tessera.operators.ranking import global_positions, hash52, rank_within
+from tessera.operators.filters import class_filter, filter_classes
+from tessera.operators.joins import fetch_records
+from tessera.operators.labels import with_class_label
 from tessera.operators.sampling import balance_classes, interleave_classes
+from tessera.operators.sharding import assign_shards, index_within_class, with_shard_names
 from tessera.session import new_run_dir, prepare
-from tessera.sinks.files import publish_files, publish_shards, write_table
+from tessera.sinks.files import publish_files, publish_shards, write_class_tree, write_table
 from tessera.sources import records as R
 from tessera.sources import tables
 
@@ -58,22 +60,8 @@ def shard_records(files: DataFrame, keep: tuple[str, ...] = ("path", "rel_path")
 
 
 def labelled_records(records: DataFrame) -> DataFrame:
-    """Add parse status, label and extra label count to records (features kept)."""
-    decoded = _decode_keep_record(records)
-    feat = _feature(LABEL_KEY)
-    ints = feat.getField("int64_list")
-    status = (
-        F.when(~F.col("parsed"), F.lit("unparsable"))
-        .when(feat.isNull(), F.lit("missing"))
-        .when(ints.isNull(), F.lit("wrong_kind"))
-        .when(F.size(ints) == 0, F.lit("empty"))
-        .otherwise(F.lit("ok"))
-    )
-    return (
-        decoded.withColumn("status", status)
-        .withColumn("label", F.when(F.col("status") == "ok", F.get(ints, 0)))
-        .withColumn("extra_labels", F.when(F.col("status") == "ok", F.size(ints) - 1).otherwise(0).cast("int"))
-    )
+    """Decode records and add parse status, label and extra label count (features and bytes kept)."""
+    return with_class_label(_decode_keep_record(records))
 
 
 def _decode_keep_record(records: DataFrame) -> DataFrame:
@@ -110,14 +98,11 @@ def split_job(
     # is recomputed identically; keeping the records only saves re-reading.
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     write_table(_split_rejects(files, labelled.drop("record"), classes), output.rstrip("/") + "/_rejects", mode="overwrite")
-    kept = labelled.filter((F.col("status") == "ok") & class_filter("label", classes))
-    kept = kept.withColumn("_h", hash52(F.lit("split"), F.col("rel_path"), F.col("record_idx")))
-    numbered = rank_within(kept, ["label"], "_h", ["rel_path", "record_idx"], rank_col="file_index")
-    numbered = numbered.withColumn("class_dir", P.class_dir_name("label")).withColumn(
-        "file", F.concat(F.col("class_dir"), F.lit("/"), P.pad5("file_index"), F.lit(".tfrecord"))
-    )
-    numbered = numbered.select("rel_path", "record_idx", "label", "class_dir", "file_index", "file", "record")
-    publish_files(numbered, output, "file", "record", skip_existing=skip_existing, framed=True, token=token, stop_after=stop_after)
+    kept = filter_classes(labelled.filter(F.col("status") == "ok"), classes)
+    numbered = index_within_class(kept, "label", ("rel_path", "record_idx"), "file_index")
+    numbered = numbered.withColumn("class_dir", P.class_dir_name("label"))
+    numbered = numbered.select("rel_path", "record_idx", "label", "class_dir", "file_index", "record")
+    write_class_tree(numbered, output, skip_existing=skip_existing, token=token, stop_after=stop_after)
     result = write_table(
         numbered.select("rel_path", "record_idx", "label", "class_dir", "file_index", F.md5("record").alias("record_md5")), work + "/result"
     )
@@ -265,10 +250,7 @@ def reshard_records(spark: SparkSession, root: str, shard_size: int = 256, outpu
     """Rewrite all readable records into shards 'part-%05d.tfrecord' of ``shard_size``, in input order."""
     out = output or new_run_dir(spark, "reshard")
     recs = shard_records(_shard_files(spark, root))
-    placed = global_positions(recs.select("rel_path", "record_idx", "path", "record"), ["rel_path", "record_idx"])
-    placed = placed.withColumn("shard", F.concat(F.lit("part-"), P.pad5(F.floor(F.col("pos") / shard_size)), F.lit(".tfrecord"))).withColumn(
-        "slot", (F.col("pos") % shard_size).cast("bigint")
-    )
+    placed = assign_shards(recs.select("rel_path", "record_idx", "path", "record"), ["rel_path", "record_idx"], shard_size, "part-", ".tfrecord")
     publish_shards(placed, out, "shard", "slot", "record", source_col="path")
     return placed.select("rel_path", "record_idx", "shard", "slot", F.md5("record").alias("record_md5"))
 
@@ -427,11 +409,8 @@ def rebalance_shards(
     kept = write_table(kept, work + "/kept")
     members = kept.select("rel_path", "record_idx", "label", F.concat_ws("#", "rel_path", F.col("record_idx").cast("string")).alias("member"))
     draws = balance_classes(members, "member", "label", per_class, seed)
-    placed = interleave_classes(draws, "label", "draw", seed)
-    placed = placed.withColumn("shard", F.concat(F.lit(prefix), P.pad5(F.floor(F.col("pos") / shard_size)), F.lit(".tfrecord"))).withColumn(
-        "slot", (F.col("pos") % shard_size).cast("bigint")
-    )
-    rows = placed.join(kept.select("rel_path", "record_idx", "path", "record"), ["rel_path", "record_idx"], "inner")
+    placed = with_shard_names(interleave_classes(draws, "label", "draw", seed), shard_size, prefix, ".tfrecord")
+    rows = fetch_records(placed, kept.select("rel_path", "record_idx", "path", "record"), ["rel_path", "record_idx"])
     rows = write_table(rows.select("shard", "slot", "label", "rel_path", "record_idx", "path", "record"), work + "/rows")
     publish_shards(rows, out, "shard", "slot", "record", source_col="path")
     return rows.select("shard", "slot", "label", "rel_path", "record_idx", F.md5("record").alias("record_md5"))

@@ -319,3 +319,34 @@ def remove_files(df: DataFrame, root: str, path_col: str) -> DataFrame:
             )
 
     return df.select(path_col).mapInArrow(run, WRITTEN)
+
+
+def write_class_tree(df: DataFrame, root: str, label: str = "label", index: str = "file_index", record: str = "record",
+                     skip_existing: bool = False, token: str | None = None, stop_after: int | None = None) -> int:
+    """Write each record alone as ``class_%05d/%05d.tfrecord`` under ``root``; returns files handled."""
+    from tessera.functions.paths import class_dir_name, pad5
+
+    files = df.withColumn("_file", F.concat(class_dir_name(label), F.lit("/"), pad5(index), F.lit(".tfrecord")))
+    return publish_files(files, root, "_file", record, skip_existing=skip_existing, framed=True, token=token, stop_after=stop_after)
+
+
+def write_manifests(manifests: DataFrame, root: str, shard_col: str = "shard", files_col: str = "files",
+                    record_root: str | None = None) -> int:
+    """Write the text sidecar of each non-empty shard beside it (see ``manifest_text``)."""
+    base = (record_root or root).rstrip("/")
+    header = F.concat(
+        F.lit("# Generated meta-data file\nWorker ID:     0\nRecord File:   "),
+        F.lit(base + "/"),
+        F.col(shard_col),
+        F.lit("\nNum Files:     "),
+        F.size(files_col).cast("string"),
+        F.lit("\nFile List:\n"),
+        F.aggregate(files_col, F.lit(""), lambda acc, x: F.concat(acc, x, F.lit("\n"))),
+    )
+    sidecars = manifests.filter(F.size(files_col) > 0).select(
+        F.when(F.lower(F.col(shard_col)).endswith(".tfrecord"), F.regexp_replace(F.col(shard_col), r"(?i)\.tfrecord$", ".metadata"))
+        .otherwise(F.concat(F.col(shard_col), F.lit(".metadata")))
+        .alias("_sidecar"),
+        F.encode(header, "UTF-8").alias("_text"),
+    )
+    return publish_files(sidecars, root, "_sidecar", "_text")
