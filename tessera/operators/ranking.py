@@ -41,7 +41,7 @@ def global_positions(df: DataFrame, order_cols: list[str], pos_col: str = "pos",
     """
     spark = df.sparkSession
     work_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partition_count(df)
     laid_out = (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
@@ -66,6 +66,24 @@ def global_positions(df: DataFrame, order_cols: list[str], pos_col: str = "pos",
     return laid_out.withColumn(pos_col, offset_of + local).drop("_rid")
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def partition_count(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Partitions for ``df``: at least the shuffle default, more when its estimated size needs them.
+
+    Uses the optimizer's size estimate, so rows carrying file bytes are spread
+    into partitions of about ``target_bytes`` instead of a fixed count.
+    """
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return base
+    return max(base, min(-(-size // target_bytes), 1_000_000))
+
+
 def rank_within(
     df: DataFrame,
     group_cols: list[str],
