@@ -336,3 +336,20 @@ clock AS (
   FROM draws)
 SELECT row_number() OVER (ORDER BY clock, label, draw) - 1 AS pos, label, draw, rel_path, clock FROM clock
 """
+
+
+def merge_shortfall_per_class(spark: SparkSession, root: str, per_class: int = DEFAULT_QUOTA, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per class, before merging: how many of its draws will be dropped as unreadable.
+
+    Uses the same seeded draw as the balanced merge, so ``kept_draws`` is
+    exactly the number of records the class will contribute.
+    """
+    pool = pool_with_records(_class_tree(spark, root)).select("rel_path", "label", F.col("record").isNotNull().alias("readable"))
+    drawn = times_drawn(pool, "rel_path", "label", per_class, seed)
+    return drawn.groupBy("label").agg(
+        F.count(F.lit(1)).alias("pool_size"),
+        F.count(F.when(~F.col("readable"), 1)).alias("unreadable_files"),
+        F.sum("times_drawn").cast("bigint").alias("draws"),
+        F.sum(F.when(~F.col("readable"), F.col("times_drawn")).otherwise(0)).cast("bigint").alias("dropped_draws"),
+        F.sum(F.when(F.col("readable"), F.col("times_drawn")).otherwise(0)).cast("bigint").alias("kept_draws"),
+    )

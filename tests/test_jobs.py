@@ -221,3 +221,14 @@ def test_rle_sized_hdr_probes(width):
     h = hdr.parse_header(data)
     assert hdr.decode_pixels(data, h).shape == (2, width, 4)
     assert struct.calcsize("<I") == 4
+
+
+def test_shortfall_matches_the_merge(spark, small, scratch_dir):
+    from pyspark.sql import functions as F
+
+    shortfall = {r["label"]: r for r in tree_jobs.merge_shortfall_per_class(spark, small, per_class=40, seed=5).collect()}
+    files = spark.read.parquet(os.path.join(small, "class_tree.parquet"))
+    merged = tree_jobs.merge_balanced_job(spark, files, os.path.join(scratch_dir, "m"), per_class=40, seed=5, shard_size=100)
+    kept = {r["label"]: r["n"] for r in merged.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert all(r["draws"] == 40 for r in shortfall.values())
+    assert {k: v["kept_draws"] for k, v in shortfall.items() if v["kept_draws"]} == kept
