@@ -53,17 +53,20 @@ def global_positions(df: DataFrame, order_cols: list[str], pos_col: str = "pos",
         .count()
         .collect()
     )
-    per_part = {int(r["_part"]): int(r["count"]) for r in counts}
-    offsets = []
+    per_part = sorted((int(r["_part"]), int(r["count"])) for r in counts)
+    rows = []
     running = 0
-    for p in range(max(per_part, default=-1) + 1):
-        offsets.append(running)
-        running += per_part.get(p, 0)
-    if not offsets:
+    for part, count in per_part:
+        rows.append((part, running))
+        running += count
+    if not rows:
         return laid_out.drop("_rid").withColumn(pos_col, F.lit(None).cast("bigint"))
-    offset_of = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (F.shiftright("_rid", _ID_BITS) + 1).cast("int"))
+    # One row per partition (a proven bound), broadcast; the join keeps the
+    # sorted layout of the materialised rows.
+    offsets = spark.createDataFrame(rows, "_part long, _offset long")
     local = F.col("_rid").bitwiseAND(F.lit((1 << _ID_BITS) - 1))
-    return laid_out.withColumn(pos_col, offset_of + local).drop("_rid")
+    placed = laid_out.withColumn("_part", F.shiftright("_rid", _ID_BITS)).join(F.broadcast(offsets), "_part", "inner")
+    return placed.withColumn(pos_col, F.col("_offset") + local).drop("_rid", "_part", "_offset")
 
 
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
