@@ -428,10 +428,16 @@ def pack_job(
     placed = assign_shards(accepted, ["rel_path"], shard_size, prefix, ".tfrecord")
     # Backgrounds keep the candidate's extension (the rewrite never touches it),
     # so only JPEG-named contents can be joined back.
+    # Both lookups join the same deduplicated contents on the same keys, so
+    # the contents are shuffled once and that exchange is reused.
     contents = distinct_versions(files.filter(P.is_jpeg_name("rel_path")).select("path", "modification_time", "content"))
-    rows = placed.join(contents.filter(path_filter("path", include, exclude)), ["path", "modification_time"], "inner")
-    bg_contents = contents.select(F.col("path").alias("bg_path"), F.col("modification_time").alias("bg_time"), F.col("content").alias("bg_content"))
-    rows = rows.join(bg_contents, ["bg_path", "bg_time"], "left")
+    fg, bg = contents.alias("fg"), contents.alias("bg")
+    rows = placed.alias("p").join(
+        fg, (F.col("p.path") == F.col("fg.path")) & (F.col("p.modification_time") == F.col("fg.modification_time")), "inner"
+    ).select("p.*", F.col("fg.content").alias("content"))
+    rows = rows.alias("r").join(
+        bg, (F.col("r.bg_path") == F.col("bg.path")) & (F.col("r.bg_time") == F.col("bg.modification_time")), "left"
+    ).select("r.*", F.col("bg.content").alias("bg_content"))
     rows = I.image_examples(rows, label)
     rows = I.with_constant_features(rows, features)
     rows = I.with_background_features(rows, "bg_path", "bg_content", background_label)
