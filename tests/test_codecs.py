@@ -45,6 +45,7 @@ def test_frame_byte_vector():
 
 
 def test_scan_frames_outcomes():
+    # Made up for the test: frames with flipped checksum bytes and files cut short.
     good = frame_records([b"one", b"", b"three"])
     bad_data = bytearray(good)
     bad_data[-1] ^= 0xFF

@@ -32,6 +32,7 @@ def test_probe_frame_types_and_exif():
 
 
 def test_probe_rejects_non_jpegs():
+    # Made up for the test: PNG bytes, a scan before any frame header, a JPEG cut short.
     png = b"\x89PNG\r\n\x1a\n" + b"\x00" * 30
     scan_first = b"\xff\xd8" + _segment(0xDA, b"\x00" * 4) + _sof(0xC0, 1, 1, 3)
     cut_before_header = b"\xff\xd8" + _segment(0xE0, b"JFIF\x00" + b"\x00" * 9)[:8]
@@ -82,5 +83,5 @@ def test_hdr_flat_and_run_length():
     assert h2.exposure == 1.0
     assert px.shape == (1, 8, 4) and px[0, 0].tolist() == [10, 20, 30, 128]
     assert hdr.decode_pixels(flat[:-1], h) is None
-    assert hdr.parse_header(b"not an image: capture aborted\n") is None
+    assert hdr.parse_header(b"not an image: capture aborted\n") is None  # made up: text under an HDR name
     assert hdr.parse_header(_radiance(0, 2, b"")) is None

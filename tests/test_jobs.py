@@ -99,6 +99,7 @@ def test_split_by_class_labels_and_numbering(spark, scratch_dir):
         ex.encode_example({"image/filename": (ex.BYTES, [b"no-label"])}),
         b"\x0a\xff\xff",  # made up for the test: not a parsable Example
     ]
+    # Made up for the test: a shard whose second frame has a corrupted data checksum.
     damaged = bytearray(frame_records([labelled([7]), labelled([7])]))
     damaged[-1] ^= 0xFF
     files = {
@@ -195,7 +196,7 @@ def test_hdr_to_jpeg(spark, scratch_dir):
         "a.hdr": _radiance(12, 7),
         "d/e/b.v2.HDR": _radiance(5, 9),
         "notes.txt": b"text",
-        "bad.hdr": b"not an image: capture aborted\n",
+        "bad.hdr": b"not an image: capture aborted\n",  # made up for the test: text under an HDR name
         "x/c.hdr": _radiance(3, 3),
         "x/c.HDR": _radiance(3, 3),
     }
