@@ -233,3 +233,27 @@ def test_shortfall_matches_the_merge(spark, small, scratch_dir):
     kept = {r["label"]: r["n"] for r in merged.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert all(r["draws"] == 40 for r in shortfall.values())
     assert {k: v["kept_draws"] for k, v in shortfall.items() if v["kept_draws"]} == kept
+
+
+def test_resume_merge_and_pack_match_uninterrupted_runs(spark, scratch_dir):
+    tree = {f"class_{c:05d}/{i:05d}.tfrecord": frame_records([labelled([c], f"{c}-{i}")]) for c in (1, 2, 3) for i in range(c * 2)}
+    df = listing(spark, "/data/tree", tree)
+    clean = {tuple(r) for r in tree_jobs.merge_balanced_job(spark, df, os.path.join(scratch_dir, "m1"), per_class=6, seed=4).collect()}
+    out = os.path.join(scratch_dir, "m2")
+    assert recovery._stopped(tree_jobs.merge_balanced_job, spark, df, out, per_class=6, seed=4, token="t1", stop_after=2)
+    resumed = {tuple(r) for r in tree_jobs.merge_balanced_job(spark, df, out, per_class=6, seed=4, skip_existing=True).collect()}
+    recovery.remove_staging(out, "t1")
+    assert resumed == clean
+    names = sorted(f for f in os.listdir(out) if not f.startswith("_"))
+    assert names == sorted([f"{i:05d}" for i in range(18)] + [f"{i:05d}.metadata" for i in range(18)])
+
+    images = listing(spark, "/data/raw", {f"s/{i}_rgb.jpg": _tiny_jpeg(4 + i, 4) for i in range(5)})
+    clean = {tuple(r) for r in image_jobs.pack_job(spark, images, os.path.join(scratch_dir, "p1")).collect()}
+    out = os.path.join(scratch_dir, "p2")
+    assert recovery._stopped(image_jobs.pack_job, spark, images, out, token="t2", stop_after=1)
+    resumed = {tuple(r) for r in image_jobs.pack_job(spark, images, out, skip_existing=True).collect()}
+    recovery.remove_staging(out, "t2")
+    assert resumed == clean
+    assert sorted(f for f in os.listdir(out) if not f.startswith("_")) == sorted(
+        [f"{i:05d}.tfrecord" for i in range(5)] + [f"{i:05d}.metadata" for i in range(5)]
+    )
