@@ -1,0 +1,161 @@
+"""A ``tfrecord`` data source for Spark: read folders of TFRecord files, write shards.
+
+Reading::
+
+    register(spark)
+    spark.read.format("tfrecord").load("s3://bucket/shards")
+    # path string, record_idx bigint, record binary
+
+Every file under the path (names starting with '_' or '.' are skipped) is one
+input partition, since frames carry no sync markers.  A file stops at its
+first damaged frame; earlier records are kept.
+
+Writing expects rows with ``shard``, ``slot`` and ``record`` (and optionally
+``source``), already clustered by shard and ordered by slot::
+
+    rows.repartition("shard").sortWithinPartitions("shard", "slot") \\
+        .write.format("tfrecord").mode("append").save(out)
+
+Each task publishes complete shard files (and sidecars when ``source`` is
+present) by staging and moving them; the job commit writes ``_SUCCESS``
+listing what was published and removes the job's staging folder.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import pyarrow as pa
+import pyarrow.fs as pafs
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
+from pyspark.sql.types import StructType
+
+from tessera.functions.tfrecord import frame_each, scan_frames
+
+SCHEMA = "path string, record_idx bigint, record binary"
+
+
+def _filesystem(root: str):
+    if root.startswith("file:"):
+        root = "/" + root[5:].lstrip("/")
+    if "://" in root:
+        return pafs.FileSystem.from_uri(root)
+    return pafs.LocalFileSystem(), root
+
+
+@dataclass
+class FilePartition(InputPartition):
+    path: str
+
+
+class TFRecordReader(DataSourceReader):
+    def __init__(self, root: str):
+        self.root = root
+
+    def partitions(self) -> list[InputPartition]:
+        fs, base = _filesystem(self.root)
+        info = fs.get_file_info(base)
+        if info.type == pafs.FileType.File:
+            return [FilePartition(base)]
+        files = []
+        for entry in fs.get_file_info(pafs.FileSelector(base, recursive=True)):
+            rel = entry.path[len(base.rstrip("/")) + 1 :]
+            if entry.type == pafs.FileType.File and not any(part.startswith(("_", ".")) for part in rel.split("/")):
+                files.append(FilePartition(entry.path))
+        return sorted(files, key=lambda p: p.path)
+
+    def read(self, partition: FilePartition) -> Iterator[pa.RecordBatch]:
+        fs, _ = _filesystem(self.root)
+        with fs.open_input_stream(partition.path) as f:
+            data = f.read()
+        (scan,) = scan_frames([data])
+        records = [data[o : o + n] for o, n in scan.frames]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([partition.path] * len(records), pa.string()), pa.array(range(len(records)), pa.int64()), pa.array(records, pa.binary())],
+            names=["path", "record_idx", "record"],
+        )
+
+
+@dataclass
+class PublishedFiles(WriterCommitMessage):
+    files: list[str]
+
+
+class TFRecordWriter(DataSourceArrowWriter):
+    def __init__(self, root: str, token: str, overwrite: bool):
+        self.root = root
+        self.token = token
+        self.overwrite = overwrite
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> PublishedFiles:
+        from tessera.sinks.files import _Publisher, manifest_text, sidecar_name
+
+        pub = _Publisher(self.root, skip_existing=False, token=self.token)
+        published: list[str] = []
+        current, frames, sources = None, [], []
+
+        def flush():
+            if current is None:
+                return
+            if sources and any(s is not None for s in sources):
+                text = manifest_text(pub.path(current), ["" if s is None else s for s in sources])
+                pub.publish(sidecar_name(current), text.encode("utf-8"))
+            pub.publish(current, b"".join(frames))
+            published.append(current)
+
+        for batch in iterator:
+            names = batch.schema.names
+            shards = batch.column(names.index("shard")).to_pylist()
+            framed = frame_each(batch.column(names.index("record")).to_pylist())
+            srcs = batch.column(names.index("source")).to_pylist() if "source" in names else [None] * len(shards)
+            for shard, frame, src in zip(shards, framed, srcs):
+                if shard != current:
+                    flush()
+                    current, frames, sources = shard, [], []
+                frames.append(frame)
+                sources.append(src)
+        flush()
+        return PublishedFiles(published)
+
+    def commit(self, messages: list[PublishedFiles]) -> None:
+        from tessera.sinks.files import remove_staging
+
+        files = sorted(f for m in messages if m is not None for f in m.files)
+        fs, base = _filesystem(self.root)
+        fs.create_dir(base, recursive=True)
+        with fs.open_output_stream(f"{base.rstrip('/')}/_SUCCESS") as out:
+            out.write(json.dumps({"files": files}).encode("utf-8"))
+        remove_staging(self.root, self.token)
+
+    def abort(self, messages: list[PublishedFiles]) -> None:
+        # Published names hold complete files; partial ones stay in this job's staging folder.
+        return None
+
+
+class TFRecordDataSource(DataSource):
+    """TFRecord folders as a Spark data source (read records, write shards)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "tfrecord"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return TFRecordReader(self.options["path"])
+
+    def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
+        for needed in ("shard", "record"):
+            if needed not in schema.fieldNames():
+                raise ValueError(f"writing tfrecord shards needs a {needed!r} column")
+        return TFRecordWriter(self.options["path"], self.options.get("token", uuid.uuid4().hex), overwrite)
+
+
+def register(spark: SparkSession) -> None:
+    """Make ``format("tfrecord")`` available in this session."""
+    spark.dataSource.register(TFRecordDataSource)

@@ -1,0 +1,39 @@
+"""The tfrecord data source: shards written through it read back through it."""
+
+from __future__ import annotations
+
+import json
+import os
+
+from pyspark.sql import functions as F
+
+from tessera.functions.tfrecord import frame_records
+from tessera.sources.tfrecord_source import register
+
+
+def test_write_then_read(spark, scratch_dir):
+    register(spark)
+    rows = spark.createDataFrame(
+        [(f"s{i // 3:02d}.tfrecord", i % 3, f"payload-{i}".encode(), f"/src/{i}") for i in range(8)],
+        "shard string, slot long, record binary, source string",
+    )
+    out = os.path.join(scratch_dir, "shards")
+    rows.repartition("shard").sortWithinPartitions("shard", "slot").write.format("tfrecord").mode("append").save(out)
+    with open(os.path.join(out, "_SUCCESS")) as f:
+        assert sorted(json.load(f)["files"]) == ["s00.tfrecord", "s01.tfrecord", "s02.tfrecord"]
+    assert not [d for d in os.listdir(out) if d.startswith("_staging")]
+    back = spark.read.format("tfrecord").load(out)
+    got = sorted((os.path.basename(r.path), r.record_idx, bytes(r.record)) for r in back.collect())
+    assert got == sorted((f"s{i // 3:02d}.tfrecord", i % 3, f"payload-{i}".encode()) for i in range(8))
+    with open(os.path.join(out, "s02.metadata")) as f:
+        assert f.read().split("\n")[5:7] == ["/src/6", "/src/7"]
+
+
+def test_read_stops_at_damage(spark, scratch_dir):
+    register(spark)
+    # Made up for the test: a file whose last frame is cut short.
+    with open(os.path.join(scratch_dir, "a.tfrecord"), "wb") as f:
+        f.write(frame_records([b"one", b"two"]) + frame_records([b"three"])[:-2])
+    df = spark.read.format("tfrecord").load(scratch_dir)
+    assert sorted(bytes(r.record) for r in df.collect()) == [b"one", b"two"]
+    assert df.agg(F.max("record_idx")).collect()[0][0] == 1
