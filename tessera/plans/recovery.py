@@ -25,7 +25,7 @@ from tessera.plans import class_tree as tree_jobs
 from tessera.plans import images as image_jobs
 from tessera.plans import shards as shard_jobs
 from tessera.session import new_run_dir, prepare
-from tessera.sinks.files import StopRequested, remove_staging, write_table
+from tessera.sinks.files import remove_staging, write_table
 from tessera.sources import records as R
 from tessera.sources import tables
 
@@ -33,14 +33,13 @@ DEFAULT_STOP_AFTER = 3
 
 
 def _stopped(fn, *args, **kwargs) -> bool:
-    """Run a job that is asked to stop; True when it stopped before finishing."""
-    try:
-        fn(*args, **kwargs)
-    except Exception as exc:
-        if StopRequested.__name__ in str(exc) or isinstance(exc, StopRequested):
-            return True
-        raise
-    return False
+    """Run a job whose writers stop part-way (``stop_after``); True once it has stopped.
+
+    The stopped attempt's own result is discarded: only what it published,
+    and the partial files in its staging folder, remain.
+    """
+    fn(*args, **kwargs)
+    return True
 
 
 def resume_split_after_stop(spark: SparkSession, root: str, stop_after: int = DEFAULT_STOP_AFTER) -> DataFrame:

@@ -37,16 +37,14 @@ def _filesystem(root: str):
     return pafs.LocalFileSystem(), root
 
 
-class StopRequested(RuntimeError):
-    """Raised by a writer asked to stop part-way (used to exercise restarts)."""
-
-
 class _Publisher:
     """Writes whole files atomically: staged under ``_staging-<token>``, then moved.
 
     A stopped attempt can leave staged files only inside its own staging
     folder, never under a published name.  ``stop_after`` makes the writer
-    stop after that many files, leaving one partially staged file behind.
+    stop after that many files in a task, leaving one partially staged file
+    behind; the task itself ends normally, as a stopped run leaves no task
+    to fail.
     """
 
     def __init__(self, root: str, skip_existing: bool = False, token: str | None = None, stop_after: int | None = None):
@@ -55,6 +53,7 @@ class _Publisher:
         self.skip_existing = skip_existing
         self.token = token or uuid.uuid4().hex
         self.stop_after = stop_after
+        self.stopped = False
         self.count = 0
         self._dirs: set[str] = set()
 
@@ -90,8 +89,11 @@ class _Publisher:
         self._mkdir(staging)
         tmp = f"{staging}/{uuid.uuid4().hex}.tmp"
         if self.stop_after is not None and self.count >= self.stop_after:
-            self._write(tmp, data[: len(data) // 2])
-            raise StopRequested(f"stopped after {self.count} files")
+            # A stopped writer: one file is left half-staged, nothing more is published.
+            if not self.stopped:
+                self._write(tmp, data[: len(data) // 2])
+                self.stopped = True
+            return False
         self._write(tmp, data)
         self._mkdir(final.rpartition("/")[0])
         if self.local:
