@@ -13,6 +13,7 @@ Neither operator ever places a whole group, or the whole table, in one task:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,12 +43,16 @@ def global_positions(df: DataFrame, order_cols: list[str], pos_col: str = "pos",
     spark = df.sparkSession
     work_root(spark)
     n = partitions or partition_count(df)
+    # Range partitioning samples its input before shuffling it; keeping the
+    # input for the duration saves computing the upstream plan twice.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     laid_out = (
-        df.repartitionByRange(n, *order_cols)
+        source.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_rid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    source.unpersist()
     counts = (
         laid_out.groupBy(F.shiftright("_rid", _ID_BITS).alias("_part"))
         .count()

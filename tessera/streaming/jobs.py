@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tessera.functions import paths as P
 from tessera.operators import images as I
 from tessera.operators.filters import path_filter
-from tessera.operators.ranking import global_positions, hash52, rank_within
+from tessera.operators.ranking import broadcast_if_small, global_positions, hash52, rank_within
 from tessera.plans import images as image_jobs
 from tessera.plans import jobs as run_jobs
 from tessera.plans import shards as shard_jobs
@@ -191,7 +191,7 @@ def split_by_class_stream(spark: SparkSession, root: str) -> DataFrame:
         numbered = rank_within(kept, ["label"], "_h", ["rel_path", "record_idx"], rank_col="_batch_rank")
         counters = log.latest_before("counters", bid)
         if counters is not None:
-            numbered = numbered.join(F.broadcast(counters.select("label", F.col("files").alias("_offset"))), "label", "left")
+            numbered = numbered.join(broadcast_if_small(counters.select("label", F.col("files").alias("_offset"))), "label", "left")
         else:
             numbered = numbered.withColumn("_offset", F.lit(0).cast("bigint"))
         numbered = numbered.withColumn("file_index", F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_batch_rank"))
