@@ -93,3 +93,8 @@ def class_dir_name(label: str | Column) -> Column:
 
 def pad5(c: str | Column) -> Column:
     return F.format_string("%05d", _col(c))
+
+
+def utc_date(ts: str | Column, session_time_zone: str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(_col(ts), session_time_zone))

@@ -130,7 +130,7 @@ def class_arrivals_daily_stream(spark: SparkSession, root: str) -> DataFrame:
     log = BatchLog(spark, base)
     files = table_stream(spark, root, tables.CLASS_TREE)
     entries = files.filter(P.is_record_name("rel_path")).select(
-        "path", F.to_date("modification_time").alias("day"), P.class_tree_label("rel_path").alias("label")
+        "path", P.utc_date("modification_time", spark.conf.get("spark.sql.session.timeZone")).alias("day"), P.class_tree_label("rel_path").alias("label")
     ).filter(F.col("label").isNotNull())
     first_sighting = entries.dropDuplicates(["path"])
     counts = first_sighting.groupBy("day", "label").agg(F.count(F.lit(1)).alias("files"))

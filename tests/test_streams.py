@@ -54,7 +54,7 @@ def test_arrivals_stream(spark, small, batched):
     from tessera.plans import class_tree
 
     pool = class_tree.pool_entries(spark.read.parquet(os.path.join(small, "class_tree.parquet")))
-    expected = pool.groupBy(F.to_date("modification_time").alias("day"), "label").agg(F.count(F.lit(1)).alias("files"))
+    expected = pool.groupBy(F.to_date(F.to_utc_timestamp("modification_time", spark.conf.get("spark.sql.session.timeZone"))).alias("day"), "label").agg(F.count(F.lit(1)).alias("files"))
     assert rows(streams.class_arrivals_daily_stream(spark, batched)) == rows(expected)
 
 
