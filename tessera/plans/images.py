@@ -202,7 +202,7 @@ def duplicate_images(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_images(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_images(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
     """Estimated number of distinct contents among current, non-empty files."""
     files = _images(spark, root).select("path", "length", "modification_time", F.md5("content").alias("content_md5"))
     cur = current_files(files, ["length", "content_md5"]).filter(F.col("length") > 0)
