@@ -19,7 +19,7 @@ from tessera.operators.ranking import global_positions
 from tessera.operators.sharding import with_shard_names
 from tessera.operators.sampling import balance_classes, interleave_classes, times_drawn
 from tessera.session import new_run_dir, prepare
-from tessera.sinks.files import publish_files, publish_shards, write_table
+from tessera.sinks.files import publish_shards, write_table
 from tessera.sources import records as R
 from tessera.sources import tables
 

@@ -10,7 +10,6 @@ same partition instead of adding to it.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyarrow import fs as pafs
