@@ -518,20 +518,24 @@ def convert_job(
     """
     hdrs = files.filter(P.is_hdr_name("rel_path")).select("path", "rel_path", "modification_time", "content")
     cur = tables.latest_versions(hdrs)
-    cur = I.mirror_paths(cur.withColumn("probe", I.probe_hdr(F.col("content"))), output).drop("dest_path")
+    # Each current version is decoded once: a null JPEG means unreadable.  Only
+    # the converted bytes are kept, never the source captures.
+    converted = I.convert_hdr(I.mirror_paths(cur, output), "content", exposure=exposure, gamma=gamma, resize=resize, quality=quality)
     work = new_run_dir(spark, "convert")
-    cur = write_table(cur, work + "/current")
-    readable = F.col("probe").getField("readable")
-    shared = cur.filter(readable).groupBy("dest_rel_path").agg(F.count(F.lit(1)).alias("_users"))
-    cur = cur.join(shared, "dest_rel_path", "left").withColumn(
+    converted = write_table(converted.select("rel_path", "dest_rel_path", "jpeg", "width", "height"), work + "/converted")
+    readable = F.col("jpeg").isNotNull()
+    shared = converted.filter(readable).groupBy("dest_rel_path").agg(F.count(F.lit(1)).alias("_users"))
+    outcome = converted.join(shared, "dest_rel_path", "left").withColumn(
         "status",
         F.when(~readable, F.lit("unreadable")).when(F.col("_users") > 1, F.lit("duplicate_destination")).otherwise(F.lit("converted")),
     )
-    done = I.convert_hdr(cur.filter(F.col("status") == "converted"), "content", exposure=exposure, gamma=gamma, resize=resize, quality=quality)
-    done = write_table(done.select("rel_path", "dest_rel_path", "jpeg", "width", "height"), work + "/converted")
-    publish_files(done.select("dest_rel_path", "jpeg"), output, "dest_rel_path", "jpeg", skip_existing=skip_existing)
-    report = cur.join(done.select("rel_path", F.col("width").alias("w"), F.col("height").alias("h")), "rel_path", "left").select(
-        "rel_path", "dest_rel_path", "status", F.col("w").alias("width"), F.col("h").alias("height")
+    publish_files(outcome.filter(F.col("status") == "converted").select("dest_rel_path", "jpeg"), output, "dest_rel_path", "jpeg", skip_existing=skip_existing)
+    report = outcome.select(
+        "rel_path",
+        "dest_rel_path",
+        "status",
+        F.when(F.col("status") == "converted", F.col("width")).alias("width"),
+        F.when(F.col("status") == "converted", F.col("height")).alias("height"),
     )
     report = write_table(report, work + "/report")
     write_table(report.filter(F.col("status") != "converted"), output.rstrip("/") + "/_rejects", mode="overwrite")
