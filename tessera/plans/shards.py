@@ -92,12 +92,13 @@ def split_job(
     label holding a third of all records is numbered by many tasks.  Unreadable
     files and dropped records are reported under ``output/_rejects``.
     """
-    labelled = labelled_records(shard_records(files, ("path", "rel_path"))).drop("features")
+    # One pass over the shard bytes yields the records and where reading stopped.
+    scanned = R.read_records_with_stops(shard_listing(files), ["path", "rel_path"]).dropDuplicates(["path", "record_idx"])
+    scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)
+    stops = scanned.filter(F.col("stop").isNotNull()).select("rel_path", "record_idx", F.col("stop").alias("reason"))
+    labelled = labelled_records(scanned.filter(F.col("stop").isNull()).drop("stop")).drop("features")
     work = new_run_dir(spark, "split")
-    # Numbering is a deterministic function of the input, so a lost partition
-    # is recomputed identically; keeping the records only saves re-reading.
-    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
-    write_table(_split_rejects(files, labelled.drop("record"), classes), output.rstrip("/") + "/_rejects", mode="overwrite")
+    write_table(_split_rejects(stops, labelled.drop("record"), classes), output.rstrip("/") + "/_rejects", mode="overwrite")
     kept = filter_classes(labelled.filter(F.col("status") == "ok"), classes)
     numbered = index_within_class(kept, "label", ("rel_path", "record_idx"), "file_index")
     numbered = numbered.withColumn("class_dir", P.class_dir_name("label"))
@@ -106,15 +107,12 @@ def split_job(
     result = write_table(
         numbered.select("rel_path", "record_idx", "label", "class_dir", "file_index", F.md5("record").alias("record_md5")), work + "/result"
     )
-    labelled.unpersist()
+    scanned.unpersist()
     return result
 
 
-def _split_rejects(files: DataFrame, labelled: DataFrame, classes: str) -> DataFrame:
-    framing = R.frame_summary(tables.once_per_path(shard_listing(files).select("path", "rel_path", "content")), ["rel_path"])
-    bad_files = framing.filter(F.col("status").isin("bad_checksum", "truncated")).select(
-        "rel_path", F.col("stop_index").alias("record_idx"), F.col("status").alias("reason")
-    )
+def _split_rejects(stops: DataFrame, labelled: DataFrame, classes: str) -> DataFrame:
+    bad_files = stops.select("rel_path", "record_idx", "reason")
     dropped = labelled.filter(F.col("status") != "ok").select(
         "rel_path", "record_idx", F.when(F.col("status") == "unparsable", "unparsable").otherwise("unlabelled").alias("reason")
     )

@@ -178,3 +178,44 @@ def decode_examples(records: DataFrame, keep: list[str], record: str = "record")
             yield pa.RecordBatch.from_arrays(cols, names=names + ["parsed", "features"])
 
     return records.select(*keep, record).mapInArrow(run, schema)
+
+
+def read_records_with_stops(files: DataFrame, keep: list[str], content: str = "content") -> DataFrame:
+    """Records and reading stops in one pass over the bytes.
+
+    One row per intact record (``stop`` null), plus one row per file whose
+    reading stopped early, with ``stop`` 'bad_checksum' or 'truncated',
+    ``record_idx`` the stopping frame and ``record`` null.
+    """
+    schema = _schema_of(
+        files,
+        keep,
+        [
+            T.StructField("record_idx", T.LongType()),
+            T.StructField("record", T.BinaryType()),
+            T.StructField("stop", T.StringType()),
+        ],
+    )
+    names = list(keep)
+
+    def run(batches):
+        for batch in batches:
+            contents = batch.column(content).to_pylist()
+            take, idx, recs, stops = [], [], [], []
+            for i, (buf, scan) in enumerate(zip(contents, scan_frames(contents))):
+                for j, (off, length) in enumerate(scan.frames):
+                    take.append(i)
+                    idx.append(j)
+                    recs.append(buf[off : off + length])
+                    stops.append(None)
+                if scan.stop_index is not None:
+                    take.append(i)
+                    idx.append(scan.stop_index)
+                    recs.append(None)
+                    stops.append(scan.status)
+            taken = pa.array(take, pa.int64())
+            cols = [batch.column(c).take(taken) for c in names]
+            cols += [pa.array(idx, pa.int64()), pa.array(recs, pa.binary()), pa.array(stops, pa.string())]
+            yield pa.RecordBatch.from_arrays(cols, names=names + ["record_idx", "record", "stop"])
+
+    return files.select(*keep, content).mapInArrow(run, schema)
