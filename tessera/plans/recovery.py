@@ -102,12 +102,13 @@ def quarantine_rejects(spark: SparkSession, root: str, output: str | None = None
         F.lit(tables.IMAGE_FILES).alias("source_table"), "rel_path", F.lit(None).cast("bigint").alias("record_idx"), F.lit("not_jpeg").alias("reason")
     )
 
-    # Shard folders: files that stop early, unparsable and unlabelled records.
-    framing = tables.once_per_path(R.frame_summary(shard_jobs.shard_listing(shard_files), ["path", "rel_path"]))
-    framing = framing.filter(F.col("status").isin("bad_checksum", "truncated")).select(
-        F.lit(tables.SHARD_FILES).alias("source_table"), "rel_path", F.col("stop_index").alias("record_idx"), F.col("status").alias("reason")
+    # Shard folders: files that stop early, unparsable and unlabelled records,
+    # from one pass over the shard bytes.
+    scanned = R.read_records_with_stops(shard_jobs.shard_listing(shard_files), ["path", "rel_path"]).dropDuplicates(["path", "record_idx"])
+    framing = scanned.filter(F.col("stop").isNotNull()).select(
+        F.lit(tables.SHARD_FILES).alias("source_table"), "rel_path", "record_idx", F.col("stop").alias("reason")
     )
-    labelled = shard_jobs.labelled_records(shard_jobs.shard_records(shard_files)).filter(F.col("status") != "ok")
+    labelled = shard_jobs.labelled_records(scanned.filter(F.col("stop").isNull()).drop("stop")).filter(F.col("status") != "ok")
     records = labelled.select(
         F.lit(tables.SHARD_FILES).alias("source_table"),
         "rel_path",
