@@ -91,3 +91,37 @@ def test_example_decoder_matches_protobuf(small):
             assert ex.decode_example(rec) == theirs
             checked += 1
     assert checked > 0
+
+
+def test_jpeg_probe_matches_jdk_headers(spark, small, scratch_dir):
+    from tessera.functions import jpeg
+
+    jvm = spark.sparkContext._jvm
+    rows = pq.read_table(os.path.join(small, "image_files.parquet")).to_pylist()
+    compared = 0
+    for i, row in enumerate(rows):
+        name = row["rel_path"].lower()
+        if not name.endswith((".jpg", ".jpeg")):
+            continue
+        header = jpeg.probe(row["content"])
+        path = os.path.join(scratch_dir, f"{i}.jpg")
+        with open(path, "wb") as f:
+            f.write(row["content"])
+        stream = jvm.javax.imageio.ImageIO.createImageInputStream(jvm.java.io.File(path))
+        readers = jvm.javax.imageio.ImageIO.getImageReaders(stream)
+        jdk_size = None
+        if readers.hasNext():
+            reader = readers.next()
+            reader.setInput(stream)
+            try:
+                jdk_size = (reader.getWidth(0), reader.getHeight(0))
+            except Exception:
+                jdk_size = None
+        stream.close()
+        if header is not None and header.packable:
+            assert jdk_size == (header.width, header.height), row["rel_path"]
+            compared += 1
+        elif jdk_size is not None and row["content"][:2] == b"\xff\xd8":
+            # The JDK finds a size only where our probe found a frame header too.
+            assert header is not None, row["rel_path"]
+    assert compared > 0
