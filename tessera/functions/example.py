@@ -109,13 +109,13 @@ def _signed(v: int) -> int:
     return v - (1 << 64) if v >= 1 << 63 else v
 
 
-def _list_values(buf: bytes, start: int, end: int, kind: str, values: list) -> None:
+def _list_values(buf: bytes, start: int, end: int, kind: str, values: list, keep: bool = True) -> None:
     for num, wt, val in _fields(buf, start, end):
         if num != 1:
             continue
         if kind == BYTES:
             if wt == 2:
-                values.append(bytes(buf[val[0] : val[1]]))
+                values.append(bytes(buf[val[0] : val[1]]) if keep else None)
         elif kind == INT64:
             if wt == 0:
                 values.append(_signed(val))
@@ -134,19 +134,23 @@ def _list_values(buf: bytes, start: int, end: int, kind: str, values: list) -> N
                 values.extend(struct.unpack(f"<{(e - p) // 4}f", buf[p:e]))
 
 
-def _feature(buf: bytes, start: int, end: int, current: tuple[str | None, list] | None):
+def _feature(buf: bytes, start: int, end: int, current: tuple[str | None, list] | None, keep: bool = True):
     kind, values = current if current is not None else (None, [])
     for num, wt, val in _fields(buf, start, end):
         if num in _KIND_BY_FIELD and wt == 2:
             new_kind = _KIND_BY_FIELD[num]
             if new_kind != kind:
                 kind, values = new_kind, []
-            _list_values(buf, val[0], val[1], kind, values)
+            _list_values(buf, val[0], val[1], kind, values, keep)
     return kind, values
 
 
-def decode_example(buf: bytes) -> dict[str, tuple[str | None, list]]:
-    """Feature map of a serialised Example: key -> (kind or None, values)."""
+def decode_example(buf: bytes, only: frozenset[str] | None = None) -> dict[str, tuple[str | None, list]]:
+    """Feature map of a serialised Example: key -> (kind or None, values).
+
+    With ``only``, features under other keys are still checked (a malformed
+    one makes the whole record unparsable) but left out of the result.
+    """
     buf = bytes(buf)
     end = len(buf)
     features: dict[str, tuple[str | None, list]] = {}
@@ -167,10 +171,12 @@ def decode_example(buf: bytes) -> dict[str, tuple[str | None, list]]:
                 text = key.decode("utf-8")
             except UnicodeDecodeError as exc:
                 raise DecodeError("map key is not UTF-8") from exc
+            wanted = only is None or text in only
             feat = None
             for s, e in feat_slices:
-                feat = _feature(buf, s, e, feat)
-            features[text] = feat if feat is not None else (None, [])
+                feat = _feature(buf, s, e, feat, wanted)
+            if wanted:
+                features[text] = feat if feat is not None else (None, [])
     return features
 
 

@@ -65,7 +65,7 @@ def pool_entries(files: DataFrame) -> DataFrame:
 def record_label(first: DataFrame) -> DataFrame:
     """Add ``record_label``: the first int64 'image/class/label' value of the record, if any."""
     keep = [c for c in first.columns if c != "record"]
-    decoded = R.decode_examples(first, keep)
+    decoded = R.decode_examples(first, keep, keys=["image/class/label"])
     feat = F.try_element_at(F.col("features"), F.lit("image/class/label"))
     return decoded.withColumn("record_label", F.get(feat.getField("int64_list"), 0)).drop("features")
 

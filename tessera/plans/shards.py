@@ -65,10 +65,10 @@ def labelled_records(records: DataFrame) -> DataFrame:
 
 
 def _decode_keep_record(records: DataFrame) -> DataFrame:
-    """Decode examples while keeping the record bytes alongside."""
-    return R.decode_examples(records.withColumn("_record", F.col("record")), [c for c in records.columns if c != "record"] + ["_record"]).withColumnRenamed(
-        "_record", "record"
-    )
+    """Decode the label and filename features while keeping the record bytes alongside."""
+    keep = [c for c in records.columns if c != "record"] + ["_record"]
+    decoded = R.decode_examples(records.withColumn("_record", F.col("record")), keep, keys=[LABEL_KEY, FILENAME_KEY])
+    return decoded.withColumnRenamed("_record", "record")
 
 
 def kept_records(files: DataFrame, classes: str = "") -> DataFrame:
@@ -198,7 +198,8 @@ def feature_key_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_image_records(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Flat table of the standard image features of every parsed record, written as Parquet."""
-    recs = R.decode_examples(shard_records(_shard_files(spark, root)), ["rel_path", "record_idx"]).filter(F.col("parsed"))
+    standard = [FILENAME_KEY, "image/width", "image/height", LABEL_KEY, "image/format", "image/colorspace", "image/encoded", "image/bg_encoded"]
+    recs = R.decode_examples(shard_records(_shard_files(spark, root)), ["rel_path", "record_idx"], keys=standard).filter(F.col("parsed"))
     encoded = F.get(_feature("image/encoded").getField("bytes_list"), 0)
     flat = recs.select(
         "rel_path",
@@ -255,7 +256,7 @@ def reshard_records(spark: SparkSession, root: str, shard_size: int = 256, outpu
 
 def _manifest_files(recs: DataFrame) -> DataFrame:
     """Per shard: records in order with their first filename ('' when none)."""
-    decoded = R.decode_examples(recs, ["path", "rel_path", "record_idx"])
+    decoded = R.decode_examples(recs, ["path", "rel_path", "record_idx"], keys=[FILENAME_KEY])
     named = decoded.withColumn("name", F.coalesce(F.when(F.col("parsed"), _first_text(FILENAME_KEY)), F.lit("")))
     return named.groupBy("path", "rel_path").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("record_idx", "name"))), lambda s: s.getField("name")).alias("files")

@@ -144,12 +144,15 @@ def _feature_value(kind, values):
     return {"bytes_list": None, "float_list": None, "int64_list": None}
 
 
-def decode_examples(records: DataFrame, keep: list[str], record: str = "record") -> DataFrame:
+def decode_examples(records: DataFrame, keep: list[str], record: str = "record", keys: list[str] | None = None) -> DataFrame:
     """Parse serialised Examples into ``features`` (a map of typed lists).
 
     ``parsed`` is false, and ``features`` null, for records that are not
     Examples.  A feature with no list set has all three list fields null.
+    With ``keys``, the map holds only those features (the rest are still
+    validated), so image bytes need not travel back from Python.
     """
+    only = frozenset(keys) if keys is not None else None
     schema = _schema_of(
         records,
         keep,
@@ -166,7 +169,7 @@ def decode_examples(records: DataFrame, keep: list[str], record: str = "record")
                     maps.append(None)
                     continue
                 try:
-                    feats = ex.decode_example(buf)
+                    feats = ex.decode_example(buf, only)
                 except ex.DecodeError:
                     parsed.append(False)
                     maps.append(None)
