@@ -108,6 +108,7 @@ def merge_balanced_job(
     orders the rest by class interleaving, writes shards '<prefix>%05d' with
     sidecars, and returns one row per written record.
     """
+    prepare(spark)
     pool = pool_with_records(files).withColumn("readable", F.col("record").isNotNull())
     # The narrow pool feeds several branches of the sampling plan; it is
     # materialised once instead of re-reading and re-framing the tree each time.

@@ -407,6 +407,7 @@ def pack_job(
     (and background contents) are joined back only for writing.  Rejected
     candidates are reported under ``output/_rejects``.
     """
+    prepare(spark)
     if shard_size < 1:
         raise ValueError("shard_size must be at least 1")
     if prefix.startswith(("_", ".")):
@@ -516,6 +517,7 @@ def convert_job(
     reported under ``output/_rejects``.  Returns rel_path, dest_rel_path,
     status, width and height (of the written JPEG) per HDR file.
     """
+    prepare(spark)
     hdrs = files.filter(P.is_hdr_name("rel_path")).select("path", "rel_path", "modification_time", "content")
     cur = tables.latest_versions(hdrs)
     # Each current version is decoded once: a null JPEG means unreadable.  Only

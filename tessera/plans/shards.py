@@ -92,6 +92,7 @@ def split_job(
     label holding a third of all records is numbered by many tasks.  Unreadable
     files and dropped records are reported under ``output/_rejects``.
     """
+    prepare(spark)
     # One pass over the shard bytes yields the records and where reading stopped.
     scanned = R.read_records_with_stops(shard_listing(files), ["path", "rel_path"]).dropDuplicates(["path", "record_idx"])
     scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)

@@ -1,11 +1,16 @@
-"""Session helpers: the shared work folder and byte-friendly Arrow batch limits."""
+"""Session helpers: the shared work folder, shipping this package, Arrow batch limits."""
 
 from __future__ import annotations
 
+import io
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[str] = set()
+
 # Arrow batches that carry whole files are bounded by bytes, not only by rows.
 _MAX_ARROW_BATCH_BYTES = 64 * 1024 * 1024
 
@@ -19,9 +24,39 @@ def prepare(spark: SparkSession) -> SparkSession:
     if current is None or current > _MAX_ARROW_BATCH_BYTES:
         spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(_MAX_ARROW_BATCH_BYTES))
     work_root(spark)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    The package is zipped once per application into the shared work folder
+    and added with ``addPyFile``, so executors need no installation.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    from tessera.sinks.files import _filesystem
+
+    target = f"{work_root(spark)}/pyfiles/{app}-{uuid.uuid4().hex[:8]}/tessera.zip"
+    fs, path = _filesystem(target)
+    fs.create_dir(path.rpartition("/")[0], recursive=True)
+    with fs.open_output_stream(path) as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
+
+
 def work_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

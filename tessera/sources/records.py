@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tessera.functions import example as ex
 from tessera.functions.tfrecord import scan_frames
+from tessera.session import ship_package
 
 FEATURE_TYPE = T.StructType(
     [
@@ -35,6 +36,7 @@ _ARROW_FEATURES = pa.map_(pa.string(), _ARROW_FEATURE)
 
 
 def _schema_of(df: DataFrame, keep: list[str], extra: list[T.StructField]) -> T.StructType:
+    ship_package(df.sparkSession)
     return T.StructType([df.schema[c] for c in keep] + extra)
 
 
