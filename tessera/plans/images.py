@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -412,8 +413,9 @@ def pack_job(
         raise ValueError("shard_size must be at least 1")
     if prefix.startswith(("_", ".")):
         raise ValueError("shard prefix must not start with '_' or '.'")
-    work = new_run_dir(spark, "pack")
-    cands = write_table(pack_candidates(files, include, exclude), work + "/candidates")
+    # Candidates feed both the rejects and the packed rows; their probes are
+    # deterministic, so keeping them (not a written table) is enough.
+    cands = pack_candidates(files, include, exclude).persist(StorageLevel.MEMORY_AND_DISK)
     write_table(
         cands.filter(~F.coalesce(F.col("jpeg").getField("packable"), F.lit(False))).select("rel_path", F.lit("not_jpeg").alias("reason")),
         output.rstrip("/") + "/_rejects",
@@ -447,6 +449,7 @@ def pack_job(
         rows, output, "shard", "slot", "record", source_col="path", skip_existing=skip_existing, token=token, stop_after=stop_after,
         single_record=shard_size == 1,
     )
+    cands.unpersist()
     return placed.select(
         "rel_path",
         "width",
@@ -524,7 +527,7 @@ def convert_job(
     # the converted bytes are kept, never the source captures.
     converted = I.convert_hdr(I.mirror_paths(cur, output), "content", exposure=exposure, gamma=gamma, resize=resize, quality=quality)
     work = new_run_dir(spark, "convert")
-    converted = write_table(converted.select("rel_path", "dest_rel_path", "jpeg", "width", "height"), work + "/converted")
+    converted = converted.select("rel_path", "dest_rel_path", "jpeg", "width", "height").persist(StorageLevel.MEMORY_AND_DISK)
     readable = F.col("jpeg").isNotNull()
     shared = converted.filter(readable).groupBy("dest_rel_path").agg(F.count(F.lit(1)).alias("_users"))
     outcome = converted.join(shared, "dest_rel_path", "left").withColumn(
@@ -541,6 +544,7 @@ def convert_job(
     )
     report = write_table(report, work + "/report")
     write_table(report.filter(F.col("status") != "converted"), output.rstrip("/") + "/_rejects", mode="overwrite")
+    converted.unpersist()
     return report
 
 
