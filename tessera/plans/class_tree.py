@@ -9,6 +9,7 @@ uniformly at random, and reshards the drawn files' first records.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,9 +114,8 @@ def merge_balanced_job(
     # The narrow pool feeds several branches of the sampling plan; it is
     # materialised once instead of re-reading and re-framing the tree each time.
     narrow_pool = pool.select("path", "rel_path", "label", "readable").checkpoint()
-    draws = merge_draws(narrow_pool, classes, per_class, seed)
+    draws = merge_draws(narrow_pool, classes, per_class, seed).persist(StorageLevel.MEMORY_AND_DISK)
     work = new_run_dir(spark, "merge-draws")
-    draws = write_table(draws, work + "/draws")
     write_table(
         draws.filter(~F.col("readable")).select("rel_path", "label", "draw", F.lit("unreadable_record").alias("reason")),
         output.rstrip("/") + "/_rejects",
@@ -124,13 +124,17 @@ def merge_balanced_job(
     kept = draws.filter(F.col("readable")).drop("readable")
     laid = layout_shards(kept, shard_size, prefix, seed)
     recs = pool.filter(F.col("readable")).select("rel_path", "record")
-    rows = fetch_records(laid, recs, "rel_path")
+    # Drawn rows feed both the shard files and the returned rows; kept once so
+    # the tree is not read and framed again.
+    rows = fetch_records(laid, recs, "rel_path").persist(StorageLevel.MEMORY_AND_DISK)
     publish_shards(
         rows, output, "shard", "slot", "record", source_col="path", skip_existing=skip_existing, token=token, stop_after=stop_after,
         single_record=shard_size == 1,
     )
-    result = rows.select("shard", "slot", "label", "rel_path", F.md5("record").alias("record_md5"))
-    return write_table(result, work + "/result")
+    result = write_table(rows.select("shard", "slot", "label", "rel_path", F.md5("record").alias("record_md5")), work + "/result")
+    rows.unpersist()
+    draws.unpersist()
+    return result
 
 
 # ---------------------------------------------------------------------------
