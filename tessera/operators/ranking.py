@@ -75,6 +75,8 @@ def global_positions(df: DataFrame, order_cols: list[str], pos_col: str = "pos",
 
 
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+_UNKNOWN_SIZE = 1 << 50
+_MAX_PARTITIONS = 100_000
 
 
 def partition_count(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
@@ -89,7 +91,11 @@ def partition_count(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return base
-    return max(base, min(-(-size // target_bytes), 1_000_000))
+    # Plans without statistics report a size near the largest long; such an
+    # estimate says nothing, so the shuffle default is kept.
+    if size >= _UNKNOWN_SIZE:
+        return base
+    return max(base, min(-(-size // target_bytes), _MAX_PARTITIONS))
 
 
 def rank_within(
@@ -101,6 +107,7 @@ def rank_within(
     size_col: str | None = None,
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     limit: int | None = None,
+    bucket_col: str | None = None,
 ) -> DataFrame:
     """Add the 0-based rank of each row within its group, ordered by (hash, ties).
 
@@ -108,10 +115,14 @@ def rank_within(
     ``bucket_bits`` bits of the hash, so ordering by (bucket, hash, ties) is the
     same as ordering by (hash, ties).  With ``limit``, only rows of rank below
     it are returned, and a per-bucket limit prunes rows before the exchange.
-    ``size_col`` adds the group size.
+    ``size_col`` adds the group size.  With ``bucket_col``, an existing bucket
+    column (computed as ``hash_buckets``) is used, so a layout already
+    partitioned by (group, bucket) is kept without another exchange.
     """
-    bucket = F.shiftright(F.col(hash_col), HASH_BITS - bucket_bits).alias("_bucket")
-    with_bucket = df.withColumn("_bucket", bucket)
+    if bucket_col is None:
+        with_bucket = df.withColumn("_bucket", hash_buckets(hash_col, bucket_bits))
+    else:
+        with_bucket = df.withColumnRenamed(bucket_col, "_bucket") if bucket_col != "_bucket" else df
     order = [F.col(hash_col)] + [F.col(c) for c in tie_cols]
     local = with_bucket.withColumn("_rn", F.row_number().over(Window.partitionBy(*group_cols, "_bucket").orderBy(*order)))
     if limit is not None:
@@ -135,6 +146,11 @@ def rank_within(
     return out.drop("_bucket", "_local", "_offset")
 
 
+def hash_buckets(hash_col: str, bucket_bits: int = DEFAULT_BUCKET_BITS) -> Column:
+    """Bucket of a 52-bit hash: its top bits, so bucket order follows hash order."""
+    return F.shiftright(F.col(hash_col), HASH_BITS - bucket_bits)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is at most ``max_rows``.
 

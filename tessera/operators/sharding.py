@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import paths as P
-from tessera.operators.ranking import global_positions, hash52, rank_within
+from tessera.operators.ranking import global_positions, hash52, hash_buckets, partition_count, rank_within
 
 
-def index_within_class(df: DataFrame, label: str = "label", key_cols: tuple[str, ...] = ("rel_path",), index_col: str = "file_index") -> DataFrame:
+def index_within_class(
+    df: DataFrame,
+    label: str = "label",
+    key_cols: tuple[str, ...] = ("rel_path",),
+    index_col: str = "file_index",
+    dedup: bool = False,
+) -> DataFrame:
     """Number rows 0..n-1 within each class, each once.
 
-    Which row gets which number is a seeded-hash order; classes are split into
-    hash buckets, so a class holding a third of all rows is numbered by many
-    tasks.  ``key_cols`` must identify a row.
+    Which row gets which number is a seeded-hash order.  Rows are spread once
+    by (class, hash bucket), so a class holding a third of all rows is numbered
+    by many tasks; with ``dedup``, repeated rows of a key (exact copies) are
+    dropped within that same layout, without another exchange.
     """
-    keyed = df.withColumn("_h", hash52(F.lit("index"), *[F.col(c) for c in key_cols]))
-    return rank_within(keyed, [label], "_h", list(key_cols), rank_col=index_col).drop("_h")
+    keyed = df.withColumn("_h", hash52(F.lit("index"), *[F.col(c) for c in key_cols])).withColumn("_bucket", hash_buckets("_h"))
+    spread = keyed.repartition(partition_count(keyed), label, "_bucket")
+    if dedup:
+        copies = Window.partitionBy(label, "_bucket", *key_cols).orderBy(*key_cols)
+        spread = spread.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1).drop("_copy")
+    return rank_within(spread, [label], "_h", list(key_cols), rank_col=index_col, bucket_col="_bucket").drop("_h")
 
 
 def assign_shards(

@@ -94,14 +94,17 @@ def split_job(
     """
     prepare(spark)
     # One pass over the shard bytes yields the records and where reading stopped.
-    scanned = R.read_records_with_stops(shard_listing(files), ["path", "rel_path"]).dropDuplicates(["path", "record_idx"])
-    scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)
-    stops = scanned.filter(F.col("stop").isNotNull()).select("rel_path", "record_idx", F.col("stop").alias("reason"))
+    # Repeated listings of a path are dropped on narrow rows for the report, and
+    # inside the numbering layout for the records, so record bytes are
+    # shuffled once.
+    scanned = R.read_records_with_stops(shard_listing(files), ["path", "rel_path"]).persist(StorageLevel.MEMORY_AND_DISK)
+    stops = scanned.filter(F.col("stop").isNotNull()).select("path", "rel_path", "record_idx", F.col("stop").alias("reason"))
     labelled = labelled_records(scanned.filter(F.col("stop").isNull()).drop("stop")).drop("features")
     work = new_run_dir(spark, "split")
-    write_table(_split_rejects(stops, labelled.drop("record"), classes), output.rstrip("/") + "/_rejects", mode="overwrite")
+    narrow = labelled.drop("record").dropDuplicates(["path", "record_idx"])
+    write_table(_split_rejects(stops.dropDuplicates(["path", "record_idx"]), narrow, classes), output.rstrip("/") + "/_rejects", mode="overwrite")
     kept = filter_classes(labelled.filter(F.col("status") == "ok"), classes)
-    numbered = index_within_class(kept, "label", ("rel_path", "record_idx"), "file_index")
+    numbered = index_within_class(kept, "label", ("path", "record_idx"), "file_index", dedup=True)
     numbered = numbered.withColumn("class_dir", P.class_dir_name("label"))
     numbered = numbered.select("rel_path", "record_idx", "label", "class_dir", "file_index", "record")
     write_class_tree(numbered, output, skip_existing=skip_existing, token=token, stop_after=stop_after)
