@@ -112,3 +112,55 @@ def test_job_run_summaries(spark, small):
     expected = {o: ([i for _, i, _ in sorted(v)], sorted({j for *_, j in v})) for o, v in by_output.items() if len(v) >= 2}
     got = {r["output"]: (r["run_ids"], r["jobs"]) for r in jobs.output_conflicts(spark, small).collect()}
     assert got == expected
+
+
+def _pool_sizes(small: str) -> dict:
+    sizes = Counter()
+    for r in _once_per_path(_rows(small, "class_tree")):
+        label = _dir_label(r["rel_path"])
+        if label is not None and _ext(r["rel_path"]) in (".tfrecord", ""):
+            sizes[label] += 1
+    return sizes
+
+
+def test_merge_plan_per_class(spark, small):
+    sizes = _pool_sizes(small)
+    got = {r["label"]: r for r in class_tree.merge_plan_per_class(spark, small).collect()}
+    assert set(got) == set(sizes)
+    for label, n in sizes.items():
+        r = got[label]
+        assert (r["pool_size"], r["draws"], r["distinct_drawn"]) == (n, 1000, min(n, 1000))
+        assert (r["min_per_file"], r["max_per_file"], r["extra_files"]) == (1000 // n, -(-1000 // n), 1000 % n)
+
+
+def test_frequent_classes_guarantees(spark, small):
+    sizes = _pool_sizes(small)
+    n = sum(sizes.values())
+    got = {r["label"]: r["est_files"] for r in class_tree.approx_frequent_classes(spark, small).collect()}
+    assert {k for k, v in sizes.items() if v >= 0.02 * n} <= set(got)
+    assert all(sizes[k] >= 0.01 * n for k in got)
+    assert all(abs(got[k] - sizes[k]) <= 0.005 * n for k in got)
+
+
+def test_distinct_sources_within_tolerance(spark, small):
+    sources = defaultdict(set)
+    records = Counter()
+    for r in _once_per_path(_rows(small, "shard_files")):
+        if _ext(r["rel_path"]) not in (".tfrecord", ""):
+            continue
+        (scan,) = scan_frames([r["content"]])
+        for off, n in scan.frames:
+            try:
+                feats = ex.decode_example(r["content"][off : off + n])
+            except ex.DecodeError:
+                continue
+            kind, values = feats.get("image/class/label", (None, []))
+            if kind != ex.INT64 or not values:
+                continue
+            records[values[0]] += 1
+            name = feats.get("image/filename", (None, []))
+            if name[0] == ex.BYTES and name[1]:
+                sources[values[0]].add(name[1][0])
+    got = {r["label"]: (r["records"], r["distinct_sources"]) for r in shards.approx_distinct_sources_per_class(spark, small).collect()}
+    assert {k: v[0] for k, v in got.items()} == dict(records)
+    assert all(abs(got[k][1] - len(sources[k])) <= 0.05 * max(len(sources[k]), 1) for k in got)
