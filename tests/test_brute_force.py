@@ -164,3 +164,54 @@ def test_distinct_sources_within_tolerance(spark, small):
     got = {r["label"]: (r["records"], r["distinct_sources"]) for r in shards.approx_distinct_sources_per_class(spark, small).collect()}
     assert {k: v[0] for k, v in got.items()} == dict(records)
     assert all(abs(got[k][1] - len(sources[k])) <= 0.05 * max(len(sources[k]), 1) for k in got)
+
+
+def _current_images(small: str) -> list[dict]:
+    latest = {}
+    for r in _rows(small, "image_files"):
+        old = latest.get(r["path"])
+        if old is None or r["modification_time"] > old["modification_time"]:
+            latest[r["path"]] = r
+    return list(latest.values())
+
+
+def test_image_resolution_counts(spark, small):
+    from tessera.functions import jpeg
+    from tessera.plans import images
+
+    groups = defaultdict(lambda: [0, 0, set()])
+    for r in _current_images(small):
+        if _ext(r["rel_path"]) not in (".jpg", ".jpeg"):
+            continue
+        h = jpeg.probe(r["content"])
+        if h is None:
+            continue
+        g = groups[(h.width, h.height)]
+        g[0] += 1
+        g[1] += 1 if h.components == 1 else 0
+        g[2].add(r["rel_path"].split("/")[0])
+    expected = {k: (v[0], v[1], len(v[2])) for k, v in groups.items()}
+    got = {(r["width"], r["height"]): (r["images"], r["greyscale"], r["sites"]) for r in images.image_resolution_counts(spark, small).collect()}
+    assert got == expected
+
+
+def test_audit_shard_sizes(spark, small):
+    per_batch = defaultdict(lambda: {"shards": 0, "empty": 0, "records": 0, "counts": [], "sidecars": 0})
+    for r in _once_per_path(_rows(small, "shard_files")):
+        b = per_batch[r["rel_path"].split("/")[0]]
+        if r["rel_path"].endswith(".metadata"):
+            b["sidecars"] += 1
+        if _ext(r["rel_path"]) in (".tfrecord", ""):
+            (scan,) = scan_frames([r["content"]])
+            n = len(scan.frames)
+            b["shards"] += 1
+            b["empty"] += n == 0
+            b["records"] += n
+            b["counts"].append(n)
+    expected = {}
+    for batch, b in per_batch.items():
+        top = max(b["counts"], default=0)
+        short = sum(1 for c in b["counts"] if 0 < c < top)
+        expected[batch] = (b["shards"], b["empty"], b["records"], top, short, b["sidecars"])
+    got = {r["batch"]: tuple(r)[1:] for r in shards.audit_shard_sizes(spark, small).collect()}
+    assert got == expected
