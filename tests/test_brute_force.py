@@ -215,3 +215,53 @@ def test_audit_shard_sizes(spark, small):
         expected[batch] = (b["shards"], b["empty"], b["records"], top, short, b["sidecars"])
     got = {r["batch"]: tuple(r)[1:] for r in shards.audit_shard_sizes(spark, small).collect()}
     assert got == expected
+
+
+def _sidecar_name(rel_path: str) -> str:
+    return rel_path[: -len(".tfrecord")] + ".metadata" if _ext(rel_path) == ".tfrecord" else rel_path + ".metadata"
+
+
+def _listed(text: str):
+    lines = text.split("\n")
+    heads = [
+        lines[0] == "# Generated meta-data file" if lines else False,
+        len(lines) > 1 and re.fullmatch(r"Worker ID:[ \t]+[+-]?[0-9]+", lines[1]) is not None,
+        len(lines) > 2 and re.fullmatch(r"Record File:[ \t]+.+", lines[2]) is not None,
+        len(lines) > 3 and re.fullmatch(r"Num Files:[ \t]+[+-]?[0-9]+", lines[3]) is not None,
+        len(lines) > 4 and lines[4] == "File List:",
+    ]
+    if not all(heads):
+        return None, None
+    return int(lines[3].split(":", 1)[1]), [x for x in lines[5:] if x != ""]
+
+
+def test_reconcile_manifests(spark, small):
+    files = {r["rel_path"]: r for r in _once_per_path(_rows(small, "shard_files"))}
+    expected = set()
+    shard_sidecars = set()
+    for rel, r in files.items():
+        if _ext(rel) not in (".tfrecord", ""):
+            continue
+        side = _sidecar_name(rel)
+        shard_sidecars.add(side)
+        (scan,) = scan_frames([r["content"]])
+        names = []
+        for off, n in scan.frames:
+            try:
+                feats = ex.decode_example(r["content"][off : off + n])
+                v = feats.get("image/filename", (None, []))
+                names.append(v[1][0].decode() if v[0] == ex.BYTES and v[1] else "")
+            except (ex.DecodeError, UnicodeDecodeError):
+                names.append("")
+        if side not in files:
+            expected.add((rel, side, len(names), None, "no_sidecar"))
+            continue
+        num, listed = _listed(files[side]["content"].decode("utf-8", "replace"))
+        status = "match" if listed is not None and listed == names and num == len(names) else "mismatch"
+        expected.add((rel, side, len(names), None if listed is None else len(listed), status))
+    for rel, r in files.items():
+        if rel.endswith(".metadata") and rel not in shard_sidecars:
+            num, listed = _listed(r["content"].decode("utf-8", "replace"))
+            expected.add((rel, rel, None, None if listed is None else len(listed), "orphan_sidecar"))
+    got = {tuple(r) for r in shards.reconcile_manifests(spark, small).collect()}
+    assert got == expected
