@@ -265,3 +265,25 @@ def test_reconcile_manifests(spark, small):
             expected.add((rel, rel, None, None if listed is None else len(listed), "orphan_sidecar"))
     got = {tuple(r) for r in shards.reconcile_manifests(spark, small).collect()}
     assert got == expected
+
+
+def test_image_size_profile(spark, small):
+    from tessera.functions import hdr, jpeg
+    from tessera.plans import images
+
+    groups = defaultdict(lambda: [0, 0, 0, 0])
+    for r in _current_images(small):
+        ext = _ext(r["rel_path"])
+        kind = "hdr" if ext == ".hdr" else "jpeg" if ext in (".jpg", ".jpeg") else "other"
+        g = groups[(r["rel_path"].split("/")[0], kind)]
+        g[0] += 1
+        g[1] += r["length"]
+        g[2] = max(g[2], r["length"])
+        if kind == "jpeg":
+            g[3] += jpeg.probe(r["content"]) is not None
+        elif kind == "hdr":
+            h = hdr.parse_header(r["content"])
+            g[3] += h is not None and hdr.decode_pixels(r["content"], h) is not None
+    expected = {k: (v[0], v[1], v[2], None if k[1] == "other" else v[3]) for k, v in groups.items()}
+    got = {(r["site"], r["kind"]): (r["files"], r["total_bytes"], r["max_length"], r["readable"]) for r in images.image_size_profile(spark, small).collect()}
+    assert got == expected
