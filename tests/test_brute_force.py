@@ -287,3 +287,56 @@ def test_image_size_profile(spark, small):
     expected = {k: (v[0], v[1], v[2], None if k[1] == "other" else v[3]) for k, v in groups.items()}
     got = {(r["site"], r["kind"]): (r["files"], r["total_bytes"], r["max_length"], r["readable"]) for r in images.image_size_profile(spark, small).collect()}
     assert got == expected
+
+
+def _shard_examples(small: str):
+    """(rel_path, record_idx, modification_time, features) of every parsed shard record."""
+    for r in _once_per_path(_rows(small, "shard_files")):
+        if _ext(r["rel_path"]) not in (".tfrecord", ""):
+            continue
+        (scan,) = scan_frames([r["content"]])
+        for idx, (off, n) in enumerate(scan.frames):
+            try:
+                yield r["rel_path"], idx, r["modification_time"], ex.decode_example(r["content"][off : off + n])
+            except ex.DecodeError:
+                continue
+
+
+def test_feature_key_inventory(spark, small):
+    stats = {}
+    for _, _, mtime, feats in _shard_examples(small):
+        for key, (kind, values) in feats.items():
+            s = stats.setdefault((key, kind), [0, None, None, None])
+            s[0] += 1
+            s[1] = len(values) if s[1] is None else min(s[1], len(values))
+            s[2] = len(values) if s[2] is None else max(s[2], len(values))
+            t = mtime.replace(tzinfo=None)
+            s[3] = t if s[3] is None else min(s[3], t)
+    got = {(r["feature_key"], r["kind"]): (r["records"], r["min_values"], r["max_values"], r["first_seen"]) for r in shards.feature_key_inventory(spark, small).collect()}
+    assert got == {k: tuple(v) for k, v in stats.items()}
+
+
+def test_extract_image_records(spark, small):
+    def first(feats, key, kind):
+        k, v = feats.get(key, (None, []))
+        return v[0] if k == kind and v else None
+
+    def text(b):
+        try:
+            return None if b is None else b.decode("utf-8")
+        except UnicodeDecodeError:
+            return None
+
+    expected = set()
+    for rel, idx, _, feats in _shard_examples(small):
+        enc = first(feats, "image/encoded", ex.BYTES)
+        bg = feats.get("image/bg_encoded", (None, []))
+        expected.add((
+            rel, idx, text(first(feats, "image/filename", ex.BYTES)),
+            first(feats, "image/width", ex.INT64), first(feats, "image/height", ex.INT64), first(feats, "image/class/label", ex.INT64),
+            text(first(feats, "image/format", ex.BYTES)), text(first(feats, "image/colorspace", ex.BYTES)),
+            None if enc is None else len(enc), None if enc is None else hashlib.md5(enc).hexdigest(),
+            bg[0] == ex.BYTES and len(bg[1]) > 0,
+        ))
+    got = {tuple(r) for r in shards.extract_image_records(spark, small).collect()}
+    assert got == expected
