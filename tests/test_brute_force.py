@@ -340,3 +340,20 @@ def test_extract_image_records(spark, small):
         ))
     got = {tuple(r) for r in shards.extract_image_records(spark, small).collect()}
     assert got == expected
+
+
+def test_decode_example_features(spark, small):
+    expected = set()
+    for rel, idx, _, feats in _shard_examples(small):
+        for key, (kind, values) in feats.items():
+            first_int = values[0] if kind == ex.INT64 and values else None
+            first_float = float(values[0]) if kind == ex.FLOAT and values else None
+            first_text = None
+            if kind == ex.BYTES and values and len(values[0]) <= 200:
+                try:
+                    first_text = values[0].decode("utf-8")
+                except UnicodeDecodeError:
+                    first_text = None
+            expected.add((rel, idx, key, kind, len(values), first_int, first_float, first_text))
+    got = {tuple(r) for r in shards.decode_example_features(spark, small).collect()}
+    assert got == expected
