@@ -357,3 +357,38 @@ def test_decode_example_features(spark, small):
             expected.add((rel, idx, key, kind, len(values), first_int, first_float, first_text))
     got = {tuple(r) for r in shards.decode_example_features(spark, small).collect()}
     assert got == expected
+
+
+def test_probe_hdr_headers(spark, small):
+    from tessera.functions import hdr
+    from tessera.plans import images
+
+    expected = set()
+    for r in _current_images(small):
+        if _ext(r["rel_path"]) != ".hdr":
+            continue
+        h = hdr.parse_header(r["content"])
+        if h is None or hdr.decode_pixels(r["content"], h) is None:
+            expected.add((r["rel_path"], False, None, None, None, None))
+        else:
+            expected.add((r["rel_path"], True, h.width, h.height, h.format, h.exposure))
+    assert {tuple(r) for r in images.probe_hdr_headers(spark, small).collect()} == expected
+
+
+def test_class_label_mismatches(spark, small):
+    expected = set()
+    for r in _once_per_path(_rows(small, "class_tree")):
+        label = _dir_label(r["rel_path"])
+        if label is None or _ext(r["rel_path"]) not in (".tfrecord", ""):
+            continue
+        (scan,) = scan_frames([r["content"]], max_frames=1)
+        if not scan.frames:
+            continue
+        off, n = scan.frames[0]
+        try:
+            kind, values = ex.decode_example(r["content"][off : off + n]).get("image/class/label", (None, []))
+        except ex.DecodeError:
+            continue
+        if kind == ex.INT64 and values and values[0] != label:
+            expected.add((r["rel_path"], label, values[0]))
+    assert {tuple(r) for r in class_tree.class_label_mismatches(spark, small).collect()} == expected
