@@ -392,3 +392,40 @@ def test_class_label_mismatches(spark, small):
         if kind == ex.INT64 and values and values[0] != label:
             expected.add((r["rel_path"], label, values[0]))
     assert {tuple(r) for r in class_tree.class_label_mismatches(spark, small).collect()} == expected
+
+
+def test_read_shard_records(spark, small):
+    expected = set()
+    for r in _once_per_path(_rows(small, "shard_files")):
+        (scan,) = scan_frames([r["content"]])
+        for idx, (off, n) in enumerate(scan.frames):
+            expected.add((r["rel_path"], idx, n, hashlib.md5(r["content"][off : off + n]).hexdigest()))
+    assert {tuple(r) for r in shards.read_shard_records(spark, small).collect()} == expected
+
+
+def test_audit_class_tree(spark, small):
+    dirs = defaultdict(lambda: [None, 0, 0, 0, 0, 0])
+    for r in _once_per_path(_rows(small, "class_tree")):
+        parts = r["rel_path"].split("/")
+        if len(parts) != 2:
+            continue
+        d = dirs[parts[0]]
+        d[0] = _dir_label(r["rel_path"])
+        d[1] += 1
+        if _ext(r["rel_path"]) not in (".tfrecord", ""):
+            continue
+        d[2] += 1
+        (scan,) = scan_frames([r["content"]], max_frames=1)
+        if not scan.frames:
+            d[3] += 1
+            continue
+        d[4] += scan.valid_bytes < len(r["content"])
+        off, n = scan.frames[0]
+        try:
+            kind, values = ex.decode_example(r["content"][off : off + n]).get("image/class/label", (None, []))
+        except ex.DecodeError:
+            continue
+        if d[0] is not None and kind == ex.INT64 and values and values[0] != d[0]:
+            d[5] += 1
+    expected = {(k, *v) for k, v in dirs.items()}
+    assert {tuple(r) for r in class_tree.audit_class_tree(spark, small).collect()} == expected
