@@ -429,3 +429,29 @@ def test_audit_class_tree(spark, small):
             d[5] += 1
     expected = {(k, *v) for k, v in dirs.items()}
     assert {tuple(r) for r in class_tree.audit_class_tree(spark, small).collect()} == expected
+
+
+def test_record_class_histogram(spark, small):
+    records = Counter()
+    shard_sets = defaultdict(set)
+    for rel, _, _, feats in _shard_examples(small):
+        kind, values = feats.get("image/class/label", (None, []))
+        if kind == ex.INT64 and values:
+            records[values[0]] += 1
+            shard_sets[values[0]].add(rel)
+    total = sum(records.values())
+    got = {r["label"]: (r["records"], r["shards"], round(r["share"], 12)) for r in shards.record_class_histogram(spark, small).collect()}
+    assert got == {k: (v, len(shard_sets[k]), round(v / total, 12)) for k, v in records.items()}
+
+
+def test_class_tree_to_table(spark, small):
+    expected = set()
+    for r in _once_per_path(_rows(small, "class_tree")):
+        label = _dir_label(r["rel_path"])
+        if label is None or _ext(r["rel_path"]) not in (".tfrecord", ""):
+            continue
+        (scan,) = scan_frames([r["content"]], max_frames=1)
+        if scan.frames:
+            off, n = scan.frames[0]
+            expected.add((label, r["rel_path"], n, hashlib.md5(r["content"][off : off + n]).hexdigest()))
+    assert {tuple(r) for r in class_tree.class_tree_to_table(spark, small).collect()} == expected
