@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import WHITE, table, text_or_empty, written
 from tessera.session import new_run_dir, prepare
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each partition has a store of its own; without this, each reserves megabytes for logs that stay small.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256_of(text: Column) -> Column:
@@ -101,8 +104,9 @@ def _update_state(arrived: DataFrame, state_dir: str, run: str) -> DataFrame:
     def keep(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{run}/entries/batch={number}")
 
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_STORE}
+    for key, value in _STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         query = (
             state.writeStream.outputMode("update")
@@ -113,7 +117,8 @@ def _update_state(arrived: DataFrame, state_dir: str, run: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     touched = spark.read.schema(state.schema.add("batch", "long")).parquet(f"{run}/entries")
     latest = touched.groupBy("text_digest").agg(F.max_by(F.struct("keep", "group_size"), "batch").alias("e"))
     return latest.select("text_digest", "e.keep", "e.group_size")
