@@ -70,7 +70,7 @@ def mark_exact_copies(docs: DataFrame, state_dir: str | None = None, digest: Cal
     hits = written(hits, "digest-hits")
     stays = (F.col("file") == F.col("keep.file")) & (F.col("row") == F.col("keep.row"))
     originals = hits.filter(stays).select("text_digest", F.col("content").alias("original"))
-    collided = hits.join(originals, "text_digest").filter("content <> original").select("text_digest").distinct()
+    collided = hits.join(originals, "text_digest").filter("content <> original").select("text_digest")
     collided = written(collided, "digest-collisions")
     if collided.isEmpty():
         return _decide(arrived, groups, "text_digest")
