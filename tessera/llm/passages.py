@@ -144,6 +144,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = PASSAGE_WORDS) -> Dat
     listed = named.select("doc_id", "words_sha256", F.explode(F.arrays_zip("low", "high")).alias("p")).select("doc_id", "words_sha256", "p.low", "p.high")
     text_key = F.xxhash64("words_sha256")
     recurring = listed.groupBy("low", "high").agg(F.min(text_key).alias("a"), F.max(text_key).alias("b")).filter("a <> b").select("low", "high")
+    # Written, so that the join reads plain exchanges on both sides and can split phrases met in very many documents.
+    recurring = written(recurring, "recurring-phrases")
     wanted = listed.join(recurring, ["low", "high"]).groupBy("doc_id", "words_sha256").agg(F.collect_set(F.struct("low", "high")).alias("p"))
     wanted = wanted.join(firsts, (wanted["words_sha256"] == firsts["words_sha256"]) & (F.col("doc_id") == F.col("first_id")), "left_semi")
     wanted = wanted.select(F.col("doc_id").alias("id"), "words_sha256", F.col("p.low").alias("low"), F.col("p.high").alias("high"))
@@ -153,8 +155,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = PASSAGE_WORDS) -> Dat
 
     passages = located.select("doc_id", F.explode(F.arrays_zip("start", "one", "two")).alias("w")).select("doc_id", "w.start", "w.one", "w.two")
     owners = passages.groupBy("one", "two").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).filter("owner < last").drop("last")
+    owners = written(owners, "passage-owners")
     repeated = passages.join(owners, ["one", "two"]).filter("owner < doc_id")
-    cuts = repeated.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "one", "two")).alias("cuts"))
+    cuts = repeated.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("start").alias("starts"))
 
     @F.pandas_udf("n_removed long, kept_sha256 string, kept_text string")
     def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
@@ -167,7 +170,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = PASSAGE_WORDS) -> Dat
         return pd.DataFrame(rows, columns=["n_removed", "kept_sha256", "kept_text"])
 
     shortened = located.select("doc_id", "words_sha256", "text").join(cuts, F.col("doc_id") == F.col("id"))
-    shortened = shortened.select(F.col("doc_id").alias("id"), F.col("words_sha256").alias("sha"), cut("text", F.col("cuts.start")).alias("c"))
+    shortened = shortened.select(F.col("doc_id").alias("id"), F.col("words_sha256").alias("sha"), cut("text", "starts").alias("c"))
 
     whole = profiles.drop("low", "high").join(firsts, "words_sha256", "left")
     copy = (F.col("doc_id") > F.col("first_id")) & (F.col("n_words") >= width)
