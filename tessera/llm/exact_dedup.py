@@ -121,7 +121,8 @@ def _update_state(arrived: DataFrame, state_dir: str, run: str) -> DataFrame:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     touched = spark.read.schema(state.schema.add("batch", "long")).parquet(f"{run}/entries")
     latest = touched.groupBy("text_digest").agg(F.max_by(F.struct("keep", "group_size"), "batch").alias("e"))
-    return latest.select("text_digest", "e.keep", "e.group_size")
+    # Written, so that joins with it can split a digest that very many documents share.
+    return written(latest.select("text_digest", "e.keep", "e.group_size"), "digest-groups")
 
 
 def _decide(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:

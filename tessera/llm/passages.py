@@ -140,7 +140,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = PASSAGE_WORDS) -> Dat
 
     # Equal texts: all but the first are removed whole, and only the first is searched.
     named = profiles.filter("doc_id is not null")
-    firsts = named.groupBy("words_sha256").agg(F.min("doc_id").alias("first_id"))
+    firsts = written(named.groupBy("words_sha256").agg(F.min("doc_id").alias("first_id")), "first-texts")
     listed = named.select("doc_id", "words_sha256", F.explode(F.arrays_zip("low", "high")).alias("p")).select("doc_id", "words_sha256", "p.low", "p.high")
     text_key = F.xxhash64("words_sha256")
     recurring = listed.groupBy("low", "high").agg(F.min(text_key).alias("a"), F.max(text_key).alias("b")).filter("a <> b").select("low", "high")
