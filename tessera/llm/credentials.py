@@ -5,7 +5,7 @@ tests against the hypothesis that they are written text or names:
 
 * a chi-squared test of how evenly the token uses the alphabet of its inferred
   encoding (hexadecimal, base 32 or base 64), compared with written text;
-* a runs test on switches between letters, capitals, digits and signs;
+* a runs test on switches between letters, capitals and digits;
 * a serial-correlation test that rules out counted or repeated sequences.
 
 The combined p-values of all tokens in the table are held to a false-discovery
@@ -64,9 +64,10 @@ def randomness_p_value(token: Column) -> Column:
     text_chi = size / n * (_TEXT_REPEATS * n * (n - 1) + n) - n
     spread = size / n * 2 * F.sqrt(_TEXT_REPEATS * n * (n - 1) / 2)
     uniform = (text_chi - chi) / spread
-    classes = F.translate(token, _ALPHABET, "A" * 26 + "a" * 26 + "0" * 10 + "+" * 5)
+    classes = F.translate(token, _ALPHABET, "A" * 26 + "a" * 26 + "0" * 10)  # signs, which part the words of names, go
     runs = F.length(F.regexp_replace(classes, r"(.)\1*", "x"))
-    switching = (runs - 1 - _TEXT_SWITCHES * (n - 1)) / F.sqrt(_TEXT_SWITCHES * (1 - _TEXT_SWITCHES) * (n - 1))
+    pairs = F.greatest(F.length(classes) - 1, F.lit(1))
+    switching = (runs - 1 - _TEXT_SWITCHES * pairs) / F.sqrt(_TEXT_SWITCHES * (1 - _TEXT_SWITCHES) * pairs)
     codes = F.transform(letters, lambda c: F.position(c, F.lit(_ALPHABET)).cast("double"))
     mean = F.aggregate(codes, F.lit(0.0), lambda t, x: t + x) / n
     around = F.transform(codes, lambda x: x - mean)

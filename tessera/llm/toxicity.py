@@ -32,6 +32,7 @@ from tessera.llm.tables import table, written
 LEARNING_ROWS = 20_000
 MAX_VOTERS = 400
 MAX_TRAITS = 1_500
+MIN_CONTRAST = 8.0  # squared standard errors between a trait's rates on toxic and clean texts
 STEMS = (4, 5, 6)
 FOLDS = 5
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -78,28 +79,33 @@ def label_posteriors(votes: np.ndarray, prior: float, rounds: int = 25) -> np.nd
 
     The model holds each voter's firing rates on both classes.  Voters that
     still agree once the class is known repeat each other: their evidence is
-    divided by one plus their summed correlations.
+    divided by one plus their summed correlations.  Rows with equal votes are
+    worked on once, weighted by their number.
     """
+    votes, row, times = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    votes = votes.astype(float)
     posterior = np.where(votes.any(axis=1), 0.9, prior / 10)
     share = np.ones(votes.shape[1])
     for _ in range(rounds):
-        on = (posterior @ votes + 0.5) / (posterior.sum() + 1)
-        off = ((1 - posterior) @ votes + 0.05) / ((1 - posterior).sum() + 1)
+        bad, good = posterior * times, (1 - posterior) * times
+        on = (bad @ votes + 0.5) / (bad.sum() + 1)
+        off = (good @ votes + 0.05) / (good.sum() + 1)
         expected = posterior[:, None] * on + (1 - posterior[:, None]) * off
         rest = (votes - expected) / np.sqrt(np.maximum(expected * (1 - expected), 1e-6))
-        together = np.clip(rest.T @ rest / len(votes), 0, 1)
+        together = np.clip(rest.T @ (rest * times[:, None]) / times.sum(), 0, 1)
         np.fill_diagonal(together, 0)
         share = 1 / (1 + together.sum(axis=0))
         evidence = votes @ (share * np.log(on / off)) + (1 - votes) @ (share * np.log((1 - on) / (1 - off)))
         log_odds = evidence + np.log(prior / (1 - prior))
         posterior = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
-    return posterior
+    return posterior[row.ravel()]
 
 
-def fit_linear(found: list[np.ndarray], size: int, target: np.ndarray, steps: int = 400, decay: float = 1e-5) -> tuple[np.ndarray, float]:
+def fit_linear(found: list[np.ndarray], size: int, target: np.ndarray, steps: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression of ``target`` on the vocabulary entries of each text; returns weights and bias."""
     rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
     columns = np.concatenate(found).astype("int64")
+    decay = 1 / len(found)
     weights, squares = np.zeros(size + 1), np.full(size + 1, 1e-8)
     weights[size] = np.log(target.mean() / (1 - target.mean()))
     for _ in range(steps):
@@ -124,8 +130,8 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LEARNING_ROWS) -> Toxi
     """
     usable = labels.filter(F.col("toxic").isNotNull() & ~held_out()).select(F.col("doc_id").alias("labelled"), "toxic").distinct()
     chosen = written(usable.orderBy(F.xxhash64("labelled"), "toxic").limit(rows), "toxicity-labels")
-    sample = docs.join(chosen, docs["doc_id"] == chosen["labelled"]).select(docs["text"], "toxic")
-    sample = written(sample.repartition(F.xxhash64("text")), "toxicity-sample")
+    sample = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled")).drop("doc_id")
+    sample = written(sample.repartition("labelled").drop("labelled"), "toxicity-sample")
     n_bad, n = (x or 0 for x in sample.agg(F.sum((F.col("toxic") != 0).cast("int")), F.count("toxic")).first())
     rate = (n_bad + 0.5) / (n + 1)
     unsure = ToxicityModel({}, float(np.log(rate / (1 - rate))))
@@ -137,7 +143,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LEARNING_ROWS) -> Toxi
         return unsure
     names = vocabulary["trait"].tolist()
     found = _entries(sample, names)
-    votes = np.array([np.isin(voters, f) for f in found], dtype=float)
+    votes = np.array([np.isin(voters, f) for f in found])
     weights, bias = fit_linear(found, len(names), label_posteriors(votes, rate))
     return ToxicityModel({t: float(w) for t, w in zip(names, weights, strict=True) if abs(w) > 1e-3}, bias)
 
@@ -157,8 +163,8 @@ def _vocabulary(sample: DataFrame, n_bad: int, n_good: int) -> pd.DataFrame:
     counts = sample.mapInPandas(count, "trait string, bad long, good long").groupBy("trait").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     rates = counts.filter("bad + good >= 5").select("*", ((F.col("bad") + 0.05) / n_bad).alias("bad_rate"), ((F.col("good") + 0.5) / n_good).alias("good_rate"))
     overall = (F.col("bad") + F.col("good")) / (n_bad + n_good)
-    contrast = (F.col("bad_rate") - F.col("good_rate")) ** 2 / (overall * (1.0001 - overall))
-    return rates.orderBy(contrast.desc(), "trait").limit(MAX_TRAITS).toPandas()
+    contrast = (F.col("bad_rate") - F.col("good_rate")) ** 2 / (overall * (1.0001 - overall) * (1 / n_bad + 1 / n_good))
+    return rates.filter(contrast >= MIN_CONTRAST).orderBy(contrast.desc(), "trait").limit(MAX_TRAITS).toPandas()
 
 
 def _entries(sample: DataFrame, names: list[str]) -> list[np.ndarray]:
