@@ -9,7 +9,7 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 # Integer text as the jobs accept it: optional sign, ASCII digits only.
-_CLASS_DIR = r"^(?:class_)?([+-]?[0-9]+)$"
+_CLASS_DIR = r"^(?:class_)?([+-]?[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:

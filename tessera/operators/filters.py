@@ -77,11 +77,11 @@ def class_spec_selection(spec: Column) -> Column:
     items = F.filter(F.split(spec, ",", -1), lambda s: s != "")
 
     def single_ok(s: Column) -> Column:
-        return s.rlike(r"^[+-]?[0-9]+$") & s.try_cast("int").isNotNull()
+        return s.rlike(r"^[+-]?[0-9]+\z") & s.try_cast("int").isNotNull()
 
     def range_ok(s: Column) -> Column:
         return (
-            s.rlike(r"^\+?[0-9]+-\+?[0-9]+$")
+            s.rlike(r"^\+?[0-9]+-\+?[0-9]+\z")
             & F.split(s, "-").getItem(0).try_cast("int").isNotNull()
             & F.split(s, "-").getItem(1).try_cast("int").isNotNull()
         )

@@ -142,6 +142,9 @@ def hdr_converter(exposure: float = 0.0, gamma: float | None = None, resize: flo
                 out.append(None)
                 continue
             img = hdr.tone_map(hdr.rgbe_to_float(px), exposure=exposure, gamma=gamma, resize=resize)
+            if max(img.shape[:2]) > 0xFFFF:  # more than a JPEG header can state
+                out.append(None)
+                continue
             out.append({"jpeg": jpeg.encode(img, quality), "width": img.shape[1], "height": img.shape[0]})
         return pa.array(out, _CONVERTED_ARROW)
 
