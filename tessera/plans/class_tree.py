@@ -9,7 +9,6 @@ uniformly at random, and reshards the drawn files' first records.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from tessera.operators.ranking import global_positions
 from tessera.operators.sharding import with_shard_names
 from tessera.operators.sampling import balance_classes, interleave_classes, times_drawn
 from tessera.session import new_run_dir, prepare
-from tessera.sinks.files import publish_shards, write_table
+from tessera.sinks.files import kept_layout, publish_shards, unpublished, write_table
 from tessera.sources import records as R
 from tessera.sources import tables
 
@@ -58,6 +57,17 @@ def pool_with_records(files: DataFrame) -> DataFrame:
     )
 
 
+def pool_readable(files: DataFrame) -> DataFrame:
+    """Pool entries with ``readable`` instead of the record, found before repeated listings are dropped."""
+    candidates = files.filter(P.is_record_name("rel_path") & P.class_tree_label("rel_path").isNotNull())
+    first = R.first_records(candidates, ["path", "rel_path"]).select("path", "rel_path", F.col("record").isNotNull().alias("readable"))
+    return (
+        tables.once_per_path(first)
+        .withColumn("class_dir", P.first_segment("rel_path"))
+        .withColumn("label", P.class_tree_label("rel_path"))
+    )
+
+
 def pool_entries(files: DataFrame) -> DataFrame:
     """Pool entries without bytes: path, rel_path, class_dir, label, modification_time."""
     return tables.once_per_path(tree_entries(files.filter(P.is_record_name("rel_path"))))
@@ -71,15 +81,10 @@ def record_label(first: DataFrame) -> DataFrame:
     return decoded.withColumn("record_label", F.get(feat.getField("int64_list"), 0)).drop("features")
 
 
-def merge_draws(pool: DataFrame, classes: str = "", per_class: int = DEFAULT_QUOTA, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly ``per_class`` draws of every selected class, with interleaving positions.
-
-    ``pool`` needs path, rel_path, label and a boolean ``readable``.  Returns
-    every draw with ``clock``; unreadable draws are kept here and flagged.
-    """
-    selected = pool.filter(class_filter("label", classes))
-    draws = balance_classes(selected.select("rel_path", "path", "label", "readable"), "rel_path", "label", per_class, seed)
-    return draws
+def drawn_records(files: DataFrame, draws: DataFrame) -> DataFrame:
+    """First record of every drawn file (null when unreadable); other files are never framed."""
+    drawn = files.join(draws.select("path").distinct(), "path", "left_semi")
+    return R.first_records(drawn, ["path"]).drop("more_bytes")
 
 
 def layout_shards(draws: DataFrame, shard_size: int, prefix: str, seed: int, suffix: str = "") -> DataFrame:
@@ -98,43 +103,39 @@ def merge_balanced_job(
     shard_size: int = 1,
     prefix: str = "",
     seed: int = DEFAULT_SEED,
-    skip_existing: bool = False,
-    token: str | None = None,
-    stop_after: int | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Balanced merge of a class-tree listing into ``output``.
 
-    Draws exactly ``per_class`` files of every selected class, drops draws
-    whose first record is unreadable (reported under ``output/_rejects``),
-    orders the rest by class interleaving, writes shards '<prefix>%05d' with
-    sidecars, and returns one row per written record.
+    Draws exactly ``per_class`` files of every selected class by name, reads
+    only the drawn files, drops draws whose first record is unreadable (reported
+    under ``output/_rejects``), orders the rest by class interleaving, writes
+    shards '<prefix>%05d' with sidecars, and returns one row per written record.
+    With ``resume``, a stopped run on the same output goes on with the shards
+    that it had not published.
     """
     prepare(spark)
-    pool = pool_with_records(files).withColumn("readable", F.col("record").isNotNull())
-    # The narrow pool feeds several branches of the sampling plan; it is
-    # materialised once instead of re-reading and re-framing the tree each time.
-    narrow_pool = pool.select("path", "rel_path", "label", "readable").checkpoint()
-    draws = merge_draws(narrow_pool, classes, per_class, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    work = new_run_dir(spark, "merge-draws")
-    write_table(
-        draws.filter(~F.col("readable")).select("rel_path", "label", "draw", F.lit("unreadable_record").alias("reason")),
-        output.rstrip("/") + "/_rejects",
-        mode="overwrite",
-    )
-    kept = draws.filter(F.col("readable")).drop("readable")
-    laid = layout_shards(kept, shard_size, prefix, seed)
-    recs = pool.filter(F.col("readable")).select("rel_path", "record")
-    # Drawn rows feed both the shard files and the returned rows; kept once so
-    # the tree is not read and framed again.
-    rows = fetch_records(laid, recs, "rel_path").persist(StorageLevel.MEMORY_AND_DISK)
-    publish_shards(
-        rows, output, "shard", "slot", "record", source_col="path", skip_existing=skip_existing, token=token, stop_after=stop_after,
-        single_record=shard_size == 1,
-    )
-    result = write_table(rows.select("shard", "slot", "label", "rel_path", F.md5("record").alias("record_md5")), work + "/result")
-    rows.unpersist()
-    draws.unpersist()
-    return result
+
+    def plan() -> DataFrame:
+        pool = pool_entries(files).filter(class_filter("label", classes)).select("path", "rel_path", "label")
+        draws = balance_classes(pool, "rel_path", "label", per_class, seed).checkpoint()
+        digests = tables.once_per_path(drawn_records(files, draws).select("path", F.md5("record").alias("record_md5")))
+        read = draws.join(digests, "path").checkpoint()
+        unreadable = F.col("record_md5").isNull()
+        write_table(
+            read.filter(unreadable).select("rel_path", "label", "draw", F.lit("unreadable_record").alias("reason")),
+            output.rstrip("/") + "/_rejects",
+            mode="overwrite",
+        )
+        laid = layout_shards(read.filter(~unreadable), shard_size, prefix, seed)
+        return laid.select("shard", "slot", "label", "path", "rel_path", "record_md5")
+
+    run_id, layout = kept_layout(spark, output, resume, plan)
+    wanted = unpublished(layout, output, "shard") if resume else layout
+    records = tables.once_per_path(drawn_records(files, wanted))
+    rows = fetch_records(wanted, records, "path")
+    publish_shards(rows, output, "shard", "slot", "record", source_col="path", run_id=run_id, single_record=shard_size == 1)
+    return layout.select("shard", "slot", "label", "rel_path", "record_md5")
 
 
 # ---------------------------------------------------------------------------
@@ -165,19 +166,19 @@ def read_first_records(spark: SparkSession, root: str) -> DataFrame:
 
 def class_pools(spark: SparkSession, root: str) -> DataFrame:
     """Per class: the directory spellings, pool size and readable entries."""
-    pool = pool_with_records(_class_tree(spark, root))
+    pool = pool_readable(_class_tree(spark, root))
     return pool.groupBy("label").agg(
         F.array_sort(F.collect_set("class_dir")).alias("class_dirs"),
         F.count(F.lit(1)).alias("pool_size"),
-        F.count(F.col("record")).alias("readable"),
+        F.count(F.when(F.col("readable"), 1)).alias("readable"),
     )
 
 
 def merge_plan_per_class(spark: SparkSession, root: str, per_class: int = DEFAULT_QUOTA) -> DataFrame:
     """Per class: pool size, readable entries and how often each file will be drawn."""
-    pool = pool_with_records(_class_tree(spark, root))
+    pool = pool_readable(_class_tree(spark, root))
     k = F.lit(per_class).cast("bigint")
-    agg = pool.groupBy("label").agg(F.count(F.lit(1)).alias("pool_size"), F.count(F.col("record")).alias("readable"))
+    agg = pool.groupBy("label").agg(F.count(F.lit(1)).alias("pool_size"), F.count(F.when(F.col("readable"), 1)).alias("readable"))
     return agg.select(
         "label",
         "pool_size",
@@ -213,9 +214,8 @@ def merge_selected_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def interleave_classes_query(spark: SparkSession, root: str, per_class: int = DEFAULT_QUOTA, seed: int = DEFAULT_SEED) -> DataFrame:
     """The interleaved order of a balanced draw: pos, label, draw and the drawn entry."""
-    pool = pool_entries(_class_tree(spark, root)).withColumn("readable", F.lit(True))
-    draws = merge_draws(pool.select("path", "rel_path", "label", "readable"), "", per_class, seed)
-    placed = interleave_classes(draws.drop("readable"), "label", "draw", seed)
+    pool = pool_entries(_class_tree(spark, root)).select("rel_path", "label")
+    placed = interleave_classes(balance_classes(pool, "rel_path", "label", per_class, seed), "label", "draw", seed)
     return placed.select("pos", "label", "draw", "rel_path", "clock")
 
 
@@ -263,7 +263,8 @@ def class_tree_to_table(spark: SparkSession, root: str, output: str | None = Non
         F.md5("record").alias("record_md5"),
         "label",
     )
-    written = write_table(table.repartition("label"), out, partition_by=["label"])
+    # The rebalance hint gives each class few files and splits a large class over several tasks.
+    written = write_table(table.hint("rebalance", "label"), out, partition_by=["label"])
     return written.select("label", "rel_path", "record_length", "record_md5")
 
 
@@ -349,7 +350,7 @@ def merge_shortfall_per_class(spark: SparkSession, root: str, per_class: int = D
     Uses the same seeded draw as the balanced merge, so ``kept_draws`` is
     exactly the number of records the class will contribute.
     """
-    pool = pool_with_records(_class_tree(spark, root)).select("rel_path", "label", F.col("record").isNotNull().alias("readable"))
+    pool = pool_readable(_class_tree(spark, root)).select("rel_path", "label", "readable")
     drawn = times_drawn(pool, "rel_path", "label", per_class, seed)
     return drawn.groupBy("label").agg(
         F.count(F.lit(1)).alias("pool_size"),

@@ -21,7 +21,7 @@ from tessera.operators.filters import path_filter
 from tessera.operators.joins import attach_background
 from tessera.operators.sharding import assign_shards
 from tessera.session import new_run_dir, prepare
-from tessera.sinks.files import publish_files, publish_shards, write_table
+from tessera.sinks.files import kept_layout, publish_files, publish_shards, unpublished, write_table
 from tessera.sources import tables
 
 DEFAULT_LABEL = 1002
@@ -398,59 +398,58 @@ def pack_job(
     background_label: int = DEFAULT_BACKGROUND_LABEL,
     shard_size: int = 1,
     features: list[str] | None = None,
-    skip_existing: bool = False,
-    token: str | None = None,
-    stop_after: int | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Pack readable foreground JPEGs into labelled Example shards with sidecars.
 
     Candidates are numbered in ``rel_path`` order over narrow rows; contents
     (and background contents) are joined back only for writing.  Rejected
-    candidates are reported under ``output/_rejects``.
+    candidates are reported under ``output/_rejects``.  With ``resume``, a
+    stopped run on the same output goes on with the shards that it had not
+    published.
     """
     prepare(spark)
     if shard_size < 1:
         raise ValueError("shard_size must be at least 1")
     if prefix.startswith(("_", ".")):
         raise ValueError("shard prefix must not start with '_' or '.'")
-    # Candidates feed both the rejects and the packed rows; their probes are
-    # deterministic, so keeping them (not a written table) is enough.
-    cands = pack_candidates(files, include, exclude).persist(StorageLevel.MEMORY_AND_DISK)
-    write_table(
-        cands.filter(~F.coalesce(F.col("jpeg").getField("packable"), F.lit(False))).select("rel_path", F.lit("not_jpeg").alias("reason")),
-        output.rstrip("/") + "/_rejects",
-        mode="overwrite",
-    )
-    accepted = cands.filter(F.col("jpeg").getField("packable")).select(
-        "path", "rel_path", "modification_time", F.col("jpeg").getField("width").alias("width"), F.col("jpeg").getField("height").alias("height")
-    )
-    if include_background:
-        accepted = attach_background(accepted, current_files(files, ["rel_path"]), remap)
-    else:
-        accepted = accepted.select("*", F.lit(None).cast("string").alias("bg_path"), F.lit(None).cast("string").alias("bg_rel_path"), F.lit(None).cast("timestamp").alias("bg_time"))
-    placed = assign_shards(accepted, ["rel_path"], shard_size, prefix, ".tfrecord")
-    # Backgrounds keep the candidate's extension (the rewrite never touches it),
-    # so only JPEG-named contents can be joined back.
-    # Both lookups join the same deduplicated contents on the same keys, so
-    # the contents are shuffled once and that exchange is reused.
-    contents = distinct_versions(files.filter(P.is_jpeg_name("rel_path")).select("path", "modification_time", "content"))
+
+    def plan() -> DataFrame:
+        cands = pack_candidates(files, include, exclude).checkpoint()
+        packable = F.coalesce(F.col("jpeg").getField("packable"), F.lit(False))
+        rejects = cands.filter(~packable).select("rel_path", F.lit("not_jpeg").alias("reason"))
+        write_table(rejects, output.rstrip("/") + "/_rejects", mode="overwrite")
+        accepted = cands.filter(packable).select("path", "rel_path", "modification_time", "jpeg.width", "jpeg.height")
+        if include_background:
+            accepted = attach_background(accepted, current_files(files, ["rel_path"]), remap)
+        else:
+            accepted = accepted.selectExpr("*", "string(null) AS bg_path", "string(null) AS bg_rel_path", "timestamp(null) AS bg_time")
+        return assign_shards(accepted, ["rel_path"], shard_size, prefix, ".tfrecord")
+
+    run_id, layout = kept_layout(spark, output, resume, plan)
+    placed = unpublished(layout, output, "shard") if resume else layout
+    # Only the versions that are packed, as images or as backgrounds, are
+    # shuffled.  Both lookups join them on the same keys, so one exchange serves both.
+    backgrounds = placed.select(F.col("bg_path").alias("path"), F.col("bg_time").alias("modification_time"))
+    used = placed.select("path", "modification_time").union(backgrounds).distinct()
+    contents = files.select("path", "modification_time", "content").join(used, ["path", "modification_time"], "left_semi")
+    contents = distinct_versions(contents)
     fg, bg = contents.alias("fg"), contents.alias("bg")
     rows = placed.alias("p").join(
         fg, (F.col("p.path") == F.col("fg.path")) & (F.col("p.modification_time") == F.col("fg.modification_time")), "inner"
     ).select("p.*", F.col("fg.content").alias("content"))
-    rows = rows.alias("r").join(
-        bg, (F.col("r.bg_path") == F.col("bg.path")) & (F.col("r.bg_time") == F.col("bg.modification_time")), "left"
-    ).select("r.*", F.col("bg.content").alias("bg_content"))
+    if include_background:
+        rows = rows.alias("r").join(
+            bg, (F.col("r.bg_path") == F.col("bg.path")) & (F.col("r.bg_time") == F.col("bg.modification_time")), "left"
+        ).select("r.*", F.col("bg.content").alias("bg_content"))
+    else:
+        rows = rows.withColumn("bg_content", F.lit(None).cast("binary"))
     rows = I.image_examples(rows, label)
     rows = I.with_constant_features(rows, features)
     rows = I.with_background_features(rows, "bg_path", "bg_content", background_label)
     rows = rows.withColumn("record", I.encode_examples(F.col("features")))
-    publish_shards(
-        rows, output, "shard", "slot", "record", source_col="path", skip_existing=skip_existing, token=token, stop_after=stop_after,
-        single_record=shard_size == 1,
-    )
-    cands.unpersist()
-    return placed.select(
+    publish_shards(rows, output, "shard", "slot", "record", source_col="path", run_id=run_id, single_record=shard_size == 1)
+    return layout.select(
         "rel_path",
         "width",
         "height",

@@ -1,21 +1,7 @@
-"""Restartable jobs and the cross-job rejects report.
-
-The split, merge and pack jobs are deterministic (numbering by hash or by
-path order, sampling by seed), and every published file is staged and then
-moved into place, so its presence means it is complete.  A restart with the
-same input and output therefore recomputes the same plan and skips every
-file already published; partial files of a stopped attempt exist only in
-that attempt's staging folder.
-
-Each ``resume_*`` query runs a job that stops part-way, restarts it, and
-removes the staging folder the stopped attempt left (made by this same
-run), returning the rows of the finished job.
-"""
+"""One report of everything the jobs skip, with the reason."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,58 +11,10 @@ from tessera.plans import class_tree as tree_jobs
 from tessera.plans import images as image_jobs
 from tessera.plans import shards as shard_jobs
 from tessera.session import new_run_dir, prepare
-from tessera.sinks.files import remove_staging, write_table
+from tessera.sinks.files import write_table
 from tessera.sources import records as R
 from tessera.sources import tables
 
-DEFAULT_STOP_AFTER = 3
-
-
-def _stopped(fn, *args, **kwargs) -> bool:
-    """Run a job whose writers stop part-way (``stop_after``); True once it has stopped.
-
-    The stopped attempt's own result is discarded: only what it published,
-    and the partial files in its staging folder, remain.
-    """
-    fn(*args, **kwargs)
-    return True
-
-
-def resume_split_after_stop(spark: SparkSession, root: str, stop_after: int = DEFAULT_STOP_AFTER) -> DataFrame:
-    """Split by class, stopped part-way, then restarted to completion."""
-    prepare(spark)
-    files = tables.read_table(spark, root, tables.SHARD_FILES)
-    out = new_run_dir(spark, "resume-split")
-    token = uuid.uuid4().hex
-    _stopped(shard_jobs.split_job, spark, files, out, token=token, stop_after=stop_after)
-    rows = shard_jobs.split_job(spark, files, out, skip_existing=True)
-    remove_staging(out, token)
-    return rows
-
-
-def resume_merge_after_stop(spark: SparkSession, root: str, seed: int = 7, stop_after: int = DEFAULT_STOP_AFTER) -> DataFrame:
-    """Balanced merge with a fixed seed, stopped part-way, then restarted to completion."""
-    prepare(spark)
-    files = tables.read_table(spark, root, tables.CLASS_TREE)
-    out = new_run_dir(spark, "resume-merge")
-    token = uuid.uuid4().hex
-    _stopped(tree_jobs.merge_balanced_job, spark, files, out, seed=seed, token=token, stop_after=stop_after)
-    rows = tree_jobs.merge_balanced_job(spark, files, out, seed=seed, skip_existing=True)
-    remove_staging(out, token)
-    return rows
-
-
-def resume_pack_after_stop(spark: SparkSession, root: str, stop_after: int = DEFAULT_STOP_AFTER) -> DataFrame:
-    """Image packing with defaults, stopped part-way, then restarted to completion."""
-    prepare(spark)
-    files = tables.read_table(spark, root, tables.IMAGE_FILES)
-    out = new_run_dir(spark, "resume-pack")
-    token = uuid.uuid4().hex
-    _stopped(image_jobs.pack_job, spark, files, out, token=token, stop_after=stop_after)
-    rows = image_jobs.pack_job(spark, files, out, skip_existing=True)
-    remove_staging(out, token)
-    return rows.select("rel_path", "width", "height", "label", "shard", "slot")
-
 
 def quarantine_rejects(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Every file or record the jobs skip with default settings, with the reason, as one table."""

@@ -9,18 +9,17 @@ class tree; resharding and rebalancing write new shards with sidecars.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import paths as P
-from tessera.operators.filters import class_filter, filter_classes
+from tessera.operators.filters import class_filter
 from tessera.operators.joins import fetch_records
 from tessera.operators.labels import with_class_label
 from tessera.operators.sampling import balance_classes, interleave_classes
 from tessera.operators.sharding import assign_shards, index_within_class, with_shard_names
 from tessera.session import new_run_dir, prepare
-from tessera.sinks.files import publish_files, publish_shards, write_class_tree, write_table
+from tessera.sinks.files import class_tree_file, kept_layout, publish_files, publish_shards, unpublished, write_table
 from tessera.sources import records as R
 from tessera.sources import tables
 
@@ -77,53 +76,49 @@ def kept_records(files: DataFrame, classes: str = "") -> DataFrame:
     return recs.filter((F.col("status") == "ok") & class_filter("label", classes))
 
 
-def split_job(
-    spark: SparkSession,
-    files: DataFrame,
-    output: str,
-    classes: str = "",
-    skip_existing: bool = False,
-    token: str | None = None,
-    stop_after: int | None = None,
-) -> DataFrame:
+def split_job(spark: SparkSession, files: DataFrame, output: str, classes: str = "", resume: bool = False) -> DataFrame:
     """Split shards into a class tree ``class_%05d/%05d.tfrecord``, one record per file.
 
-    Records are numbered within their label by a salted two-level rank, so a
-    label holding a third of all records is numbered by many tasks.  Unreadable
-    files and dropped records are reported under ``output/_rejects``.
+    Records are labelled and numbered as narrow rows, by a salted two-level
+    rank, so a label holding a third of all records is numbered by many tasks.
+    Their bytes are read again only to be written.  Unreadable files and dropped
+    records are reported under ``output/_rejects``.  With ``resume``, a stopped
+    run on the same output goes on: published files are neither read nor
+    written again.
     """
     prepare(spark)
-    # One pass over the shard bytes yields the records and where reading stopped.
-    # Repeated listings of a path are dropped on narrow rows for the report, and
-    # inside the numbering layout for the records, so record bytes are
-    # shuffled once.
-    scanned = R.read_records_with_stops(shard_listing(files), ["path", "rel_path"]).persist(StorageLevel.MEMORY_AND_DISK)
-    stops = scanned.filter(F.col("stop").isNotNull()).select("path", "rel_path", "record_idx", F.col("stop").alias("reason"))
-    labelled = labelled_records(scanned.filter(F.col("stop").isNull()).drop("stop")).drop("features")
-    work = new_run_dir(spark, "split")
-    narrow = labelled.drop("record").dropDuplicates(["path", "record_idx"])
-    write_table(_split_rejects(stops.dropDuplicates(["path", "record_idx"]), narrow, classes), output.rstrip("/") + "/_rejects", mode="overwrite")
-    kept = filter_classes(labelled.filter(F.col("status") == "ok"), classes)
-    numbered = index_within_class(kept, "label", ("path", "record_idx"), "file_index", dedup=True)
-    numbered = numbered.withColumn("class_dir", P.class_dir_name("label"))
-    numbered = numbered.select("rel_path", "record_idx", "label", "class_dir", "file_index", "record")
-    write_class_tree(numbered, output, skip_existing=skip_existing, token=token, stop_after=stop_after)
-    result = write_table(
-        numbered.select("rel_path", "record_idx", "label", "class_dir", "file_index", F.md5("record").alias("record_md5")), work + "/result"
-    )
-    scanned.unpersist()
-    return result
 
-
-def _split_rejects(stops: DataFrame, labelled: DataFrame, classes: str) -> DataFrame:
-    bad_files = stops.select("rel_path", "record_idx", "reason")
-    dropped = labelled.filter(F.col("status") != "ok").select(
-        "rel_path", "record_idx", F.when(F.col("status") == "unparsable", "unparsable").otherwise("unlabelled").alias("reason")
-    )
-    filtered = labelled.filter((F.col("status") == "ok") & ~class_filter("label", classes)).select(
-        "rel_path", "record_idx", F.lit("class_filtered").alias("reason")
-    )
-    return bad_files.unionByName(dropped).unionByName(filtered)
+    def plan() -> DataFrame:
+        found = record_outcomes(files).checkpoint()
+        dropped = F.when(F.col("stop").isNotNull(), F.col("stop")).when(F.col("status") == "unparsable", "unparsable").when(
+            F.col("status") != "ok", "unlabelled"
+        ).when(~class_filter("label", classes), "class_filtered")
+        found = found.withColumn("reason", dropped)
+        rejects = found.filter(F.col("reason").isNotNull()).select("rel_path", "record_idx", "reason")
+        write_table(rejects, output.rstrip("/") + "/_rejects", mode="overwrite")
+        kept = found.filter(F.col("reason").isNull()).select("path", "rel_path", "record_idx", "label", "record_md5")
+        numbered = index_within_class(kept, "label", ("path", "record_idx"), "file_index")
+        return numbered.withColumn("class_dir", P.class_dir_name("label")).withColumn("file", class_tree_file())
+
+    run_id, layout = kept_layout(spark, output, resume, plan)
+    places = layout.select("path", "record_idx", "file")
+    wanted = unpublished(places, output, "file") if resume else places
+    sources = shard_listing(files).join(wanted.select("path").distinct(), "path", "left_semi")
+    # A path listed twice gives the same file twice, with the same bytes.
+    records = fetch_records(wanted, R.read_records(sources, ["path"]), ["path", "record_idx"])
+    publish_files(records, output, "file", "record", framed=True, run_id=run_id)
+    return layout.select("rel_path", "record_idx", "label", "class_dir", "file_index", "record_md5")
+
+
+def record_outcomes(files: DataFrame) -> DataFrame:
+    """Every record and reading stop of a shard listing, without bytes, a path once.
+
+    Columns: path, rel_path, record_idx, ``stop`` (why reading ended there, else
+    null), record_md5, status, label and extra_labels.
+    """
+    scanned = R.read_records_with_stops(shard_listing(files), ["path", "rel_path"]).withColumn("record_md5", F.md5("record"))
+    decoded = R.decode_examples(scanned, ["path", "rel_path", "record_idx", "stop", "record_md5"], keys=[LABEL_KEY])
+    return with_class_label(decoded).drop("features", "parsed").dropDuplicates(["path", "record_idx"])
 
 
 # ---------------------------------------------------------------------------
@@ -153,7 +148,7 @@ def verify_shard_framing(spark: SparkSession, root: str, quarantine: str | None
 
 def label_records(spark: SparkSession, root: str) -> DataFrame:
     """Every shard record with its label, or the reason it has none."""
-    recs = labelled_records(shard_records(_shard_files(spark, root)))
+    recs = record_outcomes(_shard_files(spark, root)).filter(F.col("stop").isNull())
     return recs.select("rel_path", "record_idx", "status", "label", "extra_labels")
 
 
@@ -223,7 +218,7 @@ def extract_image_records(spark: SparkSession, root: str, output: str | None = N
 
 def record_class_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Labelled records per class, shards holding the class, and its share of all."""
-    ok = labelled_records(shard_records(_shard_files(spark, root))).filter(F.col("status") == "ok")
+    ok = record_outcomes(_shard_files(spark, root)).filter(F.col("stop").isNull() & (F.col("status") == "ok"))
     per = ok.groupBy("label").agg(F.count(F.lit(1)).alias("records"), F.countDistinct("rel_path").alias("shards")).persist()
     total = per.agg(F.sum("records")).collect()[0][0] or 0
     return per.select("label", "records", "shards", (F.col("records") / F.lit(float(total) if total else None)).alias("share"))
@@ -277,7 +272,8 @@ def rebuild_manifests(spark: SparkSession, root: str, output: str | None = None)
         F.lit("\nNum Files:     "),
         F.size("files").cast("string"),
         F.lit("\nFile List:\n"),
-        F.aggregate("files", F.lit(""), lambda acc, x: F.concat(acc, x, F.lit("\n"))),
+        F.array_join("files", "\n"),
+        F.lit("\n"),
     )
     rows = per_shard.select(
         "rel_path",
@@ -369,8 +365,10 @@ def reconcile_manifests(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_shard_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Per batch folder: shards, empty and short shards, records and sidecars."""
-    files = tables.once_per_path(_shard_files(spark, root).select("path", "rel_path", "content"))
-    summary = R.frame_summary(shard_listing(files), ["rel_path"]).withColumn("batch", P.first_segment("rel_path"))
+    listing = _shard_files(spark, root)
+    files = tables.once_per_path(listing.select("path", "rel_path"))
+    summary = tables.once_per_path(R.frame_summary(shard_listing(listing), ["path", "rel_path"]).select("path", "rel_path", "records"))
+    summary = summary.withColumn("batch", P.first_segment("rel_path"))
     per_batch = summary.groupBy("batch").agg(
         F.count(F.lit(1)).alias("shards"),
         F.count(F.when(F.col("records") == 0, 1)).alias("empty_shards"),

@@ -9,6 +9,8 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
+from tessera.storage import filesystem, qualified
+
 _SHIPPED: set[str] = set()
 
 # Arrow batches that carry whole files are bounded by bytes, not only by rows.
@@ -46,10 +48,8 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    from tessera.sinks.files import _filesystem
-
     target = f"{work_root(spark)}/pyfiles/{app}-{uuid.uuid4().hex[:8]}/tessera.zip"
-    fs, path = _filesystem(target)
+    fs, path = filesystem(qualified(spark, target))
     fs.create_dir(path.rpartition("/")[0], recursive=True)
     with fs.open_output_stream(path) as out:
         out.write(buf.getvalue())

@@ -1,24 +1,26 @@
 """File sinks that write from executors: one file per row, or framed shards.
 
 Spark's own writers choose their file names; these sinks write files at
-computed paths.  Each file is written under a hidden, attempt-unique name in
-its directory and then moved to its final name, so a lost or retried task
-never leaves a partial file under a published name, and a rerun rewrites the
-same bytes.  ``pyarrow.fs`` resolves local paths and object-store URIs.
+computed paths.  Each file is written under a unique name in the run's staging
+folder and then moved to its final name, so a lost or retried task never leaves
+a partial file under a published name, and a rerun rewrites the same bytes.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
+from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.paths import class_dir_name, pad5
 from tessera.functions.tfrecord import frame_each
+from tessera.operators.ranking import partition_count
+from tessera.storage import filesystem, qualified
 
 WRITTEN = T.StructType(
     [
@@ -29,92 +31,80 @@ WRITTEN = T.StructType(
 )
 
 
-def _filesystem(root: str):
-    if root.startswith("file:"):
-        root = "/" + root[5:].lstrip("/")
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root
+STAGING = "_staging"
 
 
 class _Publisher:
-    """Writes whole files atomically: staged under ``_staging-<token>``, then moved.
+    """Writes whole files atomically: staged under ``_staging-<run>``, then moved.
 
-    A stopped attempt can leave staged files only inside its own staging
-    folder, never under a published name.  ``stop_after`` makes the writer
-    stop after that many files in a task, leaving one partially staged file
-    behind; the task itself ends normally, as a stopped run leaves no task
-    to fail.
+    A stopped run can leave partial files only inside its own staging folder,
+    never under a published name.
     """
 
-    def __init__(self, root: str, skip_existing: bool = False, token: str | None = None, stop_after: int | None = None):
-        self.fs, self.base = _filesystem(root)
-        self.local = isinstance(self.fs, pafs.LocalFileSystem)
+    def __init__(self, root: str, skip_existing: bool, run_id: str):
+        self.fs, base = filesystem(root)
+        self.base = base.rstrip("/")
         self.skip_existing = skip_existing
-        self.token = token or uuid.uuid4().hex
-        self.stop_after = stop_after
-        self.stopped = False
-        self.count = 0
+        self.staging = f"{self.base}/{STAGING}-{run_id}"
         self._dirs: set[str] = set()
 
     def path(self, rel: str) -> str:
-        return f"{self.base.rstrip('/')}/{rel}"
+        return f"{self.base}/{rel}"
 
     def exists(self, rel: str) -> bool:
-        if self.local:
-            return os.path.isfile(self.path(rel))
         return self.fs.get_file_info(self.path(rel)).type == pafs.FileType.File
 
     def _mkdir(self, d: str) -> None:
         if d not in self._dirs:
-            if self.local:
-                os.makedirs(d, exist_ok=True)
-            else:
-                self.fs.create_dir(d, recursive=True)
+            self.fs.create_dir(d, recursive=True)
             self._dirs.add(d)
 
-    def _write(self, path: str, data: bytes) -> None:
-        if self.local:
-            with open(path, "wb") as out:
-                out.write(data)
-        else:
-            with self.fs.open_output_stream(path) as out:
-                out.write(data)
+    def stage(self):
+        """An open stream to a new staged file, and that file's path."""
+        self._mkdir(self.staging)
+        tmp = f"{self.staging}/{uuid.uuid4().hex}.tmp"
+        return self.fs.open_output_stream(tmp), tmp
 
-    def publish(self, rel: str, data: bytes) -> bool:
+    def move(self, tmp: str, rel: str) -> None:
         final = self.path(rel)
+        self._mkdir(final.rpartition("/")[0])
+        self.fs.move(tmp, final)
+
+    def publish(self, rel: str, data: bytes) -> bool:
         if self.skip_existing and self.exists(rel):
             return False
-        staging = f"{self.base.rstrip('/')}/{STAGING}-{self.token}"
-        self._mkdir(staging)
-        tmp = f"{staging}/{uuid.uuid4().hex}.tmp"
-        if self.stop_after is not None and self.count >= self.stop_after:
-            # A stopped writer: one file is left half-staged, nothing more is published.
-            if not self.stopped:
-                self._write(tmp, data[: len(data) // 2])
-                self.stopped = True
-            return False
-        self._write(tmp, data)
-        self._mkdir(final.rpartition("/")[0])
-        if self.local:
-            os.replace(tmp, final)
-        else:
-            self.fs.move(tmp, final)
-        self.count += 1
+        out, tmp = self.stage()
+        with out:
+            out.write(data)
+        self.move(tmp, rel)
         return True
 
 
-STAGING = "_staging"
-
-
-def remove_staging(root: str, token: str) -> None:
-    """Remove the staging folder a run of this library created under ``root``."""
-    fs, base = _filesystem(root)
-    path = f"{base.rstrip('/')}/{STAGING}-{token}"
+def remove_staging(root: str, run_id: str) -> None:
+    """Remove the staging folder that the run ``run_id`` made under ``root``."""
+    fs, base = filesystem(root)
+    path = f"{base.rstrip('/')}/{STAGING}-{run_id}"
     if fs.get_file_info(path).type == pafs.FileType.Directory:
         fs.delete_dir(path)
 
 
+def unpublished(df: DataFrame, root: str, file_col: str) -> DataFrame:
+    """The rows whose file is not yet under ``root``, looked up on the executors and kept.
+
+    The answer is checkpointed: files appear while it is in use, and a repeated
+    task must not take half of a shard for published.
+    """
+    root = qualified(df.sparkSession, root)
+
+    def run(batches):
+        fs, base = filesystem(root)
+        for batch in batches:
+            infos = fs.get_file_info([f"{base.rstrip('/')}/{name}" for name in batch.column(file_col).to_pylist()])
+            yield batch.filter(pa.array([info.type != pafs.FileType.File for info in infos], pa.bool_()))
+
+    return df.mapInArrow(run, df.schema).checkpoint()
+
+
 def write_files(
     df: DataFrame,
     root: str,
@@ -122,18 +112,17 @@ def write_files(
     content_col: str,
     skip_existing: bool = False,
     framed: bool = False,
-    token: str | None = None,
-    stop_after: int | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Write each row's bytes to ``root/<path_col>``; returns one row per file.
 
     With ``framed``, each row's bytes are written as a one-record TFRecord file.
     """
-
-    token = token or uuid.uuid4().hex
+    root = qualified(df.sparkSession, root)
+    run_id = run_id or uuid.uuid4().hex
 
     def run(batches):
-        pub = _Publisher(root, skip_existing, token, stop_after)
+        pub = _Publisher(root, skip_existing, run_id)
         for batch in batches:
             paths = batch.column(path_col).to_pylist()
             datas = batch.column(content_col).to_pylist()
@@ -148,14 +137,18 @@ def write_files(
                 written.append(pub.publish(rel, data))
                 files.append(rel)
                 sizes.append(len(data))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(files, pa.string()), pa.array(sizes, pa.int64()), pa.array(written, pa.bool_())],
-                names=["file", "bytes", "written"],
-            )
+            yield _report(files, sizes, written)
 
     return df.select(path_col, content_col).mapInArrow(run, WRITTEN)
 
 
+def _report(files: list[str], sizes: list[int], written: list[bool]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(files, pa.string()), pa.array(sizes, pa.int64()), pa.array(written, pa.bool_())],
+        names=["file", "bytes", "written"],
+    )
+
+
 def manifest_text(record_file: str, sources: list[str], worker_id: int = 0) -> str:
     """The text sidecar listing a shard's source files in record order."""
     lines = [
@@ -185,8 +178,7 @@ def write_shards(
     record_col: str = "record",
     source_col: str | None = None,
     skip_existing: bool = False,
-    token: str | None = None,
-    stop_after: int | None = None,
+    run_id: str | None = None,
     single_record: bool = False,
 ) -> DataFrame:
     """Write one TFRecord file per shard, records in slot order.
@@ -194,65 +186,47 @@ def write_shards(
     With ``source_col``, a text sidecar listing the sources in record order is
     written beside each shard, before the shard itself, so an existing shard
     file always has its sidecar.  Rows of a shard are brought together by one
-    shuffle on the shard column and streamed in slot order.  With
-    ``single_record`` (every shard holds one record) nothing needs grouping:
-    rows are written where they are when the input is already spread over
-    enough partitions, and only redistributed otherwise.
+    shuffle on the shard column and streamed to the open file in slot order, so
+    a task holds one batch of records, not a shard.  With ``single_record``
+    (every shard holds one record) rows are written where they are.
     """
     cols = [shard_col, slot_col, record_col] + ([source_col] if source_col else [])
-    selected = df.select(*cols)
-    if single_record:
-        enough = selected.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism
-        ordered = selected if enough else selected.repartition(shard_col)
-    else:
-        ordered = selected.repartition(shard_col).sortWithinPartitions(shard_col, slot_col)
-
-    token = token or uuid.uuid4().hex
+    ordered = df.select(*cols)
+    if not single_record:
+        ordered = ordered.repartition(partition_count(ordered), shard_col).sortWithinPartitions(shard_col, slot_col)
+    root = qualified(df.sparkSession, root)
+    run_id = run_id or uuid.uuid4().hex
 
     def run(batches):
-        pub = _Publisher(root, skip_existing, token, stop_after)
-        current = None
-        recs: list[bytes] = []
-        srcs: list[str] = []
-        files, sizes, written = [], [], []
-
-        def flush():
-            if current is None:
-                return
-            data = b"".join(recs)
-            wrote = True
-            if skip_existing and pub.exists(current):
-                wrote = False
-            else:
+        pub = _Publisher(root, skip_existing, run_id)
+        shard, out, tmp, size, sources = None, None, None, 0, []
+
+        def finish():
+            if out is not None:
+                out.close()
                 if source_col:
-                    pub.publish(sidecar_name(current), manifest_text(pub.path(current), srcs).encode("utf-8"))
-                pub.publish(current, data)
-            files.append(current)
-            sizes.append(len(data))
-            written.append(wrote)
+                    pub.publish(sidecar_name(shard), manifest_text(pub.path(shard), sources).encode("utf-8"))
+                pub.move(tmp, shard)
+            return shard, size, out is not None
 
         for batch in batches:
-            shards = batch.column(shard_col).to_pylist()
-            records = frame_each(batch.column(record_col).to_pylist())
-            sources = batch.column(source_col).to_pylist() if source_col else [None] * len(shards)
-            for shard, rec, src in zip(shards, records, sources):
-                if shard != current:
-                    flush()
-                    current, recs, srcs = shard, [], []
-                recs.append(rec)
-                srcs.append("" if src is None else src)
-            if files:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(files, pa.string()), pa.array(sizes, pa.int64()), pa.array(written, pa.bool_())],
-                    names=["file", "bytes", "written"],
-                )
-                files, sizes, written = [], [], []
-        flush()
-        if files:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(files, pa.string()), pa.array(sizes, pa.int64()), pa.array(written, pa.bool_())],
-                names=["file", "bytes", "written"],
-            )
+            done = []
+            frames = frame_each(batch.column(record_col).to_pylist())
+            names = batch.column(source_col).to_pylist() if source_col else [None] * len(frames)
+            for of_shard, frame, source in zip(batch.column(shard_col).to_pylist(), frames, names):
+                if of_shard != shard:
+                    if shard is not None:
+                        done.append(finish())
+                    shard, size, sources = of_shard, 0, []
+                    out, tmp = (None, None) if skip_existing and pub.exists(shard) else pub.stage()
+                if out is not None:
+                    out.write(frame)
+                size += len(frame)
+                sources.append(source or "")
+            if done:
+                yield _report(*map(list, zip(*done)))
+        if shard is not None:
+            yield _report(*([value] for value in finish()))
 
     return ordered.mapInArrow(run, WRITTEN)
 
@@ -266,33 +240,47 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.parquet(path)
 
 
-def run_sink(written: DataFrame, root: str | None = None, token: str | None = None) -> int:
-    """Run a sink's plan and return the number of files it handled.
-
-    With ``root`` and ``token``, the run's own staging folder is removed once
-    every file is published.
-    """
-    n = written.agg(F.count(F.lit(1))).collect()[0][0]
-    if root is not None and token is not None:
-        remove_staging(root, token)
-    return n
+def run_sink(written: DataFrame) -> int:
+    """Run a sink's plan and return the number of files it handled."""
+    return written.agg(F.count(F.lit(1))).collect()[0][0]
 
 
 def publish_shards(df: DataFrame, root: str, shard_col: str = "shard", slot_col: str = "slot", record_col: str = "record",
-                   source_col: str | None = None, skip_existing: bool = False, token: str | None = None,
-                   stop_after: int | None = None, single_record: bool = False) -> int:
+                   source_col: str | None = None, skip_existing: bool = False, run_id: str | None = None,
+                   single_record: bool = False) -> int:
     """Write shards (see ``write_shards``) and remove this run's staging folder afterwards."""
-    token = token or uuid.uuid4().hex
-    written = write_shards(df, root, shard_col, slot_col, record_col, source_col, skip_existing, token, stop_after, single_record)
-    return run_sink(written, root, token)
+    run_id = run_id or uuid.uuid4().hex
+    files = run_sink(write_shards(df, root, shard_col, slot_col, record_col, source_col, skip_existing, run_id, single_record))
+    remove_staging(qualified(df.sparkSession, root), run_id)
+    return files
 
 
 def publish_files(df: DataFrame, root: str, path_col: str, content_col: str, skip_existing: bool = False,
-                  framed: bool = False, token: str | None = None, stop_after: int | None = None) -> int:
+                  framed: bool = False, run_id: str | None = None) -> int:
     """Write one file per row (see ``write_files``) and remove this run's staging folder afterwards."""
-    token = token or uuid.uuid4().hex
-    written = write_files(df, root, path_col, content_col, skip_existing, framed, token, stop_after)
-    return run_sink(written, root, token)
+    run_id = run_id or uuid.uuid4().hex
+    files = run_sink(write_files(df, root, path_col, content_col, skip_existing, framed, run_id))
+    remove_staging(qualified(df.sparkSession, root), run_id)
+    return files
+
+
+def kept_layout(spark: SparkSession, output: str, resume: bool, plan: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
+    """The run id and file layout of a job writing to ``output``.
+
+    A layout says which record goes to which file.  It is written once, below
+    ``output/_layout/<run id>``, before any file is published.  With
+    ``resume``, the layout of the stopped run is read back instead of planned
+    again, and that run goes on under its own id; if the run stopped before its
+    layout was complete, it had published nothing and a new one starts.
+    """
+    folder = f"{output.rstrip('/')}/_layout"
+    if resume:
+        fs, base = filesystem(qualified(spark, folder))
+        for run in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
+            if fs.get_file_info(f"{run.path}/_SUCCESS").type == pafs.FileType.File:
+                return run.base_name, spark.read.parquet(f"{folder}/{run.base_name}")
+    run_id = uuid.uuid4().hex
+    return run_id, write_table(plan(), f"{folder}/{run_id}")
 
 
 def remove_files(df: DataFrame, root: str, path_col: str) -> DataFrame:
@@ -301,9 +289,10 @@ def remove_files(df: DataFrame, root: str, path_col: str) -> DataFrame:
     Used by continuous jobs to withdraw an output whose source no longer
     justifies it; paths come from the job's own publication log.
     """
+    root = qualified(df.sparkSession, root)
 
     def run(batches):
-        fs, base = _filesystem(root)
+        fs, base = filesystem(root)
         for batch in batches:
             files, written = [], []
             for rel in batch.column(path_col).to_pylist():
@@ -324,12 +313,14 @@ def remove_files(df: DataFrame, root: str, path_col: str) -> DataFrame:
 
 
 def write_class_tree(df: DataFrame, root: str, label: str = "label", index: str = "file_index", record: str = "record",
-                     skip_existing: bool = False, token: str | None = None, stop_after: int | None = None) -> int:
+                     skip_existing: bool = False, run_id: str | None = None) -> int:
     """Write each record alone as ``class_%05d/%05d.tfrecord`` under ``root``; returns files handled."""
-    from tessera.functions.paths import class_dir_name, pad5
+    files = df.withColumn("_file", class_tree_file(label, index))
+    return publish_files(files, root, "_file", record, skip_existing=skip_existing, framed=True, run_id=run_id)
+
 
-    files = df.withColumn("_file", F.concat(class_dir_name(label), F.lit("/"), pad5(index), F.lit(".tfrecord")))
-    return publish_files(files, root, "_file", record, skip_existing=skip_existing, framed=True, token=token, stop_after=stop_after)
+def class_tree_file(label: str = "label", index: str = "file_index") -> Column:
+    return F.concat(class_dir_name(label), F.lit("/"), pad5(index), F.lit(".tfrecord"))
 
 
 def write_manifests(manifests: DataFrame, root: str, shard_col: str = "shard", files_col: str = "files",
@@ -343,7 +334,8 @@ def write_manifests(manifests: DataFrame, root: str, shard_col: str = "shard", f
         F.lit("\nNum Files:     "),
         F.size(files_col).cast("string"),
         F.lit("\nFile List:\n"),
-        F.aggregate(files_col, F.lit(""), lambda acc, x: F.concat(acc, x, F.lit("\n"))),
+        F.array_join(files_col, "\n"),
+        F.lit("\n"),
     )
     sidecars = manifests.filter(F.size(files_col) > 0).select(
         F.when(F.lower(F.col(shard_col)).endswith(".tfrecord"), F.regexp_replace(F.col(shard_col), r"(?i)\.tfrecord$", ".metadata"))

@@ -26,9 +26,10 @@ from tessera.plans import images as image_jobs
 from tessera.plans import jobs as run_jobs
 from tessera.plans import shards as shard_jobs
 from tessera.session import new_run_dir, prepare
-from tessera.sinks.files import _filesystem, publish_files, publish_shards, remove_files, run_sink
+from tessera.sinks.files import publish_files, publish_shards, remove_files, run_sink
 from tessera.sources import records as R
 from tessera.sources import tables
+from tessera.storage import filesystem, qualified
 
 BATCH = "batch_id"
 
@@ -59,7 +60,7 @@ class BatchLog:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/{BATCH}={batch_id}")
 
     def read(self, name: str, before: int | None = None) -> DataFrame | None:
-        fs, base = _filesystem(self.path(name))
+        fs, base = filesystem(qualified(self.spark, self.path(name)))
         if fs.get_file_info(base).type != pafs.FileType.Directory:
             return None
         df = self.spark.read.parquet(self.path(name))
@@ -67,7 +68,7 @@ class BatchLog:
 
     def latest_before(self, name: str, batch_id: int) -> DataFrame | None:
         """The partition of the latest batch before ``batch_id`` (a small cumulative table)."""
-        fs, base = _filesystem(self.path(name))
+        fs, base = filesystem(qualified(self.spark, self.path(name)))
         if fs.get_file_info(base).type != pafs.FileType.Directory:
             return None
         ids = []

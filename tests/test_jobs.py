@@ -14,9 +14,7 @@ from tessera.functions import jpeg
 from tessera.functions.tfrecord import frame_records, scan_frames
 from tessera.plans import class_tree as tree_jobs
 from tessera.plans import images as image_jobs
-from tessera.plans import recovery
 from tessera.plans import shards as shard_jobs
-from tessera.sinks.files import STAGING
 
 T0 = dt.datetime(2026, 4, 1, 12, 0, 0)
 
@@ -74,7 +72,7 @@ def test_merge_balanced_quota_and_shards(spark, scratch_dir):
     with open(os.path.join(out, "train00000.metadata")) as f:
         lines = f.read().split("\n")
     assert lines[0] == "# Generated meta-data file" and lines[3] == "Num Files:     4" and len(lines) == 10
-    assert not [d for d in os.listdir(out) if d.startswith(STAGING)]
+    assert not [d for d in os.listdir(out) if d.startswith("_staging")]
 
 
 def Counter_values(items):
@@ -118,18 +116,40 @@ def test_split_by_class_labels_and_numbering(spark, scratch_dir):
     assert ("batch_1/train00000.tfrecord", "unparsable") in rejects
 
 
-def test_resume_split_matches_uninterrupted_run(spark, scratch_dir):
+def files_under(root: str) -> dict[str, int]:
+    """Published and staged files with their change times; job tables in '_' folders are left out."""
+    found = {}
+    for folder, _, names in os.walk(root):
+        rel = os.path.relpath(folder, root)
+        if not rel.startswith(("_rejects", "_layout")):
+            found |= {os.path.normpath(os.path.join(rel, n)): os.stat(os.path.join(folder, n)).st_mtime_ns for n in names}
+    return found
+
+
+def check_restart(job, scratch_dir: str, blocked: str) -> None:
+    """A run that breaks off at the file ``blocked`` is restarted and ends as one clean run does."""
+    clean_dir, out = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "stopped")
+    clean = {tuple(r) for r in job(clean_dir, False).collect()}
+    # A folder in the place of a file makes the writer fail there, midway.
+    obstacle = os.path.join(out, blocked, "in-the-way")
+    os.makedirs(obstacle)
+    with pytest.raises(Exception):
+        job(out, False)
+    before = files_under(out)
+    assert any("_staging-" in name for name in before)  # the file being written when the run broke off
+    os.rmdir(obstacle)
+    os.rmdir(os.path.dirname(obstacle))
+    assert {tuple(r) for r in job(out, True).collect()} == clean
+    after = files_under(out)
+    assert set(after) == set(files_under(clean_dir)) and not any("_staging" in d for d in os.listdir(out))
+    done = {name for name in before if "_staging-" not in name and not name.endswith(".metadata")}
+    assert done and all(after[name] == before[name] for name in done)  # published files were left alone
+
+
+def test_restarted_split_matches_uninterrupted_run(spark, scratch_dir):
     files = {f"b/s{i}.tfrecord": frame_records([labelled([i % 3]) for _ in range(4)]) for i in range(6)}
-    df = listing(spark, "/data/shards", files)
-    clean = {(r["rel_path"], r["record_idx"], r["file_index"]) for r in shard_jobs.split_job(spark, df, os.path.join(scratch_dir, "a")).collect()}
-    out = os.path.join(scratch_dir, "b")
-    token = "stopped-attempt"
-    assert recovery._stopped(shard_jobs.split_job, spark, df, out, token=token, stop_after=1)
-    resumed = {(r["rel_path"], r["record_idx"], r["file_index"]) for r in shard_jobs.split_job(spark, df, out, skip_existing=True).collect()}
-    assert resumed == clean
-    recovery.remove_staging(out, token)
-    written = sorted(os.path.relpath(os.path.join(d, f), out) for d, _, fs in os.walk(out) for f in fs if "_rejects" not in d)
-    assert len(written) == 24 and not os.path.exists(os.path.join(out, STAGING))
+    df = listing(spark, "/data/shards", files).coalesce(1)
+    check_restart(lambda out, resume: shard_jobs.split_job(spark, df, out, resume=resume), scratch_dir, "class_00002/00007.tfrecord")
 
 
 # ---------------------------------------------------------------------------
@@ -235,25 +255,32 @@ def test_shortfall_matches_the_merge(spark, small, scratch_dir):
     assert {k: v["kept_draws"] for k, v in shortfall.items() if v["kept_draws"]} == kept
 
 
-def test_resume_merge_and_pack_match_uninterrupted_runs(spark, scratch_dir):
+def test_restarted_merge_and_pack_match_uninterrupted_runs(spark, scratch_dir):
     tree = {f"class_{c:05d}/{i:05d}.tfrecord": frame_records([labelled([c], f"{c}-{i}")]) for c in (1, 2, 3) for i in range(c * 2)}
     df = listing(spark, "/data/tree", tree)
-    clean = {tuple(r) for r in tree_jobs.merge_balanced_job(spark, df, os.path.join(scratch_dir, "m1"), per_class=6, seed=4).collect()}
-    out = os.path.join(scratch_dir, "m2")
-    assert recovery._stopped(tree_jobs.merge_balanced_job, spark, df, out, per_class=6, seed=4, token="t1", stop_after=2)
-    resumed = {tuple(r) for r in tree_jobs.merge_balanced_job(spark, df, out, per_class=6, seed=4, skip_existing=True).collect()}
-    recovery.remove_staging(out, "t1")
-    assert resumed == clean
-    names = sorted(f for f in os.listdir(out) if not f.startswith("_"))
-    assert names == sorted([f"{i:05d}" for i in range(18)] + [f"{i:05d}.metadata" for i in range(18)])
-
-    images = listing(spark, "/data/raw", {f"s/{i}_rgb.jpg": _tiny_jpeg(4 + i, 4) for i in range(5)})
-    clean = {tuple(r) for r in image_jobs.pack_job(spark, images, os.path.join(scratch_dir, "p1")).collect()}
-    out = os.path.join(scratch_dir, "p2")
-    assert recovery._stopped(image_jobs.pack_job, spark, images, out, token="t2", stop_after=1)
-    resumed = {tuple(r) for r in image_jobs.pack_job(spark, images, out, skip_existing=True).collect()}
-    recovery.remove_staging(out, "t2")
-    assert resumed == clean
-    assert sorted(f for f in os.listdir(out) if not f.startswith("_")) == sorted(
-        [f"{i:05d}.tfrecord" for i in range(5)] + [f"{i:05d}.metadata" for i in range(5)]
-    )
+    merge = lambda out, resume: tree_jobs.merge_balanced_job(spark, df, out, per_class=6, seed=4, resume=resume)
+    check_restart(merge, os.path.join(scratch_dir, "merge"), "00017")
+
+    images = listing(spark, "/data/raw", {f"s/{i}_rgb.jpg": _tiny_jpeg(4 + i, 4) for i in range(9)})
+    check_restart(lambda out, resume: image_jobs.pack_job(spark, images, out, resume=resume), os.path.join(scratch_dir, "pack"), "00008.tfrecord")
+
+
+def test_only_drawn_files_are_framed(spark, scratch_dir):
+    tree = {f"{c}/{i}": frame_records([labelled([c])]) for c in (1, 2) for i in range(5)}
+    df = listing(spark, "/data/tree", tree)
+    draws = df.filter("rel_path IN ('1/3', '2/0')").select("path")
+    assert {r["path"] for r in tree_jobs.drawn_records(df, draws).collect()} == {"/data/tree/1/3", "/data/tree/2/0"}
+
+
+def test_paths_without_a_scheme_follow_the_default_file_system(spark):
+    from tessera.storage import filesystem, qualified
+
+    assert qualified(spark, "/out") in ("/out", "file:/out")
+    spark.conf.set("fs.defaultFS", "hdfs://names:8020")
+    try:
+        assert qualified(spark, "/out/a") == "hdfs://names:8020/out/a"
+        assert qualified(spark, "file:/out") == "file:/out"
+    finally:
+        spark.conf.unset("fs.defaultFS")
+    with pytest.raises(ValueError, match="known schemes"):
+        filesystem("dbfs://out")
