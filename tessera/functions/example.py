@@ -194,7 +194,10 @@ def _put_len(out: bytearray, field_no: int, payload: bytes) -> None:
     out += payload
 
 
-def encode_feature(kind: str, values: list) -> bytes:
+def encode_feature(kind: str | None, values: list) -> bytes:
+    """One feature; without a kind it holds no list at all."""
+    if kind is None:
+        return b""
     body = bytearray()
     if kind == BYTES:
         for v in values:

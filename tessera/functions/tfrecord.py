@@ -100,6 +100,52 @@ def scan_frames(contents: Sequence[bytes | None], max_frames: int | None = None)
     return results
 
 
+_HEADERS_AT_ONCE = 1024
+
+
+@dataclass
+class Salvage:
+    """What can be read of a damaged file, also behind a damaged record."""
+
+    frames: list[tuple[int, int]] = field(default_factory=list)  # intact: (frame offset, data length)
+    lost: list[int] = field(default_factory=list)  # positions of records with damaged data
+    before: int = 0  # intact frames ahead of the first fault
+    tail_bytes: int = 0  # bytes behind the point where reading ended
+
+
+def salvage_frames(buf: bytes) -> Salvage:
+    """Every intact frame of a file, going on behind records whose data alone is damaged.
+
+    A frame's length can only be trusted once its checksum holds, so headers are
+    checked a block at a time before the walk goes further.
+    """
+    whole: list[tuple[int, int]] = []
+    off, ended = 0, False
+    while off < len(buf) and not ended:
+        block, at = [], off
+        while len(block) < _HEADERS_AT_ONCE and len(buf) - at >= 12:
+            length = _HEADER.unpack_from(buf, at)[0]
+            block.append((at, length))
+            at += 16 + length
+        sums = masked_crc32c_many([buf[o : o + 8] for o, _ in block]) if block else []
+        ended = not block
+        for (start, length), computed in zip(block, sums):
+            if int(computed) != _U32.unpack_from(buf, start + 8)[0] or start + 16 + length > len(buf):
+                ended = True
+                break
+            whole.append((start, length))
+            off = start + 16 + length
+    found = Salvage(tail_bytes=len(buf) - off)
+    sums = masked_crc32c_many([buf[o + 12 : o + 12 + n] for o, n in whole]) if whole else []
+    for position, ((start, length), computed) in enumerate(zip(whole, sums)):
+        if int(computed) == _U32.unpack_from(buf, start + 12 + length)[0]:
+            found.frames.append((start, length))
+        else:
+            found.lost.append(position)
+    found.before = found.lost[0] if found.lost else len(found.frames)
+    return found
+
+
 def frame_each(records: Sequence[bytes]) -> list[bytes]:
     """Each record as one TFRecord frame; checksums for all records in two passes."""
     if not records:

@@ -75,27 +75,25 @@ def global_positions(df: DataFrame, order_cols: list[str], pos_col: str = "pos",
 
 
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-_UNKNOWN_SIZE = 1 << 50
-_MAX_PARTITIONS = 100_000
+# Every map task keeps one entry per partition, so beyond this count partitions grow instead.
+MOST_PARTITIONS = 100_000
 
 
 def partition_count(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Partitions for ``df``: at least the shuffle default, more when its estimated size needs them.
+    """Partitions for ``df``: at least the shuffle default, more when its inputs need them.
 
-    Uses the optimizer's size estimate, so rows carrying file bytes are spread
-    into partitions of about ``target_bytes`` instead of a fixed count.
+    Adds up the sizes of the tables that ``df`` reads.  The optimizer's estimate
+    of the result itself multiplies the sides of each join and says little.
     """
-    spark = df.sparkSession
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return base
-    # Plans without statistics report a size near the largest long; such an
-    # estimate says nothing, so the shuffle default is kept.
-    if size >= _UNKNOWN_SIZE:
-        return base
-    return max(base, min(-(-size // target_bytes), _MAX_PARTITIONS))
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size())]
+    known = sum(size for size in sizes if size < _NO_STATISTICS)
+    return max(base, min(-(-known // target_bytes), MOST_PARTITIONS))
+
+
+# What Spark reports for a table without statistics.
+_NO_STATISTICS = (1 << 63) - 1
 
 
 def rank_within(

@@ -396,7 +396,7 @@ def pack_job(
     include_background: bool = False,
     remap: tuple[str, str] = DEFAULT_REMAP,
     background_label: int = DEFAULT_BACKGROUND_LABEL,
-    shard_size: int = 1,
+    shard_size: int | None = 1,
     features: list[str] | None = None,
     resume: bool = False,
 ) -> DataFrame:
@@ -404,12 +404,13 @@ def pack_job(
 
     Candidates are numbered in ``rel_path`` order over narrow rows; contents
     (and background contents) are joined back only for writing.  Rejected
-    candidates are reported under ``output/_rejects``.  With ``resume``, a
+    candidates are reported under ``output/_rejects``.  Without a
+    ``shard_size``, each task slot of the cluster gets one shard.  With ``resume``, a
     stopped run on the same output goes on with the shards that it had not
     published.
     """
     prepare(spark)
-    if shard_size < 1:
+    if shard_size is not None and shard_size < 1:
         raise ValueError("shard_size must be at least 1")
     if prefix.startswith(("_", ".")):
         raise ValueError("shard prefix must not start with '_' or '.'")
@@ -424,7 +425,8 @@ def pack_job(
             accepted = attach_background(accepted, current_files(files, ["rel_path"]), remap)
         else:
             accepted = accepted.selectExpr("*", "string(null) AS bg_path", "string(null) AS bg_rel_path", "timestamp(null) AS bg_time")
-        return assign_shards(accepted, ["rel_path"], shard_size, prefix, ".tfrecord")
+        per_shard = shard_size or max(1, -(-accepted.count() // spark.sparkContext.defaultParallelism))
+        return assign_shards(accepted, ["rel_path"], per_shard, prefix, ".tfrecord")
 
     run_id, layout = kept_layout(spark, output, resume, plan)
     placed = unpublished(layout, output, "shard") if resume else layout
@@ -561,9 +563,8 @@ def convert_and_pack(spark: SparkSession, root: str) -> DataFrame:
     """Convert HDR captures, then pack the converted tree with the packing defaults."""
     out = new_run_dir(spark, "convert-and-pack")
     converted = convert_job(spark, _images(spark, root), out + "/jpeg")
-    tree = tables.scan_files(spark, out + "/jpeg", glob="*.jpeg")
-    packed = pack_job(spark, tree, out + "/shards")
     done = converted.filter(F.col("status") == "converted").select("rel_path", "dest_rel_path")
+    packed = pack_job(spark, tables.read_files(done, out + "/jpeg", "dest_rel_path"), out + "/shards")
     return done.join(packed.withColumnRenamed("rel_path", "dest_rel_path"), "dest_rel_path", "inner").select(
         "rel_path", "dest_rel_path", "width", "height", "label", "shard", "slot"
     )

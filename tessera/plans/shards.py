@@ -9,7 +9,7 @@ class tree; resharding and rebalancing write new shards with sidecars.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import paths as P
@@ -76,9 +76,13 @@ def kept_records(files: DataFrame, classes: str = "") -> DataFrame:
     return recs.filter((F.col("status") == "ok") & class_filter("label", classes))
 
 
-def split_job(spark: SparkSession, files: DataFrame, output: str, classes: str = "", resume: bool = False) -> DataFrame:
+def split_job(spark: SparkSession, files: DataFrame, output: str, classes: str = "", resume: bool = False,
+              existing: DataFrame | None = None) -> DataFrame:
     """Split shards into a class tree ``class_%05d/%05d.tfrecord``, one record per file.
 
+    With ``existing``, the listing of a class tree that already holds files, each
+    class goes on behind its highest file number, so nothing is overwritten.
+
     Records are labelled and numbered as narrow rows, by a salted two-level
     rank, so a label holding a third of all records is numbered by many tasks.
     Their bytes are read again only to be written.  Unreadable files and dropped
@@ -98,7 +102,11 @@ def split_job(spark: SparkSession, files: DataFrame, output: str, classes: str =
         write_table(rejects, output.rstrip("/") + "/_rejects", mode="overwrite")
         kept = found.filter(F.col("reason").isNull()).select("path", "rel_path", "record_idx", "label", "record_md5")
         numbered = index_within_class(kept, "label", ("path", "record_idx"), "file_index")
-        return numbered.withColumn("class_dir", P.class_dir_name("label")).withColumn("file", class_tree_file())
+        numbered = numbered.withColumn("class_dir", P.class_dir_name("label"))
+        if existing is not None:
+            next_index = F.col("file_index") + F.coalesce(F.col("last") + 1, F.lit(0))
+            numbered = numbered.join(last_file_numbers(existing), "class_dir", "left").withColumn("file_index", next_index).drop("last")
+        return numbered.withColumn("file", class_tree_file())
 
     run_id, layout = kept_layout(spark, output, resume, plan)
     places = layout.select("path", "record_idx", "file")
@@ -110,6 +118,13 @@ def split_job(spark: SparkSession, files: DataFrame, output: str, classes: str =
     return layout.select("rel_path", "record_idx", "label", "class_dir", "file_index", "record_md5")
 
 
+def last_file_numbers(tree: DataFrame) -> DataFrame:
+    """Per class directory, the highest N among its files ``N.tfrecord``."""
+    number = F.regexp_extract("rel_path", r"\A[^/]+/([0-9]{1,18})\.(?i:tfrecord)\z", 1)
+    numbers = tree.select(P.first_segment("rel_path").alias("class_dir"), number.try_cast("bigint").alias("n"))
+    return numbers.filter(F.col("n").isNotNull()).groupBy("class_dir").agg(F.max("n").alias("last"))
+
+
 def record_outcomes(files: DataFrame) -> DataFrame:
     """Every record and reading stop of a shard listing, without bytes, a path once.
 
@@ -239,6 +254,12 @@ def split_by_class(spark: SparkSession, root: str) -> DataFrame:
     return split_job(spark, _shard_files(spark, root), new_run_dir(spark, "split-by-class"))
 
 
+def append_to_class_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Split all shards into the class tree that is already there, numbering on from its files."""
+    tree = tables.read_table(spark, root, tables.CLASS_TREE).select("rel_path")
+    return split_job(spark, _shard_files(spark, root), new_run_dir(spark, "append-to-tree"), existing=tree)
+
+
 def split_selected_classes(spark: SparkSession, root: str) -> DataFrame:
     """Split shards into a class tree keeping classes 0-99, 1002 and -42."""
     return split_job(spark, _shard_files(spark, root), new_run_dir(spark, "split-selected"), classes="0-99,1002,-42")
@@ -253,7 +274,7 @@ def reshard_records(spark: SparkSession, root: str, shard_size: int = 256, outpu
     return placed.select("rel_path", "record_idx", "shard", "slot", F.md5("record").alias("record_md5"))
 
 
-def _manifest_files(recs: DataFrame) -> DataFrame:
+def manifest_files(recs: DataFrame) -> DataFrame:
     """Per shard: records in order with their first filename ('' when none)."""
     decoded = R.decode_examples(recs, ["path", "rel_path", "record_idx"], keys=[FILENAME_KEY])
     named = decoded.withColumn("name", F.coalesce(F.when(F.col("parsed"), _first_text(FILENAME_KEY)), F.lit("")))
@@ -262,25 +283,29 @@ def _manifest_files(recs: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_manifests(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Regenerate every shard's sidecar text from the records it holds, and write it."""
-    out = output or new_run_dir(spark, "manifests")
-    per_shard = _manifest_files(shard_records(_shard_files(spark, root)))
-    text = F.concat(
+def sidecar_text(record_file: str, files: str) -> Column:
+    """The text listing a shard's source files in record order."""
+    return F.concat(
         F.lit("# Generated meta-data file\nWorker ID:     0\nRecord File:   "),
-        F.col("path"),
+        F.col(record_file),
         F.lit("\nNum Files:     "),
-        F.size("files").cast("string"),
+        F.size(files).cast("string"),
         F.lit("\nFile List:\n"),
-        F.array_join("files", "\n"),
+        F.array_join(files, "\n"),
         F.lit("\n"),
     )
+
+
+def rebuild_manifests(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Regenerate every shard's sidecar text from the records it holds, and write it."""
+    out = output or new_run_dir(spark, "manifests")
+    per_shard = manifest_files(shard_records(_shard_files(spark, root)))
     rows = per_shard.select(
         "rel_path",
         P.sidecar_path("rel_path").alias("sidecar_rel_path"),
         F.size("files").cast("bigint").alias("num_files"),
         "files",
-        text.alias("text"),
+        sidecar_text("path", "files").alias("text"),
     )
     rows = write_table(rows, out + "/_manifests")
     publish_files(rows.withColumn("bytes", F.encode("text", "UTF-8")), out, "sidecar_rel_path", "bytes")
@@ -334,7 +359,7 @@ def reconcile_manifests(spark: SparkSession, root: str) -> DataFrame:
         "rel_path", P.sidecar_path("rel_path").alias("sidecar_rel_path")
     )
     recs = shard_records(files)
-    per_shard = _manifest_files(recs).select("rel_path", "files")
+    per_shard = manifest_files(recs).select("rel_path", "files")
     sidecars = parsed_manifests(files).select(F.col("rel_path").alias("sidecar_rel_path"), "num_files", "listed")
     all_sidecars = files.filter(F.col("rel_path").endswith(SIDECAR_SUFFIX)).select(F.col("rel_path").alias("sidecar_rel_path")).distinct()
     joined = (

@@ -8,9 +8,15 @@ image tree, re-uploads with a later ``modification_time``.
 
 from __future__ import annotations
 
+from functools import reduce
+
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.storage import filesystem, qualified
+
 IMAGE_FILES = "image_files"
 SHARD_FILES = "shard_files"
 CLASS_TREE = "class_tree"
@@ -22,23 +28,60 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def scan_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """One row per file at any depth under a directory or object-store prefix.
+LISTING = "path string, rel_path string, length long, modification_time timestamp, content binary"
+_BYTES_AT_ONCE = 32 * 1024 * 1024
+
+
+def scan_files(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file at any depth under a folder, whatever its name.
 
     Produces the listing schema (path, rel_path, length, modification_time,
-    content); ``content`` is only read for the rows and columns a query keeps.
+    content).  Spark's own file readers skip names that start with '_' or '.',
+    so folders are listed here, level by level, on the executors.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    tail = root.split(":", 1)[-1].strip("/")
-    return reader.load(root).select(
-        F.col("path"),
-        F.expr("substring(path, instr(path, {0}) + {1})".format("'" + tail.replace("'", "\\'") + "/'", len(tail) + 1)).alias("rel_path"),
-        F.col("length"),
-        F.col("modificationTime").alias("modification_time"),
-        F.col("content"),
-    )
+    folder = qualified(spark, root)
+
+    def children(batches):
+        fs, base = filesystem(folder)
+        base = base.rstrip("/")
+        for batch in batches:
+            for rel in batch.column("rel_path").to_pylist():
+                found = fs.get_file_info(pafs.FileSelector(f"{base}/{rel}"))
+                names = [info.path[len(base) + 1 :] for info in found]
+                yield pa.RecordBatch.from_pydict({"rel_path": names, "is_folder": [info.type == pafs.FileType.Directory for info in found]})
+
+    level = spark.createDataFrame([("",)], "rel_path string")
+    files = []
+    while not level.isEmpty():
+        listed = level.repartition("rel_path").mapInArrow(children, "rel_path string, is_folder boolean").checkpoint()
+        files.append(listed.filter("NOT is_folder").select("rel_path"))
+        level = listed.filter("is_folder").select("rel_path")
+    return read_files(reduce(DataFrame.union, files), root, "rel_path")
+
+
+def read_files(names: DataFrame, root: str, name_col: str) -> DataFrame:
+    """The listing rows of the files ``root/<name_col>``, read a bounded number of bytes at a time."""
+    folder = qualified(names.sparkSession, root)
+    schema = pa.schema([("path", pa.string()), ("rel_path", pa.string()), ("length", pa.int64()), ("modification_time", pa.timestamp("us", "UTC")), ("content", pa.binary())])
+
+    def run(batches):
+        fs, base = filesystem(folder)
+        rows, held = [], 0
+        for batch in batches:
+            for rel in batch.column(name_col).to_pylist():
+                path = f"{base.rstrip('/')}/{rel}"
+                with fs.open_input_stream(path) as stream:
+                    content = stream.read()
+                rows.append({"path": f"{folder.rstrip('/')}/{rel}", "rel_path": rel, "length": len(content),
+                             "modification_time": fs.get_file_info(path).mtime, "content": content})
+                held += len(content)
+                if held >= _BYTES_AT_ONCE:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return names.select(name_col).mapInArrow(run, LISTING)
 
 
 def latest_versions(df: DataFrame, key: str = "path", order: str = "modification_time") -> DataFrame:

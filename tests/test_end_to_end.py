@@ -35,22 +35,22 @@ def test_convert_pack_split_merge(spark, scratch_dir):
     converted = image_jobs.convert_job(spark, scan_files(spark, src), os.path.join(scratch_dir, "jpeg"))
     assert Counter(r.status for r in converted.collect()) == {"converted": 6}
 
-    jpegs = scan_files(spark, os.path.join(scratch_dir, "jpeg"), glob="*.jpeg")
+    jpegs = scan_files(spark, os.path.join(scratch_dir, "jpeg")).filter("rel_path LIKE '%.jpeg'")
     assert sorted(r.rel_path for r in jpegs.select("rel_path").collect())[0] == "site 0/probe_01/000000_rgb.jpeg"
     packed = image_jobs.pack_job(spark, jpegs, os.path.join(scratch_dir, "packed"), shard_size=4, label=5, prefix="p")
     assert sorted((r.width, r.height) for r in packed.collect()) == [(8 + i, 4 + i) for i in range(6)]
 
-    shard_listing = scan_files(spark, os.path.join(scratch_dir, "packed"))
+    shard_listing = scan_files(spark, os.path.join(scratch_dir, "packed")).filter("NOT startswith(rel_path, '_')")
     split = shard_jobs.split_job(spark, shard_listing, os.path.join(scratch_dir, "tree"))
     split_rows = split.collect()
     assert sorted(r.file_index for r in split_rows) == list(range(6)) and {r.class_dir for r in split_rows} == {"class_00005"}
 
-    tree_listing = scan_files(spark, os.path.join(scratch_dir, "tree"))
+    tree_listing = scan_files(spark, os.path.join(scratch_dir, "tree")).filter("NOT startswith(rel_path, '_')")
     merged = tree_jobs.merge_balanced_job(spark, tree_listing, os.path.join(scratch_dir, "merged"), per_class=9, shard_size=5, seed=1)
     merged_rows = merged.collect()
     assert len(merged_rows) == 9 and sorted(Counter(r.rel_path for r in merged_rows).values()) == [1, 1, 1, 2, 2, 2]
 
-    again = shard_jobs.split_job(spark, scan_files(spark, os.path.join(scratch_dir, "merged")), os.path.join(scratch_dir, "tree2")).collect()
+    again = shard_jobs.split_job(spark, scan_files(spark, os.path.join(scratch_dir, "merged")).filter("NOT startswith(rel_path, '_')"), os.path.join(scratch_dir, "tree2")).collect()
     assert Counter(r.record_md5 for r in again) == Counter(r.record_md5 for r in merged_rows)
     # Every record still carries the converted JPEG it was packed from.
     names = set()
