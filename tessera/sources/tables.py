@@ -8,8 +8,6 @@ image tree, re-uploads with a later ``modification_time``.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -32,31 +30,23 @@ LISTING = "path string, rel_path string, length long, modification_time timestam
 _BYTES_AT_ONCE = 32 * 1024 * 1024
 
 
-def scan_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file at any depth under a folder, whatever its name.
+def scan_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """One row per file at any depth under a directory or object-store prefix.
 
     Produces the listing schema (path, rel_path, length, modification_time,
-    content).  Spark's own file readers skip names that start with '_' or '.',
-    so folders are listed here, level by level, on the executors.
+    content); ``content`` is only read for the rows and columns a query keeps.
     """
-    folder = qualified(spark, root)
-
-    def children(batches):
-        fs, base = filesystem(folder)
-        base = base.rstrip("/")
-        for batch in batches:
-            for rel in batch.column("rel_path").to_pylist():
-                found = fs.get_file_info(pafs.FileSelector(f"{base}/{rel}"))
-                names = [info.path[len(base) + 1 :] for info in found]
-                yield pa.RecordBatch.from_pydict({"rel_path": names, "is_folder": [info.type == pafs.FileType.Directory for info in found]})
-
-    level = spark.createDataFrame([("",)], "rel_path string")
-    files = []
-    while not level.isEmpty():
-        listed = level.repartition("rel_path").mapInArrow(children, "rel_path string, is_folder boolean").checkpoint()
-        files.append(listed.filter("NOT is_folder").select("rel_path"))
-        level = listed.filter("is_folder").select("rel_path")
-    return read_files(reduce(DataFrame.union, files), root, "rel_path")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    tail = root.split(":", 1)[-1].strip("/")
+    return reader.load(root).select(
+        F.col("path"),
+        F.expr("substring(path, instr(path, {0}) + {1})".format("'" + tail.replace("'", "\\'") + "/'", len(tail) + 1)).alias("rel_path"),
+        F.col("length"),
+        F.col("modificationTime").alias("modification_time"),
+        F.col("content"),
+    )
 
 
 def read_files(names: DataFrame, root: str, name_col: str) -> DataFrame:

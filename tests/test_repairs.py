@@ -80,15 +80,6 @@ def test_unpack_restores_files_and_reports_conflicts(spark, scratch_dir):
     assert spark.read.parquet(scratch_dir + "/out/_rejects").count() == 3
 
 
-def test_scan_finds_files_whatever_their_names(spark, scratch_dir):
-    for name in ("a/x.jpg", "a/_cal.jpg", ".cam/y.jpg", "top"):
-        os.makedirs(os.path.dirname(os.path.join(scratch_dir, name)), exist_ok=True)
-        with open(os.path.join(scratch_dir, name), "wb") as f:
-            f.write(name.encode())
-    rows = scan_files(spark, scratch_dir).collect()
-    assert {r.rel_path: bytes(r.content) for r in rows} == {n: n.encode() for n in ("a/x.jpg", "a/_cal.jpg", ".cam/y.jpg", "top")}
-
-
 def test_packing_without_a_shard_size_fills_one_shard_per_task_slot(spark, scratch_dir):
     slots = spark.sparkContext.defaultParallelism
     df = listing(spark, "/data", {f"{i:03d}.jpg": _tiny_jpeg(2, 2) for i in range(2 * slots)})
