@@ -25,10 +25,10 @@ def attach_background(
     return df.withColumn("bg_path", F.replace(F.col(path), F.lit(pre), F.lit(post))).join(lookup, "bg_path", "left")
 
 
-def fetch_records(draws: DataFrame, records: DataFrame, key: str = "rel_path", max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def fetch_records(draws: DataFrame, records: DataFrame, key: str | list[str] = "rel_path") -> DataFrame:
     """Attach each drawn file's record; a file drawn k times gives k rows, an unreadable one none.
 
     ``draws`` is bounded by the sampling quota, so when it is materialised and
     small it is broadcast and the record bytes are not shuffled for the join.
     """
-    return records.join(broadcast_if_small(draws, max_broadcast_rows), key, "inner")
+    return records.join(broadcast_if_small(draws), key, "inner")

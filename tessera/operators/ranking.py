@@ -38,11 +38,12 @@ def global_positions(df: DataFrame, order_cols: list[str], pos_col: str = "pos",
     """Add ``pos``: the 0-based rank of each row in ``order_cols`` order.
 
     The order key must be unique.  The result is materialised in the shared
-    checkpoint folder, so later actions see the same numbering.
+    checkpoint folder, so later actions see the same numbering.  Callers number
+    narrow rows and fetch file bytes afterwards.
     """
     spark = df.sparkSession
     work_root(spark)
-    n = partitions or partition_count(df)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range partitioning samples its input before shuffling it; keeping the
     # input for the duration saves computing the upstream plan twice.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -74,30 +75,6 @@ def global_positions(df: DataFrame, order_cols: list[str], pos_col: str = "pos",
     return placed.withColumn(pos_col, F.col("_offset") + local).drop("_rid", "_part", "_offset")
 
 
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-_UNKNOWN_SIZE = 1 << 50
-_MAX_PARTITIONS = 100_000
-
-
-def partition_count(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Partitions for ``df``: at least the shuffle default, more when its estimated size needs them.
-
-    Uses the optimizer's size estimate, so rows carrying file bytes are spread
-    into partitions of about ``target_bytes`` instead of a fixed count.
-    """
-    spark = df.sparkSession
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return base
-    # Plans without statistics report a size near the largest long; such an
-    # estimate says nothing, so the shuffle default is kept.
-    if size >= _UNKNOWN_SIZE:
-        return base
-    return max(base, min(-(-size // target_bytes), _MAX_PARTITIONS))
-
-
 def rank_within(
     df: DataFrame,
     group_cols: list[str],
@@ -151,10 +128,11 @@ def hash_buckets(hash_col: str, bucket_bits: int = DEFAULT_BUCKET_BITS) -> Colum
     return F.shiftright(F.col(hash_col), HASH_BITS - bucket_bits)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is at most ``max_rows``.
+def broadcast_if_small(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
+    """Mark ``df`` for broadcast when its rows, written as text, take at most ``max_bytes``.
 
-    ``df`` should be materialised (a written table or checkpoint), so the
-    count is cheap; beyond the bound the join falls back to a shuffle join.
+    ``df`` should be materialised (a written table or checkpoint), so measuring
+    it is cheap; beyond the bound the join falls back to a shuffle join.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

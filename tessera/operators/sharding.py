@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import paths as P
-from tessera.operators.ranking import global_positions, hash52, hash_buckets, partition_count, rank_within
+from tessera.operators.ranking import global_positions, hash52, hash_buckets, rank_within
 
 
 def index_within_class(
@@ -24,7 +24,7 @@ def index_within_class(
     dropped within that same layout, without another exchange.
     """
     keyed = df.withColumn("_h", hash52(F.lit("index"), *[F.col(c) for c in key_cols])).withColumn("_bucket", hash_buckets("_h"))
-    spread = keyed.repartition(partition_count(keyed), label, "_bucket")
+    spread = keyed.repartition(label, "_bucket")
     if dedup:
         copies = Window.partitionBy(label, "_bucket", *key_cols).orderBy(*key_cols)
         spread = spread.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1).drop("_copy")

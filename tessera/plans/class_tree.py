@@ -60,7 +60,8 @@ def pool_with_records(files: DataFrame) -> DataFrame:
 def pool_readable(files: DataFrame) -> DataFrame:
     """Pool entries with ``readable`` instead of the record, found before repeated listings are dropped."""
     candidates = files.filter(P.is_record_name("rel_path") & P.class_tree_label("rel_path").isNotNull())
-    first = R.first_records(candidates, ["path", "rel_path"]).select("path", "rel_path", F.col("record").isNotNull().alias("readable"))
+    first = R.first_records(candidates, ["path", "rel_path"])
+    first = first.select("path", "rel_path", F.col("record").isNotNull().alias("readable"), F.md5("record").alias("record_md5"))
     return (
         tables.once_per_path(first)
         .withColumn("class_dir", P.first_segment("rel_path"))
@@ -155,13 +156,15 @@ def scan_class_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def read_first_records(spark: SparkSession, root: str) -> DataFrame:
     """First record of every class-tree file whose first frame is intact."""
-    first = with_first_record(_class_tree(spark, root)).filter(F.col("record").isNotNull())
-    return first.select(
+    first = R.first_records(_class_tree(spark, root), ["path", "rel_path"]).filter(F.col("record").isNotNull())
+    rows = first.select(
+        "path",
         "rel_path",
         F.length("record").cast("bigint").alias("record_length"),
         F.md5("record").alias("record_md5"),
         F.col("more_bytes").alias("records_ignored"),
     )
+    return tables.once_per_path(rows).drop("path")
 
 
 def class_pools(spark: SparkSession, root: str) -> DataFrame:
@@ -221,20 +224,18 @@ def interleave_classes_query(spark: SparkSession, root: str, per_class: int = DE
 
 def class_label_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Pool entries whose record's own label disagrees with their directory's class."""
-    pool = pool_with_records(_class_tree(spark, root)).filter(F.col("record").isNotNull())
-    labelled = record_label(pool.select("rel_path", "label", "record"))
-    return labelled.filter(F.col("parsed") & F.col("record_label").isNotNull() & (F.col("record_label") != F.col("label"))).select(
-        "rel_path", F.col("label").alias("dir_label"), "record_label"
-    )
+    files = _class_tree(spark, root).filter(P.is_record_name("rel_path") & P.class_tree_label("rel_path").isNotNull())
+    labelled = record_label(R.first_records(files, ["path", "rel_path"])).withColumn("dir_label", P.class_tree_label("rel_path"))
+    differing = labelled.filter(F.col("parsed") & F.col("record_label").isNotNull() & (F.col("record_label") != F.col("dir_label")))
+    return tables.once_per_path(differing.select("path", "rel_path", "dir_label", "record_label")).drop("path")
 
 
 def audit_class_tree(spark: SparkSession, root: str) -> DataFrame:
     """Per directory holding a two-level entry: entries, record files, unreadable, multi-record, mismatches."""
     files = _class_tree(spark, root).filter(P.depth("rel_path") == 2)
-    first = with_first_record(files)
-    first = first.withColumn("class_dir", P.first_segment("rel_path")).withColumn("label", P.class_dir_label("class_dir"))
-    first = first.withColumn("is_record", P.is_record_name("rel_path"))
-    labelled = record_label(first.select("rel_path", "class_dir", "label", "is_record", "more_bytes", "record"))
+    labelled = tables.once_per_path(record_label(R.first_records(files, ["path", "rel_path"])))
+    labelled = labelled.withColumn("class_dir", P.first_segment("rel_path")).withColumn("label", P.class_dir_label("class_dir"))
+    labelled = labelled.withColumn("is_record", P.is_record_name("rel_path"))
     mismatch = (
         F.col("is_record")
         & F.col("label").isNotNull()
@@ -271,16 +272,18 @@ def class_tree_to_table(spark: SparkSession, root: str, output: str | None = Non
 def compact_class_tree(spark: SparkSession, root: str, output: str | None = None, shard_size: int = 1000) -> DataFrame:
     """Compact the class tree into per-class shards 'class_%05d/part-%05d.tfrecord' with sidecars."""
     out = output or new_run_dir(spark, "compact-tree")
-    pool = pool_with_records(_class_tree(spark, root)).filter(F.col("record").isNotNull())
-    placed = global_positions(pool.select("label", "rel_path", "path", "record"), ["label", "rel_path"])
+    files = _class_tree(spark, root)
+    pool = pool_readable(files).filter("readable").select("label", "rel_path", "path", "record_md5")
+    placed = global_positions(pool, ["label", "rel_path"])
     firsts = placed.groupBy("label").agg(F.min("pos").alias("_first"))
     placed = placed.join(firsts, "label").withColumn("_k", F.col("pos") - F.col("_first"))
     placed = placed.withColumn(
         "shard",
         F.concat(P.class_dir_name("label"), F.lit("/part-"), P.pad5(F.floor(F.col("_k") / shard_size)), F.lit(".tfrecord")),
     ).withColumn("slot", (F.col("_k") % shard_size).cast("bigint"))
-    publish_shards(placed, out, "shard", "slot", "record", source_col="path")
-    return placed.select("label", "rel_path", "shard", "slot", F.md5("record").alias("record_md5"))
+    records = fetch_records(placed.select("path", "shard", "slot"), drawn_records(files, placed), "path")
+    publish_shards(records, out, "shard", "slot", "record", source_col="path")
+    return placed.select("label", "rel_path", "shard", "slot", "record_md5")
 
 
 def approx_frequent_classes(spark: SparkSession, root: str, support: float = 0.02, floor: float = 0.01) -> DataFrame:

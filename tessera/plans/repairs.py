@@ -46,7 +46,7 @@ def salvage_job(spark: SparkSession, files: DataFrame, output: str) -> DataFrame
     damaged = files.join(report.filter("recovered > 0").select("path"), "path", "left_semi")
     repaired = tables.once_per_path(salvaged(damaged)).withColumn("path", F.concat(F.lit(output + "/"), "rel_path"))
     publish_files(repaired, output, "rel_path", "content")
-    sidecars = manifest_files(R.read_records(repaired, ["path", "rel_path"])).select(
+    sidecars = manifest_files(repaired).select(
         P.sidecar_path("rel_path").alias("sidecar"), F.encode(sidecar_text("path", "files"), "UTF-8").alias("text")
     )
     publish_files(sidecars, output, "sidecar", "text")

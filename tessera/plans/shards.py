@@ -16,8 +16,9 @@ from tessera.functions import paths as P
 from tessera.operators.filters import class_filter
 from tessera.operators.joins import fetch_records
 from tessera.operators.labels import with_class_label
+from tessera.operators.ranking import broadcast_if_small, global_positions
 from tessera.operators.sampling import balance_classes, interleave_classes
-from tessera.operators.sharding import assign_shards, index_within_class, with_shard_names
+from tessera.operators.sharding import index_within_class, with_shard_names
 from tessera.session import new_run_dir, prepare
 from tessera.sinks.files import class_tree_file, kept_layout, publish_files, publish_shards, unpublished, write_table
 from tessera.sources import records as R
@@ -58,6 +59,15 @@ def shard_records(files: DataFrame, keep: tuple[str, ...] = ("path", "rel_path")
     return recs.dropDuplicates(["path", "record_idx"]) if "path" in keep else recs
 
 
+def decoded_records(files: DataFrame, keep: list[str], keys: list[str] | None = None) -> DataFrame:
+    """Records of a shard listing as feature maps.
+
+    A path listed twice gives its records twice: callers drop the repeats once
+    they have reduced the records to narrow rows, so no file bytes are shuffled.
+    """
+    return R.decode_examples(R.read_records(shard_listing(files), keep), [*keep, "record_idx"], keys=keys)
+
+
 def labelled_records(records: DataFrame) -> DataFrame:
     """Decode records and add parse status, label and extra label count (features and bytes kept)."""
     return with_class_label(_decode_keep_record(records))
@@ -147,8 +157,11 @@ def _shard_files(spark: SparkSession, root: str) -> DataFrame:
 
 def read_shard_records(spark: SparkSession, root: str) -> DataFrame:
     """Every intact frame of every shard-folder file, whatever its name."""
-    recs = R.read_records(_shard_files(spark, root), ["path", "rel_path"]).dropDuplicates(["path", "record_idx"])
-    return recs.select("rel_path", "record_idx", F.length("record").cast("bigint").alias("record_length"), F.md5("record").alias("record_md5"))
+    recs = R.read_records(_shard_files(spark, root), ["path", "rel_path"])
+    rows = recs.select(
+        "path", "rel_path", "record_idx", F.length("record").cast("bigint").alias("record_length"), F.md5("record").alias("record_md5")
+    )
+    return rows.dropDuplicates(["path", "record_idx"]).drop("path")
 
 
 def verify_shard_framing(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
@@ -169,11 +182,10 @@ def label_records(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_example_features(spark: SparkSession, root: str) -> DataFrame:
     """One row per (record, feature): kind, value count and first values."""
-    recs = R.decode_examples(shard_records(_shard_files(spark, root)), ["rel_path", "record_idx"])
-    feats = recs.filter(F.col("parsed")).select("rel_path", "record_idx", F.explode("features").alias("feature_key", "f"))
-    return feature_rows(feats).select(
-        "rel_path", "record_idx", "feature_key", "kind", "value_count", "first_int", "first_float", "first_text"
-    )
+    recs = decoded_records(_shard_files(spark, root), ["path", "rel_path"])
+    feats = recs.filter(F.col("parsed")).select("path", "rel_path", "record_idx", F.explode("features").alias("feature_key", "f"))
+    rows = feature_rows(feats).drop("f").dropDuplicates(["path", "record_idx", "feature_key"])
+    return rows.select("rel_path", "record_idx", "feature_key", "kind", "value_count", "first_int", "first_float", "first_text")
 
 
 def feature_rows(feats: DataFrame) -> DataFrame:
@@ -199,10 +211,10 @@ def feature_rows(feats: DataFrame) -> DataFrame:
 
 def feature_key_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every (feature key, kind) seen: records holding it, value count range, first sighting."""
-    recs = R.decode_examples(shard_records(_shard_files(spark, root), ("path", "rel_path", "modification_time")), ["modification_time"])
-    feats = recs.filter(F.col("parsed")).select("modification_time", F.explode("features").alias("feature_key", "f"))
-    rows = feature_rows(feats)
-    return rows.groupBy("feature_key", "kind").agg(
+    recs = decoded_records(_shard_files(spark, root), ["path", "modification_time"])
+    feats = recs.filter(F.col("parsed")).select("path", "record_idx", "modification_time", F.explode("features").alias("feature_key", "f"))
+    rows = feature_rows(feats).select("path", "record_idx", "modification_time", "feature_key", "kind", "value_count")
+    return rows.dropDuplicates(["path", "record_idx", "feature_key"]).groupBy("feature_key", "kind").agg(
         F.count(F.lit(1)).alias("records"),
         F.min(F.coalesce("value_count", F.lit(0))).cast("bigint").alias("min_values"),
         F.max(F.coalesce("value_count", F.lit(0))).cast("bigint").alias("max_values"),
@@ -213,9 +225,10 @@ def feature_key_inventory(spark: SparkSession, root: str) -> DataFrame:
 def extract_image_records(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Flat table of the standard image features of every parsed record, written as Parquet."""
     standard = [FILENAME_KEY, "image/width", "image/height", LABEL_KEY, "image/format", "image/colorspace", "image/encoded", "image/bg_encoded"]
-    recs = R.decode_examples(shard_records(_shard_files(spark, root)), ["rel_path", "record_idx"], keys=standard).filter(F.col("parsed"))
+    recs = decoded_records(_shard_files(spark, root), ["path", "rel_path"], standard).filter(F.col("parsed"))
     encoded = F.get(_feature("image/encoded").getField("bytes_list"), 0)
     flat = recs.select(
+        "path",
         "rel_path",
         "record_idx",
         _first_text(FILENAME_KEY).alias("filename"),
@@ -228,6 +241,7 @@ def extract_image_records(spark: SparkSession, root: str, output: str | None = N
         F.md5(encoded).alias("encoded_md5"),
         F.coalesce(F.size(_feature("image/bg_encoded").getField("bytes_list")) > 0, F.lit(False)).alias("has_background"),
     )
+    flat = flat.dropDuplicates(["path", "record_idx"]).drop("path")
     return write_table(flat, output or new_run_dir(spark, "image-records"))
 
 
@@ -241,11 +255,11 @@ def record_class_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_sources_per_class(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Per class: exact record count and an estimate of distinct source filenames."""
-    ok = labelled_records(shard_records(_shard_files(spark, root))).filter(F.col("status") == "ok")
-    source = F.get(_feature(FILENAME_KEY).getField("bytes_list"), 0)
-    return ok.groupBy("label").agg(
+    ok = with_class_label(decoded_records(_shard_files(spark, root), ["path"], [LABEL_KEY, FILENAME_KEY])).filter(F.col("status") == "ok")
+    named = ok.select("path", "record_idx", "label", F.get(_feature(FILENAME_KEY).getField("bytes_list"), 0).alias("source"))
+    return named.dropDuplicates(["path", "record_idx"]).groupBy("label").agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct(F.hex(source), rsd).cast("double").alias("distinct_sources"),
+        F.approx_count_distinct(F.hex("source"), rsd).cast("double").alias("distinct_sources"),
     )
 
 
@@ -268,16 +282,23 @@ def split_selected_classes(spark: SparkSession, root: str) -> DataFrame:
 def reshard_records(spark: SparkSession, root: str, shard_size: int = 256, output: str | None = None) -> DataFrame:
     """Rewrite all readable records into shards 'part-%05d.tfrecord' of ``shard_size``, in input order."""
     out = output or new_run_dir(spark, "reshard")
-    recs = shard_records(_shard_files(spark, root))
-    placed = assign_shards(recs.select("rel_path", "record_idx", "path", "record"), ["rel_path", "record_idx"], shard_size, "part-", ".tfrecord")
-    publish_shards(placed, out, "shard", "slot", "record", source_col="path")
-    return placed.select("rel_path", "record_idx", "shard", "slot", F.md5("record").alias("record_md5"))
-
-
-def manifest_files(recs: DataFrame) -> DataFrame:
-    """Per shard: records in order with their first filename ('' when none)."""
-    decoded = R.decode_examples(recs, ["path", "rel_path", "record_idx"], keys=[FILENAME_KEY])
-    named = decoded.withColumn("name", F.coalesce(F.when(F.col("parsed"), _first_text(FILENAME_KEY)), F.lit("")))
+    files = _shard_files(spark, root)
+    found = R.read_records(shard_listing(files), ["path", "rel_path"]).withColumn("record_md5", F.md5("record")).drop("record")
+    placed = global_positions(found.dropDuplicates(["path", "record_idx"]), ["rel_path", "path", "record_idx"])
+    # A file's records stay together, so its first position places them all and
+    # their bytes move once, to the task that writes their shard.
+    starts = placed.groupBy("path").agg(F.min("pos").alias("start")).checkpoint()
+    records = R.read_records(shard_listing(files), ["path"]).join(broadcast_if_small(starts), "path")
+    records = with_shard_names(records.withColumn("pos", F.col("start") + F.col("record_idx")), shard_size, "part-", ".tfrecord")
+    publish_shards(records, out, "shard", "slot", "record", source_col="path")
+    return with_shard_names(placed, shard_size, "part-", ".tfrecord").select("rel_path", "record_idx", "shard", "slot", "record_md5")
+
+
+def manifest_files(files: DataFrame) -> DataFrame:
+    """Per shard of a listing: the first filename of its records in order ('' when none)."""
+    decoded = decoded_records(files, ["path", "rel_path"], [FILENAME_KEY])
+    name = F.coalesce(F.when(F.col("parsed"), _first_text(FILENAME_KEY)), F.lit(""))
+    named = decoded.select("path", "rel_path", "record_idx", name.alias("name")).dropDuplicates(["path", "record_idx"])
     return named.groupBy("path", "rel_path").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("record_idx", "name"))), lambda s: s.getField("name")).alias("files")
     )
@@ -299,7 +320,7 @@ def sidecar_text(record_file: str, files: str) -> Column:
 def rebuild_manifests(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Regenerate every shard's sidecar text from the records it holds, and write it."""
     out = output or new_run_dir(spark, "manifests")
-    per_shard = manifest_files(shard_records(_shard_files(spark, root)))
+    per_shard = manifest_files(_shard_files(spark, root))
     rows = per_shard.select(
         "rel_path",
         P.sidecar_path("rel_path").alias("sidecar_rel_path"),
@@ -358,8 +379,7 @@ def reconcile_manifests(spark: SparkSession, root: str) -> DataFrame:
     shards = tables.once_per_path(shard_listing(files).select("path", "rel_path")).select(
         "rel_path", P.sidecar_path("rel_path").alias("sidecar_rel_path")
     )
-    recs = shard_records(files)
-    per_shard = manifest_files(recs).select("rel_path", "files")
+    per_shard = manifest_files(files).select("rel_path", "files")
     sidecars = parsed_manifests(files).select(F.col("rel_path").alias("sidecar_rel_path"), "num_files", "listed")
     all_sidecars = files.filter(F.col("rel_path").endswith(SIDECAR_SUFFIX)).select(F.col("rel_path").alias("sidecar_rel_path")).distinct()
     joined = (

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from tessera.functions.paths import class_dir_name, pad5
 from tessera.functions.tfrecord import frame_each
-from tessera.operators.ranking import partition_count
 from tessera.storage import filesystem, qualified
 
 WRITTEN = T.StructType(
@@ -170,6 +169,21 @@ def sidecar_name(shard: str) -> str:
     return shard + ".metadata"
 
 
+BYTES_PER_WRITER = 1 << 30
+
+
+def writer_count(df: DataFrame) -> int:
+    """Tasks to write ``df`` with: the shuffle default, or one per GiB of the files that it reads if that is more.
+
+    Writers sort on disk and stream, so a task's share doesn't have to fit in memory.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    plans = [leaves.apply(i) for i in range(leaves.size())]
+    # Only file tables know their size; other inputs report guesses.
+    read = sum(int(str(p.stats().sizeInBytes())) for p in plans if p.nodeName().startswith("LogicalRelation"))
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-read // BYTES_PER_WRITER))
+
+
 def write_shards(
     df: DataFrame,
     root: str,
@@ -187,19 +201,20 @@ def write_shards(
     written beside each shard, before the shard itself, so an existing shard
     file always has its sidecar.  Rows of a shard are brought together by one
     shuffle on the shard column and streamed to the open file in slot order, so
-    a task holds one batch of records, not a shard.  With ``single_record``
-    (every shard holds one record) rows are written where they are.
+    a task holds one batch of records, not a shard.  A slot given more than once
+    (its file was listed twice) is written once.  With ``single_record`` (every
+    shard holds one record) rows are written where they are.
     """
     cols = [shard_col, slot_col, record_col] + ([source_col] if source_col else [])
     ordered = df.select(*cols)
     if not single_record:
-        ordered = ordered.repartition(partition_count(ordered), shard_col).sortWithinPartitions(shard_col, slot_col)
+        ordered = ordered.repartition(writer_count(ordered), shard_col).sortWithinPartitions(shard_col, slot_col)
     root = qualified(df.sparkSession, root)
     run_id = run_id or uuid.uuid4().hex
 
     def run(batches):
         pub = _Publisher(root, skip_existing, run_id)
-        shard, out, tmp, size, sources = None, None, None, 0, []
+        shard, slot, out, tmp, size, sources = None, None, None, None, 0, []
 
         def finish():
             if out is not None:
@@ -213,7 +228,11 @@ def write_shards(
             done = []
             frames = frame_each(batch.column(record_col).to_pylist())
             names = batch.column(source_col).to_pylist() if source_col else [None] * len(frames)
-            for of_shard, frame, source in zip(batch.column(shard_col).to_pylist(), frames, names):
+            places = zip(batch.column(shard_col).to_pylist(), batch.column(slot_col).to_pylist())
+            for (of_shard, of_slot), frame, source in zip(places, frames, names):
+                if (of_shard, of_slot) == (shard, slot):
+                    continue
+                slot = of_slot
                 if of_shard != shard:
                     if shard is not None:
                         done.append(finish())
@@ -283,6 +302,44 @@ def kept_layout(spark: SparkSession, output: str, resume: bool, plan: Callable[[
     return run_id, write_table(plan(), f"{folder}/{run_id}")
 
 
+def store_aside(df: DataFrame, root: str, name_col: str, content_col: str, run_id: str) -> DataFrame:
+    """``df`` without its bytes, which are written to ``root/<name_col>`` on the way; null names are passed on.
+
+    A repeated task finds the same names and leaves them as they are.
+    """
+    root = qualified(df.sparkSession, root)
+    narrow = [c for c in df.columns if c != content_col]
+
+    def run(batches):
+        pub = _Publisher(root, True, run_id)
+        for batch in batches:
+            for name, data in zip(batch.column(name_col), batch.column(content_col)):
+                if name.is_valid:
+                    pub.publish(name.as_py(), data.as_py())
+            yield batch.select(narrow)
+
+    return df.mapInArrow(run, df.select(*narrow).schema)
+
+
+def copy_files(df: DataFrame, source: str, source_col: str, root: str, path_col: str, run_id: str) -> DataFrame:
+    """Copy ``source/<source_col>`` to ``root/<path_col>`` for each row, replacing what is there."""
+    source, root = qualified(df.sparkSession, source), qualified(df.sparkSession, root)
+
+    def run(batches):
+        pub = _Publisher(root, False, run_id)
+        fs, base = filesystem(source)
+        for batch in batches:
+            files, sizes = batch.column(path_col).to_pylist(), []
+            for name, rel in zip(batch.column(source_col).to_pylist(), files):
+                with fs.open_input_stream(f"{base.rstrip('/')}/{name}") as stream:
+                    data = stream.read()
+                pub.publish(rel, data)
+                sizes.append(len(data))
+            yield _report(files, sizes, [True] * len(files))
+
+    return df.select(source_col, path_col).mapInArrow(run, WRITTEN)
+
+
 def remove_files(df: DataFrame, root: str, path_col: str) -> DataFrame:
     """Remove files this library published under ``root`` at the given relative paths.
 

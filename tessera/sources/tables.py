@@ -8,11 +8,14 @@ image tree, re-uploads with a later ``modification_time``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import prepare
 from tessera.storage import filesystem, qualified
 
 IMAGE_FILES = "image_files"
@@ -30,23 +33,47 @@ LISTING = "path string, rel_path string, length long, modification_time timestam
 _BYTES_AT_ONCE = 32 * 1024 * 1024
 
 
-def scan_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """One row per file at any depth under a directory or object-store prefix.
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``rel_path, length, modification_time`` of every file at any depth under a folder, whatever its name or size.
 
-    Produces the listing schema (path, rel_path, length, modification_time,
-    content); ``content`` is only read for the rows and columns a query keeps.
+    Spark's own file readers skip empty files and names that start with '_' or
+    '.', so folders are listed here, level by level, on the executors.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    tail = root.split(":", 1)[-1].strip("/")
-    return reader.load(root).select(
-        F.col("path"),
-        F.expr("substring(path, instr(path, {0}) + {1})".format("'" + tail.replace("'", "\\'") + "/'", len(tail) + 1)).alias("rel_path"),
-        F.col("length"),
-        F.col("modificationTime").alias("modification_time"),
-        F.col("content"),
-    )
+    folder = qualified(spark, root)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def children(batches):
+        fs, base = filesystem(folder)
+        base = base.rstrip("/")
+        for batch in batches:
+            for rel in batch.column("rel_path").to_pylist():
+                found = fs.get_file_info(pafs.FileSelector(f"{base}/{rel}".rstrip("/")))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([info.path[len(base) + 1 :] for info in found], pa.string()),
+                        pa.array([info.size for info in found], pa.int64()),
+                        pa.array([info.mtime for info in found], pa.timestamp("us", "UTC")),
+                        pa.array([info.type == pafs.FileType.Directory for info in found], pa.bool_()),
+                    ],
+                    names=["rel_path", "length", "modification_time", "is_folder"],
+                )
+
+    level, folders, levels = spark.createDataFrame([("",)], "rel_path string"), 1, []
+    while folders:
+        listed = level.repartition(min(tasks, folders), "rel_path").mapInArrow(children, "rel_path string, length long, modification_time timestamp, is_folder boolean").checkpoint()
+        levels.append(listed.filter("NOT is_folder").drop("is_folder"))
+        level = listed.filter("is_folder").select("rel_path")
+        folders = level.count()
+    return reduce(DataFrame.union, levels)
+
+
+def scan_files(spark: SparkSession, root: str, where: str = "true") -> DataFrame:
+    """One row per file at any depth under a folder, with its content, in the listing schema.
+
+    ``where`` is a condition on ``rel_path``, ``length`` and
+    ``modification_time``; files that it leaves out are not read.
+    """
+    return read_files(list_files(prepare(spark), root).filter(where), root, "rel_path")
 
 
 def read_files(names: DataFrame, root: str, name_col: str) -> DataFrame:

@@ -6,10 +6,15 @@ catalog, per-day counts, "seen" paths) lives in Spark's state store; jobs
 that write files run in ``foreachBatch`` and keep their progress in tables
 partitioned by batch id, so replaying a batch after a failure rewrites the
 same partition instead of adding to it.
+
+Every job takes an ``output`` folder for its files, tables and progress.  Run
+again on the same folder, it goes on where it stopped and takes only new input;
+without one, each call starts afresh in a new folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyarrow import fs as pafs
@@ -21,12 +26,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tessera.functions import paths as P
 from tessera.operators import images as I
 from tessera.operators.filters import path_filter
+from tessera.operators.joins import fetch_records
 from tessera.operators.ranking import broadcast_if_small, global_positions, hash52, rank_within
 from tessera.plans import images as image_jobs
 from tessera.plans import jobs as run_jobs
 from tessera.plans import shards as shard_jobs
 from tessera.session import new_run_dir, prepare
-from tessera.sinks.files import publish_files, publish_shards, remove_files, run_sink
+from tessera.sinks.files import copy_files, publish_files, publish_shards, remove_files, remove_staging, run_sink, store_aside
 from tessera.sources import records as R
 from tessera.sources import tables
 from tessera.storage import filesystem, qualified
@@ -104,14 +110,14 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
 # Keyed state in the state store
 
 
-def image_catalog_stream(spark: SparkSession, root: str) -> DataFrame:
+def image_catalog_stream(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Current-file catalog kept up to date from the listing stream.
 
     The per-path aggregate (latest version, set of upload times) is Spark
     state; each micro-batch emits only the paths it changed, which are
     upserted into a changelog keyed by path.
     """
-    base = new_run_dir(spark, "catalog-stream")
+    base = output or new_run_dir(spark, "catalog-stream")
     log = BatchLog(spark, base)
     files = table_stream(spark, root, tables.IMAGE_FILES)
     narrow = files.select("path", "rel_path", "length", "modification_time", F.md5("content").alias("content_md5"))
@@ -124,9 +130,9 @@ def image_catalog_stream(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(log.read("changes"), ["path"])
 
 
-def class_arrivals_daily_stream(spark: SparkSession, root: str) -> DataFrame:
+def class_arrivals_daily_stream(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Pool entries arriving per UTC day and class, counted once per path, late rows included."""
-    base = new_run_dir(spark, "arrivals-stream")
+    base = output or new_run_dir(spark, "arrivals-stream")
     log = BatchLog(spark, base)
     files = table_stream(spark, root, tables.CLASS_TREE)
     entries = files.filter(P.is_record_name("rel_path")).select(
@@ -138,9 +144,9 @@ def class_arrivals_daily_stream(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(log.read("changes"), ["day", "label"])
 
 
-def shard_integrity_stream(spark: SparkSession, root: str) -> DataFrame:
+def shard_integrity_stream(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Framing verdict of every shard as it lands; damaged files are quarantined in the same batch."""
-    base = new_run_dir(spark, "integrity-stream")
+    base = output or new_run_dir(spark, "integrity-stream")
     log = BatchLog(spark, base)
     files = shard_jobs.shard_listing(table_stream(spark, root, tables.SHARD_FILES))
     summary = R.frame_summary(files, ["path", "rel_path", "length"]).dropDuplicates(["path"])
@@ -154,9 +160,9 @@ def shard_integrity_stream(spark: SparkSession, root: str) -> DataFrame:
     return log.read("verdicts").drop(BATCH)
 
 
-def validate_job_runs_stream(spark: SparkSession, root: str) -> DataFrame:
+def validate_job_runs_stream(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Resolve job requests as they are submitted; invalid ones are rejected with a reason."""
-    base = new_run_dir(spark, "runs-stream")
+    base = output or new_run_dir(spark, "runs-stream")
     log = BatchLog(spark, base)
     runs = run_jobs.resolve_runs(table_stream(spark, root, tables.JOB_RUNS)).dropDuplicates(["run_id"])
 
@@ -172,7 +178,7 @@ def validate_job_runs_stream(spark: SparkSession, root: str) -> DataFrame:
 # File-writing streams
 
 
-def split_by_class_stream(spark: SparkSession, root: str) -> DataFrame:
+def split_by_class_stream(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Split shard files into the class tree as they land, numbering each class across batches.
 
     "A path is processed once" is kept by streaming deduplication (the state
@@ -180,7 +186,7 @@ def split_by_class_stream(spark: SparkSession, root: str) -> DataFrame:
     per-label counts of the previous batch, a small cumulative table, so a
     batch costs what its own files cost.  Published files are never rewritten.
     """
-    base = new_run_dir(spark, "split-stream")
+    base = output or new_run_dir(spark, "split-stream")
     out = base + "/tree"
     log = BatchLog(spark, base)
     files = shard_jobs.shard_listing(table_stream(spark, root, tables.SHARD_FILES)).dropDuplicates(["path"])
@@ -210,33 +216,36 @@ def split_by_class_stream(spark: SparkSession, root: str) -> DataFrame:
     return log.read("rows").drop(BATCH)
 
 
-def pack_images_stream(spark: SparkSession, root: str) -> DataFrame:
+def pack_images_stream(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Pack each accepted upload once as it lands, shards numbered without gaps over the stream.
 
     Each (path, modification_time) upload is kept once by streaming
     deduplication; each batch numbers its accepted uploads after the running
     total of the previous batch.
     """
-    base = new_run_dir(spark, "pack-stream")
+    base = output or new_run_dir(spark, "pack-stream")
     out = base + "/shards"
     log = BatchLog(spark, base)
     stream = table_stream(spark, root, tables.IMAGE_FILES)
     uploads = stream.filter(P.is_jpeg_name("rel_path") & path_filter("path", "", "_empty_")).dropDuplicates(["path", "modification_time"])
 
     def handle(batch: DataFrame, bid: int) -> None:
-        probed = batch.select("path", "rel_path", "modification_time", "content").withColumn("jpeg", I.probe_jpeg(F.col("content")))
+        batch = batch.select("path", "rel_path", "modification_time", "content").persist()
+        probed = batch.withColumn("jpeg", I.probe_jpeg(F.col("content")))
         accepted = probed.filter(F.col("jpeg").getField("packable")).select(
-            "path", "rel_path", "modification_time", F.col("jpeg.width").alias("width"), F.col("jpeg.height").alias("height"), "content"
+            "path", "rel_path", "modification_time", F.col("jpeg.width").alias("width"), F.col("jpeg.height").alias("height")
         )
         counters = log.latest_before("counters", bid)
         offset = counters.collect()[0]["packed"] if counters is not None else 0
         placed = global_positions(accepted, ["rel_path", "modification_time"]).withColumn("pos", F.col("pos") + F.lit(offset))
         placed = placed.withColumn("shard", F.concat(P.pad5("pos"), F.lit(".tfrecord"))).withColumn("slot", F.lit(0).cast("bigint"))
-        recs = I.image_examples(placed, image_jobs.DEFAULT_LABEL).withColumn("record", I.encode_examples(F.col("features")))
-        publish_shards(recs, out, "shard", "slot", "record", source_col="path", skip_existing=True)
+        contents = fetch_records(placed, batch.drop("rel_path"), ["path", "modification_time"])
+        recs = I.image_examples(contents, image_jobs.DEFAULT_LABEL).withColumn("record", I.encode_examples(F.col("features")))
+        publish_shards(recs, out, "shard", "slot", "record", source_col="path", skip_existing=True, single_record=True)
         rows = placed.select("rel_path", "modification_time", "width", "height", F.lit(image_jobs.DEFAULT_LABEL).cast("bigint").alias("label"), "shard", "slot")
         log.write("rows", rows, bid)
         log.write("counters", spark.createDataFrame([(offset + placed.count(),)], "packed long"), bid)
+        batch.unpersist()
 
     run_stream(uploads, base + "/_checkpoint", handle)
     return log.read("rows").drop(BATCH)
@@ -250,7 +259,7 @@ _VERSIONS_STATE = T.StructType(
         T.StructField("readable", T.ArrayType(T.BooleanType())),
         T.StructField("widths", T.ArrayType(T.IntegerType())),
         T.StructField("heights", T.ArrayType(T.IntegerType())),
-        T.StructField("jpegs", T.ArrayType(T.BinaryType())),
+        T.StructField("versions", T.ArrayType(T.StringType())),
         T.StructField("published", T.StringType()),
         T.StructField("published_time", T.TimestampType()),
     ]
@@ -264,7 +273,7 @@ _DESTINATION_OUTCOME = T.StructType(
         T.StructField("width", T.IntegerType()),
         T.StructField("height", T.IntegerType()),
         T.StructField("action", T.StringType()),
-        T.StructField("jpeg", T.BinaryType()),
+        T.StructField("version", T.StringType()),
     ]
 )
 
@@ -273,7 +282,7 @@ def _destination_update(key, batches, state):
     """Per destination: merge newer source versions, decide the outcome, and what to publish.
 
     State holds the current version of every source path mapping to this
-    destination (with its converted JPEG when readable) and which version is
+    destination (with the file of its converted JPEG when readable) and which version is
     published.  A destination is converted only when exactly one current
     source is readable; otherwise nothing may be published there.
     """
@@ -293,7 +302,7 @@ def _destination_update(key, batches, state):
         for row in pdf.itertuples(index=False):
             old = current.get(row.path)
             if old is None or row.modification_time > old[1]:
-                current[row.path] = (row.rel_path, row.modification_time, bool(row.readable), row.width, row.height, row.jpeg)
+                current[row.path] = (row.rel_path, row.modification_time, bool(row.readable), row.width, row.height, row.version)
     readable = [p for p, v in current.items() if v[2]]
     winner = readable[0] if len(readable) == 1 else None
     out = []
@@ -324,16 +333,18 @@ def _destination_update(key, batches, state):
     yield pd.DataFrame(out, columns=[f.name for f in _DESTINATION_OUTCOME.fields])
 
 
-def convert_hdr_stream(spark: SparkSession, root: str) -> DataFrame:
+def convert_hdr_stream(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Keep a converted JPEG tree in step with the HDR captures as versions land.
 
-    Every version is converted once on arrival.  Versions are grouped by
+    Every version is converted once on arrival and its JPEG kept in a file of its
+    own, since it can be wanted again when a collision ends; the state holds only
+    file names.  Versions are grouped by
     destination in Spark's state store (``applyInPandasWithState``), so a
     batch touches only the destinations it changes: a newer readable version
     republishes its JPEG, and a destination that becomes shared (or whose
     source becomes unreadable) has its JPEG removed.
     """
-    base = new_run_dir(spark, "convert-stream")
+    base = output or new_run_dir(spark, "convert-stream")
     out = base + "/jpeg"
     log = BatchLog(spark, base)
     convert = I.hdr_converter()
@@ -346,18 +357,23 @@ def convert_hdr_stream(spark: SparkSession, root: str) -> DataFrame:
         F.col("_c").isNotNull().alias("readable"),
         F.col("_c.width").alias("width"),
         F.col("_c.height").alias("height"),
+        F.when(F.col("_c").isNotNull(), F.concat(F.md5(F.concat_ws("@", "path", F.unix_micros("modification_time"))), F.lit(".jpeg"))).alias("version"),
         F.col("_c.jpeg").alias("jpeg"),
     )
+    kept, run_id = base + "/versions", uuid.uuid4().hex
+    versions = store_aside(versions, kept, "version", "jpeg", run_id)
     outcomes = versions.groupBy("dest_rel_path").applyInPandasWithState(
         _destination_update, _DESTINATION_OUTCOME, _VERSIONS_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
     def handle(batch: DataFrame, bid: int) -> None:
         batch = batch.persist()
-        publish_files(batch.filter(F.col("action") == "publish").select("dest_rel_path", "jpeg"), out, "dest_rel_path", "jpeg")
+        run_sink(copy_files(batch.filter(F.col("action") == "publish"), kept, "version", out, "dest_rel_path", run_id))
         run_sink(remove_files(batch.filter(F.col("action") == "remove").select("dest_rel_path"), out, "dest_rel_path"))
         log.write("outcome", batch.select("rel_path", "dest_rel_path", "status", "width", "height"), bid)
         batch.unpersist()
 
     run_stream(outcomes, base + "/_checkpoint", handle, output_mode="update")
+    for folder in (kept, out):
+        remove_staging(qualified(spark, folder), run_id)
     return latest_per_key(log.read("outcome"), ["rel_path"])

@@ -6,6 +6,7 @@ import os
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from tessera.functions.tfrecord import scan_frames
 from tessera.plans import class_tree, shards
@@ -42,6 +43,37 @@ def test_label_scan_prunes_columns(spark, small):
     assert not re.search(r"\bcontent#", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        shards.label_records,
+        shards.read_shard_records,
+        shards.decode_example_features,
+        shards.feature_key_inventory,
+        shards.approx_distinct_sources_per_class,
+        shards.audit_shard_sizes,
+        class_tree.class_pools,
+        class_tree.read_first_records,
+        class_tree.class_label_mismatches,
+        class_tree.audit_class_tree,
+    ],
+)
+def test_no_file_bytes_are_shuffled(spark, small, query):
+    """Nothing that an exchange or a sort sends on is a record, a file or a feature map."""
+    nodes, exchanged = [query(spark, small)._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.initialPlan())
+            continue
+        if node.nodeName() == "Exchange":
+            exchanged.append(node.output().mkString(" "))
+        children = node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+    assert exchanged
+    assert not re.search(r"\b(content|record|features|f)#", " ".join(exchanged))
+
+
 def test_framing_matches_a_plain_scan(spark, small):
     table = pq.read_table(os.path.join(small, "shard_files.parquet")).to_pylist()
     seen = {}

@@ -40,6 +40,16 @@ def test_salvage_writes_repaired_shards(spark, scratch_dir):
     assert sorted(os.listdir(scratch_dir + "/out/b")) == ["hurt.metadata", "hurt.tfrecord"]
 
 
+def test_scan_finds_files_whatever_their_names(spark, scratch_dir):
+    contents = {name: name.encode() for name in ("a/x.jpg", "a/_cal.jpg", ".cam/y.jpg", "top", "a b/c/d'e")} | {"a/empty": b""}
+    for name, content in contents.items():
+        os.makedirs(os.path.dirname(os.path.join(scratch_dir, name)), exist_ok=True)
+        with open(os.path.join(scratch_dir, name), "wb") as f:
+            f.write(content)
+    assert {r.rel_path: bytes(r.content) for r in scan_files(spark, scratch_dir).collect()} == contents
+    assert [(r.rel_path, r.length) for r in scan_files(spark, scratch_dir, "rel_path LIKE '.cam/%'").collect()] == [(".cam/y.jpg", 10)]
+
+
 def test_append_numbers_on_from_the_existing_tree(spark, scratch_dir):
     new = listing(spark, "/data", {"s": frame_records([labelled([7]), labelled([7]), labelled([8]), labelled([9])])})
     names = ["class_00007/00004.TFRECORD", "class_00007/9.txt", "7/00050.tfrecord", "class_00008/x1.tfrecord", "class_00009/0.tfrecord", "class_00009/a/5.tfrecord"]

@@ -73,6 +73,36 @@ def test_convert_stream(spark, small, batched):
     assert rows(streams.convert_hdr_stream(spark, batched)) == rows(images.hdr_to_jpeg(spark, small))
 
 
+def test_jpegs_stay_out_of_the_stream_state():
+    assert "binary" not in streams._VERSIONS_STATE.simpleString()
+
+
+@pytest.mark.parametrize(
+    "job, table, key",
+    [
+        (streams.split_by_class_stream, "shard_files", ["rel_path", "record_idx"]),
+        (streams.pack_images_stream, "image_files", ["rel_path", "modification_time"]),
+        (streams.convert_hdr_stream, "image_files", None),
+        (streams.image_catalog_stream, "image_files", None),
+    ],
+)
+def test_a_restarted_stream_goes_on(spark, small, scratch_dir, job, table, key):
+    """Run on two files, then again on the same folder once a third has landed."""
+    landing, waiting = scratch_dir + "/in", scratch_dir + "/waiting"
+    os.makedirs(landing)
+    os.makedirs(waiting)
+    split_table(small, table, waiting)
+    for i in (0, 1, 2):
+        if i == 2:
+            before = {tuple(r) for r in job(spark, landing, scratch_dir + "/out").collect()}
+        os.link(f"{waiting}/{table}-{i}.parquet", f"{landing}/{table}-{i}.parquet")
+    after = job(spark, landing, scratch_dir + "/out")
+    fresh = job(spark, landing)
+    assert rows(after, key) == rows(fresh, key)
+    if key:
+        assert before and before < {tuple(r) for r in after.collect()}
+
+
 def test_pack_stream(spark, small, batched):
     got = streams.pack_images_stream(spark, batched).collect()
     shards_seen = sorted(r["shard"] for r in got)
