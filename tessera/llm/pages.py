@@ -2,7 +2,8 @@
 
 The first pass cuts a page into blocks and decides those that are clear: long
 blocks with many function words are text, blocks made of links or inside menus,
-footers, adverts and the like are not.  In the second pass the remaining, mostly
+footers, adverts and the like are not.  On a page in a language whose function
+words aren't known, long blocks with few links are text.  In the second pass the remaining, mostly
 short blocks take the label of the nearest decided neighbour, with neighbours in
 the same container counting as nearer.
 """
@@ -23,15 +24,25 @@ from tessera.llm.tables import table
 LONG = 70  # characters
 MANY_STOP_WORDS = 0.2
 MANY_LINKS = 0.5
+KNOWN_LANGUAGE = 0.25  # least share of a page's long blocks, by words, that must have many stop words
 _FAR = 1000  # distance added per container edge between two blocks
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Swedish, Polish, Czech, Turkish, Russian and Ukrainian.
 STOP_WORDS = frozenset(
     """
     the of and to in that is was for it with as his on be at by i this had not are but from or have an they which one you were
     der die das und in zu den von mit ist des im für auf sich ein eine dem nicht als auch es an werden aus er hat dass sie nach
     le la les de des et à un une en du est que dans qui pour sur pas au avec ce il par ne se plus sont
     el los las y del que en se por con para una su al lo como más pero sus no es
+    il di che è per non sono della del dei delle nel alla con gli anche ha
+    o os as do da dos das em um uma não com para mais foi ao pelo
+    het een van dat op te zijn niet voor met aan er maar om ook naar bij
+    och att det som på är av för den till inte har ett jag
+    i w z na się nie że to jest do od przez po jak ale oraz dla był była było są tym tego który która które
+    a v s se že je k pro ve ale jako jsou byl by
+    ve bir bu için ile da çok daha olarak gibi olan
+    и в не на что с он как это по но они к у из за то все так его от же для была было были
+    і та що з до є й як про він вона
     """.split()
 )
 _SKIPPED = frozenset("script style noscript template iframe svg object select button textarea title head canvas audio video".split())
@@ -47,6 +58,7 @@ _ROLES = frozenset("navigation banner contentinfo complementary search dialog al
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?][^>]*+>", re.S)
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=\s|/|$)""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
+_DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff]")
 
 
 @dataclass
@@ -57,12 +69,19 @@ class Block:
     boilerplate: bool
     article: int  # number of the enclosing article or main element, or 0
 
-    def label(self) -> bool | None:
+    def __post_init__(self) -> None:
+        # A sign of Chinese or Japanese says about as much as three letters.
+        self.long = len(self.text) >= LONG or len(self.text) + 2 * len(_DENSE.findall(self.text)) >= LONG
+        self.many_links = self.linked > MANY_LINKS * len(self.text)
+        words = _WORD.findall(self.text.lower()) if self.long else []
+        self.words = len(words)
+        self.fluent = self.long and sum(w in STOP_WORDS for w in words) >= MANY_STOP_WORDS * len(words)
+
+    def label(self, known_language: bool = True) -> bool | None:
         """True for text, False for boilerplate, None if it isn't clear."""
-        if self.boilerplate or self.linked > MANY_LINKS * len(self.text):
+        if self.boilerplate or self.many_links:
             return False
-        words = _WORD.findall(self.text.lower())
-        if len(self.text) >= LONG and sum(w in STOP_WORDS for w in words) >= MANY_STOP_WORDS * len(words):
+        if self.fluent or (self.long and not known_language):
             return True
         return None
 
@@ -140,7 +159,9 @@ def main_text(html: str | None) -> str:
     if any(b.article and not b.boilerplate for b in blocks):
         for b in blocks:
             b.boilerplate |= not b.article
-    labels = [b.label() for b in blocks]
+    running = [b for b in blocks if b.long and not b.boilerplate and not b.many_links]
+    known = sum(b.words for b in running if b.fluent) >= KNOWN_LANGUAGE * sum(b.words for b in running)
+    labels = [b.label(known) for b in blocks]
     return "\n\n".join(b.text for b, keep in zip(blocks, _inherit(blocks, labels), strict=True) if keep)
 
 
@@ -162,12 +183,17 @@ def _inherit(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
 
 
 def _closest(blocks: list[Block], labels: list[bool | None], step: int) -> list[int | None]:
-    """For each block the closest decided one on one side; inside an article only blocks of that article that aren't boilerplate by place."""
+    """For each block the closest decided one on one side.
+
+    Inside an article only blocks of that article count that aren't boilerplate
+    by place, and its lists of links only beside clear text.
+    """
+    with_text = {b.article for b, label in zip(blocks, labels, strict=True) if label}
     found: list[int | None] = [None] * len(blocks)
     last: dict[int, int] = {}
     for i in range(len(blocks))[::step]:
         found[i] = last.get(blocks[i].article)
-        if labels[i] is not None and not (blocks[i].article and blocks[i].boilerplate):
+        if labels[i] is not None and not (blocks[i].article and (blocks[i].boilerplate or blocks[i].article not in with_text)):
             last[blocks[i].article] = i
     return found
 
