@@ -3,7 +3,9 @@
 The first pass cuts a page into blocks and decides those that are clear: long
 blocks with many function words are text, blocks made of links or inside menus,
 footers, adverts and the like are not.  On a page in a language whose function
-words aren't known, long blocks with few links are text.  In the second pass the remaining, mostly
+words aren't known, long blocks with few links are text.  The name of a container
+that holds nearly the whole page says nothing about its text, nor does an article
+element that holds less than stands outside.  In the second pass the remaining, mostly
 short blocks take the label of the nearest decided neighbour, with neighbours in
 the same container counting as nearer.
 """
@@ -11,6 +13,7 @@ the same container counting as nearer.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -24,6 +27,7 @@ from tessera.llm.tables import table
 LONG = 70  # characters
 MANY_STOP_WORDS = 0.2
 MANY_LINKS = 0.5
+WHOLE_PAGE = 0.8  # share of the unlinked text from which a container's name doesn't count
 KNOWN_LANGUAGE = 0.25  # least share of a page's long blocks, by words, that must have many stop words
 _FAR = 1000  # distance added per container edge between two blocks
 
@@ -48,12 +52,13 @@ STOP_WORDS = frozenset(
 _SKIPPED = frozenset("script style noscript template iframe svg object select button textarea title head canvas audio video".split())
 _CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol dl table tr td th figure blockquote details dialog fieldset".split())
 _BREAKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre hr caption figcaption summary address thead tbody tfoot legend".split())
-_BOILERPLATE = frozenset("nav footer aside form dialog".split())
+_BOILERPLATE = frozenset("nav footer aside dialog".split())
 _NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disclaimer|footer|masthead|menu|nav\w*|newsletter"
     r"|notices?|pagination|popup|promo\w*|related|respond|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+_TALK = re.compile(r"(?:^|[\s_-])(?:comments?|replies|respond)(?:$|[\s_-])", re.I)
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?][^>]*+>", re.S)
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=\s|/|$)""", re.I)
@@ -68,6 +73,7 @@ class Block:
     path: tuple[int, ...]  # numbers of the open containers
     boilerplate: bool
     article: int  # number of the enclosing article or main element, or 0
+    named: tuple[tuple[int, bool], ...] = ()  # open containers named like boilerplate, and whether like a discussion
 
     def __post_init__(self) -> None:
         # A sign of Chinese or Japanese says about as much as three letters.
@@ -95,21 +101,29 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
             return True
-        if (name in ("class", "id") and _NAMES.search(value)) or (name == "role" and value.lower() in _ROLES):
+        if name == "role" and value.lower() in _ROLES:
             return True
     return False
 
 
+def _boilerplate_name(tag: str, attributes: str) -> str | None:
+    """The name that makes a container look like boilerplate, if it has one; forms look like it without."""
+    if tag in ("html", "body", "main"):
+        return None
+    names = [value for name, value in _ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id") and _NAMES.search(value.strip("\"'"))]
+    return " ".join(n.strip("\"'") for n in names) or ("form" if tag == "form" else None)
+
+
 def blocks_of(html: str) -> Iterator[Block]:
     """The blocks of text of a page in order, with references decoded and white space joined."""
-    stack: list[tuple[str, int, bool, int]] = []  # tag, number, boilerplate, article
+    stack: list[tuple[str, int, bool, int, tuple]] = []  # tag, number, boilerplate, article, named
     parts: list[str] = []
     linked, in_link, number, at = 0, False, 0, 0
 
     def block() -> Block | None:
         text = " ".join(unescape("".join(parts)).split())
-        _, _, boilerplate, article = stack[-1] if stack else ("", 0, False, 0)
-        return Block(text, linked, tuple(s[1] for s in stack), boilerplate, article) if text else None
+        _, _, boilerplate, article, named = stack[-1] if stack else ("", 0, False, 0, ())
+        return Block(text, linked, tuple(s[1] for s in stack), boilerplate, article, named) if text else None
 
     while at < len(html):
         found = _TAG.search(html, at)
@@ -136,9 +150,11 @@ def blocks_of(html: str) -> Iterator[Block]:
             if tag in _CONTAINERS:
                 if not closing:
                     number += 1
-                    _, _, inside, article = stack[-1] if stack else ("", 0, False, 0)
+                    _, _, inside, article, named = stack[-1] if stack else ("", 0, False, 0, ())
                     boilerplate = inside or _is_boilerplate(tag, attributes, bool(article))
-                    stack.append((tag, number, boilerplate, article or (number if tag in ("article", "main") else 0)))
+                    if name := _boilerplate_name(tag, attributes):
+                        named = (*named, (number, bool(_TALK.search(name))))
+                    stack.append((tag, number, boilerplate, article or (number if tag in ("article", "main") else 0), named))
                 elif any(s[0] == tag for s in stack):
                     while stack.pop()[0] != tag:
                         pass
@@ -153,12 +169,34 @@ def _head_end(html: str, at: int, end: re.Match | None) -> int:
     return body.start() if body and (not end or body.start() < end.start()) else end.end()
 
 
+def _weigh_places(blocks: list[Block]) -> None:
+    """Mark blocks as boilerplate by the names of their containers and by standing outside articles, unless most text would go.
+
+    A discussion may well be longer than its article, so its name counts as long as there is running text elsewhere.
+    """
+    plain = [b for b in blocks if not b.boilerplate and not b.many_links]
+    held, running = Counter(), Counter()
+    for b in plain:
+        for number in (0, *(n for n, _ in b.named)):
+            held[number] += len(b.text)
+            running[number] += len(b.text) if b.long else 0
+
+    def counts(number: int, talk: bool) -> bool:
+        return not running[number] or held[number] < WHOLE_PAGE * held[0] or (talk and running[number] < running[0])
+
+    for b in blocks:
+        b.boilerplate |= any(counts(*n) for n in b.named)
+    plain = [b for b in plain if not b.boilerplate]
+    in_articles = sum(len(b.text) for b in plain if b.article)
+    if any(b.article and not b.boilerplate for b in blocks) and in_articles >= sum(len(b.text) for b in plain if b.long and not b.article):
+        for b in blocks:
+            b.boilerplate |= not b.article
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by an empty line; empty if there is none."""
     blocks = list(blocks_of(html or ""))
-    if any(b.article and not b.boilerplate for b in blocks):
-        for b in blocks:
-            b.boilerplate |= not b.article
+    _weigh_places(blocks)
     running = [b for b in blocks if b.long and not b.boilerplate and not b.many_links]
     known = sum(b.words for b in running if b.fluent) >= KNOWN_LANGUAGE * sum(b.words for b in running)
     labels = [b.label(known) for b in blocks]
