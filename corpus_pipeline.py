@@ -38,8 +38,8 @@ def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenised pieces with their places in the training sequences."""
-    return pack_documents(docs)
+    """Tokenised pieces with their tokens and places in the training sequences."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

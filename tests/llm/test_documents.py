@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tessera.llm.exact_dedup import drop_exact_copies, mark_exact_copies
 from tessera.llm.mixing import mix_sources, taken_documents
 from tessera.llm.packing import best_fit_plan, pack_documents, sequences
@@ -141,6 +142,11 @@ def test_packing_round_trip(spark):
     assert sequences(packed).select(F.sum(F.size("ids"))).first()[0] == pieces.length.sum()
 
 
+def test_pipeline_result_holds_the_tokens(spark):
+    result = corpus_pipeline.packed(spark, documents(spark, ODD), "")
+    assert result.filter(F.size("ids") == F.col("length")).count() == result.count() > 0
+
+
 def test_plan_is_as_tight_as_plain_best_fit():
     rng = random.Random(1)
     for _ in range(200):
