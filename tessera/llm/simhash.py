@@ -50,14 +50,19 @@ def simhash(text: str | None, shingle_words: int = 3) -> int:
     return int(bits.view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id, fp`` for every row of ``docs``."""
+def fingerprint(text: str, shingle_words: int = 3) -> Column:
+    """The SimHash of a text column."""
 
     @F.pandas_udf("long")
-    def fingerprint(texts: pd.Series) -> pd.Series:
+    def of(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", fingerprint("text").alias("fp"))
+    return of(text)
+
+
+def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """``doc_id, fp`` for every row of ``docs``."""
+    return docs.select("doc_id", fingerprint("text", shingle_words).alias("fp"))
 
 
 def near_pairs(fps: DataFrame, max_bits: int = 3) -> DataFrame:
@@ -116,11 +121,14 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """One document of every group stays, the one with the smallest ``doc_id``, with all its columns.
 
-    Rows without a ``doc_id`` can't be told apart and are left in.
+    Rows without a ``doc_id`` can't be told apart and are left in.  Where different
+    texts have the same ``doc_id``, each stays or goes with its own group; those
+    that share a group's smallest ``doc_id`` all stay.
     """
     groups = group_near_copies(docs, shingle_words, max_bits)
-    gone = groups.filter("component_id <> doc_id").select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    gone = groups.filter("component_id <> doc_id").select(F.col("doc_id").alias("_gone"), F.col("fp").alias("_gone_fp"))
+    marked = docs.withColumn("_fp", fingerprint("text", shingle_words))
+    return marked.join(gone, (F.col("doc_id") == F.col("_gone")) & (F.col("_fp") == F.col("_gone_fp")), "left_anti").drop("_fp")
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

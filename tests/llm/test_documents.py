@@ -86,6 +86,13 @@ def test_simhash_groups(spark):
     assert drop_near_copies(documents(spark, rows), 3, 3).filter("doc_id >= 20").count() == len({smallest[g] for f, g in zip(fps, group, strict=True) if (f[0] or 0) >= 20})
 
 
+def test_near_copies_under_reused_ids(spark):
+    copied, other = prose(5, 60), prose(6, 60)
+    rows = [(1, copied, "s"), (2, copied, "s"), (2, other, "s"), (None, copied, "s")]
+    left = drop_near_copies(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, copied), (1, copied), (2, other)]
+
+
 def test_byte_index_misses_no_pair(spark):
     rng = random.Random(3)
     fps = {rng.getrandbits(64) for _ in range(40)}
