@@ -9,6 +9,8 @@ Neither operator ever places a whole group, or the whole table, in one task:
   of a 52-bit hash, numbers rows within (group, bucket), and adds the running
   count of the lower buckets of the group, so a group holding a third of the
   table is spread over many tasks.
+* ``running_totals`` cuts every group into segments of consecutive numbers, sums
+  within each segment, and adds the totals of the group's earlier segments.
 """
 
 from __future__ import annotations
@@ -123,6 +125,25 @@ def rank_within(
     return out.drop("_bucket", "_local", "_offset")
 
 
+def running_totals(df: DataFrame, group_cols: list[str], order_col: str, totals: dict[str, Column], segment: int = 65536) -> DataFrame:
+    """Add running sums within each group, in ``order_col`` order and including the row itself.
+
+    ``order_col`` holds integers that don't repeat within a group, and group
+    columns are never null.  Segments are ``segment`` consecutive numbers long,
+    so one huge group is summed by many tasks; only one total per segment is
+    ordered within a single task.
+    """
+    columns = df.columns
+    parts = df.withColumns({"_segment": F.floor(F.col(order_col) / segment)} | {f"_value_{name}": value for name, value in totals.items()})
+    sums = parts.groupBy(*group_cols, "_segment").agg(*[F.sum(f"_value_{name}").alias(f"_sum_{name}") for name in totals])
+    earlier = Window.partitionBy(*group_cols).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
+    before = [F.coalesce(F.sum(f"_sum_{name}").over(earlier), F.lit(0)).alias(f"_before_{name}") for name in totals]
+    inside = Window.partitionBy(*group_cols, "_segment").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    summed = parts.withColumns({f"_inside_{name}": F.sum(f"_value_{name}").over(inside) for name in totals})
+    joined = summed.join(sums.select(*group_cols, "_segment", *before), [*group_cols, "_segment"])
+    return joined.select(*columns, *[(F.col(f"_before_{name}") + F.col(f"_inside_{name}")).alias(name) for name in totals])
+
+
 def hash_buckets(hash_col: str, bucket_bits: int = DEFAULT_BUCKET_BITS) -> Column:
     """Bucket of a 52-bit hash: its top bits, so bucket order follows hash order."""
     return F.shiftright(F.col(hash_col), HASH_BITS - bucket_bits)
