@@ -13,8 +13,8 @@ from tessera.storage import filesystem, qualified
 
 _SHIPPED: set[str] = set()
 
-# Arrow batches that carry whole files are bounded by bytes, not only by rows.
-_MAX_ARROW_BATCH_BYTES = 64 * 1024 * 1024
+# Arrow batches that carry whole files or texts are bounded by bytes, not only by rows.
+_MAX_ARROW_BATCH_BYTES = 16 * 1024 * 1024
 
 
 def prepare(spark: SparkSession) -> SparkSession:
