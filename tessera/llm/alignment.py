@@ -35,7 +35,7 @@ from tessera.session import prepare
 
 FIRST_FILE, SECOND_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 CHUNK_BYTES = 1 << 16
-FRAME_BYTES = 1 << 22
+FRAME_BYTES = 1 << 20
 _FAN = 16  # fragments joined by one task
 _TEXT = "doc_id long, row long, chunk int, chunks int, n_links int"
 _FRAME = f"frame long, texts array<struct<{_TEXT}>>, pairs array<long>, held array<int>, links array<int>"

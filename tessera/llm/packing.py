@@ -11,14 +11,17 @@ within their length and every piece finds its place in the plan by that rank.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,24 +32,36 @@ from tessera.session import prepare
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+RANKS_FILE, VOCABULARY_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 # How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-_ENCODINGS: dict[int, tiktoken.Encoding] = {}
+# Pieces leave a task in frames of about this many tokens, whatever the number and length of its texts.
+FRAME_TOKENS = 1 << 19
 
 
-def encoding_of(ranks: bytes) -> tiktoken.Encoding:
-    """The byte-level BPE with these merge ranks; each Python worker builds it once."""
-    key = zlib.crc32(ranks)
-    if key not in _ENCODINGS:
-        tokens = {base64.b64decode(t): int(r) for t, r in (line.split() for line in ranks.splitlines() if line)}
-        _ENCODINGS[key] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={})
-    return _ENCODINGS[key]
+@dataclass(frozen=True)
+class Vocabulary:
+    """A byte-level BPE: its merge ranks, and the ids of strings that are tokens of their own."""
 
+    ranks: bytes
+    added: tuple[tuple[str, int], ...] = ()
 
-def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
+    def encoding(self) -> tiktoken.Encoding:
+        """Each Python worker builds it once."""
+        if self not in _ENCODINGS:
+            tokens = {base64.b64decode(t): int(r) for t, r in (line.split() for line in self.ranks.splitlines() if line)}
+            _ENCODINGS[self] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens=dict(self.added))
+        return _ENCODINGS[self]
+
+
+_ENCODINGS: dict[Vocabulary, tiktoken.Encoding] = {}
+
+
+def token_pieces(
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID, with_ids: bool = False, frame_tokens: int = FRAME_TOKENS
+) -> DataFrame:
     """Tokenise every document, close it with ``end_id`` and cut it into pieces of at most ``capacity``.
 
     Only documents longer than ``capacity`` are cut; all pieces but the first
@@ -54,24 +69,40 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS,
     that repeat are packed each on its own.  Returns ``doc_id, piece, start,
     length, ids_crc32`` and, if asked for, the ``ids``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = encoding_of(shared.value)
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end_id], dtype="<u4")
-                first = (len(ids) - 1) % capacity + 1
-                ends = [first, *range(first + capacity, len(ids) + 1, capacity)]
-                for piece, (a, b) in enumerate(pairwise([0, *ends])):
-                    part = ids[a:b]
-                    rows.append((doc_id, piece, a, b - a, zlib.crc32(part.tobytes()), *([part.astype("i4")] * with_ids)))
-            columns = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
-            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
-
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _cut(batches, shared.value, capacity, end_id, with_ids, frame_tokens), schema)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, capacity: int, end_id: int, with_ids: bool, frame_tokens: int) -> Iterator[pa.RecordBatch]:
+    encoding = vocabulary.encoding()
+    rows, parts, size = [], [], 0
+
+    def frame() -> pa.RecordBatch:
+        types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+        columns = [pa.array(values, type=kind) for values, kind in zip(zip(*rows, strict=True), types, strict=True)]
+        names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+        if with_ids:
+            ends = np.cumsum([0, *map(len, parts)]).astype("int32")
+            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).view("<i4"))))
+            names.append("ids")
+        return pa.RecordBatch.from_arrays(columns, names=names)
+
+    for batch in batches:
+        for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
+            doc_id, ids = doc_id.as_py(), np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
+            first = (len(ids) - 1) % capacity + 1
+            ends = [first, *range(first + capacity, len(ids) + 1, capacity)]
+            for piece, (a, b) in enumerate(pairwise([0, *ends])):
+                rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes())))
+                if with_ids:
+                    parts.append(ids[a:b])
+                size += b - a
+                if size >= frame_tokens:
+                    yield frame()
+                    rows, parts, size = [], [], 0
+    if rows:
+        yield frame()
 
 
 class _OpenSequences:
@@ -167,16 +198,17 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
-def read_ranks(tokenizer_dir: str | None = None) -> bytes:
-    """The vocabulary's rank file from ``tokenizer_dir`` (default: the folder TOKENIZER_DIR names)."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:
-        return file.read()
+def read_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The vocabulary in ``tokenizer_dir`` (default: the folder TOKENIZER_DIR names), with its added tokens."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, RANKS_FILE), "rb") as ranks, open(os.path.join(folder, VOCABULARY_FILE), encoding="utf-8") as settings:
+        return Vocabulary(ranks.read(), tuple((t["content"], t["id"]) for t in json.load(settings)["added_tokens"]))
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Pack all documents into as few sequences of at most ``capacity`` tokens as best fit finds."""
     prepare(docs.sparkSession)
-    return place_pieces(written(token_pieces(docs, read_ranks(tokenizer_dir), capacity, with_ids=with_ids), "token-pieces"), capacity)
+    return place_pieces(written(token_pieces(docs, read_vocabulary(tokenizer_dir), capacity, with_ids=with_ids), "token-pieces"), capacity)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tessera.llm.exact_dedup import drop_exact_copies, mark_exact_copies
 from tessera.llm.mixing import mix_sources, taken_documents
-from tessera.llm.packing import best_fit_plan, pack_documents, sequences
+from tessera.llm.packing import _cut, best_fit_plan, pack_documents, read_vocabulary, sequences, token_pieces
 from tessera.llm.passages import remove_repeated_passages
 from tessera.llm.simhash import drop_near_copies, group_near_copies, near_pairs
 
@@ -134,6 +135,22 @@ def test_mix_meets_targets_and_repeats(spark):
     assert taken_documents(documents(spark, rows)).count() == mix.copies.sum()
 
 
+def test_added_tokens_and_frames(spark):
+    """Strings that are tokens of the vocabulary get their ids, and one batch of texts leaves in several frames."""
+    texts = ["a<|endoftext|>b <|endoftext|", prose(2, 3000), None, "x"]
+    vocabulary = read_vocabulary()
+    pieces = token_pieces(documents(spark, [(i, t, "s") for i, t in enumerate(texts)]).coalesce(1), vocabulary, capacity=64, with_ids=True, frame_tokens=1000)
+    found = {}
+    for row in pieces.sort("doc_id", "piece").collect():
+        found[row.doc_id] = found.get(row.doc_id, []) + row.ids
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert found == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
+    assert 50256 in found[0]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [0, 1], "text": [prose(3, 900), "y"]})
+    frames = [sum(f.column("length").to_pylist()) for f in _cut(iter([batch]), vocabulary, 64, 2, True, 200)]
+    assert len(frames) > 5 and max(frames) < 200 + 64
+
+
 def test_packing_round_trip(spark):
     rows = ODD + [(100 + i, prose(i, 40 * i), "s") for i in range(12)]
     packed = pack_documents(documents(spark, rows), capacity=256, with_ids=True)
