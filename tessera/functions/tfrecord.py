@@ -11,6 +11,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from typing import BinaryIO
 
 import numpy as np
 
@@ -101,6 +102,40 @@ def scan_frames(contents: Sequence[bytes | None], max_frames: int | None = None)
 
 
 _HEADERS_AT_ONCE = 1024
+_READ_AHEAD = 1 << 16
+
+
+def frame_spans(file: BinaryIO, size: int, span_bytes: int) -> list[tuple[int, int, int]]:
+    """Cut a file of frames into spans ``(first record, offset, end)`` of about ``span_bytes``, reading little but headers.
+
+    Spans begin at frames, so each can be read on its own.  The last one ends
+    behind the last header that can be trusted: reading it stops there for the
+    same reason as reading the whole file would.  An empty file is one empty span.
+    """
+    spans, first, start, off, count = [], 0, 0, 0, 0
+    ahead, ahead_at = b"", 0
+    ended = False
+    while off < size and not ended:
+        headers, at = [], off
+        while len(headers) < _HEADERS_AT_ONCE and size - at >= 12:
+            if not ahead_at <= at <= ahead_at + len(ahead) - 12:
+                file.seek(at)
+                ahead, ahead_at = file.read(_READ_AHEAD), at
+            header = ahead[at - ahead_at : at - ahead_at + 12]
+            headers.append(header)
+            at += 16 + _HEADER.unpack(header)[0]
+        sums = masked_crc32c_many([h[:8] for h in headers]) if headers else []
+        ended = not headers
+        for header, computed in zip(headers, sums):
+            length, stored = _HEADER.unpack(header)
+            if int(computed) != stored or off + 16 + length > size:
+                ended = True
+                break
+            off, count = off + 16 + length, count + 1
+            if off - start >= span_bytes and off < size:
+                spans.append((first, start, off))
+                first, start = count, off
+    return [*spans, (first, start, min(size, off + 12) if ended else off)]
 
 
 @dataclass

@@ -42,15 +42,28 @@ def parse_class_spec(spec: str | None) -> tuple[list[int], list[tuple[int, int]]
     return singles, ranges
 
 
+def class_ranges(spec: str | None) -> list[tuple[int, int]]:
+    """The classes a spec selects as sorted inclusive ranges that neither touch nor overlap."""
+    singles, ranges = parse_class_spec(spec)
+    merged: list[tuple[int, int]] = []
+    for low, high in sorted([*ranges, *((value, value) for value in singles)]):
+        if merged and low <= merged[-1][1] + 1:
+            merged[-1] = (merged[-1][0], max(high, merged[-1][1]))
+        else:
+            merged.append((low, high))
+    return merged
+
+
 def class_filter(label: str | Column, spec: str | None) -> Column:
     """Predicate keeping labels the spec selects; a spec selecting nothing keeps all."""
     col = F.col(label) if isinstance(label, str) else label
-    singles, ranges = parse_class_spec(spec)
-    if not singles and not ranges:
+    ranges = class_ranges(spec)
+    if not ranges:
         return F.lit(True)
-    cond = col.isin(sorted(set(singles))) if singles else F.lit(False)
-    for lo, hi in ranges:
-        cond = cond | col.between(lo, hi)
+    cond = col.isin([low for low, high in ranges if low == high])
+    for low, high in ranges:
+        if low < high:
+            cond = cond | col.between(low, high)
     return cond
 
 
@@ -68,36 +81,50 @@ def path_filter(path: str | Column, include: str = "", exclude: str = "_empty_")
     return cond
 
 
-def class_spec_selection(spec: Column) -> Column:
-    """For a column of class filter specs: the sorted distinct selected classes, null if invalid.
+# Selections of more classes than this stay ranges: listing them would not fit in a row.
+MAX_LISTED_CLASSES = 1_000_000
+
+
+def class_spec_ranges(spec: Column) -> Column:
+    """For a column of class filter specs: the ranges of ``class_ranges`` as an array, null if invalid.
 
     The same rules as ``parse_class_spec``, written with Spark's higher-order
     functions so specs held in a table are parsed on the executors.
     """
     items = F.filter(F.split(spec, ",", -1), lambda s: s != "")
 
-    def single_ok(s: Column) -> Column:
-        return s.rlike(r"^[+-]?[0-9]+\z") & s.try_cast("int").isNotNull()
-
-    def range_ok(s: Column) -> Column:
-        return (
-            s.rlike(r"^\+?[0-9]+-\+?[0-9]+\z")
-            & F.split(s, "-").getItem(0).try_cast("int").isNotNull()
-            & F.split(s, "-").getItem(1).try_cast("int").isNotNull()
-        )
-
-    valid = F.forall(items, lambda s: single_ok(s) | range_ok(s))
-    expanded = F.transform(
-        items,
-        lambda s: F.when(single_ok(s), F.array(s.try_cast("int"))).otherwise(
-            F.when(
-                F.split(s, "-").getItem(0).try_cast("int") <= F.split(s, "-").getItem(1).try_cast("int"),
-                F.sequence(F.split(s, "-").getItem(0).try_cast("int"), F.split(s, "-").getItem(1).try_cast("int")),
-            ).otherwise(F.array().cast("array<int>"))
-        ),
-    )
-    selection = F.array_sort(F.array_distinct(F.flatten(expanded)))
-    return F.when(spec.isNull(), F.lit(None)).when(valid, selection)
+    def bounds(item: Column) -> Column:
+        single = item.rlike(r"^[+-]?[0-9]+\z")
+        low = F.when(single, item).otherwise(F.substring_index(item, "-", 1)).try_cast("int")
+        high = F.when(single, item).otherwise(F.substring_index(item, "-", -1)).try_cast("int")
+        known = single | item.rlike(r"^\+?[0-9]+-\+?[0-9]+\z")
+        return F.when(known & low.isNotNull() & high.isNotNull(), F.struct(low.cast("bigint").alias("low"), high.cast("bigint").alias("high")))
+
+    def add(merged: Column, r: Column) -> Column:
+        last = F.try_element_at(merged, F.lit(-1))
+        joined = F.struct(last["low"].alias("low"), F.greatest(last["high"], r["high"]).alias("high"))
+        touches = F.coalesce(r["low"] <= last["high"] + 1, F.lit(False))
+        return F.when(touches, F.concat(F.slice(merged, 1, F.greatest(F.size(merged) - 1, F.lit(0))), F.array(joined))).otherwise(F.concat(merged, F.array(r)))
+
+    parsed = F.transform(items, bounds)
+    selecting = F.array_sort(F.filter(parsed, lambda r: r["low"] <= r["high"]))
+    merged = F.aggregate(selecting, F.array().cast("array<struct<low:bigint,high:bigint>>"), add)
+    return F.when(F.forall(parsed, lambda r: r.isNotNull()), merged)
+
+
+def listed_classes(ranges: Column) -> Column:
+    """All classes in an array of ranges, in order; null for more than ``MAX_LISTED_CLASSES``."""
+    size = F.aggregate(ranges, F.lit(0).cast("bigint"), lambda total, r: total + r["high"] - r["low"] + 1)
+    return F.when(size <= MAX_LISTED_CLASSES, F.flatten(F.transform(ranges, lambda r: F.sequence(r["low"].cast("int"), r["high"].cast("int")))))
+
+
+def class_spec_selection(spec: Column) -> Column:
+    """For a column of class filter specs: the sorted distinct selected classes.
+
+    Null if the spec is invalid or selects more classes than ``listed_classes``
+    lists; ``class_spec_ranges`` tells the two apart.
+    """
+    return listed_classes(class_spec_ranges(spec))
 
 
 def filter_extension(df: DataFrame, extensions: list[str], col: str = "rel_path") -> DataFrame:

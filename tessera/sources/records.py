@@ -1,9 +1,9 @@
 """Record-level sources over file listings: TFRecord frames and tf.Example maps.
 
-The file is the unit of parallelism (frames carry no sync markers), so these
-operators run as ``mapInArrow`` over the listing: each Arrow batch of files
+These operators run as ``mapInArrow`` over the listing: each Arrow batch of files
 is framed, checksummed and decoded inside the task, and only the selected
-columns travel to Python.
+columns travel to Python.  Where a listing has spans of stored files
+(``spans.index_shards``) instead of contents, tasks read those from storage.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tessera.functions import example as ex
 from tessera.functions.tfrecord import scan_frames
 from tessera.session import ship_package
+from tessera.sources.spans import source_columns, with_contents
 
 FEATURE_TYPE = T.StructType(
     [
@@ -50,12 +51,10 @@ def read_records(files: DataFrame, keep: list[str], content: str = "content") ->
     names = list(keep)
 
     def run(batches):
-        for batch in batches:
-            contents = batch.column(content).to_pylist()
-            scans = scan_frames(contents)
+        for batch, contents, firsts in with_contents(batches, content):
             take, idx, recs = [], [], []
-            for i, (buf, scan) in enumerate(zip(contents, scans)):
-                for j, (off, length) in enumerate(scan.frames):
+            for i, (buf, scan) in enumerate(zip(contents, scan_frames(contents))):
+                for j, (off, length) in enumerate(scan.frames, firsts[i]):
                     take.append(i)
                     idx.append(j)
                     recs.append(buf[off : off + length])
@@ -64,7 +63,7 @@ def read_records(files: DataFrame, keep: list[str], content: str = "content") ->
             cols += [pa.array(idx, pa.int64()), pa.array(recs, pa.binary())]
             yield pa.RecordBatch.from_arrays(cols, names=names + ["record_idx", "record"])
 
-    return files.select(*keep, content).mapInArrow(run, schema)
+    return files.select(*keep, *source_columns(files, content)).mapInArrow(run, schema)
 
 
 def frame_summary(files: DataFrame, keep: list[str], content: str = "content") -> DataFrame:
@@ -204,18 +203,17 @@ def read_records_with_stops(files: DataFrame, keep: list[str], content: str = "c
     names = list(keep)
 
     def run(batches):
-        for batch in batches:
-            contents = batch.column(content).to_pylist()
+        for batch, contents, firsts in with_contents(batches, content):
             take, idx, recs, stops = [], [], [], []
             for i, (buf, scan) in enumerate(zip(contents, scan_frames(contents))):
-                for j, (off, length) in enumerate(scan.frames):
+                for j, (off, length) in enumerate(scan.frames, firsts[i]):
                     take.append(i)
                     idx.append(j)
                     recs.append(buf[off : off + length])
                     stops.append(None)
                 if scan.stop_index is not None:
                     take.append(i)
-                    idx.append(scan.stop_index)
+                    idx.append(firsts[i] + scan.stop_index)
                     recs.append(None)
                     stops.append(scan.status)
             taken = pa.array(take, pa.int64())
@@ -223,4 +221,4 @@ def read_records_with_stops(files: DataFrame, keep: list[str], content: str = "c
             cols += [pa.array(idx, pa.int64()), pa.array(recs, pa.binary()), pa.array(stops, pa.string())]
             yield pa.RecordBatch.from_arrays(cols, names=names + ["record_idx", "record", "stop"])
 
-    return files.select(*keep, content).mapInArrow(run, schema)
+    return files.select(*keep, *source_columns(files, content)).mapInArrow(run, schema)

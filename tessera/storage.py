@@ -7,6 +7,9 @@ writers on the executors then open the same place with ``filesystem``.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 
@@ -38,3 +41,15 @@ def filesystem(root: str) -> tuple[pafs.FileSystem, str]:
     if scheme not in _WRITABLE:
         raise ValueError(f"files can't be written to {root!r}: known schemes are {', '.join(_WRITABLE)}")
     return pafs.FileSystem.from_uri(f"{scheme}://{rest}")
+
+
+@lru_cache(maxsize=64)
+def _folder(root: str) -> tuple[pafs.FileSystem, str]:
+    return filesystem(root)
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading at any place; only the parts that are read are fetched."""
+    folder, _, name = path.rpartition("/")
+    fs, base = _folder(folder)
+    return fs.open_input_file(f"{base.rstrip('/')}/{name}")

@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions import paths as P
 from tessera.operators import images as I
-from tessera.operators.filters import path_filter
+from tessera.operators.filters import listed_classes, path_filter
 from tessera.operators.joins import fetch_records
 from tessera.operators.ranking import broadcast_if_small, global_positions, hash52, rank_within
 from tessera.plans import images as image_jobs
@@ -171,7 +171,7 @@ def validate_job_runs_stream(spark: SparkSession, root: str, output: str | None
         log.write("rejected", df.filter(~F.col("valid")).select("run_id", "command", "reason"), bid)
 
     run_stream(runs, base + "/_checkpoint", handle)
-    return log.read("resolved").select("run_id", "job", "valid", "input", "output", "classes", "shard_size", "max_count")
+    return log.read("resolved").select("run_id", "job", "valid", "input", "output", listed_classes(F.col("classes")).alias("classes"), "shard_size", "max_count")
 
 
 # ---------------------------------------------------------------------------

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import job_args as J
-from tessera.operators.filters import class_spec_selection, parse_class_spec
+from tessera.operators.filters import class_filter, class_ranges, class_spec_ranges, class_spec_selection, parse_class_spec
 
 # Class filter cases: (spec, selected classes or None when malformed).
 FILTER_CASES = [
@@ -34,7 +34,7 @@ def test_parse_class_spec(spec, expected):
         with pytest.raises(ValueError):
             parse_class_spec(spec)
     else:
-        assert J.selection(spec) == expected
+        assert [c for low, high in class_ranges(spec) for c in range(low, high + 1)] == expected
 
 
 def test_spark_selection_matches_python(spark):
@@ -43,9 +43,20 @@ def test_spark_selection_matches_python(spark):
     assert got == {s: e for s, e in FILTER_CASES}
 
 
+def test_wide_class_ranges(spark):
+    """A range too wide to list is valid, and the other rows keep their classes."""
+    specs = {"0-2147483647": [(0, 2147483647)], "7,3-5,4-6,9": [(3, 7), (9, 9)], "-1,0-2,2": [(-1, 2)], "5-3": []}
+    rows = spark.createDataFrame([(s,) for s in specs], "spec string").select("spec", class_spec_ranges(F.col("spec")).alias("r"), class_spec_selection(F.col("spec")).alias("c")).collect()
+    assert {r.spec: [tuple(x) for x in r.r] for r in rows} == specs == {s: class_ranges(s) for s in specs}
+    assert {r.spec: r.c for r in rows} == {"0-2147483647": None, "7,3-5,4-6,9": [3, 4, 5, 6, 7, 9], "-1,0-2,2": [-1, 0, 1, 2], "5-3": []}
+    assert J.resolve("split", ["-input", "/i", "-output", "/o", "-filter", "0-2147483647"]).classes == [(0, 2147483647)]
+    labels = spark.range(-5, 12)
+    assert [r.id for r in labels.filter(class_filter("id", "7,3-5,4-6,-2")).sort("id").collect()] == [-2, 3, 4, 5, 6, 7]
+
+
 def test_resolve_commands_and_flags():
     r = J.resolve("MERGE", ["--input=/t", "--output", "/o", "--max-count", "0", "-filter", "1002,1003"])
-    assert (r.job, r.valid, r.input, r.output, r.max_count, r.shard_size, r.classes) == ("implode", True, "/t", "/o", 1, 1, [1002, 1003])
+    assert (r.job, r.valid, r.input, r.output, r.max_count, r.shard_size, r.classes) == ("implode", True, "/t", "/o", 1, 1, [(1002, 1003)])
     r = J.resolve("j2tf", ["-input", "/i", "-output", "/o", "-shard-size=-3", "-include-background", "split=val", "note"])
     assert (r.valid, r.shard_size, r.features, r.options["include-background"]) == (True, None, ["split=val"], True)
     assert J.resolve("J2TF ", ["-input", "/i", "-output", "/o"]).job is None
