@@ -149,11 +149,14 @@ def hash_buckets(hash_col: str, bucket_bits: int = DEFAULT_BUCKET_BITS) -> Colum
     return F.shiftright(F.col(hash_col), HASH_BITS - bucket_bits)
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
-    """Mark ``df`` for broadcast when its rows, written as text, take at most ``max_bytes``.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-    ``df`` should be materialised (a written table or checkpoint), so measuring
-    it is cheap; beyond the bound the join falls back to a shuffle join.
-    """
-    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
-    return F.broadcast(df) if size <= max_bytes else df
+
+def is_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the rows of ``df``, written as text, take at most ``max_bytes``; ``df`` should be materialised."""
+    return (df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0) <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when it is small; beyond the bound the join falls back to a shuffle join."""
+    return F.broadcast(df) if is_small(df, max_bytes) else df

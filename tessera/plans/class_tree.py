@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import paths as P
 from tessera.operators.filters import class_filter
-from tessera.operators.joins import fetch_records
+from tessera.operators.joins import fetch_records, wanted_rows
 from tessera.operators.ranking import global_positions
 from tessera.operators.sharding import with_shard_names
 from tessera.operators.sampling import balance_classes, interleave_classes, times_drawn
@@ -84,7 +84,7 @@ def record_label(first: DataFrame) -> DataFrame:
 
 def drawn_records(files: DataFrame, draws: DataFrame) -> DataFrame:
     """First record of every drawn file (null when unreadable); other files are never framed."""
-    drawn = files.join(draws.select("path").distinct(), "path", "left_semi")
+    drawn = wanted_rows(files, draws, ["path"])
     return R.first_records(drawn, ["path"]).drop("more_bytes")
 
 

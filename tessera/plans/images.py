@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tessera.functions import paths as P
 from tessera.operators import images as I
 from tessera.operators.filters import path_filter
-from tessera.operators.joins import attach_background
+from tessera.operators.joins import attach_background, wanted_rows
 from tessera.operators.sharding import assign_shards
 from tessera.session import new_run_dir, prepare
 from tessera.sinks.files import kept_layout, publish_files, publish_shards, unpublished, write_table
@@ -434,7 +434,7 @@ def pack_job(
     # shuffled.  Both lookups join them on the same keys, so one exchange serves both.
     backgrounds = placed.select(F.col("bg_path").alias("path"), F.col("bg_time").alias("modification_time"))
     used = placed.select("path", "modification_time").union(backgrounds).distinct()
-    contents = files.select("path", "modification_time", "content").join(used, ["path", "modification_time"], "left_semi")
+    contents = wanted_rows(files.select("path", "modification_time", "content"), used, ["path", "modification_time"])
     contents = distinct_versions(contents)
     fg, bg = contents.alias("fg"), contents.alias("bg")
     rows = placed.alias("p").join(
@@ -523,19 +523,22 @@ def convert_job(
     """
     prepare(spark)
     hdrs = files.filter(P.is_hdr_name("rel_path")).select("path", "rel_path", "modification_time", "content")
-    cur = tables.latest_versions(hdrs)
-    # Each current version is decoded once: a null JPEG means unreadable.  Only
-    # the converted bytes are kept, never the source captures.
+    current = tables.latest_versions(hdrs.select("path", "modification_time")).checkpoint()
+    cur = wanted_rows(hdrs, current, ["path", "modification_time"])
+    # Current versions are decoded where they are read: a null JPEG means unreadable.
+    # Only the converted bytes are kept, never the source captures.  A file that is
+    # listed twice gives the same JPEG twice, under one name.
     converted = I.convert_hdr(I.mirror_paths(cur, output), "content", exposure=exposure, gamma=gamma, resize=resize, quality=quality)
     work = new_run_dir(spark, "convert")
-    converted = converted.select("rel_path", "dest_rel_path", "jpeg", "width", "height").persist(StorageLevel.MEMORY_AND_DISK)
-    readable = F.col("jpeg").isNotNull()
-    shared = converted.filter(readable).groupBy("dest_rel_path").agg(F.count(F.lit(1)).alias("_users"))
-    outcome = converted.join(shared, "dest_rel_path", "left").withColumn(
+    converted = converted.select("path", "rel_path", "dest_rel_path", "jpeg", "width", "height").persist(StorageLevel.MEMORY_AND_DISK)
+    outcome = tables.once_per_path(converted.select("path", "rel_path", "dest_rel_path", "width", "height", F.col("jpeg").isNotNull().alias("readable")))
+    users = outcome.filter("readable").groupBy("dest_rel_path").agg(F.count(F.lit(1)).alias("_users"))
+    outcome = outcome.join(users, "dest_rel_path", "left").withColumn(
         "status",
-        F.when(~readable, F.lit("unreadable")).when(F.col("_users") > 1, F.lit("duplicate_destination")).otherwise(F.lit("converted")),
-    )
-    publish_files(outcome.filter(F.col("status") == "converted").select("dest_rel_path", "jpeg"), output, "dest_rel_path", "jpeg", skip_existing=skip_existing)
+        F.when(~F.col("readable"), F.lit("unreadable")).when(F.col("_users") > 1, F.lit("duplicate_destination")).otherwise(F.lit("converted")),
+    ).checkpoint()
+    jpegs = wanted_rows(converted.select("path", "dest_rel_path", "jpeg"), outcome.filter(F.col("status") == "converted"), ["path"])
+    publish_files(jpegs, output, "dest_rel_path", "jpeg", skip_existing=skip_existing)
     report = outcome.select(
         "rel_path",
         "dest_rel_path",

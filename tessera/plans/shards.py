@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import paths as P
 from tessera.operators.filters import class_filter
-from tessera.operators.joins import fetch_records
+from tessera.operators.joins import fetch_records, wanted_rows
 from tessera.operators.labels import with_class_label
 from tessera.operators.ranking import broadcast_if_small, global_positions
 from tessera.operators.sampling import balance_classes, interleave_classes
@@ -121,7 +121,7 @@ def split_job(spark: SparkSession, files: DataFrame, output: str, classes: str =
     run_id, layout = kept_layout(spark, output, resume, plan)
     places = layout.select("path", "record_idx", "file")
     wanted = unpublished(places, output, "file") if resume else places
-    sources = shard_listing(files).join(wanted.select("path").distinct(), "path", "left_semi")
+    sources = wanted_rows(shard_listing(files), wanted, ["path"])
     # A path listed twice gives the same file twice, with the same bytes.
     records = fetch_records(wanted, R.read_records(sources, ["path"]), ["path", "record_idx"])
     publish_files(records, output, "file", "record", framed=True, run_id=run_id)
