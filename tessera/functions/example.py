@@ -12,6 +12,9 @@ Map keys are proto3 strings and must be valid UTF-8.
 from __future__ import annotations
 
 import struct
+
+import numpy as np
+import pyarrow as pa
 from collections.abc import Iterable
 
 BYTES = "bytes"
@@ -230,3 +233,82 @@ def encode_example(features: dict[str, tuple[str, list]]) -> bytes:
     out = bytearray()
     _put_len(out, 1, bytes(feats))
     return bytes(out)
+
+
+class _Lists:
+    """One kind of value lists of all features of a batch, read from its Arrow buffers."""
+
+    def __init__(self, lists: pa.ListArray):
+        self.valid = lists.is_valid().to_pylist()
+        self.offsets = lists.offsets.to_pylist()
+        self.values = lists.values
+
+    def of(self, entry: int) -> list:
+        return self.values.slice(self.offsets[entry], self.offsets[entry + 1] - self.offsets[entry]).to_pylist()
+
+
+class _Bytes(_Lists):
+    """Byte values as views of the batch's data, never as copies."""
+
+    def __init__(self, lists: pa.ListArray):
+        super().__init__(lists)
+        if self.values.null_count:
+            raise ValueError("a bytes feature holds a null value")
+        _, ends, data = self.values.buffers()
+        self.ends = np.frombuffer(ends, "<i4")[self.values.offset :].tolist() if ends else [0]
+        self.data = memoryview(data) if data else memoryview(b"")
+
+    def of(self, entry: int) -> list:
+        return [self.data[self.ends[v] : self.ends[v + 1]] for v in range(self.offsets[entry], self.offsets[entry + 1])]
+
+
+def _head(field_no: int, size: int) -> bytes:
+    out = bytearray()
+    _put_varint(out, (field_no << 3) | 2)
+    _put_varint(out, size)
+    return bytes(out)
+
+
+def _enclosed(field_no: int, parts: list, size: int) -> tuple[list, int]:
+    head = _head(field_no, size)
+    return [head, *parts], len(head) + size
+
+
+def encode_maps(features: pa.MapArray) -> pa.BinaryArray:
+    """Serialise a column of feature maps, byte for byte as ``encode_example`` does.
+
+    Only sizes and small values are worked out per feature; image bytes go from
+    the incoming batch to the outgoing one in a single copy.
+    """
+    offsets, present = features.offsets.to_pylist(), features.is_valid().to_pylist()
+    keys, values = features.keys.to_pylist(), features.items
+    raw, floats, ints = (kind(values.field(name)) for kind, name in ((_Bytes, "bytes_list"), (_Lists, "float_list"), (_Lists, "int64_list")))
+
+    def feature(entry: int) -> tuple[list, int]:
+        if raw.valid[entry]:
+            parts, size = [], 0
+            for view in raw.of(entry):
+                parts += [_head(1, len(view)), view]
+                size += len(parts[-2]) + len(view)
+            return _enclosed(_FIELD_BY_KIND[BYTES], parts, size)
+        for kind, lists in ((FLOAT, floats), (INT64, ints)):
+            if lists.valid[entry]:
+                encoded = encode_feature(kind, lists.of(entry))
+                return [encoded], len(encoded)
+        raise ValueError(f"feature {keys[entry]!r} holds no list")
+
+    out, ends = bytearray(), [0]
+    for row, known in enumerate(present):
+        parts, size = [], 0
+        for entry in sorted(range(offsets[row], offsets[row + 1]), key=keys.__getitem__) if known else ():
+            name = keys[entry].encode()
+            value, value_size = _enclosed(2, *feature(entry))
+            whole, whole_size = _enclosed(1, [_head(1, len(name)), name, *value], len(_head(1, len(name))) + len(name) + value_size)
+            parts += whole
+            size += whole_size
+        if known:
+            for part in _enclosed(1, parts, size)[0]:
+                out += part
+        ends.append(len(out))
+    validity = pa.array(present, pa.bool_()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(present), [validity, pa.py_buffer(np.array(ends, "<i4")), pa.py_buffer(out)])

@@ -231,26 +231,10 @@ def with_background_features(df: DataFrame, bg_path: str, bg_content: str, bg_la
     )
 
 
-def _encode_map(entries) -> bytes | None:
-    if entries is None:
-        return None
-    feats = {}
-    for key, value in entries:
-        if value.get("bytes_list") is not None:
-            feats[key] = (ex.BYTES, value["bytes_list"])
-        elif value.get("float_list") is not None:
-            feats[key] = (ex.FLOAT, value["float_list"])
-        elif value.get("int64_list") is not None:
-            feats[key] = (ex.INT64, value["int64_list"])
-        else:
-            raise ValueError(f"feature {key!r} holds no list")
-    return ex.encode_example(feats)
-
-
 @F.arrow_udf(T.BinaryType())
 def encode_examples(features: pa.Array) -> pa.Array:
     """Serialise feature maps as tf.Example bytes, keys in sorted order."""
-    return pa.array([_encode_map(m) for m in features.to_pylist()], pa.binary())
+    return ex.encode_maps(features)
 
 
 def mirror_paths(df: DataFrame, out_root: str, ext: str = ".jpeg", rel_path: str = "rel_path") -> DataFrame:

@@ -132,10 +132,10 @@ def merge_balanced_job(
         return laid.select("shard", "slot", "label", "path", "rel_path", "record_md5")
 
     run_id, layout = kept_layout(spark, output, resume, plan)
-    wanted = unpublished(layout, output, "shard") if resume else layout
+    wanted = unpublished(layout, output, "shard", run_id) if resume else layout
     records = tables.once_per_path(drawn_records(files, wanted))
     rows = fetch_records(wanted, records, "path")
-    publish_shards(rows, output, "shard", "slot", "record", source_col="path", run_id=run_id, single_record=shard_size == 1)
+    publish_shards(rows, output, "shard", "slot", "record", source_col="path", run_id=run_id, single_record=shard_size == 1, resumed=resume)
     return layout.select("shard", "slot", "label", "rel_path", "record_md5")
 
 

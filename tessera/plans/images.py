@@ -21,8 +21,9 @@ from tessera.operators.filters import path_filter
 from tessera.operators.joins import attach_background, wanted_rows
 from tessera.operators.sharding import assign_shards
 from tessera.session import new_run_dir, prepare
-from tessera.sinks.files import kept_layout, publish_files, publish_shards, unpublished, write_table
+from tessera.sinks.files import kept_layout, publish_files, publish_shards, refuse_used, unpublished, write_table
 from tessera.sources import tables
+from tessera.storage import is_file
 
 DEFAULT_LABEL = 1002
 DEFAULT_BACKGROUND_LABEL = 1003
@@ -108,7 +109,9 @@ def image_version_history(spark: SparkSession, root: str, history: str | None =
     """
     table = history or new_run_dir(spark, "image-history")
     fresh = distinct_versions(_images(spark, root).select("path", "modification_time", "length", F.md5("content").alias("content_md5")))
-    existing = _read_parquet_or_none(spark, table)
+    # A history that was never written whole has no marker; any other fault of the store is raised.
+    begun = is_file(spark, f"{table.rstrip('/')}/_SUCCESS")
+    existing = spark.read.parquet(table) if begun else None
     new_rows = fresh if existing is None else fresh.join(existing.select("path", "modification_time"), ["path", "modification_time"], "left_anti")
     new_rows.write.mode("append").parquet(table)
     stored = spark.read.parquet(table)
@@ -124,13 +127,6 @@ def image_version_history(spark: SparkSession, root: str, history: str | None =
     )
 
 
-def _read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def catalog_rows(files: DataFrame) -> DataFrame:
     """Per path: the latest version's fields and the number of distinct upload times."""
     narrow = files.select("path", "rel_path", "length", "modification_time", F.md5("content").alias("content_md5"))
@@ -429,7 +425,7 @@ def pack_job(
         return assign_shards(accepted, ["rel_path"], per_shard, prefix, ".tfrecord")
 
     run_id, layout = kept_layout(spark, output, resume, plan)
-    placed = unpublished(layout, output, "shard") if resume else layout
+    placed = unpublished(layout, output, "shard", run_id) if resume else layout
     # Only the versions that are packed, as images or as backgrounds, are
     # shuffled.  Both lookups join them on the same keys, so one exchange serves both.
     backgrounds = placed.select(F.col("bg_path").alias("path"), F.col("bg_time").alias("modification_time"))
@@ -450,7 +446,7 @@ def pack_job(
     rows = I.with_constant_features(rows, features)
     rows = I.with_background_features(rows, "bg_path", "bg_content", background_label)
     rows = rows.withColumn("record", I.encode_examples(F.col("features")))
-    publish_shards(rows, output, "shard", "slot", "record", source_col="path", run_id=run_id, single_record=shard_size == 1)
+    publish_shards(rows, output, "shard", "slot", "record", source_col="path", run_id=run_id, single_record=shard_size == 1, resumed=resume)
     return layout.select(
         "rel_path",
         "width",
@@ -519,9 +515,12 @@ def convert_job(
 
     Readable files whose destinations collide are all rejected; rejects are
     reported under ``output/_rejects``.  Returns rel_path, dest_rel_path,
-    status, width and height (of the written JPEG) per HDR file.
+    status, width and height (of the written JPEG) per HDR file.  A used output
+    folder is refused unless existing files are to be skipped.
     """
     prepare(spark)
+    if not skip_existing:
+        refuse_used(spark, output, "_rejects")
     hdrs = files.filter(P.is_hdr_name("rel_path")).select("path", "rel_path", "modification_time", "content")
     current = tables.latest_versions(hdrs.select("path", "modification_time")).checkpoint()
     cur = wanted_rows(hdrs, current, ["path", "modification_time"])

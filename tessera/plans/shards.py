@@ -120,11 +120,11 @@ def split_job(spark: SparkSession, files: DataFrame, output: str, classes: str =
 
     run_id, layout = kept_layout(spark, output, resume, plan)
     places = layout.select("path", "record_idx", "file")
-    wanted = unpublished(places, output, "file") if resume else places
+    wanted = unpublished(places, output, "file", run_id) if resume else places
     sources = wanted_rows(shard_listing(files), wanted, ["path"])
     # A path listed twice gives the same file twice, with the same bytes.
     records = fetch_records(wanted, R.read_records(sources, ["path"]), ["path", "record_idx"])
-    publish_files(records, output, "file", "record", framed=True, run_id=run_id)
+    publish_files(records, output, "file", "record", framed=True, run_id=run_id, resumed=resume)
     return layout.select("rel_path", "record_idx", "label", "class_dir", "file_index", "record_md5")
 
 
@@ -341,9 +341,9 @@ def parsed_manifests(files: DataFrame) -> DataFrame:
     head = side.select(
         "rel_path",
         lines.alias("lines"),
-        F.regexp_extract(F.get(lines, 1), r"^Worker ID:[ \t]+([+-]?[0-9]+)$", 1).alias("_w"),
-        F.regexp_extract(F.get(lines, 2), r"^Record File:[ \t]+(.+)$", 1).alias("record_file"),
-        F.regexp_extract(F.get(lines, 3), r"^Num Files:[ \t]+([+-]?[0-9]+)$", 1).alias("_n"),
+        F.regexp_extract(F.get(lines, 1), r"\AWorker ID:[ \t]+([+-]?[0-9]+)\z", 1).alias("_w"),
+        F.regexp_extract(F.get(lines, 2), r"(?s)\ARecord File:[ \t]+(.+)\z", 1).alias("record_file"),
+        F.regexp_extract(F.get(lines, 3), r"\ANum Files:[ \t]+([+-]?[0-9]+)\z", 1).alias("_n"),
     )
     ok = (
         (F.get(F.col("lines"), 0) == "# Generated meta-data file")

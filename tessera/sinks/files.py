@@ -1,9 +1,10 @@
 """File sinks that write from executors: one file per row, or framed shards.
 
-Spark's own writers choose their file names; these sinks write files at
-computed paths.  Each file is written under a unique name in the run's staging
-folder and then moved to its final name, so a lost or retried task never leaves
-a partial file under a published name, and a rerun rewrites the same bytes.
+Spark's own writers choose their file names; these sinks write files at computed
+paths, in two steps.  First all files are written to the run's staging folder,
+where a file appears under its name only once it is complete.  Only when every
+task has succeeded are they moved to their final names, again by many tasks.  A run
+that fails leaves nothing under a final name, and can go on from what it staged.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.paths import class_dir_name, pad5
 from tessera.functions.tfrecord import frame_each
+from tessera.sources.tables import list_files
 from tessera.storage import filesystem, qualified
 
 WRITTEN = T.StructType(
@@ -33,18 +35,27 @@ WRITTEN = T.StructType(
 STAGING = "_staging"
 
 
+# Stores that show a file only once it is closed, so that it can be written in its place.
+_WHOLE_FILES = ("s3", "gcs", "abfs")
+
+
+def _ready(base: str, run_id: str) -> str:
+    """Where a run keeps complete files until it publishes them."""
+    return f"{base.rstrip('/')}/{STAGING}-{run_id}/ready"
+
+
 class _Publisher:
-    """Writes whole files atomically: staged under ``_staging-<run>``, then moved.
+    """Writes whole files atomically: to the run's staged files or, if ``direct``, to their final names.
 
-    A stopped run can leave partial files only inside its own staging folder,
-    never under a published name.
+    A stopped run can leave partial files only in its own staging folder.
     """
 
-    def __init__(self, root: str, skip_existing: bool, run_id: str):
+    def __init__(self, root: str, skip_existing: bool, run_id: str, direct: bool = False):
         self.fs, base = filesystem(root)
         self.base = base.rstrip("/")
         self.skip_existing = skip_existing
         self.staging = f"{self.base}/{STAGING}-{run_id}"
+        self.target = self.base if direct else _ready(self.base, run_id)
         self._dirs: set[str] = set()
 
     def path(self, rel: str) -> str:
@@ -58,24 +69,25 @@ class _Publisher:
             self.fs.create_dir(d, recursive=True)
             self._dirs.add(d)
 
-    def stage(self):
-        """An open stream to a new staged file, and that file's path."""
-        self._mkdir(self.staging)
-        tmp = f"{self.staging}/{uuid.uuid4().hex}.tmp"
+    def stage(self, rel: str) -> tuple[pa.NativeFile, str]:
+        """An open stream for the file ``rel``, and the path that it writes to."""
+        tmp = f"{self.target}/{rel}" if self.fs.type_name in _WHOLE_FILES else f"{self.staging}/{uuid.uuid4().hex}.tmp"
+        self._mkdir(tmp.rpartition("/")[0])
         return self.fs.open_output_stream(tmp), tmp
 
-    def move(self, tmp: str, rel: str) -> None:
-        final = self.path(rel)
-        self._mkdir(final.rpartition("/")[0])
-        self.fs.move(tmp, final)
+    def finish(self, tmp: str, rel: str) -> None:
+        final = f"{self.target}/{rel}"
+        if tmp != final:
+            self._mkdir(final.rpartition("/")[0])
+            self.fs.move(tmp, final)
 
     def publish(self, rel: str, data: bytes) -> bool:
         if self.skip_existing and self.exists(rel):
             return False
-        out, tmp = self.stage()
+        out, tmp = self.stage(rel)
         with out:
             out.write(data)
-        self.move(tmp, rel)
+        self.finish(tmp, rel)
         return True
 
 
@@ -87,8 +99,8 @@ def remove_staging(root: str, run_id: str) -> None:
         fs.delete_dir(path)
 
 
-def unpublished(df: DataFrame, root: str, file_col: str) -> DataFrame:
-    """The rows whose file is not yet under ``root``, looked up on the executors and kept.
+def unpublished(df: DataFrame, root: str, file_col: str, run_id: str) -> DataFrame:
+    """The rows whose file is neither under ``root`` nor staged by the run, looked up on the executors and kept.
 
     The answer is checkpointed: files appear while it is in use, and a repeated
     task must not take half of a shard for published.
@@ -98,8 +110,9 @@ def unpublished(df: DataFrame, root: str, file_col: str) -> DataFrame:
     def run(batches):
         fs, base = filesystem(root)
         for batch in batches:
-            infos = fs.get_file_info([f"{base.rstrip('/')}/{name}" for name in batch.column(file_col).to_pylist()])
-            yield batch.filter(pa.array([info.type != pafs.FileType.File for info in infos], pa.bool_()))
+            names = batch.column(file_col).to_pylist()
+            published, staged = (fs.get_file_info([f"{folder}/{name}" for name in names]) for folder in (base.rstrip("/"), _ready(base, run_id)))
+            yield batch.filter(pa.array([pafs.FileType.File not in (p.type, s.type) for p, s in zip(published, staged)], pa.bool_()))
 
     return df.mapInArrow(run, df.schema).checkpoint()
 
@@ -113,7 +126,7 @@ def write_files(
     framed: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Write each row's bytes to ``root/<path_col>``; returns one row per file.
+    """Stage each row's bytes as ``root/<path_col>``; returns one row per file.  ``publish_files`` also publishes them.
 
     With ``framed``, each row's bytes are written as a one-record TFRecord file.
     """
@@ -195,7 +208,7 @@ def write_shards(
     run_id: str | None = None,
     single_record: bool = False,
 ) -> DataFrame:
-    """Write one TFRecord file per shard, records in slot order.
+    """Stage one TFRecord file per shard, records in slot order; ``publish_shards`` also publishes them.
 
     With ``source_col``, a text sidecar listing the sources in record order is
     written beside each shard, before the shard itself, so an existing shard
@@ -221,7 +234,7 @@ def write_shards(
                 out.close()
                 if source_col:
                     pub.publish(sidecar_name(shard), manifest_text(pub.path(shard), sources).encode("utf-8"))
-                pub.move(tmp, shard)
+                pub.finish(tmp, shard)
             return shard, size, out is not None
 
         for batch in batches:
@@ -237,7 +250,7 @@ def write_shards(
                     if shard is not None:
                         done.append(finish())
                     shard, size, sources = of_shard, 0, []
-                    out, tmp = (None, None) if skip_existing and pub.exists(shard) else pub.stage()
+                    out, tmp = (None, None) if skip_existing and pub.exists(shard) else pub.stage(shard)
                 if out is not None:
                     out.write(frame)
                 size += len(frame)
@@ -260,27 +273,82 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def run_sink(written: DataFrame) -> int:
-    """Run a sink's plan and return the number of files it handled."""
+    """Run a plan that reports files and return their number."""
     return written.agg(F.count(F.lit(1))).collect()[0][0]
 
 
+def _move(names: DataFrame, root: str, run_id: str, sidecars: bool, back: bool = False) -> DataFrame:
+    """Move staged files to their final names, a shard's sidecar first, or back."""
+
+    def run(batches):
+        fs, base = filesystem(root)
+        folders = [_ready(base, run_id), base.rstrip("/")]
+        source, target = reversed(folders) if back else folders
+        made = set()
+        for batch in batches:
+            names = batch.column("file").to_pylist()
+            for rel in [n for name in names for n in ([sidecar_name(name), name] if sidecars else [name])]:
+                if fs.get_file_info(f"{source}/{rel}").type == pafs.FileType.File:
+                    folder = f"{target}/{rel}".rpartition("/")[0]
+                    if folder not in made:
+                        fs.create_dir(folder, recursive=True)
+                        made.add(folder)
+                    fs.move(f"{source}/{rel}", f"{target}/{rel}")
+                elif not back and fs.get_file_info(f"{target}/{rel}").type != pafs.FileType.File:
+                    raise FileNotFoundError(f"{rel} was neither staged nor published")
+            yield _report(names, [0] * len(names), [True] * len(names))
+
+    return names.select("file").mapInArrow(run, WRITTEN)
+
+
+def _publish(staged: DataFrame, root: str, run_id: str, resumed: bool, sidecars: bool = False) -> int:
+    """Stage files, publish them together once all are complete, and return their number.
+
+    If publishing fails, what was moved is moved back, so no part of the run's
+    output is seen; its staged files remain for a restart.
+    """
+    spark = staged.sparkSession
+    root = qualified(spark, root)
+    files = staged.checkpoint()
+    names = files.filter("written")
+    if resumed:
+        # Also what the stopped run had staged.
+        fs, base = filesystem(root)
+        ready = fs.get_file_info(_ready(base, run_id)).type == pafs.FileType.Directory
+        names = list_files(spark, _ready(root, run_id)).select(F.col("rel_path").alias("file")) if ready else names.limit(0)
+        sidecars = False
+    # A file may have been staged twice, from a repeated row; its name stands for work, so tasks are not merged by size.
+    names = names.select("file").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file").distinct()
+    try:
+        run_sink(_move(names, root, run_id, sidecars))
+    except Exception:
+        run_sink(_move(names, root, run_id, sidecars, back=True))
+        raise
+    remove_staging(root, run_id)
+    return files.count()
+
+
 def publish_shards(df: DataFrame, root: str, shard_col: str = "shard", slot_col: str = "slot", record_col: str = "record",
                    source_col: str | None = None, skip_existing: bool = False, run_id: str | None = None,
-                   single_record: bool = False) -> int:
-    """Write shards (see ``write_shards``) and remove this run's staging folder afterwards."""
+                   single_record: bool = False, resumed: bool = False) -> int:
+    """Write shards (see ``write_shards``) and publish them together; ``resumed`` runs also publish what they had staged."""
     run_id = run_id or uuid.uuid4().hex
-    files = run_sink(write_shards(df, root, shard_col, slot_col, record_col, source_col, skip_existing, run_id, single_record))
-    remove_staging(qualified(df.sparkSession, root), run_id)
-    return files
+    staged = write_shards(df, root, shard_col, slot_col, record_col, source_col, skip_existing, run_id, single_record)
+    return _publish(staged, root, run_id, resumed, sidecars=source_col is not None)
 
 
 def publish_files(df: DataFrame, root: str, path_col: str, content_col: str, skip_existing: bool = False,
-                  framed: bool = False, run_id: str | None = None) -> int:
-    """Write one file per row (see ``write_files``) and remove this run's staging folder afterwards."""
+                  framed: bool = False, run_id: str | None = None, resumed: bool = False) -> int:
+    """Write one file per row (see ``write_files``) and publish them together; ``resumed`` as in ``publish_shards``."""
     run_id = run_id or uuid.uuid4().hex
-    files = run_sink(write_files(df, root, path_col, content_col, skip_existing, framed, run_id))
-    remove_staging(qualified(df.sparkSession, root), run_id)
-    return files
+    return _publish(write_files(df, root, path_col, content_col, skip_existing, framed, run_id), root, run_id, resumed)
+
+
+def refuse_used(spark: SparkSession, output: str, trace: str) -> None:
+    """Raise FileExistsError if an earlier run left its ``trace`` (a table of every run) under ``output``."""
+    fs, base = filesystem(qualified(spark, output))
+    if fs.get_file_info(f"{base.rstrip('/')}/{trace}").type != pafs.FileType.NotFound:
+        raise FileExistsError(f"{output} holds the output of an earlier run: resume that run or choose a new folder")
 
 
 def kept_layout(spark: SparkSession, output: str, resume: bool, plan: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
@@ -291,6 +359,7 @@ def kept_layout(spark: SparkSession, output: str, resume: bool, plan: Callable[[
     ``resume``, the layout of the stopped run is read back instead of planned
     again, and that run goes on under its own id; if the run stopped before its
     layout was complete, it had published nothing and a new one starts.
+    Without it, a folder that an earlier run has used is refused.
     """
     folder = f"{output.rstrip('/')}/_layout"
     if resume:
@@ -298,6 +367,8 @@ def kept_layout(spark: SparkSession, output: str, resume: bool, plan: Callable[[
         for run in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
             if fs.get_file_info(f"{run.path}/_SUCCESS").type == pafs.FileType.File:
                 return run.base_name, spark.read.parquet(f"{folder}/{run.base_name}")
+    else:
+        refuse_used(spark, output, "_layout")
     run_id = uuid.uuid4().hex
     return run_id, write_table(plan(), f"{folder}/{run_id}")
 
@@ -311,7 +382,7 @@ def store_aside(df: DataFrame, root: str, name_col: str, content_col: str, run_i
     narrow = [c for c in df.columns if c != content_col]
 
     def run(batches):
-        pub = _Publisher(root, True, run_id)
+        pub = _Publisher(root, True, run_id, direct=True)
         for batch in batches:
             for name, data in zip(batch.column(name_col), batch.column(content_col)):
                 if name.is_valid:
@@ -326,7 +397,7 @@ def copy_files(df: DataFrame, source: str, source_col: str, root: str, path_col:
     source, root = qualified(df.sparkSession, source), qualified(df.sparkSession, root)
 
     def run(batches):
-        pub = _Publisher(root, False, run_id)
+        pub = _Publisher(root, False, run_id, direct=True)
         fs, base = filesystem(source)
         for batch in batches:
             files, sizes = batch.column(path_col).to_pylist(), []

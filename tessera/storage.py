@@ -53,3 +53,8 @@ def open_file(path: str) -> pa.NativeFile:
     folder, _, name = path.rpartition("/")
     fs, base = _folder(folder)
     return fs.open_input_file(f"{base.rstrip('/')}/{name}")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, inside = filesystem(qualified(spark, path))
+    return fs.get_file_info(inside).type == pafs.FileType.File

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import struct
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -121,3 +122,17 @@ def test_example_unparsable_inputs():
 def test_example_unknown_fields_are_skipped():
     record = bytes([0x10, 0x05]) + _len_field(1, b"")
     assert ex.decode_example(record) == {}
+
+
+def test_maps_encode_like_single_examples():
+    lists = {"bytes_list": None, "float_list": None, "int64_list": None}
+    maps = [
+        {"z": lists | {"bytes_list": [b"x" * 300, b""]}, "a": lists | {"int64_list": [-1, 1 << 40]}, "é": lists | {"float_list": [0.5, -2.0]}},
+        None, {}, {"empty": lists | {"int64_list": []}, "none": lists | {"bytes_list": []}}, {"k": lists | {"bytes_list": [b"y"]}},
+    ]
+    value = pa.struct([("bytes_list", pa.list_(pa.binary())), ("float_list", pa.list_(pa.float32())), ("int64_list", pa.list_(pa.int64()))])
+    column = pa.array([None if m is None else list(m.items()) for m in maps], pa.map_(pa.string(), value))
+    kinds = {"bytes_list": ex.BYTES, "float_list": ex.FLOAT, "int64_list": ex.INT64}
+    expected = [None if m is None else ex.encode_example({k: next((kinds[n], x) for n, x in v.items() if x is not None) for k, v in m.items()}) for m in maps]
+    assert ex.encode_maps(column).to_pylist() == expected
+    assert ex.encode_maps(column[2:]).to_pylist() == expected[2:]

@@ -127,23 +127,25 @@ def files_under(root: str) -> dict[str, int]:
 
 
 def check_restart(job, scratch_dir: str, blocked: str) -> None:
-    """A run that breaks off at the file ``blocked`` is restarted and ends as one clean run does."""
+    """A run that can't publish the file ``blocked`` publishes nothing; restarted, it ends as one clean run does."""
     clean_dir, out = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "stopped")
     clean = {tuple(r) for r in job(clean_dir, False).collect()}
-    # A folder in the place of a file makes the writer fail there, midway.
+    # A folder in the place of a file makes publishing fail there, midway.
     obstacle = os.path.join(out, blocked, "in-the-way")
     os.makedirs(obstacle)
     with pytest.raises(Exception):
         job(out, False)
     before = files_under(out)
-    assert any("_staging-" in name for name in before)  # the file being written when the run broke off
+    assert before and all(name.startswith("_staging-") for name in before)
     os.rmdir(obstacle)
     os.rmdir(os.path.dirname(obstacle))
+    with pytest.raises(FileExistsError):
+        job(out, False)
     assert {tuple(r) for r in job(out, True).collect()} == clean
     after = files_under(out)
     assert set(after) == set(files_under(clean_dir)) and not any("_staging" in d for d in os.listdir(out))
-    done = {name for name in before if "_staging-" not in name and not name.endswith(".metadata")}
-    assert done and all(after[name] == before[name] for name in done)  # published files were left alone
+    staged = {name.partition("/ready/")[2]: time for name, time in before.items() if "/ready/" in name}
+    assert staged and all(after[name] == time for name, time in staged.items())  # staged files were not written again
 
 
 def test_restarted_split_matches_uninterrupted_run(spark, scratch_dir):
