@@ -38,7 +38,7 @@ def prose(seed: int, words: int) -> str:
 ODD = [
     (3, "a b\tc", "s"), (1, "abc", "s"), (2, "a  b  c", None), (2, "a  b  c", None),
     (4, None, "s"), (5, "", None), (6, " \n", "t"), (None, "abc", "t"), (7, prose(1, 9000), "t"), (8, "é x", ""),
-]
+]
 
 
 def test_exact_copies_keep_one_row_per_group(spark):
