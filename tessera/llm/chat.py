@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import bound, running
+
 OPEN, CLOSE, NEXT, LINE = "<|im_start|>", "<|im_end|>\n", "<|im_sep|>", "<|im_line|>"
 TRAINED_ROLE = "assistant"
 
@@ -46,15 +48,21 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     parts = sorted_turns.select("conv_id", F.transform("turns", part).alias("parts"))
     whole = F.concat(F.array_join(F.transform("parts", lambda p: F.concat(p["mark"], p["text"])), ""), F.lit(CLOSE))
-    begun = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+    ends = running(F.transform("parts", lambda p: F.length(p["mark"]) + F.length(p["text"])), lambda a, b: a + b)
+
+    def span(p: Column, end: Column) -> Column:
+        return F.when(p["trained"], F.struct((end - F.length(p["text"])).cast("int").alias("start"), end.cast("int").alias("end")))
+
+    return parts.select("conv_id", whole.alias("formatted"), F.filter(F.zip_with("parts", ends, span), lambda s: s.isNotNull()).alias("loss_spans"))
 
-    def place(done: Column, p: Column) -> Column:
-        start = done["at"] + F.length(p["mark"])
-        end = start + F.length(p["text"])
-        spans = F.when(p["trained"], F.concat(done["spans"], F.array(F.struct(start.alias("start"), end.alias("end"))))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
 
-    return parts.select("conv_id", whole.alias("formatted"), F.aggregate("parts", begun, place)["spans"].alias("loss_spans"))
+def texts_at(text: Column, spans: Column) -> Column:
+    """The parts of ``text`` at ``spans`` of code points.
+
+    In UTF-32 every code point has four bytes, so a part is found without
+    reading the text before it.
+    """
+    return bound(F.encode(text, "UTF-32"), lambda wide: F.transform(spans, lambda s: F.decode(F.substring(wide, 4 * s["start"] + 1, 4 * (s["end"] - s["start"])), "UTF-32")))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -78,7 +86,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """
     read = format_conversations(turns).withColumn("turns", read_turns(F.col("formatted")))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    trained = F.transform("loss_spans", lambda s: unescaped(F.col("formatted").substr(s["start"] + 1, s["end"] - s["start"])))
+    trained = F.transform(texts_at(F.col("formatted"), F.col("loss_spans")), unescaped)
     read = read.withColumn("trained", F.array_join(trained, ""))
     return read.select(
         "conv_id",

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import table, text_or_empty, written
+from tessera.llm.tables import bound, running, table, text_or_empty, written
 from tessera.session import prepare
 
 ASSIGNMENT = r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -38,14 +38,38 @@ def matches(text: Column, pattern: str) -> Column:
     """All leftmost matches as ``(start, end, token)`` in code points, end exclusive."""
     tokens = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1))
     gaps = F.split(text, pattern, -1)
-    pairs = F.arrays_zip(tokens.alias("token"), F.slice(gaps, 1, F.size(tokens)).alias("gap"))
+    pairs = F.zip_with(tokens, F.slice(gaps, 1, F.size(tokens)), lambda token, gap: F.struct(token.alias("token"), gap.alias("gap")))
+
+    def placed(pair: Column, end: Column) -> Column:
+        return F.struct((end - F.length(pair["token"])).cast("int").alias("start"), end.cast("int").alias("end"), pair["token"].alias("token"))
+
+    def place(found: Column) -> Column:
+        lengths = F.transform(found, lambda pair: F.length(pair["gap"]) + F.length(pair["token"]))
+        return F.zip_with(found, running(lengths, lambda a, b: a + b), placed)
+
     empty = F.array().cast("array<struct<start:int,end:int,token:string>>")
+    return F.when(F.size(tokens) > 0, bound(pairs, place)).otherwise(empty)
+
+
+def apart_from(tokens: Column, known: Column) -> Column:
+    """The ``tokens``, which don't overlap each other, that no ``known`` span overlaps.
+
+    Both are put in one order.  A known span that begins before a token reaches
+    into it if the furthest end so far does; one that begins inside it comes next.
+    """
 
-    def step(found: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(found, F.lit(-1))["end"], F.lit(0)) + F.length(pair["gap"])
-        return F.concat(found, F.array(F.struct(start.alias("start"), (start + F.length(pair["token"])).alias("end"), pair["token"].alias("token"))))
+    def item(s: Column, token: Column) -> Column:
+        return F.struct(s["start"].alias("start"), token.isNotNull().alias("is_token"), s["end"].alias("end"), token.alias("token"))
 
-    return F.when(F.size(tokens) > 0, F.aggregate(pairs, empty, step)).otherwise(empty)
+    def free(items: Column) -> Column:
+        reached = running(F.transform(items, lambda i: F.when(i["is_token"], 0).otherwise(i["end"])), lambda a, b: F.greatest(a, b))
+        following = F.slice(items, F.lit(2), F.size(items))
+        clear = F.zip_with(items, reached, lambda i, end: F.when(i["is_token"] & (end <= i["start"]), i))
+        clear = F.zip_with(clear, following, lambda i, after: F.when(after.isNull() | (after["start"] >= i["end"]), i))
+        return F.filter(clear, lambda i: i.isNotNull())
+
+    items = F.concat(F.transform(known, lambda s: item(s, F.lit(None).cast("string"))), F.transform(tokens, lambda t: item(t, t["token"])))
+    return bound(F.array_sort(items), free)
 
 
 def randomness_p_value(token: Column) -> Column:
@@ -68,17 +92,27 @@ def randomness_p_value(token: Column) -> Column:
     runs = F.length(F.regexp_replace(classes, r"(.)\1*", "x"))
     pairs = F.greatest(F.length(classes) - 1, F.lit(1))
     switching = (runs - 1 - _TEXT_SWITCHES * pairs) / F.sqrt(_TEXT_SWITCHES * (1 - _TEXT_SWITCHES) * pairs)
-    codes = F.transform(letters, lambda c: F.position(c, F.lit(_ALPHABET)).cast("double"))
-    mean = F.aggregate(codes, F.lit(0.0), lambda t, x: t + x) / n
-    around = F.transform(codes, lambda x: x - mean)
-    variance = F.aggregate(around, F.lit(1e-9), lambda t, x: t + x * x)
-    products = F.zip_with(F.slice(around, F.lit(1), F.size(around) - 1), F.slice(around, F.lit(2), F.size(around) - 1), lambda x, y: x * y)
-    serial = F.aggregate(products, F.lit(0.0), lambda t, x: t + x) / variance
-    z = (uniform + switching) / F.sqrt(F.lit(2.0))
-    tail = 1 / (1 + F.exp(F.greatest(F.lit(-300.0), F.least(F.lit(300.0), 1.5976 * z + 0.070566 * z * z * z))))
+    serial = serial_correlation(F.transform(letters, lambda c: F.position(c, F.lit(_ALPHABET)).cast("double")))
+    tail = bound((uniform + switching) / F.sqrt(F.lit(2.0)), lambda z: 1 / (1 + F.exp(F.greatest(F.lit(-300.0), F.least(F.lit(300.0), 1.5976 * z + 0.070566 * z * z * z)))))
     return F.when(F.abs(serial) * F.sqrt(n) > 3, 1.0).otherwise(tail)
 
 
+def serial_correlation(numbers: Column) -> Column:
+    """How far each number of an array follows from the one before it."""
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda t, x: t + x)
+
+    def of_deviations(d: Column) -> Column:
+        pairs = F.zip_with(F.slice(d, F.lit(1), F.size(d) - 1), F.slice(d, F.lit(2), F.size(d) - 1), lambda x, y: x * y)
+        return total(pairs) / (total(F.transform(d, lambda x: x * x)) + 1e-9)
+
+    def of_numbers(values: Column) -> Column:
+        return bound(total(values) / F.size(values), lambda mean: bound(F.transform(values, lambda x: x - mean), of_deviations))
+
+    return bound(numbers, of_numbers)
+
+
 def length_class(span: Column) -> Column:
     return F.floor(F.log2((span["end"] - span["start"]).cast("double"))).cast("int")
 
@@ -106,10 +140,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     assigned = F.filter(matches(text, ASSIGNMENT.replace("([A", "(?:[A")), lambda s: F.length(F.regexp_extract(s["token"], ASSIGNMENT, 1)) >= MIN_ASSIGNED)
     found = docs.select("doc_id", assigned.alias("assign"), matches(text, ACCESS_KEY).alias("access"), matches(text, HEX_RUN).alias("hex"), matches(text, TOKEN).alias("tokens"))
     known = F.concat(*[_as_spans(name, kind) for kind, name in enumerate(KINDS[:3])])
-    mixed = F.filter("tokens", lambda s: s["token"].rlike("[0-9]") & s["token"].rlike("[A-Za-z]"))
-    found = found.select("doc_id", F.array_sort(known).alias("known"), mixed.alias("tokens"))
-    free = F.filter("tokens", lambda t: ~F.exists("known", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    tested = F.transform(free, lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), randomness_p_value(t["token"]).alias("p")))
+    found = found.select("doc_id", F.array_sort(known).alias("known"), "tokens")
+    tested = F.transform(apart_from(F.col("tokens"), F.col("known")), lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), randomness_p_value(t["token"]).alias("p")))
     scanned = written(found.select("doc_id", "known", tested.alias("tested")), "secret-spans")
 
     candidates = scanned.select(F.explode("tested").alias("t")).select(length_class(F.col("t")).alias("length_class"), "t.p")

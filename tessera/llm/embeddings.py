@@ -30,7 +30,8 @@ from tessera.session import prepare
 MIN_COSINE = 0.95
 WINDOW = 2048
 MISS = 1e-4
-_BLOCK = 1024
+_BLOCK = 4096
+_SLICE = 512
 _BITS = 63
 # The normal distribution function, to be interpolated.
 _AT = np.linspace(-5, 5, 1001)
@@ -143,7 +144,7 @@ def _joining_links(vectors: DataFrame, min_cosine: float, window: int, seed: int
     """Links ``a, b`` that hold the components of near vectors together."""
     left, rows, done, found = vectors.select("node", "embedding", F.lit(0.0).alias("miss")), vectors.count(), 0, []
     passes = passes_needed(rows, min_cosine, window)
-    while -(-rows // window) > passes:
+    while rows and (not found or -(-rows // window) > passes):
         found.append(_links_by_passes(left, range(done, done + passes), rows, min_cosine, window, seed))
         done += passes
         measured = found[-1].filter("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("miss").alias("more"))
@@ -162,11 +163,14 @@ def _count_links(min_cosine: float):
 
     def count(part: pd.DataFrame) -> pd.DataFrame:
         unit, copies, side = _unit(part["embedding"]), part["copies"].to_numpy(), part["side"].to_numpy()
-        near = unit @ unit.T >= min_cosine
-        np.fill_diagonal(near, True)
-        if part["low"].iloc[0] != part["high"].iloc[0]:
-            near &= side[:, None] != side
-        return pd.DataFrame({"node": part["node"], "near": near @ copies})
+        found, apart = [], part["low"].iloc[0] != part["high"].iloc[0]
+        for start in range(0, len(unit), _SLICE):
+            near = unit[start : start + _SLICE] @ unit.T >= min_cosine
+            near[np.arange(len(near)), np.arange(start, start + len(near))] = True
+            if apart:
+                near &= side[start : start + _SLICE, None] != side
+            found.append(near @ copies)
+        return pd.DataFrame({"node": part["node"], "near": np.concatenate(found)})
 
     return count
 
@@ -177,19 +181,19 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, window: int
     Vectors link at a cosine of at least ``min_cosine``.  Null, empty and zero
     vectors, those with null or non-finite parts and rows without ``vec_id``
     link with nothing; vectors of different lengths never link.  Equal vectors
-    link like any others.  Rows that repeat a ``vec_id`` share its links.  Other
-    columns are not read; no rows give no rows.
+    link like any others.  Rows that repeat a ``vec_id`` are vectors of their own.
+    Other columns are not read; no rows give no rows.
     """
     prepare(vectors.sparkSession)
     broken = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.col("vec_id").isNotNull() & ~broken & F.exists("embedding", lambda x: x != 0)
     rows = vectors.select("vec_id", "embedding", F.coalesce(usable, F.lit(False)).alias("usable"))
-    distinct = rows.filter("usable").groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
-    distinct = written(distinct, "distinct-vectors")
+    distinct = rows.filter("usable").groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    distinct = written(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     roots = components(_joining_links(distinct, min_cosine, window, seed))
 
     members = distinct.join(roots, "node")
-    blocks = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("blocks"), F.min("node").alias("component_id"))
+    blocks = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("blocks"), F.min("first_id").alias("component_id"))
     members = members.join(blocks, "root").withColumn("side", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other"))
@@ -197,7 +201,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, window: int
     near = counted.groupBy("node").agg(F.sum("near").alias("near"))
 
     result = distinct.join(near, "node", "left").join(members.select("node", "component_id"), "node", "left")
-    result = result.select("embedding", (F.coalesce("near", "copies") - 1).alias("n_links"), F.coalesce("component_id", "node").alias("component_id"))
+    result = result.select("embedding", (F.coalesce("near", "copies") - 1).alias("n_links"), F.coalesce("component_id", "first_id").alias("component_id"))
     linked = rows.filter("usable").join(result, "embedding").select("vec_id", "n_links", "component_id")
     return linked.unionByName(rows.filter("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))
 

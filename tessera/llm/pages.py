@@ -52,6 +52,7 @@ STOP_WORDS = frozenset(
 _SKIPPED = frozenset("script style noscript template iframe svg object select button textarea title head canvas audio video".split())
 _CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol dl table tr td th figure blockquote details dialog fieldset".split())
 _BREAKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre hr caption figcaption summary address thead tbody tfoot legend".split())
+_ENDED_BY = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
 _BOILERPLATE = frozenset("nav footer aside dialog".split())
 _NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disclaimer|footer|masthead|menu|nav\w*|newsletter"
@@ -61,16 +62,37 @@ _NAMES = re.compile(
 _TALK = re.compile(r"(?:^|[\s_-])(?:comments?|replies|respond)(?:$|[\s_-])", re.I)
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?][^>]*+>", re.S)
+_TAG_START = re.compile(r"<[/!?]?[a-zA-Z-]")
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=\s|/|$)""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 _DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff]")
 
 
+class Place:
+    """An open container, with its parent and a container further out, by which common ones are found quickly at any depth."""
+
+    __slots__ = ("depth", "far", "parent")
+
+    def __init__(self, parent: Place | None = None):
+        self.parent, self.depth = parent or self, parent.depth + 1 if parent else 0
+        even = parent and parent.depth - parent.far.depth == parent.far.depth - parent.far.far.depth
+        self.far = parent.far.far if even else self.parent
+
+    def apart(self, other: Place) -> int:
+        """How many containers hold only one of the two places."""
+        a, b = (self, other) if self.depth >= other.depth else (other, self)
+        while a.depth > b.depth:
+            a = a.far if a.far.depth >= b.depth else a.parent
+        while a is not b:
+            a, b = (a.far, b.far) if a.far is not b.far else (a.parent, b.parent)
+        return self.depth + other.depth - 2 * a.depth
+
+
 @dataclass
 class Block:
     text: str
     linked: int  # characters inside links
-    path: tuple[int, ...]  # numbers of the open containers
+    place: Place  # the innermost open container
     boilerplate: bool
     article: int  # number of the enclosing article or main element, or 0
     named: tuple[tuple[int, bool], ...] = ()  # open containers named like boilerplate, and whether like a discussion
@@ -116,17 +138,31 @@ def _boilerplate_name(tag: str, attributes: str) -> str | None:
 
 def blocks_of(html: str) -> Iterator[Block]:
     """The blocks of text of a page in order, with references decoded and white space joined."""
-    stack: list[tuple[str, int, bool, int, tuple]] = []  # tag, number, boilerplate, article, named
+    page = Place()
+    stack: list[tuple[str, Place, bool, int, tuple]] = []  # tag, place, boilerplate, article, named
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked, in_link, number, at = 0, False, 0, 0
 
     def block() -> Block | None:
         text = " ".join(unescape("".join(parts)).split())
-        _, _, boilerplate, article, named = stack[-1] if stack else ("", 0, False, 0, ())
-        return Block(text, linked, tuple(s[1] for s in stack), boilerplate, article, named) if text else None
-
+        _, place, boilerplate, article, named = stack[-1] if stack else ("", page, False, 0, ())
+        return Block(text, linked, place, boilerplate, article, named) if text else None
+
+    def close(tags: tuple[str, ...]) -> None:
+        """Close the innermost container of these kinds and all inside it."""
+        while True:
+            tag = stack.pop()[0]
+            opened[tag] -= 1
+            if tag in tags:
+                return
+
+    # A tag or comment that begins behind the last '>' never ends; browsers drop it.
+    last = html.rfind(">") + 1
+    unended = _TAG_START.search(html, last)
+    html = html[: unended.start()] if unended else html
     while at < len(html):
-        found = _TAG.search(html, at)
+        found = _TAG.search(html, at, last)
         text = html[at : found.start() if found else len(html)]
         if text:
             parts.append(text)
@@ -134,6 +170,8 @@ def blocks_of(html: str) -> Iterator[Block]:
         if not found:
             break
         at = found.end()
+        if at == last and found[0].startswith("<!--") and not found[0].endswith("-->"):
+            break
         closing, tag, attributes = found[1], (found[2] or "").lower(), found[3]
         if tag == "br":
             parts.append(" ")
@@ -150,14 +188,18 @@ def blocks_of(html: str) -> Iterator[Block]:
             if tag in _CONTAINERS:
                 if not closing:
                     number += 1
-                    _, _, inside, article, named = stack[-1] if stack else ("", 0, False, 0, ())
+                    # A new row or cell ends the open one of the same table.
+                    ends = _ENDED_BY.get(tag, ())
+                    if any(opened[t] for t in ends) and (inner := next(s[0] for s in reversed(stack) if s[0] in ends or s[0] == "table")) != "table":
+                        close((inner,))
+                    _, place, inside, article, named = stack[-1] if stack else ("", page, False, 0, ())
                     boilerplate = inside or _is_boilerplate(tag, attributes, bool(article))
                     if name := _boilerplate_name(tag, attributes):
                         named = (*named, (number, bool(_TALK.search(name))))
-                    stack.append((tag, number, boilerplate, article or (number if tag in ("article", "main") else 0), named))
-                elif any(s[0] == tag for s in stack):
-                    while stack.pop()[0] != tag:
-                        pass
+                    opened[tag] += 1
+                    stack.append((tag, Place(place), boilerplate, article or (number if tag in ("article", "main") else 0), named))
+                elif opened[tag]:
+                    close((tag,))
                 in_link = False
     if done := block():
         yield done
@@ -237,9 +279,7 @@ def _closest(blocks: list[Block], labels: list[bool | None], step: int) -> list[
 
 
 def _distance(blocks: list[Block], i: int, j: int) -> int:
-    a, b = blocks[i].path, blocks[j].path
-    shared = sum(1 for x, y in zip(a, b, strict=False) if x == y)
-    return abs(i - j) + _FAR * (len(a) + len(b) - 2 * shared)
+    return abs(i - j) + _FAR * blocks[i].place.apart(blocks[j].place)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -108,7 +108,10 @@ def _located(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFra
         automaton.make_automaton()
         rows = []
         for doc_id, sha, text in zip(batch["doc_id"], batch["words_sha256"], batch["text"], strict=True):
-            codes = word_codes(split_words(text))
+            words = split_words(text)
+            if hashlib.sha256(b" ".join(words)).hexdigest() != sha:
+                continue  # another text under the same doc_id
+            codes = word_codes(words)
             ends = np.array([end for end, _ in automaton.iter(tuple((codes & np.uint64(0xFFFF)).tolist()))], dtype="int64")
             # A passage holds a phrase that ends at e if it begins between e - width + 1 and e - PHRASE_WORDS + 1.
             last = len(codes) - width
@@ -118,7 +121,8 @@ def _located(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFra
             starts = np.flatnonzero(np.cumsum(edges)[: last + 1] > 0)
             one, two = (passage_digests(codes, width, m)[starts].view("int64") for m in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
             rows.append((doc_id, sha, text, starts.astype("int32"), one, two))
-        yield pd.DataFrame(rows, columns=["doc_id", "words_sha256", "text", "start", "one", "two"])
+        if rows:
+            yield pd.DataFrame(rows, columns=["doc_id", "words_sha256", "text", "start", "one", "two"])
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = PASSAGE_WORDS) -> DataFrame:
@@ -151,13 +155,14 @@ def remove_repeated_passages(docs: DataFrame, width: int = PASSAGE_WORDS) -> Dat
     wanted = wanted.select(F.col("doc_id").alias("id"), "words_sha256", F.col("p.low").alias("low"), F.col("p.high").alias("high"))
     searched = docs.join(wanted, docs["doc_id"] == wanted["id"]).drop("id")
     schema = "doc_id long, words_sha256 string, text string, start array<int>, one array<long>, two array<long>"
-    located = written(searched.mapInPandas(lambda b: _located(b, width), schema), "located-passages")
+    located = searched.mapInPandas(lambda b: _located(b, width), schema).withColumn("text_row", F.monotonically_increasing_id())
+    located = written(located, "located-passages")
 
-    passages = located.select("doc_id", F.explode(F.arrays_zip("start", "one", "two")).alias("w")).select("doc_id", "w.start", "w.one", "w.two")
+    passages = located.select("doc_id", "text_row", F.explode(F.arrays_zip("start", "one", "two")).alias("w")).select("doc_id", "text_row", "w.start", "w.one", "w.two")
     owners = passages.groupBy("one", "two").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).filter("owner < last").drop("last")
     owners = written(owners, "passage-owners")
     repeated = passages.join(owners, ["one", "two"]).filter("owner < doc_id")
-    cuts = repeated.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("start").alias("starts"))
+    cuts = repeated.groupBy("text_row").agg(F.collect_list("start").alias("starts"))
 
     @F.pandas_udf("n_removed long, kept_sha256 string, kept_text string")
     def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
@@ -169,8 +174,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = PASSAGE_WORDS) -> Dat
             rows.append((int(gone.sum()), hashlib.sha256(kept).hexdigest(), kept.decode()))
         return pd.DataFrame(rows, columns=["n_removed", "kept_sha256", "kept_text"])
 
-    shortened = located.select("doc_id", "words_sha256", "text").join(cuts, F.col("doc_id") == F.col("id"))
+    shortened = located.select("doc_id", "words_sha256", "text", "text_row").join(cuts, "text_row")
     shortened = shortened.select(F.col("doc_id").alias("id"), F.col("words_sha256").alias("sha"), cut("text", "starts").alias("c"))
+    # Rows that repeat were cut alike, and each of them takes the one result.
+    shortened = shortened.select("id", "sha", "c.*").drop_duplicates(["id", "sha"])
 
     whole = profiles.drop("low", "high").join(firsts, "words_sha256", "left")
     copy = (F.col("doc_id") > F.col("first_id")) & (F.col("n_words") >= width)
@@ -178,9 +185,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = PASSAGE_WORDS) -> Dat
     return result.select(
         "doc_id",
         "n_words",
-        F.when(copy, F.col("n_words")).otherwise(F.coalesce("c.n_removed", F.lit(0))).alias("n_removed"),
-        F.when(copy, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("c.kept_sha256", "words_sha256")).alias("kept_sha256"),
-        "c.kept_text",
+        F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
+        F.when(copy, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "words_sha256")).alias("kept_sha256"),
+        "kept_text",
     )
 
 

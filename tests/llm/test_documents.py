@@ -120,6 +120,14 @@ def test_repeated_passages(spark):
     assert found == sorted(expected)
 
 
+def test_repeated_passages_in_repeated_rows_and_reused_ids(spark):
+    shared = prose(9, 60)
+    cut, other = f"{shared} {prose(11, 9)}", f"{prose(12, 70)} {shared}"
+    rows = [(1, shared + " end", "s"), (2, cut, "s"), (2, cut, "s"), (2, other, "s"), (3, cut, "s")]
+    found = sorted((r.doc_id, r.n_words, r.n_removed) for r in remove_repeated_passages(documents(spark, rows)).collect())
+    assert found == [(1, 61, 0), (2, 69, 60), (2, 69, 60), (2, 130, 60), (3, 69, 69)]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, prose(i, 5 + i % 40), f"s{i % 4 if i % 3 else 0}") for i in range(900)] + ODD
     mix = mix_sources(documents(spark, rows)).toPandas()
