@@ -1,4 +1,4 @@
-"""Jobs that mend existing folders: damaged shards, mislabelled class trees, lost image files."""
+"""Jobs that mend existing folders: damaged shards, recalled images, mislabelled class trees, lost image files."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions import example as ex
 from tessera.functions import paths as P
-from tessera.functions.tfrecord import frame_records, salvage_frames, scan_frames
+from tessera.functions.tfrecord import BAD_CHECKSUM, TRUNCATED, frame_records, salvage_frames, scan_frames
+from tessera.operators.joins import wanted_rows
 from tessera.plans.shards import FILENAME_KEY, LABEL_KEY, manifest_files, shard_listing, sidecar_text
 from tessera.session import new_run_dir, prepare
 from tessera.sinks.files import publish_files, write_table
@@ -59,6 +60,85 @@ def salvage_damaged_shards(spark: SparkSession, root: str) -> DataFrame:
     return salvage_job(spark, files, new_run_dir(spark, "salvage"))
 
 
+BACKGROUND_KEY = "image/bg_filename"
+FIRST_FRAMES = "/000000_"  # in the path of every camera's first, badly exposed frame
+
+
+def recalled_source(record: bytes, marked: bytes) -> bytes | None:
+    """The path of the image or background for which a record is recalled: the first that contains ``marked``."""
+    try:
+        features = ex.decode_example(record, frozenset((FILENAME_KEY, BACKGROUND_KEY)))
+    except ex.DecodeError:
+        return None
+    for kind, values in (features.get(key, (None, [])) for key in (FILENAME_KEY, BACKGROUND_KEY)):
+        if kind == ex.BYTES and values and marked in values[0]:
+            return values[0]
+    return None
+
+
+def without_recalled(files: DataFrame, marked: str) -> DataFrame:
+    """Shard files with what a recall does to them, and the kept records' frames as ``content``.
+
+    ``status`` is 'unchanged', 'rewritten', 'deleted' (no record is left) or
+    'damaged' (unread records may be recalled ones; counts are null).
+    ``recalled`` lists the removed records with the path they came from.
+    """
+    schema = "path string, rel_path string, status string, kept long, removed long, recalled array<struct<record_idx:long,source:binary>>, content binary"
+    listed = pa.list_(pa.struct([("record_idx", pa.int64()), ("source", pa.binary())]))
+    text = marked.encode()
+
+    def judge(content: bytes, scan) -> tuple:
+        if scan.status in (BAD_CHECKSUM, TRUNCATED):
+            return "damaged", None, None, [], None
+        sources = [recalled_source(content[o : o + n], text) for o, n in scan.frames]
+        recalled = [{"record_idx": i, "source": source} for i, source in enumerate(sources) if source is not None]
+        kept = len(sources) - len(recalled)
+        if not recalled:
+            return "unchanged", kept, 0, [], None
+        frames = b"".join(content[o - 12 : o + n + 4] for (o, n), source in zip(scan.frames, sources) if source is None)
+        return "rewritten" if kept else "deleted", kept, len(recalled), recalled, frames
+
+    def run(batches):
+        for batch in batches:
+            contents = [content or b"" for content in batch.column("content").to_pylist()]
+            columns = zip(*map(judge, contents, scan_frames(contents))) if contents else [[]] * 5
+            kinds = [pa.string(), pa.int64(), pa.int64(), listed, pa.binary()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("path"), batch.column("rel_path"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                names=["path", "rel_path", "status", "kept", "removed", "recalled", "content"],
+            )
+
+    return shard_listing(files).select("path", "rel_path", "content").mapInArrow(run, schema)
+
+
+def recall_job(spark: SparkSession, files: DataFrame, output: str, marked: str) -> DataFrame:
+    """Remove every record whose image or background path contains ``marked``.
+
+    Only shards that hold some are written, to the same place below ``output``,
+    with a sidecar of the kept records.  Damaged shards are copied to
+    ``output/_damaged``; removed records are listed under ``output/_removed``.
+    """
+    done = without_recalled(files, marked)
+    report = write_table(tables.once_per_path(done.drop("content")), output + "/_recall")
+    removed = report.select("rel_path", F.explode("recalled").alias("r")).select("rel_path", "r.record_idx", F.col("r.source").cast("string").alias("source"))
+    write_table(removed, output + "/_removed")
+    damaged = wanted_rows(files.select("path", "rel_path", "content"), report.filter("status = 'damaged'"), ["path"])
+    publish_files(damaged, output + "/_damaged", "rel_path", "content")
+    changed = wanted_rows(files.select("path", "rel_path", "content"), report.filter("status = 'rewritten'"), ["path"])
+    # A path listed twice is written twice with the same bytes.
+    rewritten = without_recalled(changed, marked).withColumn("path", F.concat(F.lit(output + "/"), "rel_path"))
+    publish_files(rewritten, output, "rel_path", "content")
+    sidecars = manifest_files(rewritten).select(P.sidecar_path("rel_path").alias("sidecar"), F.encode(sidecar_text("path", "files"), "UTF-8").alias("text"))
+    publish_files(sidecars, output, "sidecar", "text")
+    return report.select("rel_path", "status", "kept", "removed")
+
+
+def recall_images(spark: SparkSession, root: str) -> DataFrame:
+    """Remove the first frame of every camera from all packed shards."""
+    files = tables.read_table(prepare(spark), root, tables.SHARD_FILES)
+    return recall_job(spark, files, new_run_dir(spark, "recall"), FIRST_FRAMES)
+
+
 def relabelled(files: DataFrame) -> DataFrame:
     """Class-tree files (path, rel_path, label, content) with their records' labels set to the directory's.
 

@@ -40,6 +40,27 @@ def test_salvage_writes_repaired_shards(spark, scratch_dir):
     assert sorted(os.listdir(scratch_dir + "/out/b")) == ["hurt.metadata", "hurt.tfrecord"]
 
 
+def test_recall_rewrites_only_shards_with_recalled_images(spark, scratch_dir):
+    good, bad = labelled([1], "cam/000001_rgb.jpg"), labelled([1], "cam/000000_rgb.jpg")
+    behind = ex.encode_example({"image/filename": (ex.BYTES, [b"cam/2.jpg", b"cam/000000_x"]), "image/bg_filename": (ex.BYTES, [b"\xff/000000_e.jpg"])})
+    second = ex.encode_example({"image/filename": (ex.BYTES, [b"cam/2.jpg", b"cam/000000_x"])})  # only a first value counts
+    files = {
+        "b/mixed.tfrecord": frame_records([good, bad, b"\xff", behind, second]), "b/clean": frame_records([good]), "b/gone": frame_records([bad]),
+        "b/hurt": frame_each([bad])[0] + damaged(frame_each([good])[0]), "b/empty": b"", "b/mixed.metadata": b"old",
+    }
+    df = listing(spark, "/data", files)
+    out = scratch_dir + "/out"
+    rows = {tuple(r) for r in repairs.recall_job(spark, df.union(df), out, "/000000_").collect()}
+    assert rows == {("b/mixed.tfrecord", "rewritten", 3, 2), ("b/clean", "unchanged", 1, 0), ("b/gone", "deleted", 0, 1), ("b/hurt", "damaged", None, None), ("b/empty", "unchanged", 0, 0)}
+    assert sorted(os.listdir(out + "/b")) == ["mixed.metadata", "mixed.tfrecord"] and os.listdir(out + "/_damaged/b") == ["hurt"]
+    assert read_shard(out + "/b/mixed.tfrecord") == [good, b"\xff", second]
+    with open(out + "/b/mixed.metadata") as f:
+        assert f.read().split("\n")[3:] == ["Num Files:     3", "File List:", "cam/000001_rgb.jpg", "", "cam/2.jpg", ""]
+    assert {(r.rel_path, r.record_idx) for r in spark.read.parquet(out + "/_removed").collect()} == {("b/mixed.tfrecord", 1), ("b/mixed.tfrecord", 3), ("b/gone", 0)}
+    again = repairs.recall_job(spark, scan_files(spark, out, "rel_path LIKE 'b/%'"), scratch_dir + "/two", "/000000_").collect()
+    assert [tuple(r) for r in again] == [("b/mixed.tfrecord", "unchanged", 3, 0)]
+
+
 def test_scan_finds_files_whatever_their_names(spark, scratch_dir):
     contents = {name: name.encode() for name in ("a/x.jpg", "a/_cal.jpg", ".cam/y.jpg", "top", "a b/c/d'e")} | {"a/empty": b""}
     for name, content in contents.items():
