@@ -6,7 +6,8 @@ digest in a RocksDB state store, without expiry: the row that stays and the
 number of rows seen.  Documents that hit an existing digest are then compared
 with the kept document by their full text, so a digest collision never drops
 a document.  With a ``state_dir``, the state outlives the run and later runs
-see the documents of earlier ones.
+see the documents of earlier ones; their texts are then kept beside the state,
+where a hit finds the one to compare with.
 """
 
 from __future__ import annotations
@@ -43,7 +44,8 @@ def mark_exact_copies(docs: DataFrame, state_dir: str | None = None, digest: Cal
     (null last), then the first stored row, so exactly one row of a group is
     kept even if whole rows repeat.  Null texts are equal to empty ones.
     Other columns of ``docs`` play no part, whatever their names; an empty
-    table gives an empty result.
+    table gives an empty result.  With a ``state_dir``, groups include the
+    documents of earlier runs, but only rows of ``docs`` are returned.
 
     Returns ``doc_id, keep_id, group_size, kept, text_digest, file, row``, one
     row per input row; ``file`` and ``row`` locate it in the stored table.
@@ -51,47 +53,78 @@ def mark_exact_copies(docs: DataFrame, state_dir: str | None = None, digest: Cal
     docs = _stored(docs)
     spark = docs.sparkSession
     place = docs.metadataColumn("_metadata")
+    run = new_run_dir(spark, "exact-dedup")
+    batch = run.rsplit("-", 1)[-1]
     texts = docs.select(
         "doc_id",
         place["file_path"].alias("file"),
         place["row_index"].alias("row"),
+        F.lit(batch).alias("batch"),
         F.length(text_or_empty()).alias("n_chars"),
         normalised().alias("content"),
     ).withColumn("text_digest", digest(F.col("content")))
-    run = new_run_dir(spark, "exact-dedup")
-    state_dir = state_dir or run
-    arrived = texts.drop("content")
-    batch = f"{state_dir}/arrivals/{run.rsplit('/', 1)[-1]}"
-    arrived.write.parquet(batch)
-    arrived = spark.read.schema(arrived.schema).parquet(batch)
-    groups = _update_state(arrived, state_dir, run)
-
-    hits = texts.join(groups.filter("group_size > 1"), "text_digest")
-    hits = written(hits, "digest-hits")
-    stays = (F.col("file") == F.col("keep.file")) & (F.col("row") == F.col("keep.row"))
-    originals = hits.filter(stays).select("text_digest", F.col("content").alias("original"))
+    arrivals = f"{state_dir or run}/arrivals"
+
+    def stored_texts(batches: list[str]) -> DataFrame:
+        return spark.read.schema(texts.schema).parquet(*[f"{arrivals}/{name}" for name in batches])
+
+    narrow = texts.drop("content")
+    (texts if state_dir else narrow).write.parquet(f"{arrivals}/{batch}")
+    arrived = spark.read.schema(narrow.schema).parquet(f"{arrivals}/{batch}")
+    groups = _update_state(arrived, state_dir or run, run)
+
+    repeated = groups.filter("group_size > 1")
+    hits = written((stored_texts([batch]) if state_dir else texts).drop("batch").join(repeated, "text_digest"), "digest-hits")
+    original = [F.col("text_digest"), F.col("content").alias("original")]
+    originals = hits.filter(_stays()).select(*original)
+    if state_dir:
+        elsewhere = repeated.filter(F.col("keep.batch") != batch)
+        # One name per earlier run at most.
+        runs = [r[0] for r in elsewhere.select("keep.batch").distinct().collect()]
+        if runs:
+            earlier = stored_texts(runs).join(elsewhere, "text_digest").filter(_stays() & (F.col("batch") == F.col("keep.batch")))
+            originals = originals.unionByName(earlier.select(*original))
     collided = hits.join(originals, "text_digest").filter("content <> original").select("text_digest")
     collided = written(collided, "digest-collisions")
     if collided.isEmpty():
         return _decide(arrived, groups, "text_digest")
     clear = _decide(arrived.join(collided, "text_digest", "left_anti"), groups, "text_digest")
     apart = hits.drop("keep", "group_size").join(collided, "text_digest", "left_semi")
-    return clear.unionByName(_decide(apart, apart.groupBy("content").agg(*_entry()), "content"))
+    members = apart.withColumn("batch", F.lit(batch))
+    if state_dir:
+        everything = spark.read.schema(texts.schema).option("recursiveFileLookup", "true").parquet(arrivals)
+        members = everything.join(collided, "text_digest", "left_semi")
+    return clear.unionByName(_decide(apart, members.groupBy("content").agg(*_entry()), "content"))
 
 
 def _stored(docs: DataFrame) -> DataFrame:
-    """``docs`` as read from files, which gives every row a locator; written first if it was not."""
+    """``docs`` as read from files, which gives every row a locator of its own; written first if it was not.
+
+    Only columns may have been picked or computed and rows left out since the
+    files were read: after ``explode``, joins or unions, rows share locators.
+    """
     prepare(docs.sparkSession)
-    try:
-        docs.select(docs.metadataColumn("_metadata")["row_index"])
-        return docs
-    except AnalysisException:
-        return written(docs, "documents")
+    plan = docs._jdf.queryExecution().analyzed()
+    repeatable = plan.deterministic()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.children().head()
+    if repeatable and plan.nodeName().startswith("LogicalRelation"):
+        try:
+            docs.select(docs.metadataColumn("_metadata")["row_index"])
+            return docs
+        except AnalysisException:
+            pass
+    return written(docs, "documents")
+
+
+def _stays() -> Column:
+    """Whether a row is the one that its group's entry keeps."""
+    return (F.col("file") == F.col("keep.file")) & (F.col("row") == F.col("keep.row"))
 
 
 def _entry() -> list[Column]:
     """What the state keeps per digest: the row that stays and how many rows were seen."""
-    order = F.struct((-F.col("n_chars")).alias("longest"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "file", "row")
+    order = F.struct((-F.col("n_chars")).alias("longest"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "file", "row", "batch")
     return [F.min(order).alias("keep"), F.count(F.lit(1)).alias("group_size")]
 
 
@@ -126,9 +159,8 @@ def _update_state(arrived: DataFrame, state_dir: str, run: str) -> DataFrame:
 
 
 def _decide(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    kept = (F.col("file") == F.col("keep.file")) & (F.col("row") == F.col("keep.row"))
     joined = rows.join(groups, key)
-    return joined.select("doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", kept.alias("kept"), "text_digest", "file", "row")
+    return joined.select("doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", _stays().alias("kept"), "text_digest", "file", "row")
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:

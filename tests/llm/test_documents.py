@@ -65,6 +65,26 @@ def test_state_remembers_earlier_runs(spark, scratch_dir):
     assert later.set_index("doc_id").keep_id[3] == 3 and later.set_index("doc_id").group_size[3] == 2
 
 
+def test_digest_hits_on_earlier_runs_are_checked_by_text(spark, scratch_dir):
+    def run(*rows):
+        marked = mark_exact_copies(documents(spark, [(*row, "s") for row in rows]), scratch_dir, digest=lambda text: F.lit("same"))
+        return {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in marked.collect()}
+
+    assert run((1, "a long text")) == {1: (1, 1, True)}
+    assert run((2, "other"), (3, "a longtext"), (4, "other")) == {2: (2, 2, True), 3: (1, 2, False), 4: (2, 2, False)}
+    assert run((5, "other"), (6, "new")) == {5: (2, 3, False), 6: (6, 1, True)}
+
+
+def test_rows_made_from_one_stored_row_are_told_apart(spark, scratch_dir):
+    spark.createDataFrame([(1, ["a b", "ab", "c"])], "doc_id long, texts array<string>").write.parquet(scratch_dir + "/t")
+    stored = spark.read.parquet(scratch_dir + "/t")
+    exploded = stored.select("doc_id", F.explode("texts").alias("text"))
+    assert sorted((r.kept, r.group_size) for r in mark_exact_copies(exploded).collect()) == [(False, 2), (True, 1), (True, 2)]
+    assert sorted(r.text for r in drop_exact_copies(exploded).collect()) == ["a b", "c"]
+    twice = stored.select("doc_id", F.col("texts")[0].alias("text"))
+    assert drop_exact_copies(twice.union(twice)).count() == 1
+
+
 def fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
