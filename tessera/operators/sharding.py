@@ -51,7 +51,7 @@ def assign_shards(
     return with_shard_names(placed, shard_size, prefix, suffix, shard_col=shard_col, slot_col=slot_col)
 
 
-def with_shard_names(df: DataFrame, shard_size: int, prefix: str = "", suffix: str = "", pos: str = "pos",
+def with_shard_names(df: DataFrame, shard_size: int, prefix: str | Column = "", suffix: str = "", pos: str = "pos",
                      shard_col: str = "shard", slot_col: str = "slot") -> DataFrame:
     """Shard name and slot from a 0-based position column."""
     number: Column = F.floor(F.col(pos) / shard_size)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import paths as P
@@ -374,10 +374,10 @@ def background_coverage_by_site(spark: SparkSession, root: str) -> DataFrame:
 # Packing
 
 
-def pack_candidates(files: DataFrame, include: str = "", exclude: str = "_empty_") -> DataFrame:
-    """Current JPEG-named files passing the path filters, with their probed header."""
+def pack_candidates(files: DataFrame, include: str = "", exclude: str = "_empty_", *derived: Column) -> DataFrame:
+    """Current JPEG-named files passing the path filters, with their probed header and other ``derived`` values."""
     named = files.filter(P.is_jpeg_name("rel_path") & path_filter("path", include, exclude))
-    probed = named.select("path", "rel_path", "modification_time", I.probe_jpeg(F.col("content")).alias("jpeg"))
+    probed = named.select("path", "rel_path", "modification_time", I.probe_jpeg(F.col("content")).alias("jpeg"), *derived)
     return tables.latest_versions(probed)
 
 
