@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import new_run_dir, prepare
+from tessera.session import prepare, written
+
+__all__ = ["WHITE", "WORD", "bound", "running", "table", "text_or_empty", "written"]
 
 WHITE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,18 +20,6 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the cluster's shared work folder and read back.
-
-    This cuts the lineage: later steps read the files, also after the loss of
-    an executor, and never repeat the work behind them.
-    """
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` worked out once, however often it is used, also inside lambda functions."""
     return F.get(F.transform(F.array(value), use), 0)
