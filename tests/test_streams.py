@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -28,6 +29,11 @@ def rows(df, cols=None):
     return Counter(tuple(_norm(r[c]) for c in cols) for r in df.collect())
 
 
+@pytest.fixture(autouse=True)
+def one_file_a_batch(monkeypatch):
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+
+
 @pytest.fixture(scope="module")
 def batched(small, tmp_path_factory):
     dst = str(tmp_path_factory.mktemp("stream-input"))
@@ -110,3 +116,17 @@ def test_pack_stream(spark, small, batched):
     assert len({(r["rel_path"], r["modification_time"]) for r in got}) == len(got)
     current = {r["rel_path"] for r in images.pack_images(spark, small).collect()}
     assert current <= {r["rel_path"] for r in got}
+
+
+@pytest.mark.parametrize(
+    "job, table, key",
+    [
+        (streams.class_arrivals_daily_stream, "class_tree", None),
+    ],
+)
+def test_a_table_can_be_a_folder_of_part_files(spark, batched, scratch_dir, job, table, key):
+    os.makedirs(f"{scratch_dir}/{table}.parquet")
+    for i in range(3):
+        shutil.copy(f"{batched}/{table}-{i}.parquet", f"{scratch_dir}/{table}.parquet/part-{i}.parquet")
+    got = rows(job(spark, scratch_dir), key)
+    assert got and got == rows(job(spark, batched), key)
