@@ -7,6 +7,7 @@ import random
 import shutil
 from collections import Counter
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -122,6 +123,7 @@ def test_pack_stream(spark, small, batched):
     "job, table, key",
     [
         (streams.class_arrivals_daily_stream, "class_tree", None),
+        (streams.convert_hdr_stream, "image_files", None),
     ],
 )
 def test_a_table_can_be_a_folder_of_part_files(spark, batched, scratch_dir, job, table, key):
@@ -130,3 +132,29 @@ def test_a_table_can_be_a_folder_of_part_files(spark, batched, scratch_dir, job,
         shutil.copy(f"{batched}/{table}-{i}.parquet", f"{scratch_dir}/{table}.parquet/part-{i}.parquet")
     got = rows(job(spark, scratch_dir), key)
     assert got and got == rows(job(spark, batched), key)
+
+
+def test_readable_and_unreadable_sources_of_one_destination():
+    """Pandas gives the missing size of an unreadable file as NaN when another row has one."""
+
+    class State:
+        exists = False
+
+        def update(self, values):
+            self.values = values
+
+    arrived = pd.DataFrame(
+        {
+            "path": ["/a.hdr", "/a.HDR"],
+            "rel_path": ["a.hdr", "a.HDR"],
+            "modification_time": pd.to_datetime(["2024-01-01", "2024-01-02"]),
+            "readable": [True, False],
+            "width": [4.0, float("nan")],
+            "height": [3.0, float("nan")],
+            "version": ["v.jpeg", None],
+        }
+    )
+    state = State()
+    (out,) = streams._destination_update(("a.jpeg",), [arrived], state)
+    assert out["status"].tolist() == ["converted", "unreadable"]
+    assert state.values[4:6] == ([4, None], [3, None])
