@@ -126,6 +126,7 @@ def test_pack_stream(spark, small, batched):
         (streams.convert_hdr_stream, "image_files", None),
         (streams.image_catalog_stream, "image_files", None),
         (streams.pack_images_stream, "image_files", ["rel_path", "modification_time"]),
+        (streams.shard_integrity_stream, "shard_files", None),
     ],
 )
 def test_a_table_can_be_a_folder_of_part_files(spark, batched, scratch_dir, job, table, key):
