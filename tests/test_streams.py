@@ -128,6 +128,7 @@ def test_pack_stream(spark, small, batched):
         (streams.pack_images_stream, "image_files", ["rel_path", "modification_time"]),
         (streams.shard_integrity_stream, "shard_files", None),
         (streams.split_by_class_stream, "shard_files", ["rel_path", "record_idx", "record_md5"]),
+        (streams.validate_job_runs_stream, "job_runs", None),
     ],
 )
 def test_a_table_can_be_a_folder_of_part_files(spark, batched, scratch_dir, job, table, key):
