@@ -135,7 +135,7 @@ def merge_balanced_job(
     wanted = unpublished(layout, output, "shard", run_id) if resume else layout
     records = tables.once_per_path(drawn_records(files, wanted))
     rows = fetch_records(wanted, records, "path")
-    publish_shards(rows, output, "shard", "slot", "record", source_col="path", run_id=run_id, single_record=shard_size == 1, resumed=resume)
+    publish_shards(rows, output, "shard", "slot", "record", source_col="path", run_id=run_id, single_record=shard_size == 1, resumed=layout if resume else None)
     return layout.select("shard", "slot", "label", "rel_path", "record_md5")
 
 

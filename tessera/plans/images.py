@@ -446,7 +446,7 @@ def pack_job(
     rows = I.with_constant_features(rows, features)
     rows = I.with_background_features(rows, "bg_path", "bg_content", background_label)
     rows = rows.withColumn("record", I.encode_examples(F.col("features")))
-    publish_shards(rows, output, "shard", "slot", "record", source_col="path", run_id=run_id, single_record=shard_size == 1, resumed=resume)
+    publish_shards(rows, output, "shard", "slot", "record", source_col="path", run_id=run_id, single_record=shard_size == 1, resumed=layout if resume else None)
     return layout.select(
         "rel_path",
         "width",

@@ -94,7 +94,7 @@ def pack_split_job(spark: SparkSession, files: DataFrame, output: str, share: fl
     split = F.create_map(F.lit("split"), I.bytes_feature(F.col("split")))
     rows = with_examples(placed, files, label).withColumn("features", F.map_concat("features", split))
     rows = rows.withColumn("record", I.encode_examples(F.col("features")))
-    publish_shards(rows, output, source_col="path", run_id=run_id, resumed=resume)
+    publish_shards(rows, output, source_col="path", run_id=run_id, resumed=layout if resume else None)
     return layout.select("rel_path", "split", "group_size", "shard", "slot")
 
 
@@ -162,5 +162,5 @@ def refresh_job(spark: SparkSession, files: DataFrame, packed: str, output: str,
     placed = layout.filter("rewritten AND slot IS NOT NULL")
     placed = unpublished(placed, output, "shard", run_id) if resume else placed
     rows = with_examples(placed, files, label).withColumn("record", I.encode_examples(F.col("features")))
-    publish_shards(rows, output, source_col="path", run_id=run_id, resumed=resume)
+    publish_shards(rows, output, source_col="path", run_id=run_id, resumed=layout if resume else None)
     return layout.select("rel_path", "change", "modification_time", "width", "height", "shard", "slot")

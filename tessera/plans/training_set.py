@@ -63,7 +63,7 @@ def training_set_job(spark: SparkSession, files: DataFrame, output: str, per_sit
     jpegs = tables.read_files(drawn, converted_dir, "name").select("path", "modification_time", "content")
     rows = placed.join(distinct_versions(photos).unionByName(jpegs).drop("modification_time"), "path")
     rows = I.image_examples(rows, F.col("label")).withColumn("record", I.encode_examples(F.col("features")))
-    publish_shards(rows, output, "shard", "slot", "record", source_col="path", run_id=run_id, single_record=shard_size == 1, resumed=resume)
+    publish_shards(rows, output, "shard", "slot", "record", source_col="path", run_id=run_id, single_record=shard_size == 1, resumed=layout if resume else None)
     return layout.select("label", "draw", "shard", "slot", "rel_path", "width", "height", "converted")
 
 
