@@ -11,7 +11,9 @@ associative, so the ranges of a very long text are looked up in different tasks
 and joined as a tree.
 
 Counts of linked ids over the whole corpus reach the texts frame by frame: a
-frame of texts names each of its pairs once, and only those are looked up.
+frame of texts names each of its pairs once, and only those are looked up.  Frames
+are large rows, so they are stored a few to a file and meet their counts one at a
+time: a task's memory does not grow with the number of its frames.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ from tessera.session import prepare
 FIRST_FILE, SECOND_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 CHUNK_BYTES = 1 << 16
 FRAME_BYTES = 1 << 20
+FRAMES_PER_FILE = 16  # Spark reads and writes the large arrays of a whole small file at once
 _FAN = 16  # fragments joined by one task
 _TEXT = "doc_id long, row long, chunk int, chunks int, n_links int"
 _FRAME = f"frame long, texts array<struct<{_TEXT}>>, pairs array<long>, held array<int>, links array<int>"
@@ -187,33 +190,32 @@ class _Groups:
         return cells[used].tobytes(), lengths[tokens]
 
 
-def _looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+def _looked_up(frame: pa.Table, found: pa.Table, writer: _Groups) -> pa.Table:
     """One row per text or byte range of a frame, with the counts of its links and its groups."""
-    writer = _Groups()
-    for batch in batches:
-        for frame in range(batch.num_rows):
-            texts = pd.DataFrame(batch.column("texts")[frame].as_py())
-            pairs, links = (batch.column(c)[frame].values.to_numpy(zero_copy_only=False) for c in ("pairs", "links"))
-            found = batch.column("found")[frame].values
-            counts, best = np.zeros(len(pairs), dtype="int64"), np.zeros(len(pairs), dtype="int64")
-            if found is not None and len(found):
-                at = found.field("at").to_numpy(zero_copy_only=False)
-                counts[at] = found.field("n").to_numpy(zero_copy_only=False)
-                best[at] = found.field("best").to_numpy(zero_copy_only=False)
-            which, closing = links >> 2, links & 3
-            ends = np.cumsum(texts["n_links"].to_numpy())
-
-            def per_text(values: np.ndarray, ends: np.ndarray = ends) -> np.ndarray:
-                return np.diff(np.append(0, np.cumsum(values))[ends], prepend=0)
-
-            values = [closing & 1, closing >> 1, closing == 3, np.ones(len(links), dtype="int64"), best[which], counts[which]]
-            texts = texts.assign(**{name: per_text(v) for name, v in zip(_COUNTS, values, strict=True)})
-            if texts["chunks"].iloc[0] == 1:
-                written_groups, stops = writer.write(pairs[which], closing, texts["n_links"].to_numpy())
-                parts = [written_groups[a:b][:-1].decode() for a, b in zip([0, *stops[:-1].tolist()], stops.tolist(), strict=True)]
-                yield texts.assign(groups=parts)
-            else:
-                yield texts.assign(**_fragment(pairs[which], closing, writer))
+    texts = pd.DataFrame(frame.column("texts")[0].as_py())
+    pairs, links = (frame.column(c)[0].values.to_numpy(zero_copy_only=False) for c in ("pairs", "links"))
+    counts, best = np.zeros(len(pairs), dtype="int64"), np.zeros(len(pairs), dtype="int64")
+    at = found.column("at").to_numpy()
+    counts[at] = found.column("n").to_numpy()
+    best[at] = found.column("best").to_numpy()
+    which, closing = links >> 2, links & 3
+    ends = np.cumsum(texts["n_links"].to_numpy())
+
+    def per_text(values: np.ndarray) -> np.ndarray:
+        return np.diff(np.append(0, np.cumsum(values))[ends], prepend=0)
+
+    values = [closing & 1, closing >> 1, closing == 3, np.ones(len(links), dtype="int64"), best[which], counts[which]]
+    texts = texts.assign(**{name: per_text(v) for name, v in zip(_COUNTS, values, strict=True)})
+    if texts["chunks"].iloc[0] > 1:
+        return _as_arrow(texts.assign(**_fragment(pairs[which], closing, writer)))
+    written_groups, stops = writer.write(pairs[which], closing, texts["n_links"].to_numpy())
+    return _as_arrow(texts.assign(groups=[written_groups[a:b][:-1].decode() for a, b in zip([0, *stops[:-1].tolist()], stops.tolist(), strict=True)]))
+
+
+def _as_arrow(rows: pd.DataFrame) -> pa.Table:
+    types = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "string": pa.string()}
+    schema = pa.schema([(name, types[kind]) for name, kind in (column.split() for column in _RESULT.split(", "))])
+    return pa.Table.from_pandas(rows.reindex(columns=schema.names).astype({"doc_id": "Int64"}), schema=schema, preserve_index=False)
 
 
 def _fragment(pairs: np.ndarray, closing: np.ndarray, writer: _Groups) -> dict:
@@ -272,17 +274,16 @@ def align_tokenizers(docs: DataFrame, tokenizer_dir: str | None = None, chunk_by
     files = [open(os.path.join(folder, name), "rb").read() for name in (FIRST_FILE, SECOND_FILE)]
     shared = spark.sparkContext.broadcast(files)
     encoded = docs.select("doc_id", "text").mapInArrow(lambda b: _frames(b, *shared.value, chunk_bytes, frame_bytes), _FRAME)
-    frames = written(encoded, "token-links")
-
-    named = frames.select("frame", F.posexplode("pairs").alias("at", "pair")).join(pair_counts(frames), "pair")
-    found = named.groupBy("frame").agg(F.collect_list(F.struct("at", "n", "best")).alias("found"))
-    looked_up = frames.select("frame", "texts", "pairs", "links").join(found, "frame", "left").drop("frame")
+    frames = written(encoded, "token-links", FRAMES_PER_FILE)
+    counts, writer = pair_counts(frames), _Groups()
 
     def results(frames: DataFrame) -> DataFrame:
-        return frames.mapInArrow(_as_arrow, _RESULT)
+        found = frames.select(F.col("frame").alias("of_frame"), F.posexplode("pairs").alias("at", "pair")).join(counts, "pair").drop("pair")
+        both = frames.select("frame", "texts", "pairs", "links").groupBy("frame").cogroup(found.groupBy("of_frame"))
+        return both.applyInArrow(lambda frame, found: _looked_up(frame, found, writer), _RESULT)
 
-    whole = results(looked_up.filter(F.col("texts")[0]["chunks"] == 1))
-    parts = written(results(looked_up.filter(F.col("texts")[0]["chunks"] > 1)), "fragments")
+    whole = results(frames.filter(F.col("texts")[0]["chunks"] == 1))
+    parts = written(results(frames.filter(F.col("texts")[0]["chunks"] > 1)), "fragments")
     most = parts.agg(F.max("chunk")).first()[0] or 0
     while most:
         parts = parts.groupBy("row", F.floor(F.col("chunk") / _FAN).alias("part")).applyInPandas(_join_neighbours, _RESULT)
@@ -293,14 +294,6 @@ def align_tokenizers(docs: DataFrame, tokenizer_dir: str | None = None, chunk_by
     return whole.unionByName(parts).select("doc_id", *_COUNTS, "groups")
 
 
-def _as_arrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "string": pa.string()}
-    schema = pa.schema([(name, types[kind]) for name, kind in (column.split() for column in _RESULT.split(", "))])
-    for rows in _looked_up(batches):
-        rows = rows.reindex(columns=schema.names)
-        yield from pa.Table.from_pandas(rows.astype({"doc_id": "Int64"}), schema=schema, preserve_index=False).combine_chunks().to_batches()
-
-
 def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Both tokenizers aligned on all documents: counts per document and a digest of its groups."""
     aligned = align_tokenizers(table(spark, root, "documents"))

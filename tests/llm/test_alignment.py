@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate, product
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tessera.llm.alignment import align_tokenizers, join_fragments
+from tessera.llm.alignment import FRAMES_PER_FILE, align_tokenizers, join_fragments
+from tessera.session import work_root
 
 # Invented texts: unusual white space, scripts, a control string, and one that SentencePiece does not give back.
 TEXTS = ["", None, "a", "Hello world, hello!", "  two  spaces\n\n\tand tabs ", "Zażółć gęślą jaźń 東京 😀 é", "<|endoftext|> </s> <0x41>", "a ▁ b", "\x00"]
@@ -58,6 +61,16 @@ def test_alignment_matches_plain_offsets(spark, chunk_bytes, frame_bytes):
     assert align_tokenizers(docs.limit(0)).count() == 0
 
 
+def test_a_task_stores_its_frames_in_small_files(spark):
+    """Whole row groups are held in memory, and a frame holds the links of a megabyte of text."""
+    files = work_root(spark).removeprefix("file:") + "/runs/token-links-*/*.parquet"
+    before = set(glob.glob(files))
+    docs = spark.range(40).selectExpr("id AS doc_id", "repeat('one two ', 20) AS text").coalesce(1)
+    assert align_tokenizers(docs, frame_bytes=1).selectExpr("sum(n_groups)", "count(*)").first() == (40 * 41, 40)
+    rows = [pq.read_metadata(f).num_rows for f in set(glob.glob(files)) - before]
+    assert sum(rows) == 40 and max(rows) <= FRAMES_PER_FILE
+
+
 def test_joining_fragments_is_associative():
     names = ("cut", "first_a", "first_b", "groups", "last_a", "last_b")
     parts = [(False, "1", "", "", "", ""), (False, "", "2", "", "", ""), (True, "3", "4,5", "", "", ""), (True, "", "6", "7|8;9|1", "2", ""), (True, "1", "2", "3|4", "", "5")]
