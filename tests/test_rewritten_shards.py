@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import threading
 
 from tessera.functions import example as ex
 from tessera.functions.tfrecord import scan_frames
@@ -120,3 +121,18 @@ def test_requests_run_their_jobs_and_others_are_reported(spark, scratch_dir):
     assert [rows[i].status for i in range(4)] == ["done", "rejected", "failed", "rejected"]
     assert (rows[0].input_files, rows[0].rows) == (2, 2) and all(rows[i].reason for i in (1, 2, 3))
     assert sorted(n for n in os.listdir(rows[0].output) if n.endswith(".tfrecord")) == ["p00000.tfrecord", "p00001.tfrecord"]
+
+
+def test_requests_share_the_cluster(spark, scratch_dir, monkeypatch):
+    """Each of two requests waits until the other runs too."""
+    listing(spark, "/in", {"a/1.jpg": _tiny_jpeg(1, 1)}).write.parquet(scratch_dir + "/image_files.parquet")
+    request_table(spark, scratch_dir, [("j2tf", ["-input", "/in/a", "-output", "/out"])] * 2)
+    both, run_one = threading.Barrier(2), jobs._run_one
+
+    def run_together(*args):
+        both.wait(timeout=60)
+        return run_one(*args)
+
+    monkeypatch.setattr(jobs, "_run_one", run_together)
+    rows = jobs.dispatch_job_runs(spark, scratch_dir, scratch_dir + "/runs").collect()
+    assert sorted((r.run_id, r.status, r.rows) for r in rows) == [(0, "done", 1), (1, "done", 1)]
